@@ -1,0 +1,125 @@
+"""How central each vertex is, and how distances are distributed."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from hopspan.operators.components import deep_rings, graph_components
+from hopspan.operators.graph import Graph
+from hopspan.plans.partitioning import partitions_for
+from hopspan.plans.staging import stage
+
+HOPS_PER_STAGING = 4
+
+
+def eccentricities(graph: Graph) -> DataFrame:
+    """``(id, reach, eccentricity, closeness, radius, diameter)`` from all distances in a component."""
+    components = graph_components(graph)
+    distance, size = F.col("distance"), F.size("members").cast("long")
+    per_vertex = deep_rings(graph, components=components).where(size > 0).groupBy("id")
+    reach = F.sum(size) - 1
+    measured = per_vertex.agg(
+        reach.alias("reach"),
+        F.max(distance).alias("eccentricity"),
+        F.zeroifnull(F.try_divide(reach, F.sum(size * distance))).alias("closeness"),
+    )
+    placed = stage(measured.join(components.frame, "id")).frame
+    extremes = placed.groupBy("component").agg(
+        F.min("eccentricity").alias("radius"), F.max("eccentricity").alias("diameter")
+    )
+    joined = placed.join(stage(extremes).lookup, "component")
+    return joined.select(*measured.columns, "radius", "diameter")
+
+
+def pairs_by_distance(graph: Graph) -> DataFrame:
+    """Per distance: its unordered ``pairs``, ``pairs_within`` it and their ``share_within``."""
+    rings = deep_rings(graph).where((F.col("distance") > 0) & (F.size("members") > 0))
+    histogram = rings.groupBy("distance").agg(F.shiftright(F.sum(F.size("members")), 1).alias("pairs"))
+    within = F.sum("pairs").over(Window.orderBy("distance"))
+    share = within / F.sum("pairs").over(Window.partitionBy())
+    return histogram.withColumns({"pairs_within": within, "share_within": share})
+
+
+def short_range_betweenness(graph: Graph) -> DataFrame:
+    """``(id, betweenness)``: each vertex's share of the shortest paths of 2 or 3 hops, summed.
+
+    Walks from a source credit only their last inner vertex. The search from the other end credits
+    the first, which for 2 hops is the same one and therefore counts half.
+    """
+    distance, paths = F.col("distance"), F.col("paths")
+    known = graph.arcs.toDF("source", "id").withColumns({"distance": F.lit(1), "paths": F.lit(1)})
+    credits = [graph.vertices.withColumn("credit", F.lit(0.0))]
+    pair = Window.partitionBy("source", "id")
+    for hop, weight in ((2, 0.5), (3, 1.0)):
+        onward = graph.with_pages(known.where(distance == hop - 1)).select(
+            "source", F.col("id").alias("via"), "neighbors", F.lit(hop).alias("distance"), "paths"
+        )
+        held = known.select("source", F.array("id").alias("neighbors"), "distance")
+        offers = onward.unionByName(held, allowMissingColumns=True)
+        if not graph.hubs:
+            work = graph.two_step_walks * (graph.two_step_walks / max(graph.arc_count, 1)) ** (hop - 2)
+            offers = offers.repartition(partitions_for(graph.spark, work), "source")
+        walks = offers.withColumn("id", F.explode("neighbors")).where(F.col("id") != F.col("source"))
+        shortest = walks.select(
+            "source",
+            "id",
+            "via",
+            "paths",
+            F.sum(paths).over(pair).alias("all_paths"),
+            F.min(distance).over(pair).alias("distance"),
+        ).where(distance == hop)
+        if hop == 2:
+            shortest = stage(shortest).frame
+            level = shortest.select("source", "id", "distance", F.col("all_paths").alias("paths"))
+            known = known.unionByName(stage(level.distinct()).frame)
+        credits.append(shortest.select("via", weight * paths / F.col("all_paths")).toDF("id", "credit"))
+    return reduce(DataFrame.unionByName, credits).groupBy("id").agg(F.sum("credit").alias("betweenness"))
+
+
+def sampled_betweenness(graph: Graph, pivots: int) -> DataFrame:
+    """``(id, betweenness)``: the estimated share of all pairs whose shortest paths pass a vertex.
+
+    Brandes' algorithm runs from ``pivots`` vertices chosen by hash, with the linear scaling of
+    Geisberger, Sanders and Schultes (2008), which stops vertices from scoring high merely for
+    lying next to a pivot. The estimate is unbiased, and exact if every vertex is a pivot.
+    """
+    pivots = min(pivots, graph.vertex_count)
+    chosen = graph.vertices.orderBy(F.xxhash64("id"), "id").limit(pivots)
+    levels = _path_count_levels(graph, chosen)
+
+    # A vertex's load is what each of its shortest paths from the pivot carries to farther targets.
+    credits = [graph.vertices.withColumn("credit", F.lit(0.0))]
+    outer = None
+    for hop in range(len(levels) - 1, 0, -1):
+        level = levels[hop].withColumn("load", F.lit(0.0))
+        if outer is not None:
+            passed = outer.select("pivot", "id", (F.col("load") + 1 / (F.col("paths") * (hop + 1))).alias("load"))
+            heard = graph.send(passed).select("pivot", "id", "load")
+            merged = level.unionByName(heard, allowMissingColumns=True).groupBy("pivot", "id")
+            summed = merged.agg(F.max("paths").alias("paths"), F.sum("load").alias("load"))
+            level = stage(summed.dropna(subset="paths")).frame
+            credits.append(level.select("id", (hop * F.col("paths") * F.col("load")).alias("credit")))
+        outer = level
+
+    others = graph.vertex_count - 1
+    scale = 2 * graph.vertex_count / (pivots * others * (others - 1)) if others > 1 else 0.0
+    totals = reduce(DataFrame.unionByName, credits).groupBy("id")
+    return totals.agg((F.sum("credit") * scale).alias("betweenness"))
+
+
+def _path_count_levels(graph: Graph, pivots: DataFrame) -> list[DataFrame]:
+    """For each distance, ``(pivot, id, paths)``: the number of shortest paths from each pivot."""
+    start = pivots.select(F.monotonically_increasing_id(), "id", F.lit(1.0)).toDF("pivot", "id", "paths")
+    levels = [stage(start).frame]
+    while True:
+        offers = graph.send(levels[-1]).select("pivot", "id", "paths")
+        seen = reduce(DataFrame.unionByName, levels[-2:]).select("pivot", "id")
+        merged = offers.unionByName(seen, allowMissingColumns=True).groupBy("pivot", "id")
+        summed = merged.agg(F.sum("paths").alias("paths"), F.every(F.isnotnull("paths")).alias("new"))
+        level = stage(summed.where("new").drop("new"))
+        if not level.rows:
+            return levels
+        levels.append(level.frame)

@@ -1,0 +1,20 @@
+"""A Parquet table divided by date, in which a date can be computed again."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def replace_dates(rows: DataFrame, path: str, column: str, days: Sequence[date]) -> DataFrame:
+    """Store ``rows`` in the partitions of their dates, and return the stored rows of ``days``.
+
+    Spark swaps each written partition when the job commits. Dates without a row are left alone.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col(column).isin(list(days))).select(*rows.columns)
