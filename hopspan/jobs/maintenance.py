@@ -13,11 +13,11 @@ from hopspan.operators.changes import edge_decisions, edges_on, is_valid_change
 from hopspan.operators.maintenance import DistanceTable, change_effect
 from hopspan.operators.reach import dated_two_hop_reach
 from hopspan.plans.staging import stage
-from hopspan.sources.history import replace_dates
-from hopspan.sources.stored import KeyedTable
+from hopspan.sources.stored import DatedTable, KeyedTable
 from hopspan.sources.tables import SCHEMAS, load_table
 
 MONTH_STARTS = (date(2025, 2, 1), date(2025, 3, 1), date(2025, 4, 1))
+HISTORY_SCHEMA = "snapshot_date date, id string, neighbors bigint, reach bigint"
 
 
 def distance_table_add_edges(
@@ -56,11 +56,17 @@ def reach_snapshots(
     output_dir: str | None = None,
     days: Sequence[date] = MONTH_STARTS,
 ) -> DataFrame:
-    """Store each account's two-hop reach as of the start of ``days``, replacing only those days."""
+    """Store each account's two-hop reach as of the start of ``days``, and return the history.
+
+    Days that an earlier run stored in the same folder are kept, unless they are among ``days``.
+    """
     friendships = load_table(spark, data_dir, "friendships")
     edges = edges_on(friendships, load_table(spark, data_dir, "friendship_changes"), days)
     reach = dated_two_hop_reach(stage(edges.where(F.col("src") != F.col("dst"))).frame, "snapshot_date")
-    return replace_dates(reach, f"{output_folder(spark, output_dir)}/history", "snapshot_date", days)
+    path = f"{output_folder(spark, output_dir)}/history"
+    history = DatedTable(spark, path, HISTORY_SCHEMA, "snapshot_date")
+    history.replace(stage(reach).frame, days)
+    return history.read()
 
 
 def _friendship_distances(spark: SparkSession, data_dir: str, folder: str, k: int) -> DistanceTable:

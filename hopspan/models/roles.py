@@ -20,12 +20,13 @@ def assign_roles(reach: DataFrame, roles: int) -> DataFrame:
     """
     counts = [name for name in reach.columns if name != "id"]
     point = array_to_vector(F.array(*map(F.log1p, counts))).alias("features")
-    vertices = stage(reach)
-    if not vertices.rows:
-        return vertices.frame.withColumn("role_no", F.lit(0))
-    distinct = stage(vertices.frame.groupBy(*counts).count()).frame.select(point, "count")
+    vertices = stage(reach).frame
+    distinct = stage(vertices.groupBy(*counts).count())
+    if distinct.rows <= 1:
+        return vertices.withColumn("role_no", F.lit(0))
     kmeans = KMeans(k=roles, seed=SEED, tol=1e-3, maxIter=100, weightCol="count", predictionCol="role_no")
-    return kmeans.fit(distinct).transform(vertices.frame.select("*", point)).drop("features")
+    model = kmeans.fit(distinct.frame.select(point, "count"))
+    return model.transform(vertices.select("*", point)).drop("features")
 
 
 def describe_roles(assigned: DataFrame) -> DataFrame:

@@ -55,10 +55,10 @@ class Graph:
             hubs.tag(arcs)
             .withColumn("shard", F.when(other, shard_of("neighbor")).otherwise(0))
             .repartition(width, "id", "shard")
-            .groupBy("id", "shard", "load")
+            .groupBy("id", "shard", "key_load")
             .agg(F.collect_set(F.when(other, F.col("neighbor"))).alias("neighbors"))
             .select(
-                "id", "shard", F.coalesce("load", F.size("neighbors")).alias("degree"), "neighbors"
+                "id", "shard", F.coalesce("key_load", F.size("neighbors")).alias("degree"), "neighbors"
             ),
             vertex_count=F.count_if(F.col("shard") == 0),
             arc_count=F.zeroifnull(F.sum(F.size("neighbors"))),

@@ -34,19 +34,19 @@ class HotKeys:
     ) -> HotKeys:
         """The keys whose row count, or summed ``weight``, exceeds ``limit``."""
         load = F.count(F.lit(1)) if weight is None else F.sum(weight)
-        loads, seen = observe(rows.groupBy(*keys).agg(load.alias("load")), total=F.sum("load"))
-        heavy = loads.where(F.col("load") > limit)
-        table = stage(heavy.withColumn("shards", F.ceil(F.col("load") / limit).cast("int")))
+        loads, seen = observe(rows.groupBy(*keys).agg(load.alias("key_load")), total=F.sum("key_load"))
+        heavy = loads.where(F.col("key_load") > limit)
+        table = stage(heavy.withColumn("key_shards", F.ceil(F.col("key_load") / limit).cast("int")))
         return cls(tuple(keys), table if table.rows else None, seen.get["total"] or 0)
 
     def __bool__(self) -> bool:
         return self.table is not None
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add the key's ``load`` and ``shards``, both null unless the key is hot."""
+        """Add ``key_load`` and ``key_shards``, both null unless the key is hot."""
         if not self:
             nothing = F.lit(None)
-            return rows.withColumns({"load": nothing.cast("long"), "shards": nothing.cast("int")})
+            return rows.withColumns({"key_load": nothing.cast("long"), "key_shards": nothing.cast("int")})
         return rows.join(self.table.lookup, list(self.keys), "left")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +62,7 @@ class HotKeys:
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Add ``shard``, repeating each row for every shard of its key."""
-        shards = F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)
+        shards = F.sequence(F.lit(0), F.coalesce("key_shards", F.lit(1)) - 1)
         return self.tag(rows).select(*rows.columns, F.explode(shards).alias("shard"))
 
     def join(self, rows: DataFrame, scattered: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ class HotKeys:
 
 def shard_of(*by: str) -> Column:
     """The shard of a row that ``HotKeys.tag`` has tagged."""
-    return F.coalesce(F.pmod(F.xxhash64(*by), F.col("shards")).cast("int"), F.lit(0))
+    return F.coalesce(F.pmod(F.xxhash64(*by), F.col("key_shards")).cast("int"), F.lit(0))
 
 
 def fan_out_join(

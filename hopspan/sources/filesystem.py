@@ -25,12 +25,8 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output path already exists: {path}")
 
 
-def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders in ``path`` that a Spark write has completed."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders in ``path``; none if it does not exist."""
     filesystem, location = resolve(spark, path)
-    if not filesystem.exists(location):
-        return []
-    folders = [status.getPath() for status in filesystem.listStatus(location)]
-    return sorted(
-        folder.getName() for folder in folders if filesystem.exists(folder.suffix("/_SUCCESS"))
-    )
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

@@ -10,18 +10,21 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hopspan.sources.filesystem import finished_subfolders
+from hopspan.sources.filesystem import exists, subfolders
 
 DELTAS_PER_SNAPSHOT = 8
 
 
-class _Step(NamedTuple):
+class Step(NamedTuple):
+    """One completed write to a table."""
+
     version: int
     kind: str
     path: str
@@ -35,23 +38,23 @@ class _SteppedFolder:
 
     def versions(self) -> list[int]:
         """The numbers of the completed steps, ascending."""
-        return [step.version for step in self._steps()]
-
-    def _steps(self, as_of: int | None = None) -> list[_Step]:
-        steps: dict[int, _Step] = {}
-        for name in finished_subfolders(self.spark, self.path):
-            number, kind, _ = name.split("-")
-            steps.setdefault(int(number), _Step(int(number), kind, f"{self.path}/{name}"))
+        return [step.version for step in self.steps()]
+
+    def steps(self, as_of: int | None = None) -> list[Step]:
+        """The completed steps in order: all of them, or those numbered up to ``as_of``."""
+        steps: dict[int, Step] = {}
+        for name in subfolders(self.spark, self.path):
+            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                number, kind, _ = name.split("-")
+                steps.setdefault(int(number), Step(int(number), kind, f"{self.path}/{name}"))
         return [step for step in sorted(steps.values()) if as_of is None or step.version <= as_of]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}")
 
-    def _read(self, steps: Sequence[_Step]) -> DataFrame:
-        if not steps:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[step.path for step in steps])
+    def _read(self, steps: Sequence[Step]) -> DataFrame:
+        return _read_steps(self.spark, self.schema, steps)
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,11 @@ class AppendTable(_SteppedFolder):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered up to ``as_of``."""
-        return self._read(self._steps(as_of))
+        return self._read(self.steps(as_of))
 
     def read_batch(self, version: int) -> DataFrame:
         """The rows of one batch."""
-        return self._read([step for step in self._steps() if step.version == version])
+        return self._read([step for step in self.steps() if step.version == version])
 
 
 @dataclass(frozen=True)
@@ -127,9 +130,9 @@ class KeyedTable(_SteppedFolder):
             return latest + 1
         return version if version > latest else None
 
-    def _live_steps(self, as_of: int | None) -> tuple[list[_Step], list[_Step]]:
+    def _live_steps(self, as_of: int | None) -> tuple[list[Step], list[Step]]:
         """The last snapshot, if there is one, and the deltas after it."""
-        steps = self._steps(as_of)
+        steps = self.steps(as_of)
         last = max((i for i, step in enumerate(steps) if step.kind == "snapshot"), default=0)
         return steps[last : last + 1], steps[last + 1 :]
 
@@ -138,6 +141,36 @@ class KeyedTable(_SteppedFolder):
         return kept.unionByName(changes.where(~F.col("deleted")).select(*base.columns))
 
 
+@dataclass(frozen=True)
+class DatedTable:
+    """A history with one folder per date of ``column``, each of which is replaced on its own."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    column: str
+
+    def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Make ``rows``, which is scanned once per day, the whole content of ``days``."""
+        for day in days:
+            self._partition(f"{self.column}={day}").replace(rows.where(F.col(self.column) == day))
+
+    def read(self) -> DataFrame:
+        """The current rows of all dates."""
+        partitions = [self._partition(name) for name in subfolders(self.spark, self.path)]
+        latest = [step for partition in partitions for step in partition.steps()[-1:]]
+        return _read_steps(self.spark, self.schema, latest)
+
+    def _partition(self, name: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{name}", self.schema, keys=())
+
+
+def _read_steps(spark: SparkSession, schema: str, steps: Sequence[Step]) -> DataFrame:
+    if not steps:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*[step.path for step in steps])
+
+
 def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
     if matching is None:
         return rows
