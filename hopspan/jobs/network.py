@@ -25,9 +25,9 @@ def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.pairs_by_distance(load_graph(spark, data_dir, "alias_links"))
 
 
-def bounded_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+def bounded_betweenness(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """How much of the short-range connection between others runs through each account."""
-    return centrality.short_range_betweenness(load_graph(spark, data_dir, "friendships"))
+    return centrality.short_range_betweenness(load_graph(spark, data_dir, "friendships"), k)
 
 
 def neighbor_vote_communities(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:

@@ -19,14 +19,14 @@ def embed_vertices(graph: Graph, dimensions: int) -> DataFrame:
     with overlapping neighborhoods end up close. Hubs are damped, lest they pull all together.
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
+    damping = F.sqrt(F.col("degree") + 1)
+    sums = [F.sum(F.col(axis) / damping).alias(axis) for axis in axes]
+    length = F.greatest(F.sqrt(sum(F.pow(axis, 2) for axis in axes)), F.lit(1e-12))
+    units = [(F.col(axis) / F.col("length")).alias(axis) for axis in axes]
 
     def smooth(state: DataFrame) -> DataFrame:
-        damping = F.sqrt(F.col("degree") + 1)
-        heard = graph.send_and_keep(state).groupBy("id")
-        summed = heard.agg(*[F.sum(F.col(axis) / damping).alias(axis) for axis in axes])
-        length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
-        scaled = summed.withColumn("length", F.greatest(length, F.lit(1e-12)))
-        return scaled.select("id", *[(F.col(axis) / F.col("length")).alias(axis) for axis in axes])
+        summed = graph.send_and_keep(state).groupBy("id").agg(*sums)
+        return summed.withColumn("length", length).select("id", *units)
 
     noise = [(F.xxhash64("id", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
     vectors = iterate(graph.vertices.select("id", *noise), smooth, SMOOTHING_STEPS)

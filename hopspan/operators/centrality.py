@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from hopspan.operators.components import deep_rings, graph_components
 from hopspan.operators.graph import Graph
-from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.staging import stage
 
-HOPS_PER_STAGING = 4
-
 
 def eccentricities(graph: Graph) -> DataFrame:
     """``(id, reach, eccentricity, closeness, radius, diameter)`` from all distances in a component."""
@@ -43,40 +40,30 @@ def pairs_by_distance(graph: Graph) -> DataFrame:
     return histogram.withColumns({"pairs_within": within, "share_within": share})
 
 
-def short_range_betweenness(graph: Graph) -> DataFrame:
-    """``(id, betweenness)``: each vertex's share of the shortest paths of 2 or 3 hops, summed.
+def short_range_betweenness(graph: Graph, k: int) -> DataFrame:
+    """``(id, betweenness)``: each vertex's share of the shortest paths of at most ``k`` hops, summed.
 
-    Walks from a source credit only their last inner vertex. The search from the other end credits
-    the first, which for 2 hops is the same one and therefore counts half.
+    Every walk of that length is listed once, from its lesser end, so ``k`` should be small. Walks
+    that differ only in their last vertex cross the shuffle as one row.
     """
-    distance, paths = F.col("distance"), F.col("paths")
-    known = graph.arcs.toDF("source", "id").withColumns({"distance": F.lit(1), "paths": F.lit(1)})
-    credits = [graph.vertices.withColumn("credit", F.lit(0.0))]
-    pair = Window.partitionBy("source", "id")
-    for hop, weight in ((2, 0.5), (3, 1.0)):
-        onward = graph.with_pages(known.where(distance == hop - 1)).select(
-            "source", F.col("id").alias("via"), "neighbors", F.lit(hop).alias("distance"), "paths"
-        )
-        held = known.select("source", F.array("id").alias("neighbors"), "distance")
-        offers = onward.unionByName(held, allowMissingColumns=True)
-        if not graph.hubs:
-            work = graph.two_step_walks * (graph.two_step_walks / max(graph.arc_count, 1)) ** (hop - 2)
-            offers = offers.repartition(partitions_for(graph.spark, work), "source")
-        walks = offers.withColumn("id", F.explode("neighbors")).where(F.col("id") != F.col("source"))
-        shortest = walks.select(
-            "source",
-            "id",
-            "via",
-            "paths",
-            F.sum(paths).over(pair).alias("all_paths"),
-            F.min(distance).over(pair).alias("distance"),
-        ).where(distance == hop)
-        if hop == 2:
-            shortest = stage(shortest).frame
-            level = shortest.select("source", "id", "distance", F.col("all_paths").alias("paths"))
-            known = known.unionByName(stage(level.distinct()).frame)
-        credits.append(shortest.select("via", weight * paths / F.col("all_paths")).toDF("id", "credit"))
-    return reduce(DataFrame.unionByName, credits).groupBy("id").agg(F.sum("credit").alias("betweenness"))
+    no_vertices = F.array().cast("array<string>").alias("inner")
+    bundles = [graph.pages.select("id", no_vertices, F.col("neighbors").alias("targets"))]
+    for _ in range(k - 1):
+        longer = graph.send(bundles[-1]).where(~F.array_contains("inner", F.col("id")))
+        inner = F.array_append("inner", F.col("sender")).alias("inner")
+        bundles.append(longer.select("id", inner, "targets"))
+    routed = reduce(DataFrame.unionByName, bundles).where(F.col("id") < F.array_max("targets"))
+    if not graph.hubs:
+        routed = routed.repartition(graph.partitions_for_walks(k), "id")
+
+    walks = routed.select("id", "inner", F.explode("targets").alias("target"))
+    pair = Window.partitionBy("id", "target").orderBy(F.size("inner"))
+    ranked = walks.where(F.col("id") < F.col("target")).select(
+        "inner", F.rank().over(pair).alias("rank"), F.count("*").over(pair).alias("paths")
+    )
+    credits = ranked.where(F.col("rank") == 1).select(F.explode("inner"), 1 / F.col("paths"))
+    everyone = graph.vertices.withColumn("credit", F.lit(0.0))
+    return everyone.union(credits).groupBy("id").agg(F.sum("credit").alias("betweenness"))
 
 
 def sampled_betweenness(graph: Graph, pivots: int) -> DataFrame:

@@ -23,6 +23,7 @@ class Graph:
     neighbors are hashed into shards of about that size, and joins on the pages use
     ``(id, shard)``, so no row, group or task holds a hub whole. Every vertex has a shard 0,
     which is empty if the vertex has only loops. ``degree`` counts all of a vertex's neighbors.
+    ``branching`` is the mean degree of the vertex at the end of an edge.
     """
 
     pages: DataFrame
@@ -30,7 +31,7 @@ class Graph:
     page_size: int
     vertex_count: int
     arc_count: int
-    two_step_walks: float
+    branching: float
     max_degree: int
 
     @classmethod
@@ -50,19 +51,12 @@ class Graph:
         if (rows["most"] or 0) > page_size:
             arcs, hubs = _find_hubs(edges, page_size)
 
-        other = F.col("id") != F.col("neighbor")
+        size = F.size("neighbors")
         pages = stage(
-            hubs.tag(arcs)
-            .withColumn("shard", F.when(other, shard_of("neighbor")).otherwise(0))
-            .repartition(width, "id", "shard")
-            .groupBy("id", "shard", "key_load")
-            .agg(F.collect_set(F.when(other, F.col("neighbor"))).alias("neighbors"))
-            .select(
-                "id", "shard", F.coalesce("key_load", F.size("neighbors")).alias("degree"), "neighbors"
-            ),
+            _paginate(arcs, hubs, width),
             vertex_count=F.count_if(F.col("shard") == 0),
-            arc_count=F.zeroifnull(F.sum(F.size("neighbors"))),
-            two_step_walks=F.zeroifnull(F.sum(F.size("neighbors") * F.col("degree").cast("double"))),
+            arc_count=F.zeroifnull(F.sum(size)),
+            branching=F.zeroifnull(F.try_divide(F.sum(size * F.col("degree").cast("double")), F.sum(size))),
             max_degree=F.zeroifnull(F.max("degree")),
         )
         return cls(pages.frame, hubs, page_size, **pages.metrics)
@@ -97,6 +91,10 @@ class Graph:
         """``(src, dst)`` for every edge, lesser id first."""
         return self.arcs.where(F.col("id") < F.col("neighbor")).toDF("src", "dst")
 
+    def partitions_for_walks(self, hops: int) -> int:
+        """A partition count for work on every walk of ``hops`` edges, if the graph has no hubs."""
+        return partitions_for(self.spark, int(self.arc_count * self.branching ** (hops - 1)))
+
     def vertices_in(self, ids: DataFrame) -> DataFrame:
         """The vertices whose ``id`` occurs in ``ids``, each once."""
         return self.vertices.join(ids.select(F.col("id").cast("string")), "id", "left_semi")
@@ -158,6 +156,18 @@ def is_own() -> Column:
     return F.col("own")
 
 
+def _paginate(arcs: DataFrame, hubs: HotKeys, partitions: int) -> DataFrame:
+    other = F.col("id") != F.col("neighbor")
+    sharded = hubs.tag(arcs).withColumn("shard", F.when(other, shard_of("neighbor")).otherwise(0))
+    # Spark would fold a constant shard out of the grouping, and then shuffle a second time.
+    placed = sharded.repartition(partitions, *(["id", "shard"] if hubs else ["id"]))
+    pages = placed.groupBy("id", "shard", "key_load").agg(
+        F.collect_set(F.when(other, F.col("neighbor"))).alias("neighbors")
+    )
+    degree = F.coalesce("key_load", F.size("neighbors")).alias("degree")
+    return pages.select("id", "shard", degree, "neighbors")
+
+
 def _find_hubs(edges: DataFrame, page_size: int) -> tuple[DataFrame, HotKeys]:
     """The arcs without repeats, and the vertices that then still exceed a page.
 

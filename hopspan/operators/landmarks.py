@@ -108,9 +108,9 @@ class Landmarks:
 def largest_vertices(graph: Graph, count: int) -> tuple[list[str], int]:
     """Up to ``count`` vertices by descending degree, and a degree that only they exceed.
 
-    Vertices with at most a tenth of a page of neighbors are never worth singling out.
+    Vertices with at most a quarter of a page of neighbors are never worth singling out.
     """
-    floor = graph.page_size // 10
+    floor = graph.page_size // 4
     ranked = graph.degrees.where(F.col("degree") > floor).orderBy(F.desc("degree"), "id")
     top = ranked.limit(count + 1).collect()
     cutoff = top[count].degree if len(top) > count else floor

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopspan.functions.pairs import both_ways, each_end, sorted_ends
+from hopspan.functions.pairs import both_ways, sorted_ends
 from hopspan.operators.edges import distinct_edges, vertex_ids
-from hopspan.operators.graph import Graph
 from hopspan.operators.neighborhoods import hop_distances
-from hopspan.operators.rings import RingSearch, ring_pairs
+from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import stage
 from hopspan.sources.stored import KeyedTable
 
 DISTANCE_SCHEMA = "id string, neighbor string, distance int"
+HUB_SHARD_ROWS = 1000
+
+_PAIR = ["id", "neighbor"]
 
 
 class DistanceTable:
@@ -82,31 +87,33 @@ class DistanceTable:
 def distance_changes(distances: DataFrame, decisions: DataFrame, k: int) -> DataFrame:
     """The pairs of a ``k``-hop distance table whose distance the edge ``decisions`` alter.
 
-    A path of at most k hops over a changed edge has an end within (k - 1) // 2 hops of that edge.
-    Only those vertices are searched again; the rows of the other ends follow by symmetry.
+    The table is scanned twice, but only the surroundings of the named edges are searched and
+    shuffled. Mere additions can only shorten distances, which narrows the search further.
     """
-    is_edge = (F.col("distance") == 1) & (F.col("id") < F.col("neighbor"))
-    old_edges = distances.where(is_edge).toDF("src", "dst", "distance")
-    compared = decisions.where(F.col("src") != F.col("dst")).join(old_edges, ["src", "dst"], "left")
-    differing = compared.where(F.col("present") == F.col("distance").isNull())
-    flips = stage(differing.select("src", "dst", "present")).frame
-
-    kept = old_edges.join(flips, ["src", "dst"], "left_anti").select("src", "dst")
-    graph = Graph.from_edges(kept.unionByName(flips.where("present").select("src", "dst")))
-    sources = flips.select(each_end())
-    for _ in range((k - 1) // 2):
-        around = graph.send(sources.distinct()).select("id")
-        sources = stage(sources.unionByName(around).distinct()).frame
+    proper = decisions.where(F.col("src") != F.col("dst"))
+    named = stage(
+        proper.select(both_ways().alias(*_PAIR), "present"), removals=F.count_if(~F.col("present"))
+    )
+    added = named.frame.where("present").select(*_PAIR)
+    others = distances.where(F.col("distance") == 1).join(named.lookup, _PAIR, "left_anti")
+    arcs = stage(others.select(*_PAIR).union(added)).frame
 
-    before = distances.join(sources, "id", "left_semi").toDF("src", "dst", "old_distance")
-    rings = RingSearch(graph, sources).rings(k).where(F.col("distance") > 0)
-    after = ring_pairs(rings).toDF("src", "dst", "new_distance")
+    old, new = F.col("old_distance"), F.col("new_distance")
+    if named.metrics["removals"]:
+        scope, walks = _walks_near(named.lookup.select("id"), arcs, k)
+        changed = ~old.eqNullSafe(new)
+    else:
+        walks = stage(_walks_across(added, arcs, k)).frame
+        scope, changed = walks.select(*_PAIR), old.isNull() | (new < old)
+        distances = distances.where(F.col("id") < F.col("neighbor"))
+
+    before = distances.join(scope, scope.columns, "left_semi").toDF("src", "dst", "old_distance")
     return (
-        before.unionByName(after, allowMissingColumns=True)
+        before.unionByName(walks.toDF("src", "dst", "new_distance"), allowMissingColumns=True)
         .groupBy(*sorted_ends())
         .agg(*[F.min(name).alias(name) for name in ("old_distance", "new_distance")])
-        .where(~F.col("old_distance").eqNullSafe(F.col("new_distance")))
-        .select(both_ways().alias("id", "neighbor"), "old_distance", "new_distance")
+        .where(changed)
+        .select(both_ways().alias(*_PAIR), "old_distance", "new_distance")
     )
 
 
@@ -119,3 +126,47 @@ def change_effect() -> Column:
         .when(new < old, "closer")
         .otherwise("farther")
     )
+
+
+def _extender(arcs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that moves the ``neighbor`` end of each ``(id, neighbor)`` walk one edge on."""
+    outgoing = arcs.toDF("neighbor", "onward")
+    hubs = HotKeys.find(outgoing, ["neighbor"], HUB_SHARD_ROWS)
+    sharded = hubs.scatter(outgoing, "onward")
+
+    def extend(walks: DataFrame) -> DataFrame:
+        longer = hubs.join(walks, sharded).where(F.col("id") != F.col("onward"))
+        return longer.select("id", F.col("onward").alias("neighbor"))
+
+    return extend
+
+
+def _walks_across(added: DataFrame, arcs: DataFrame, k: int) -> DataFrame:
+    """The shortest walk of at most ``k`` hops over an added edge, per pair with the lesser id first."""
+    extend, walks = _extender(arcs), [added]
+    for _ in range(k - 1):
+        walks.append(extend(walks[-1].select(both_ways(*_PAIR)).distinct()))
+    pairs = _numbered(walks).toDF("src", "dst", "distance").groupBy(*sorted_ends())
+    return pairs.agg(F.min("distance")).toDF(*_PAIR, "distance")
+
+
+def _walks_near(touched: DataFrame, arcs: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The vertices to search again, and all their walks of at most ``k`` hops.
+
+    Such a walk over a changed edge has an end within (k - 1) // 2 hops of that edge. Only those
+    ends are searched; the rows of the other ends follow by symmetry.
+    """
+    extend, starts = _extender(arcs), touched
+    for _ in range((k - 1) // 2):
+        around = arcs.join(starts, "id", "left_semi").select("neighbor")
+        starts = stage(starts.union(around).distinct()).lookup
+    walks = [arcs.join(starts, "id", "left_semi")]
+    for hop in range(1, k):
+        walks.append(extend(walks[-1].distinct() if hop > 1 else walks[-1]))
+    return starts, _numbered(walks)
+
+
+def _numbered(walks: list[DataFrame]) -> DataFrame:
+    """Walks of 1, 2, 3... hops in one table, with their length as ``distance``."""
+    parts = [part.withColumn("distance", F.lit(hops)) for hops, part in enumerate(walks, start=1)]
+    return reduce(DataFrame.union, parts)

@@ -11,6 +11,7 @@ reads only the last two rings, and every ring is written once.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -104,10 +105,12 @@ class RingSearch:
         while self.depth < depth and not self.exhausted:
             self.levels.append(Level.staged(self.depth + 1, self.next_level()))
 
-    def narrow(self, sources: DataFrame) -> None:
-        """Go on only from those of the present sources whose ``id`` is in ``sources``."""
-        self._from_everywhere = False
-        self.levels = [replace(one, frame=_owned_by(one.frame, sources)) for one in self.levels]
+    def narrowed(self, sources: DataFrame) -> RingSearch:
+        """A copy that goes on only from those of its sources whose ``id`` is in ``sources``."""
+        other = copy(self)
+        other._from_everywhere = False
+        other.levels = [replace(one, frame=_owned_by(one.frame, sources)) for one in self.levels]
+        return other
 
     def rings(self, k: int) -> DataFrame:
         """``(id, distance, members)`` for distances 0 to ``k``. The last hop is left lazy."""
@@ -147,7 +150,7 @@ class RingSearch:
         chunks = _union([self._offers(F.col), *(level.rings for level in known)])
         largest_inbox = graph.max_degree * last.widest + sum(level.widest for level in known)
         if largest_inbox <= INBOX_LIMIT:
-            growth = min(graph.two_step_walks / graph.arc_count, self._relays.max_degree)
+            growth = min(graph.branching, self._relays.max_degree)
             crowded = HotKeys(("id",), total_load=int(last.size * growth))
         else:
             held = [level.rings.withColumn("members", F.size("members")) for level in known]

@@ -1,14 +1,18 @@
-"""Exact distances for chosen pairs, by searching from both ends until the searches meet."""
+"""Exact distances for chosen pairs, by searching from both ends until the searches meet.
+
+Each end is searched once, however many pairs name it. Paths through the largest hubs are read
+from one shared search that starts at those hubs, so the searches from the ends never cross them.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.functions.bits import MASK_BITS
-from hopspan.functions.pairs import each_end, sorted_ends
+from hopspan.functions.pairs import each_end
 from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import shared_members
 from hopspan.operators.landmarks import (
@@ -20,27 +24,63 @@ from hopspan.operators.landmarks import (
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.skew import HotKeys
-from hopspan.plans.staging import Staged, stage
+from hopspan.plans.staging import stage
 
-# A search with more members than this is looked into, rather than copied to each of its pairs.
-COPIED_MEMBERS = 5000
+SHARED_HUBS = 32
 FIRST_RADIUS = 2
+# An end with more vertices around it than this is looked into, not copied to each of its pairs.
+COPIED_MEMBERS = 5000
 
 
-def with_distances(graph: Graph, pairs: DataFrame, bound: Column) -> DataFrame:
-    """Add ``distance``: the fewest hops from ``src`` to ``dst`` if at most the row's ``bound``.
+class PairSearch:
+    """Distances of up to ``k`` hops in ``graph``, prepared once for any number of pair tables.
 
-    Equal ends are 0 apart whether or not they are vertices. A null end gives null. A pair that is
-    asked for many times, in either order, is searched once.
+    ``ends`` lists the ``id`` of all ends that will be asked for; without it, any vertex may be.
     """
-    src, dst = F.col("src"), F.col("dst")
-    asked = pairs.where((src != dst) & (bound > 0)).groupBy(*sorted_ends())
-    found = _search(graph, asked.agg(F.max(bound).alias("bound"))).toDF("low", "high", "best")
-    same_pair = (F.least(src, dst) == found.low) & (F.greatest(src, dst) == found.high)
-    hops = F.when(src == dst, 0).otherwise(found.best)
-    return pairs.join(found, same_pair, "left").select(
-        *pairs.columns, F.when(hops <= bound, hops).alias("distance")
-    )
+
+    def __init__(self, graph: Graph, k: int, ends: DataFrame | None = None) -> None:
+        self._k, self._hub_vectors, cutoff = k, None, None
+        if graph.hubs:
+            hubs, cutoff = largest_vertices(graph, SHARED_HUBS)
+            self._hub_vectors = Landmarks.listed(graph, hubs).vectors(k)
+            ends = (graph.vertices if ends is None else ends).where(~F.col("id").isin(hubs))
+        radius = max(1, min(FIRST_RADIUS, (k + 1) // 2))
+        self._first_balls = _Balls.grow(RingSearch(graph, ends, cutoff), 0, radius)
+
+    def measure(self, pairs: DataFrame, bound: Column | None = None) -> DataFrame:
+        """Add ``distance``: the fewest hops from ``src`` to ``dst``, if within the row's ``bound``.
+
+        The bound defaults to ``k`` and must not exceed it. Equal ends are 0 apart whether or not
+        they are vertices, and a null end gives null.
+        """
+        src, dst, sought = F.col("src"), F.col("dst"), F.col("hops_sought")
+        bound = F.lit(self._k) if bound is None else bound
+        # A row stays in the search while a path of at most ``hops_sought`` could improve on it.
+        rows = pairs.withColumns(
+            {"hops_sought": F.when(src != dst, bound).otherwise(0), "distance": F.when(src == dst, 0)}
+        )
+        if self._hub_vectors is not None:
+            rows = _through_hubs(rows, self._hub_vectors)
+
+        balls, deepest, settled = self._first_balls, self._k, []
+        rows = balls.meet(rows)
+        while deepest > 2 * balls.radius:
+            pending = stage(rows, deepest=F.zeroifnull(F.max(sought)))
+            rows, deepest = pending.frame, pending.metrics["deepest"]
+            if deepest > 2 * balls.radius:
+                unsettled = F.zeroifnull(sought) > 2 * balls.radius
+                settled.append(rows.where(~unsettled))
+                balls = balls.next_around(rows.where(unsettled).select(each_end()))
+                rows = balls.meet(rows.where(unsettled))
+        within_bound = F.when(F.col("distance") <= bound, F.col("distance")).alias("distance")
+        return reduce(DataFrame.unionByName, settled, rows).select(*pairs.columns, within_bound)
+
+
+def with_distances(graph: Graph, pairs: DataFrame, bound: Column) -> DataFrame:
+    """``PairSearch.measure`` for a single table, searching only from the ends that it names."""
+    asked = stage(pairs, k=F.greatest(F.max(bound), F.lit(0)))
+    search = PairSearch(graph, asked.metrics["k"], asked.frame.select(each_end()))
+    return search.measure(asked.frame, bound)
 
 
 def with_end_degrees(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -69,94 +109,81 @@ def answer_requests(graph: Graph, requests: DataFrame, bound: Column) -> DataFra
     )
 
 
-def _search(graph: Graph, asked: DataFrame) -> DataFrame:
-    """``(src, dst, best)`` for distinct ``(src, dst, bound)``; exact wherever within the bound.
+@dataclass(frozen=True)
+class _Balls:
+    """The rings from ``nearest`` to ``radius`` around each end.
 
-    Paths through the largest hubs are read from one shared search that starts at those hubs. The
-    searches from the ends then only look for something shorter, and never cross those hubs.
+    ``packed`` has them in one row per end, but empty for the ``wide`` ends.
     """
-    pending = _stage_pairs(asked.withColumn("best", F.lit(None).cast("int")))
-    cutoff = None
-    if graph.hubs and pending.rows:
-        hubs, cutoff = largest_vertices(graph, MASK_BITS)
-        vectors = Landmarks.listed(graph, hubs).vectors(pending.metrics["bound"])
-        pending = _stage_pairs(_bound_by_hubs(pending.frame, vectors))
-
-    answers, search, radius = [], None, 0
-    while pending.metrics["bound"] > 2 * radius:
-        unsettled = F.col("bound") > 2 * radius
-        answers.append(pending.frame.where(~unsettled))
-        pairs = pending.frame.where(unsettled)
-        if search is None:
-            search = RingSearch(graph, pairs.select(each_end()), cutoff)
-            nearest, radius = 0, min(FIRST_RADIUS, (pending.metrics["bound"] + 1) // 2)
-        else:
-            search.narrow(pairs.select(each_end()))
-            nearest, radius = radius, radius + 1
-        search.advance_to(radius)
-        width = partitions_for(graph.spark, pending.rows + search.levels[-1].size)
-        pending = _stage_pairs(_meet(pairs.repartition(width, "src", "dst"), search, nearest, radius))
-    return reduce(DataFrame.unionByName, [*answers, pending.frame]).select("src", "dst", "best")
-
 
-def _stage_pairs(pairs: DataFrame) -> Staged:
-    return stage(pairs, bound=F.zeroifnull(F.max("bound")))
+    search: RingSearch
+    nearest: int
+    radius: int
+    rings: DataFrame
+    wide: HotKeys
+    packed: DataFrame
 
-
-def _bound_by_hubs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Take the best path through a hub, and lower the bound to what would beat it."""
-    via = F.col("via")
+    @classmethod
+    def grow(cls, search: RingSearch, nearest: int, radius: int) -> _Balls:
+        search.advance_to(radius)
+        levels = [level for level in search.levels if level.distance >= nearest]
+        distance = F.col("distance")
+        rings = search.rings(radius).where(distance >= nearest)
+        wide = HotKeys(("id",))
+        if sum(level.widest for level in levels) > COPIED_MEMBERS:
+            wide = HotKeys.find(rings, ["id"], COPIED_MEMBERS, weight=F.size("members"))
+
+        copied = F.when(F.isnull("key_load"), F.col("members"))
+        ball = [
+            F.flatten(F.collect_list(F.when(distance == hops, copied))).alias(f"ring_{hops}")
+            for hops in range(nearest, radius + 1)
+        ]
+        growing = (F.max(distance) == radius).alias("growing")
+        width = partitions_for(rings.sparkSession, sum(level.size for level in levels))
+        packed = wide.tag(rings).repartition(width, "id").groupBy("id").agg(F.struct(*ball, growing))
+        return cls(search, nearest, radius, rings, wide, stage(packed.toDF("id", "ball")).frame)
+
+    def next_around(self, ends: DataFrame) -> _Balls:
+        """The outer ring and the one after it, for ``ends`` only."""
+        return self.grow(self.search.narrowed(ends), self.radius, self.radius + 1)
+
+    def meet(self, rows: DataFrame) -> DataFrame:
+        """Settle the rows whose two balls touch, or of which one has stopped growing.
+
+        Every path splits into a ring of ``src`` and the equal or next smaller ring of ``dst``.
+        """
+        joined = rows
+        for end in ("src", "dst"):
+            joined = joined.join(self.packed.toDF(end, f"{end}_ball"), end, "left")
+        touches = [
+            F.when(F.arrays_overlap(f"src_ball.ring_{hops - hops // 2}", f"dst_ball.ring_{hops // 2}"), hops)
+            for hops in range(2 * self.nearest + 1, 2 * self.radius + 1)
+        ]
+        if self.wide:
+            joined = joined.join(self._probe(rows), ["src", "dst"], "left")
+            touches.append(F.col("probed"))
+        met = F.coalesce(*touches)
+        still_open = met.isNull() & F.col("src_ball.growing") & F.col("dst_ball.growing")
+        outcome = {
+            "hops_sought": F.when(still_open, F.col("hops_sought")).otherwise(0),
+            "distance": F.least("distance", met),
+        }
+        return joined.withColumns(outcome).select(*rows.columns)
+
+    def _probe(self, rows: DataFrame) -> DataFrame:
+        """``(src, dst, probed)``: the shortest meeting of each open pair that has a wide end."""
+        ends = rows.where(F.col("hops_sought") > 0).select("src", "dst", each_end())
+        pairs = stage(self.wide.split(ends)[0].select("src", "dst").distinct()).frame
+        sets = ring_pairs(self.rings.join(pairs.select(each_end()), "id", "left_semi"))
+        meetings = shared_members(pairs, stage(sets).frame).groupBy("src", "dst")
+        length = F.col("at_src.distance") + F.col("at_dst.distance")
+        return stage(meetings.agg(F.min(length).alias("probed"))).lookup
+
+
+def _through_hubs(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Take the best path through a hub, and go on looking only for what would beat it."""
+    via = shortest_via_landmark(F.col("src_hops"), F.col("dst_hops"))
     end_is_hub = F.array_contains("src_hops", 0) | F.array_contains("dst_hops", 0)
-    bound = F.when(end_is_hub, 0).otherwise(F.least("bound", via - 1))
-    return (
-        with_end_vectors(pairs, vectors)
-        .withColumn("via", shortest_via_landmark(F.col("src_hops"), F.col("dst_hops")))
-        .select("src", "dst", bound.alias("bound"), via.alias("best"))
-    )
-
-
-def _meet(pairs: DataFrame, search: RingSearch, nearest: int, radius: int) -> DataFrame:
-    """Compare the rings from ``nearest`` to ``radius``. A settled pair gets a bound of 0.
-
-    A pair is settled once its searches meet, or one of them has run out. Every distance up to
-    twice the radius splits into a ring of ``src`` and an equal or next smaller ring of ``dst``.
-    """
-    rings = search.rings(radius).where(F.col("distance") >= nearest)
-    wide = HotKeys(("id",))
-    if sum(level.widest for level in search.levels if level.distance >= nearest) > COPIED_MEMBERS:
-        wide = HotKeys.find(rings, ["id"], COPIED_MEMBERS, weight=F.size("members"))
-
-    copied = rings
-    if wide:
-        wide_rings, narrow_rings = wide.split(rings)
-        placeholders = wide_rings.select("id", "distance").distinct()
-        copied = narrow_rings.unionByName(placeholders, allowMissingColumns=True)
-    src_hops, dst_hops = F.col("src_hops"), F.col("dst_hops")
-    compared = (
-        pairs.join(copied.toDF("src", "src_hops", "src_ring"), "src")
-        .join(copied.toDF("dst", "dst_hops", "dst_ring"), "dst")
-        .where((src_hops - dst_hops).between(0, 1))
-    )
-    met = F.when(F.arrays_overlap("src_ring", "dst_ring"), src_hops + dst_hops)
-    outcomes = compared.select("src", "dst", met.alias("met"), (dst_hops == radius).alias("alive"))
-    if wide:
-        outcomes = outcomes.unionByName(_probe(pairs, rings, wide), allowMissingColumns=True)
-
-    still_open = F.min("met").isNull() & F.bool_or("alive")
-    return (
-        pairs.unionByName(outcomes, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(
-            F.when(still_open, F.max("bound")).otherwise(0).alias("bound"),
-            F.least(F.min("best"), F.min("met")).alias("best"),
-        )
-    )
-
-
-def _probe(pairs: DataFrame, rings: DataFrame, wide: HotKeys) -> DataFrame:
-    """``(src, dst, met)`` for the meeting points of the pairs that have a ``wide`` end."""
-    with_wide_end, _ = wide.split(pairs.select("src", "dst", each_end()))
-    chosen = stage(with_wide_end.select("src", "dst").distinct()).frame
-    sets = ring_pairs(rings.join(chosen.select(each_end()), "id", "left_semi"))
-    met = F.col("at_src.distance") + F.col("at_dst.distance")
-    return shared_members(chosen, stage(sets).frame).select("src", "dst", met.alias("met"))
+    sought = F.when(end_is_hub, 0).otherwise(F.least("hops_sought", F.col("distance") - 1))
+    joined = with_end_vectors(rows, vectors).withColumn("distance", F.least("distance", via))
+    return joined.withColumn("hops_sought", sought).select(*rows.columns)

@@ -75,6 +75,8 @@ def _bitmap() -> Column:
 
 
 def _jaccard(one: Column, other: Column) -> Column:
-    """The share of the union's least hashes that both sketches hold."""
-    sample = F.slice(F.sort_array(F.array_union(one, other)), 1, SKETCH_SIZE)
-    return F.size(F.array_intersect(sample, F.array_intersect(one, other))) / F.size(sample)
+    """The Jaccard index over the range of hashes for which both sketches are complete."""
+    ceiling = F.least(F.get(one, SKETCH_SIZE - 1), F.get(other, SKETCH_SIZE - 1))
+    both = F.concat(one, other)
+    sampled = F.when(ceiling.isNull(), both).otherwise(F.filter(both, lambda value: value <= ceiling))
+    return F.size(sampled) / F.size(F.array_distinct(sampled)) - 1

@@ -9,7 +9,6 @@ from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import shared_members
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.operators.separation import with_end_degrees
-from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.ranking import top_per_group
 from hopspan.plans.skew import with_group_summary
 from hopspan.plans.staging import stage
@@ -25,7 +24,7 @@ def two_step_pairs(graph: Graph) -> DataFrame:
     offers = passed_on.unionByName(lists, allowMissingColumns=True)
     if not graph.hubs:
         # Every inbox is small, so the lists can cross the shuffle whole instead of pair by pair.
-        offers = offers.repartition(partitions_for(graph.spark, graph.two_step_walks), "id")
+        offers = offers.repartition(graph.partitions_for_walks(2), "id")
     return (
         offers.select("id", F.explode("listed").alias("neighbor"), "via")
         .where(F.col("id") != F.col("neighbor"))

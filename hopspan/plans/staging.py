@@ -21,6 +21,14 @@ from hopspan.sources.filesystem import resolve
 
 BROADCAST_ROWS = 20_000
 
+# Ids gain little from a dictionary, and without one a file's size is a fair guide to its size in
+# memory, by which Spark decides what to broadcast.
+_PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -66,7 +74,7 @@ def stage(frame: DataFrame, session: SparkSession | None = None, **metrics: Colu
     if (made := _staged_in_scope.get()) is not None:
         made.append(path)
     observed, observation = observe(frame, rows=F.count(F.lit(1)), **metrics)
-    observed.write.parquet(path)
+    observed.write.options(**_PARQUET_OPTIONS).parquet(path)
     figures = dict(observation.get)
     return Staged(spark.read.schema(frame.schema).parquet(path), figures.pop("rows"), figures)
 

@@ -21,6 +21,11 @@ from hopspan.sources.filesystem import exists, subfolders
 
 DELTAS_PER_SNAPSHOT = 8
 
+_PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class Step(NamedTuple):
     """One completed write to a table."""
@@ -50,8 +55,8 @@ class _SteppedFolder:
         return [step for step in sorted(steps.values()) if as_of is None or step.version <= as_of]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}")
+        folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}"
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
 
     def _read(self, steps: Sequence[Step]) -> DataFrame:
         return _read_steps(self.spark, self.schema, steps)
@@ -92,16 +97,17 @@ class KeyedTable(_SteppedFolder):
         returned, and the others are dropped at the scan.
         """
         snapshot, deltas = self._live_steps(as_of)
-        base = _restrict(self._read(snapshot), matching)
+        base = self._read(snapshot)
         if not deltas:
-            return base
+            return _restrict(base, matching)
         reader = self.spark.read.schema(f"{self.schema}, deleted boolean")
         layers = [reader.parquet(s.path).withColumn("step", F.lit(s.version)) for s in deltas]
-        changes = _restrict(reduce(DataFrame.unionByName, layers), matching)
-        if len(deltas) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("step")))
-            changes = changes.withColumn("age", age).where(F.col("age") == 1)
-        return self._overlay(base, changes)
+        changes = reduce(DataFrame.unionByName, layers)
+        if matching is not None:
+            history = changes.unionByName(base, allowMissingColumns=True)
+            return self._survivors(_restrict(history, matching)).select(*base.columns)
+        upserts = self._survivors(changes) if len(deltas) > 1 else changes.where(~F.col("deleted"))
+        return self._overlay(base, changes, upserts)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, as step ``version`` or as the next step."""
@@ -119,7 +125,8 @@ class KeyedTable(_SteppedFolder):
             changes = changes.withColumn("deleted", F.lit(False))
         snapshot, deltas = self._live_steps(None)
         if compact or not snapshot or len(deltas) >= DELTAS_PER_SNAPSHOT:
-            self._write(self._overlay(self.read(), changes), version, "snapshot")
+            rows = self._overlay(self.read(), changes, changes.where(~F.col("deleted")))
+            self._write(rows, version, "snapshot")
         else:
             self._write(changes, version, "delta")
 
@@ -136,9 +143,15 @@ class KeyedTable(_SteppedFolder):
         last = max((i for i, step in enumerate(steps) if step.kind == "snapshot"), default=0)
         return steps[last : last + 1], steps[last + 1 :]
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _survivors(self, history: DataFrame) -> DataFrame:
+        """The row of each key's last ``step``, unless that step deleted the key."""
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("step")))
+        latest = history.withColumn("age", age).where(F.col("age") == 1)
+        return latest.where(~F.col("deleted").eqNullSafe(True))
+
+    def _overlay(self, base: DataFrame, changes: DataFrame, upserts: DataFrame) -> DataFrame:
         kept = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
-        return kept.unionByName(changes.where(~F.col("deleted")).select(*base.columns))
+        return kept.unionByName(upserts.select(*base.columns))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hopspan.functions.pairs import each_end, sorted_ends
 from hopspan.functions.times import epoch_micros
 from hopspan.operators.graph import Graph
-from hopspan.operators.separation import with_distances
+from hopspan.operators.separation import PairSearch
 from hopspan.plans.skew import fan_out_join
 from hopspan.plans.staging import measure, stage
 from hopspan.sources.stored import AppendTable, KeyedTable
@@ -70,7 +70,7 @@ class ContactDistances(StreamJob):
 
     def __init__(self, graph: Graph, k: int, folder: str) -> None:
         super().__init__(graph.spark, folder)
-        self._graph, self._k = graph, k
+        self._search = PairSearch(graph, k)
         schema = "contact_id bigint, arrival bigint, distance int"
         self._tagged = AppendTable(self.spark, f"{folder}/tagged", schema)
 
@@ -79,8 +79,8 @@ class ContactDistances(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         earlier = self._tagged.read(as_of=version - 1).where(_within_span(batch, "arrival"))
-        tagged = with_distances(self._graph, batch, F.lit(self._k)).drop("src", "dst")
-        self._tagged.append(tagged.distinct().join(earlier, "contact_id", "left_anti"), version)
+        unseen = batch.distinct().join(earlier, "contact_id", "left_anti")
+        self._tagged.append(self._search.measure(unseen).drop("src", "dst"), version)
 
     def result(self) -> DataFrame:
         return self._tagged.read().drop("arrival")

@@ -11,7 +11,7 @@ from hopspan.operators.components import component_labels
 from hopspan.operators.edges import distinct_edges, undirected_edges, usable_edges
 from hopspan.operators.graph import Graph
 from hopspan.operators.maintenance import DistanceTable
-from hopspan.operators.separation import with_distances
+from hopspan.operators.separation import PairSearch
 from hopspan.plans.staging import stage
 from hopspan.sources.edge_files import split_edge_lines
 from hopspan.sources.stored import AppendTable, KeyedTable
@@ -143,7 +143,7 @@ class WatchlistAlerts(StreamJob):
     def __init__(self, graph: Graph, watchlists: DataFrame, folder: str) -> None:
         super().__init__(graph.spark, folder)
         schema = "change_id bigint, id string, listed_id string, distance int"
-        self._graph = graph
+        self._hubs, self._search = graph.hubs, PairSearch(graph, 2)
         self._alerts = AppendTable(self.spark, f"{folder}/alerts", schema)
         listed = watchlists.groupBy("id").agg(F.min("listed_at").alias("since")).dropna()
         itself = listed.withColumns({"listed_id": F.col("id"), "hops": F.lit(1)})
@@ -157,12 +157,11 @@ class WatchlistAlerts(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         ends = batch.select("change_id", "changed_at", both_ways().alias("src", "id"))
         candidates = (
-            self._graph.hubs.join(ends, self._exposure)
+            self._hubs.join(ends, self._exposure)
             .where(F.col("since") <= F.col("changed_at"))
             .select("change_id", "src", F.col("listed_id").alias("dst"), "hops")
         )
-        measured = with_distances(self._graph, candidates, F.lit(2))
-        alerts = measured.where(F.isnull("distance")).drop("distance")
+        alerts = self._search.measure(candidates).where(F.isnull("distance")).drop("distance")
         self._alerts.append(alerts.toDF("change_id", "id", "listed_id", "distance"), version)
 
     def result(self) -> DataFrame:

@@ -22,6 +22,7 @@ TINY_LIMITS = {
     "hopspan.operators.rings.INBOX_LIMIT": 60,
     "hopspan.operators.components.LINKS_PER_TASK": 40,
     "hopspan.operators.intersections.SET_SHARD_ROWS": 20,
+    "hopspan.operators.maintenance.HUB_SHARD_ROWS": 6,
     "hopspan.operators.separation.COPIED_MEMBERS": 12,
     "hopspan.operators.propagation.SENDER_SHARD_ROWS": 20,
     "hopspan.operators.selection.SHORTLIST": 24,
