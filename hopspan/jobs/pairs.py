@@ -9,7 +9,7 @@ from hopspan.jobs.common import load_graph, output_folder
 from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.landmarks import Landmarks, distance_bounds
 from hopspan.operators.paths import shortest_routes
-from hopspan.operators.separation import answer_requests, with_distances
+from hopspan.operators.separation import answer_requests
 from hopspan.operators.structure import mutual_scores
 from hopspan.sources.tables import load_table, publish
 
@@ -28,9 +28,9 @@ def contact_pair_separation(spark: SparkSession, data_dir: str, k: int = 4) -> D
     return answer_requests(graph, _requests(spark, data_dir), F.lit(k)).select("request_id", "distance")
 
 
-def pair_shortest_paths(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """One shortest chain of friends for each requested pair, and how many there are."""
-    routes = shortest_routes(load_graph(spark, data_dir, "friendships"), _requests(spark, data_dir), k)
+def pair_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shortest chain of up to four friendships for each requested pair, and their number."""
+    routes = shortest_routes(load_graph(spark, data_dir, "friendships"), _requests(spark, data_dir))
     return routes.select("request_id", "distance", "path_count", "route")
 
 

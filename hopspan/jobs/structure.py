@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.jobs.common import load_graph
 from hopspan.operators import structure
+from hopspan.operators.paths import bridge_detours
+from hopspan.operators.wedges import suggest_friends
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For each account, the friends of friends with whom it shares the most friends."""
-    return structure.suggest_friends(load_graph(spark, data_dir, "friendships"), count)
+    return suggest_friends(load_graph(spark, data_dir, "friendships"), count)
 
 
 def local_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendships whose ends share no friend, with the detour that losing one would force."""
-    return structure.bridge_detours(load_graph(spark, data_dir, "friendships"))
+    return bridge_detours(load_graph(spark, data_dir, "friendships"))
 
 
 def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

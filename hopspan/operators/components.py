@@ -29,7 +29,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     Labels are chosen by hash, so the graph shrinks geometrically whatever its diameter, and a hub
     contributes one row per task.
     """
-    ties = usable_edges(edges).select(F.array("src", "dst").alias("members"))
+    # The sort makes a task that is run again cut its rows into the same pieces.
+    ordered = usable_edges(edges).sortWithinPartitions(F.xxhash64("src", "dst"))
+    ties = ordered.select(F.array("src", "dst").alias("members"))
     relabelings = []
     for seed in count():
         labeled = ties.mapInArrow(partial(label_overlaps, seed=seed), "id string, label string")

@@ -91,6 +91,17 @@ class Graph:
         """``(src, dst)`` for every edge, lesser id first."""
         return self.arcs.where(F.col("id") < F.col("neighbor")).toDF("src", "dst")
 
+    @property
+    def hub_ids(self) -> DataFrame:
+        """The ``id`` of every hub."""
+        return self.degrees.where(F.col("degree") > self.page_size).select("id")
+
+    @property
+    def hub_arcs(self) -> DataFrame:
+        """``(id, hub, hub_degree)`` for every vertex and hub that are adjacent."""
+        pages = self.pages.where(F.col("degree") > self.page_size)
+        return pages.select(F.explode("neighbors"), "id", "degree").toDF("id", "hub", "hub_degree")
+
     def partitions_for_walks(self, hops: int) -> int:
         """A partition count for work on every walk of ``hops`` edges, if the graph has no hubs."""
         return partitions_for(self.spark, int(self.arc_count * self.branching ** (hops - 1)))

@@ -1,36 +1,44 @@
-"""Shortest paths themselves: how many there are, and which comes first."""
+"""The paths of up to four hops between chosen pairs, put together from two-hop halves."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.pairs import each_end
 from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import shared_members
+from hopspan.operators.wedges import hub_free_wedges
 from hopspan.plans.staging import stage
 
 
-def shortest_routes(graph: Graph, pairs: DataFrame, k: int) -> DataFrame:
-    """The rows of ``pairs`` whose ends are vertices within ``k`` hops, with three more columns.
+def shortest_routes(graph: Graph, pairs: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` whose ends are vertices within four hops, with three more columns.
 
     ``distance`` is the fewest hops, ``path_count`` the number of paths that short, and ``route``
-    the least of them, compared id by id from ``src``. Every such path has exactly one middle
-    vertex, so the halves are searched from each end and combined there.
+    the least of them, compared id by id from ``src``. Each path is counted at its one middle
+    vertex, which is the later one if it has two.
     """
-    ends = stage(pairs.select("src", "dst").dropna().distinct()).frame
-    halves = _half_routes(graph, ends.select(each_end()), (k + 1) // 2)
+    ends = pairs.select(each_end())
+    wedges = hub_free_wedges(graph, owners=ends.union(graph.hub_ids))
+    itself = graph.vertices_in(ends).select("id", "id", F.lit(0), F.lit(1), F.lit(None), F.lit(None))
+    halves = stage(_halves(wedges).union(itself)).frame
+
     first, second = F.col("at_src"), F.col("at_dst")
-    distance = (first.distance + second.distance).alias("distance")
-    middles = shared_members(ends, halves).where((first.distance - second.distance).between(0, 1))
+    route = F.array(
+        F.when(first.hops > 0, F.col("src")),
+        first.via,
+        "neighbor",
+        second.via,
+        F.when(second.hops > 0, F.col("dst")),
+    )
     by_length = (
-        middles.where(distance <= k)
-        .groupBy("src", "dst", distance)
+        _meetings(graph, pairs.select("src", "dst").dropna().distinct(), halves)
+        .where((first.hops - second.hops).between(0, 1))
+        .groupBy("src", "dst", (first.hops + second.hops).alias("distance"))
         .agg(
             F.sum(first.paths * second.paths).alias("path_count"),
-            F.min(F.concat(first.outward, F.array("neighbor"), second.inward)).alias("route"),
+            F.min(F.array_compact(route)).alias("route"),
         )
     )
     best = F.min(F.struct("distance", "path_count", "route")).alias("best")
@@ -38,31 +46,78 @@ def shortest_routes(graph: Graph, pairs: DataFrame, k: int) -> DataFrame:
     return pairs.join(shortest, ["src", "dst"]).select(*pairs.columns, "best.*")
 
 
-def _half_routes(graph: Graph, sources: DataFrame, radius: int) -> DataFrame:
-    """``(id, neighbor, distance, paths, outward, inward)`` within ``radius`` of each source.
+def bridge_detours(graph: Graph) -> DataFrame:
+    """``(src, dst, detour)`` for each edge whose ends share no neighbor.
 
-    ``outward`` is the least shortest path from the source to the neighbor and ``inward`` the least
-    one back. Neither includes the neighbor itself.
+    ``detour`` is their distance without that edge, if at most four.
     """
-    nowhere = F.array().cast("array<string>")
-    start = graph.vertices_in(sources).select("id", "id", F.lit(0), F.lit(1).cast("long"), nowhere, nowhere)
-    levels = [start.toDF("source", "id", "distance", "paths", "outward", "inward")]
-    for hop in range(1, radius + 1):
-        offers = graph.send(levels[-1]).select(
-            "source",
-            "id",
-            F.lit(hop).alias("distance"),
-            "paths",
-            F.concat("outward", F.array("sender")).alias("outward"),
-            F.concat(F.array("sender"), "inward").alias("inward"),
-        )
-        merged = reduce(DataFrame.unionByName, levels[-2:], offers).groupBy("source", "id").agg(
-            F.min("distance").alias("distance"),
-            F.sum("paths").alias("paths"),
-            F.min("outward").alias("outward"),
-            F.min("inward").alias("inward"),
-        )
-        levels.append(stage(merged.where(F.col("distance") == hop)).frame)
-    return reduce(DataFrame.unionByName, levels).toDF(
-        "id", "neighbor", "distance", "paths", "outward", "inward"
+    wedges = stage(hub_free_wedges(graph)).frame
+    lonely = wedges.where(F.col("adjacent") & (F.col("mutual") == 0)).select("id", "neighbor")
+    edges = lonely.where(F.col("id") < F.col("neighbor")).toDF("src", "dst")
+
+    first, second = F.col("at_src"), F.col("at_dst")
+    uses_edge = first.gate.eqNullSafe(F.col("dst")) | second.gate.eqNullSafe(F.col("src"))
+    ways_around = _meetings(graph, edges, _halves(wedges)).where(~uses_edge)
+    lengths = ways_around.select("src", "dst", (first.hops + second.hops).alias("detour"))
+    shortest = edges.unionByName(lengths, allowMissingColumns=True).groupBy("src", "dst")
+    return shortest.agg(F.min("detour").alias("detour")).where(~F.col("detour").eqNullSafe(2))
+
+
+def _halves(wedges: DataFrame) -> DataFrame:
+    """Each wedge row as a bundle of ``paths`` walks of ``hops`` edges from ``id`` to ``neighbor``.
+
+    ``via`` is their least inner vertex, and ``gate`` their first step if they all share it.
+    """
+    adjacent, mutual, via = F.col("adjacent"), F.col("mutual"), F.col("via")
+    return wedges.select(
+        "id",
+        "neighbor",
+        F.when(adjacent, 1).otherwise(2).alias("hops"),
+        F.when(adjacent, 1).otherwise(mutual).alias("paths"),
+        F.when(~adjacent, via).alias("via"),
+        F.when(adjacent, F.col("neighbor")).when(mutual == 1, via).alias("gate"),
+    )
+
+
+def _meetings(graph: Graph, pairs: DataFrame, halves: DataFrame) -> DataFrame:
+    """``(src, dst, neighbor, at_src, at_dst)``: the halves from both ends that share a vertex.
+
+    Halves that cross a hub are never listed. The hub stands in for the end beside it instead, and
+    its own neighbors are looked into. Two hubs are intersected once for all pairs beside them.
+    """
+    if not graph.hubs:
+        return shared_members(pairs, halves)
+    starts = graph.vertices.withColumn("hub", F.lit(None)).union(graph.hub_arcs.select("id", "hub"))
+    for end in ("src", "dst"):
+        pairs = pairs.join(starts.toDF(end, f"{end}_hub"), end)
+    variants = stage(pairs).frame
+    two_hubs = F.isnotnull("src_hub") & F.isnotnull("dst_hub")
+    stand_ins = variants.select(
+        F.coalesce("src_hub", "src").alias("src"),
+        F.coalesce("dst_hub", "dst").alias("dst"),
+        "src_hub",
+        "dst_hub",
+        F.when(~two_hubs, F.struct("src", "dst")).alias("pair"),
+    )
+    met = shared_members(stand_ins.distinct(), halves)
+    for end in ("src", "dst"):
+        hub, half = F.col(f"{end}_hub"), F.col(f"at_{end}")
+        met = met.where(hub.isNull() | (half.hops == 1))
+        met = met.withColumn(f"at_{end}", F.when(hub.isNull(), half).otherwise(_across(hub, F.lit(1))))
+    met = stage(met).frame
+
+    between_hubs = met.where(two_hubs).groupBy("src_hub", "dst_hub").agg(
+        F.min("neighbor").alias("neighbor"),
+        _across(F.col("src_hub"), F.count("*")).alias("at_src"),
+        _across(F.col("dst_hub"), F.lit(1)).alias("at_dst"),
+    )
+    bundled = variants.join(stage(between_hubs).lookup, ["src_hub", "dst_hub"])
+    single = met.where(~two_hubs).select("pair.*", "neighbor", "at_src", "at_dst")
+    return single.union(bundled.select(*single.columns))
+
+
+def _across(hub: Column, paths: Column) -> Column:
+    """The bundle of two-hop halves whose first step is ``hub``."""
+    return F.struct(
+        F.lit(2).alias("hops"), paths.cast("long").alias("paths"), hub.alias("via"), hub.alias("gate")
     )

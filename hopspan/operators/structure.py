@@ -9,68 +9,10 @@ from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import shared_members
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.operators.separation import with_end_degrees
-from hopspan.plans.ranking import top_per_group
 from hopspan.plans.skew import with_group_summary
 from hopspan.plans.staging import stage
 
 
-def two_step_pairs(graph: Graph) -> DataFrame:
-    """``(id, neighbor, adjacent, mutual, via)`` for the different vertices within two hops.
-
-    ``mutual`` counts their common neighbors, and ``via`` is the least of them.
-    """
-    lists = graph.pages.select("id", F.col("neighbors").alias("listed"))
-    passed_on = graph.send(lists).select("id", F.col("sender").alias("via"), "listed")
-    offers = passed_on.unionByName(lists, allowMissingColumns=True)
-    if not graph.hubs:
-        # Every inbox is small, so the lists can cross the shuffle whole instead of pair by pair.
-        offers = offers.repartition(graph.partitions_for_walks(2), "id")
-    return (
-        offers.select("id", F.explode("listed").alias("neighbor"), "via")
-        .where(F.col("id") != F.col("neighbor"))
-        .groupBy("id", "neighbor")
-        .agg(
-            F.bool_or(F.isnull("via")).alias("adjacent"),
-            F.count("via").alias("mutual"),
-            F.min("via").alias("via"),
-        )
-    )
-
-
-def suggest_friends(graph: Graph, count: int) -> DataFrame:
-    """Per vertex, the ``count`` vertices two hops away that share the most neighbors with it."""
-    candidates = two_step_pairs(graph).where(~F.col("adjacent"))
-    best = top_per_group(candidates, "id", [F.desc("mutual"), "neighbor"], count)
-    return best.select("id", "rank_no", "neighbor", "mutual", "via").toDF(
-        "id", "rank_no", "candidate", "mutual_friends", "via"
-    )
-
-
-def bridge_detours(graph: Graph) -> DataFrame:
-    """``(src, dst, detour)`` for each edge whose ends share no neighbor.
-
-    ``detour`` is their distance without that edge, if at most 4. It is found where the two-hop
-    walks from both ends meet. ``gate`` is the first step of a walk that has no alternative, which
-    rules the walk out for the edge to that gate.
-    """
-    adjacent, neighbor = F.col("adjacent"), F.col("neighbor")
-    pairs = stage(two_step_pairs(graph)).frame
-    bridges = pairs.where(adjacent & (F.col("mutual") == 0) & (F.col("id") < neighbor))
-    bridges = bridges.select("id", "neighbor").toDF("src", "dst")
-    walks = pairs.select(
-        "id",
-        "neighbor",
-        F.when(adjacent, 1).otherwise(2).alias("hops"),
-        F.when(adjacent, neighbor).when(F.col("mutual") == 1, F.col("via")).alias("gate"),
-    )
-    first, second = F.col("at_src"), F.col("at_dst")
-    uses_edge = first.gate.eqNullSafe(F.col("dst")) | second.gate.eqNullSafe(F.col("src"))
-    ways_around = shared_members(bridges, walks).where(~uses_edge)
-    lengths = ways_around.select("src", "dst", (first.hops + second.hops).alias("detour"))
-    everything = bridges.unionByName(lengths, allowMissingColumns=True)
-    return everything.groupBy("src", "dst").agg(F.min("detour").alias("detour"))
-
-
 def mutual_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Add ``mutual``, ``jaccard`` and ``rarity_score`` to the pairs of two different ids.
 

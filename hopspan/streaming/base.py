@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hopspan.plans.staging import stage, staging_scope
+from hopspan.plans.staging import measure, stage, staging_scope
 
 
 class StreamJob(ABC):
@@ -74,3 +75,10 @@ class StreamJob(ABC):
             staged = stage(batch, session=self.spark)
             if staged.rows:
                 self.process(staged.frame, batch_id + 1)
+
+
+def within_span(batch: DataFrame, column: str, margin: int = 0) -> Column:
+    """A filter to the batch's range of ``column``, by which Parquet skips older files."""
+    value = F.col(column)
+    span = measure(batch.select(value), low=F.min(value) - margin, high=F.max(value) + margin)
+    return value.between(span["low"], span["high"])

@@ -16,9 +16,9 @@ from hopspan.functions.times import epoch_micros
 from hopspan.operators.graph import Graph
 from hopspan.operators.separation import PairSearch
 from hopspan.plans.skew import fan_out_join
-from hopspan.plans.staging import measure, stage
+from hopspan.plans.staging import stage
 from hopspan.sources.stored import AppendTable, KeyedTable
-from hopspan.streaming.base import StreamJob
+from hopspan.streaming.base import StreamJob, within_span
 
 MAX_DELAY = timedelta(hours=24)
 
@@ -50,7 +50,7 @@ class DailyDegrees(StreamJob):
         return stream.where(~_is_timely())
 
     def process(self, batch: DataFrame, version: int) -> None:
-        these_days = _within_span(batch, "sent_date")
+        these_days = within_span(batch, "sent_date")
         known = self._links.read(as_of=version - 1).where(these_days).withColumn("known", F.lit(True))
         links = stage(batch.groupBy(*batch.columns).count().join(known, batch.columns, "left")).frame
         is_new = F.isnull("known")
@@ -78,7 +78,7 @@ class ContactDistances(StreamJob):
         return stream.select("contact_id", epoch_micros(F.col("received_at")).alias("arrival"), "src", "dst")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        earlier = self._tagged.read(as_of=version - 1).where(_within_span(batch, "arrival"))
+        earlier = self._tagged.read(as_of=version - 1).where(within_span(batch, "arrival"))
         unseen = batch.distinct().join(earlier, "contact_id", "left_anti")
         self._tagged.append(self._search.measure(unseen).drop("src", "dst"), version)
 
@@ -112,7 +112,7 @@ class RelayPaths(StreamJob):
         return counted.select("contact_id", "src", "dst", epoch_micros(F.col("sent_at")).alias("sent"))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        earlier = self._seen.read(as_of=version - 1).where(_within_span(batch, "sent", self._gap))
+        earlier = self._seen.read(as_of=version - 1).where(within_span(batch, "sent", self._gap))
         marked = batch.withColumn("new", F.lit(True)).union(earlier.withColumn("new", F.lit(False)))
         contacts = stage(marked.groupBy(*batch.columns).agg(F.every("new").alias("new"))).frame
         self._paths.append(self._new_paths(contacts), version)
@@ -143,10 +143,3 @@ class RelayPaths(StreamJob):
 def _is_timely() -> Column:
     """Whether a contact arrived in time; null without ``sent_at``."""
     return F.col("received_at") - F.col("sent_at") <= F.make_dt_interval(secs=F.lit(MAX_DELAY.total_seconds()))
-
-
-def _within_span(batch: DataFrame, column: str, margin: int = 0) -> Column:
-    """A filter to the batch's range of ``column``, by which Parquet skips older files."""
-    value = F.col(column)
-    span = measure(batch.select(value), low=F.min(value) - margin, high=F.max(value) + margin)
-    return value.between(span["low"], span["high"])

@@ -15,7 +15,7 @@ from hopspan.operators.separation import PairSearch
 from hopspan.plans.staging import stage
 from hopspan.sources.edge_files import split_edge_lines
 from hopspan.sources.stored import AppendTable, KeyedTable
-from hopspan.streaming.base import StreamJob
+from hopspan.streaming.base import StreamJob, within_span
 
 
 class AdjacencyLists(StreamJob):
@@ -151,11 +151,12 @@ class WatchlistAlerts(StreamJob):
         self._exposure = stage(graph.hubs.scatter(itself.unionByName(beside), "listed_id")).frame
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        additions = stream.where((F.col("change_type") == "add") & (F.col("src") != F.col("dst")))
-        return additions.dropDuplicates(["change_id"])
+        return stream.where((F.col("change_type") == "add") & (F.col("src") != F.col("dst")))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        ends = batch.select("change_id", "changed_at", both_ways().alias("src", "id"))
+        raised = self._alerts.read(as_of=version - 1).where(within_span(batch, "change_id"))
+        unseen = batch.distinct().join(raised, "change_id", "left_anti")
+        ends = unseen.select("change_id", "changed_at", both_ways().alias("src", "id"))
         candidates = (
             self._hubs.join(ends, self._exposure)
             .where(F.col("since") <= F.col("changed_at"))
