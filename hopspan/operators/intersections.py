@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import stage
 
-SET_SHARD_ROWS = 100_000
+SET_SHARD_ROWS = 5000
 
 
 def shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         *pairs.columns, F.when(src_is_smaller, F.col("src")).otherwise(F.col("dst")).alias("id")
     )
     from_src = F.col("id") == F.col("src")
-    probes = large.join(oriented, large.scatter(entries, "neighbor")).withColumn(
+    probes = large.spread_join(oriented, entries, "neighbor").withColumn(
         "other", F.when(from_src, F.col("dst")).otherwise(F.col("src"))
     )
     hits = probes.join(entries.toDF("other", "neighbor", "match").hint("merge"), ["other", "neighbor"])

@@ -132,10 +132,9 @@ def _extender(arcs: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that moves the ``neighbor`` end of each ``(id, neighbor)`` walk one edge on."""
     outgoing = arcs.toDF("neighbor", "onward")
     hubs = HotKeys.find(outgoing, ["neighbor"], HUB_SHARD_ROWS)
-    sharded = hubs.scatter(outgoing, "onward")
 
     def extend(walks: DataFrame) -> DataFrame:
-        longer = hubs.join(walks, sharded).where(F.col("id") != F.col("onward"))
+        longer = hubs.spread_join(walks, outgoing, "onward").where(F.col("id") != F.col("onward"))
         return longer.select("id", F.col("onward").alias("neighbor"))
 
     return extend

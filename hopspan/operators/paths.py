@@ -11,6 +11,8 @@ from hopspan.operators.intersections import shared_members
 from hopspan.operators.wedges import hub_free_wedges
 from hopspan.plans.staging import stage
 
+_ENDS = ("src", "dst")
+
 
 def shortest_routes(graph: Graph, pairs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose ends are vertices within four hops, with three more columns.
@@ -24,22 +26,13 @@ def shortest_routes(graph: Graph, pairs: DataFrame) -> DataFrame:
     itself = graph.vertices_in(ends).select("id", "id", F.lit(0), F.lit(1), F.lit(None), F.lit(None))
     halves = stage(_halves(wedges).union(itself)).frame
 
-    first, second = F.col("at_src"), F.col("at_dst")
-    route = F.array(
-        F.when(first.hops > 0, F.col("src")),
-        first.via,
-        "neighbor",
-        second.via,
-        F.when(second.hops > 0, F.col("dst")),
-    )
+    src_hops, dst_hops = F.col("src_hops"), F.col("dst_hops")
+    route = F.array_distinct(F.concat(F.array("src"), "between", F.array("dst")))
     by_length = (
         _meetings(graph, pairs.select("src", "dst").dropna().distinct(), halves)
-        .where((first.hops - second.hops).between(0, 1))
-        .groupBy("src", "dst", (first.hops + second.hops).alias("distance"))
-        .agg(
-            F.sum(first.paths * second.paths).alias("path_count"),
-            F.min(F.array_compact(route)).alias("route"),
-        )
+        .where((src_hops - dst_hops).between(0, 1))
+        .groupBy("src", "dst", (src_hops + dst_hops).alias("distance"))
+        .agg(F.sum("paths").alias("path_count"), F.min(route).alias("route"))
     )
     best = F.min(F.struct("distance", "path_count", "route")).alias("best")
     shortest = stage(by_length.groupBy("src", "dst").agg(best)).lookup
@@ -55,10 +48,10 @@ def bridge_detours(graph: Graph) -> DataFrame:
     lonely = wedges.where(F.col("adjacent") & (F.col("mutual") == 0)).select("id", "neighbor")
     edges = lonely.where(F.col("id") < F.col("neighbor")).toDF("src", "dst")
 
-    first, second = F.col("at_src"), F.col("at_dst")
-    uses_edge = first.gate.eqNullSafe(F.col("dst")) | second.gate.eqNullSafe(F.col("src"))
+    uses_edge = F.equal_null("src_gate", "dst") | F.equal_null("dst_gate", "src")
     ways_around = _meetings(graph, edges, _halves(wedges)).where(~uses_edge)
-    lengths = ways_around.select("src", "dst", (first.hops + second.hops).alias("detour"))
+    detour = (F.col("src_hops") + F.col("dst_hops")).alias("detour")
+    lengths = ways_around.select("src", "dst", detour)
     shortest = edges.unionByName(lengths, allowMissingColumns=True).groupBy("src", "dst")
     return shortest.agg(F.min("detour").alias("detour")).where(~F.col("detour").eqNullSafe(2))
 
@@ -80,44 +73,58 @@ def _halves(wedges: DataFrame) -> DataFrame:
 
 
 def _meetings(graph: Graph, pairs: DataFrame, halves: DataFrame) -> DataFrame:
-    """``(src, dst, neighbor, at_src, at_dst)``: the halves from both ends that share a vertex.
+    """Bundles of walks from ``src`` to ``dst``, in the columns that ``_joined_halves`` gives.
 
     Halves that cross a hub are never listed. The hub stands in for the end beside it instead, and
-    its own neighbors are looked into. Two hubs are intersected once for all pairs beside them.
+    is intersected with the other side once for all the pairs that need it.
     """
+    direct = _joined_halves(pairs, halves)
     if not graph.hubs:
-        return shared_members(pairs, halves)
-    starts = graph.vertices.withColumn("hub", F.lit(None)).union(graph.hub_arcs.select("id", "hub"))
-    for end in ("src", "dst"):
-        pairs = pairs.join(starts.toDF(end, f"{end}_hub"), end)
-    variants = stage(pairs).frame
-    two_hubs = F.isnotnull("src_hub") & F.isnotnull("dst_hub")
-    stand_ins = variants.select(
-        F.coalesce("src_hub", "src").alias("src"),
-        F.coalesce("dst_hub", "dst").alias("dst"),
-        "src_hub",
-        "dst_hub",
-        F.when(~two_hubs, F.struct("src", "dst")).alias("pair"),
-    )
-    met = shared_members(stand_ins.distinct(), halves)
-    for end in ("src", "dst"):
-        hub, half = F.col(f"{end}_hub"), F.col(f"at_{end}")
-        met = met.where(hub.isNull() | (half.hops == 1))
-        met = met.withColumn(f"at_{end}", F.when(hub.isNull(), half).otherwise(_across(hub, F.lit(1))))
-    met = stage(met).frame
-
-    between_hubs = met.where(two_hubs).groupBy("src_hub", "dst_hub").agg(
-        F.min("neighbor").alias("neighbor"),
-        _across(F.col("src_hub"), F.count("*")).alias("at_src"),
-        _across(F.col("dst_hub"), F.lit(1)).alias("at_dst"),
+        return direct
+    itself = graph.vertices.select("id", "id", F.lit(False))
+    starts = itself.union(graph.hub_arcs.select("id", "hub", F.lit(True)))
+    variants = pairs.toDF("src_end", "dst_end")
+    for end in _ENDS:
+        variants = variants.join(starts.toDF(f"{end}_end", end, f"{end}_is_hub"), f"{end}_end")
+    variants = stage(variants.where(F.col("src_is_hub") | F.col("dst_is_hub"))).frame
+
+    stand_ins = ["src", "dst", "src_is_hub", "dst_is_hub"]
+    walks = _joined_halves(variants.select(*stand_ins).distinct(), halves)
+    for end in _ENDS:
+        is_hub, hops, gate = F.col(f"{end}_is_hub"), f"{end}_hops", f"{end}_gate"
+        walks = walks.where(~is_hub | (F.col(hops) == 1)).withColumns(
+            {
+                hops: F.col(hops) + is_hub.cast("int"),
+                gate: F.when(is_hub, F.col(end)).otherwise(F.col(gate)),
+            }
+        )
+    first_hub, last_hub = (F.array(F.when(F.col(f"{end}_is_hub"), F.col(end))) for end in _ENDS)
+    bundles = walks.groupBy(*stand_ins, "src_hops", "dst_hops").agg(
+        F.sum("paths").alias("paths"),
+        F.min(F.array_compact(F.concat(first_hub, "between", last_hub))).alias("between"),
+        *[_if_unanimous(f"{end}_gate") for end in _ENDS],
     )
-    bundled = variants.join(stage(between_hubs).lookup, ["src_hub", "dst_hub"])
-    single = met.where(~two_hubs).select("pair.*", "neighbor", "at_src", "at_dst")
-    return single.union(bundled.select(*single.columns))
+    across_hubs = variants.join(stage(bundles).lookup, stand_ins).drop(*stand_ins)
+    return direct.unionByName(across_hubs.withColumnsRenamed({"src_end": "src", "dst_end": "dst"}))
+
 
+def _joined_halves(pairs: DataFrame, halves: DataFrame) -> DataFrame:
+    """Each row of ``pairs`` once for every vertex at which halves from its two ends meet.
 
-def _across(hub: Column, paths: Column) -> Column:
-    """The bundle of two-hop halves whose first step is ``hub``."""
-    return F.struct(
-        F.lit(2).alias("hops"), paths.cast("long").alias("paths"), hub.alias("via"), hub.alias("gate")
+    It gains each half's hops and gate, the number of ``paths``, and in ``between`` the least
+    sequence of the halves' inner vertices and the meeting point.
+    """
+    first, second = F.col("at_src"), F.col("at_dst")
+    return shared_members(pairs, halves).select(
+        *pairs.columns,
+        *[F.col(f"at_{end}.hops").alias(f"{end}_hops") for end in _ENDS],
+        *[F.col(f"at_{end}.gate").alias(f"{end}_gate") for end in _ENDS],
+        (first.paths * second.paths).alias("paths"),
+        F.array_compact(F.array(first.via, "neighbor", second.via)).alias("between"),
     )
+
+
+def _if_unanimous(column: str) -> Column:
+    """The aggregate that gives a column's value if all rows have the same one, else null."""
+    agree = F.every(F.isnotnull(column)) & (F.min(column) == F.max(column))
+    return F.when(agree, F.min(column)).alias(column)

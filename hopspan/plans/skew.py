@@ -71,6 +71,19 @@ class HotKeys:
             return rows.join(scattered, list(self.keys))
         return self.replicate(rows).join(scattered, [*self.keys, "shard"])
 
+    def spread_join(self, left: DataFrame, right: DataFrame, spread_by: str) -> DataFrame:
+        """Inner-join, scattering ``right`` by the column ``spread_by``.
+
+        With hot keys the join is always shuffled: after a broadcast, all the output of a key would
+        come from the few tasks that happen to hold its rows.
+        """
+        if not self:
+            return left.join(right, list(self.keys))
+        spark, on = left.sparkSession, [*self.keys, "shard"]
+        width = max(partitions_for(spark, self.total_load), spark.sparkContext.defaultParallelism)
+        scattered = self.scatter(right, spread_by).repartition(width, *on).hint("merge")
+        return self.replicate(left).repartition(width, *on).join(scattered, on).drop("shard")
+
 
 def shard_of(*by: str) -> Column:
     """The shard of a row that ``HotKeys.tag`` has tagged."""
@@ -80,18 +93,8 @@ def shard_of(*by: str) -> Column:
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """A many-to-many inner join in which no task handles a hot key of ``right`` alone.
-
-    With hot keys the join is always shuffled: after a broadcast, all the output of a key would
-    come from the few tasks that happen to hold its rows.
-    """
-    hot = HotKeys.find(right, keys, FAN_OUT_SHARD_ROWS)
-    if not hot:
-        return left.join(right, list(keys))
-    spark, on = left.sparkSession, [*keys, "shard"]
-    width = max(partitions_for(spark, hot.total_load), spark.sparkContext.defaultParallelism)
-    scattered = hot.scatter(right, spread_by).repartition(width, *on).hint("merge")
-    return hot.replicate(left).repartition(width, *on).join(scattered, on).drop("shard")
+    """A many-to-many inner join in which no task handles a hot key of ``right`` alone."""
+    return HotKeys.find(right, keys, FAN_OUT_SHARD_ROWS).spread_join(left, right, spread_by)
 
 
 def with_group_summary(rows: DataFrame, key: str) -> DataFrame:

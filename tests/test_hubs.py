@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from hopspan import Graph, hop_distances
 from hopspan.operators.landmarks import Landmarks
+from hopspan.operators.paths import bridge_detours, shortest_routes
 from hopspan.operators.reach import reach_by_hop
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.operators.separation import with_distances
 from hopspan.operators.serving import nearest_vertices, paged_adjacency
 from hopspan.operators.structure import local_clustering
+from hopspan.operators.wedges import suggest_friends
 from tests.support import (
     adjacency,
     all_distances,
@@ -128,3 +131,41 @@ def test_more_landmarks_than_a_mask_holds_run_in_lanes(spark):
     graph = Graph.from_edges(edge_frame(spark, edges))
     trees = rows_of(Landmarks.among(graph, graph.vertices).trees())
     assert sorted(row[:3] for row in trees) == distance_rows(edges)
+
+
+def test_suggestions_routes_and_bridges_stay_linear(giant_star):
+    suggested = suggest_friends(giant_star, 2).where("id = 'leaf000001'").drop("id")
+    assert rows_of(suggested) == [(1, "leaf000000", 1, "hub"), (2, "leaf000002", 1, "hub")]
+
+    pairs = giant_star.vertices.select("id", F.explode(F.lit(["hub", "tail"]))).toDF("src", "dst")
+    routes = shortest_routes(giant_star, pairs).where("src = 'leaf000007'").select("route")
+    assert sorted(rows_of(routes)) == [
+        (["leaf000007", "hub"],),
+        (["leaf000007", "hub", "leaf000000", "tail"],),
+    ]
+    assert rows_of(bridge_detours(giant_star).groupBy("detour").count()) == [(None, LEAVES + 1)]
+
+
+@pytest.mark.parametrize("page_size", [2, 4])
+def test_routes_and_detours_are_exact_among_many_hubs(spark, page_size):
+    edges = random_edges(page_size, 60, 85, hubs=1)
+    neighbors = adjacency(edges)
+    paths = [(vertex,) for vertex in neighbors]
+    for path in paths:
+        paths += [(*path, v) for v in neighbors[path[-1]] if v not in path and len(path) <= 4]
+    between = defaultdict(list)
+    for path in sorted(paths, key=lambda path: (len(path), path)):
+        between[path[0], path[-1]].append(path)
+
+    graph = Graph.from_edges(edge_frame(spark, edges), page_size=page_size)
+    routes = rows_of(shortest_routes(graph, edge_frame(spark, list(product(neighbors, repeat=2)))))
+    assert sorted(routes) == [
+        (*pair, len(ways[0]) - 1, sum(len(way) == len(ways[0]) for way in ways), list(ways[0]))
+        for pair, ways in sorted(between.items())
+    ]
+    detours = [
+        (*pair, len(ways[1]) - 1 if ways[1:] else None)
+        for pair, ways in sorted(between.items())
+        if pair[0] < pair[1] and len(ways[0]) == 2
+    ]
+    assert sorted(rows_of(bridge_detours(graph))) == [row for row in detours if row[2] != 2]
