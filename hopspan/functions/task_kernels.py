@@ -49,9 +49,14 @@ def search_components(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.
             levels = _levels(sources, starts, degrees, targets)
             for distance, (owners, members) in zip(range(k + 1), levels):
                 owners, offsets = np.unique(owners, return_index=True)
-                rings = pa.ListArray.from_arrays(np.append(offsets, len(members)), ids.take(members))
-                distances = np.full(len(owners), distance, np.int32)
-                yield pa.record_batch({"id": ids.take(owners), "distance": distances, "members": rings})
+                offsets = np.append(offsets, len(members))
+                yield pa.record_batch(
+                    {
+                        "id": ids.take(owners),
+                        "distance": np.full(len(owners), distance, np.int32),
+                        "members": pa.ListArray.from_arrays(offsets, ids.take(members)),
+                    }
+                )
 
 
 def _levels(

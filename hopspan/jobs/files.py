@@ -30,7 +30,8 @@ def neighborhood_file_job_ids_only(
 ) -> DataFrame:
     """Run the file job without distances, and return the lines that it wrote."""
     path = f"{output_folder(spark, output_dir)}/neighborhoods"
-    run_neighborhood_job(spark, _restore_edge_files(spark, data_dir), k, path, include_distance=False)
+    input_path = _restore_edge_files(spark, data_dir)
+    run_neighborhood_job(spark, input_path, k, path, include_distance=False)
     return read_neighborhood_lines(spark, path)
 
 
@@ -41,7 +42,8 @@ def edge_file_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     require_absent(spark, table, quarantine)
     edges = publish(read_edge_list(spark, _restore_edge_files(spark, data_dir), quarantine), table)
     rejected = spark.read.schema(EDGE_SCHEMA).parquet(quarantine)
-    return edges.withColumn("accepted", F.lit(True)).union(rejected.withColumn("accepted", F.lit(False)))
+    accepted = edges.withColumn("accepted", F.lit(True))
+    return accepted.unionByName(rejected.withColumn("accepted", F.lit(False)))
 
 
 def clean_edge_file_export(
@@ -49,7 +51,8 @@ def clean_edge_file_export(
 ) -> DataFrame:
     """Write each friendship once as input for the file job, and return it as that job reads it."""
     folder = output_folder(spark, output_dir)
-    write_edge_list(load_table(spark, data_dir, "friendships"), f"{folder}/edges", f"{folder}/unfit")
+    friendships = load_table(spark, data_dir, "friendships")
+    write_edge_list(friendships, f"{folder}/edges", f"{folder}/unfit")
     return read_edge_list(spark, f"{folder}/edges")
 
 

@@ -36,7 +36,8 @@ def distance_table_apply_changes(
     folder = output_folder(spark, output_dir)
     table = _friendship_distances(spark, data_dir, folder, k)
     changes = load_table(spark, data_dir, "friendship_changes")
-    quarantine = KeyedTable(spark, f"{folder}/invalid", SCHEMAS["friendship_changes"], ("change_id",))
+    schema = SCHEMAS["friendship_changes"]
+    quarantine = KeyedTable(spark, f"{folder}/invalid", schema, ("change_id",))
     quarantine.apply(changes.where(~is_valid_change()).distinct())
     return table.apply(edge_decisions(changes)).withColumn("effect", change_effect())
 
@@ -62,7 +63,8 @@ def reach_snapshots(
     """
     friendships = load_table(spark, data_dir, "friendships")
     edges = edges_on(friendships, load_table(spark, data_dir, "friendship_changes"), days)
-    reach = dated_two_hop_reach(stage(edges.where(F.col("src") != F.col("dst"))).frame, "snapshot_date")
+    without_loops = stage(edges.where(F.col("src") != F.col("dst"))).frame
+    reach = dated_two_hop_reach(without_loops, "snapshot_date")
     path = f"{output_folder(spark, output_dir)}/history"
     history = DatedTable(spark, path, HISTORY_SCHEMA, "snapshot_date")
     history.replace(stage(reach).frame, days)

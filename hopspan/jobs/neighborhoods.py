@@ -68,7 +68,7 @@ def resumable_hop_distances(
     k: int = 5,
     pause_after: int = 2,
 ) -> DataFrame:
-    """Search the alias links in two sittings, the second resuming from the hops the first stored."""
+    """Search the alias links in two sittings; the second resumes from what the first stored."""
     edges = load_table(spark, data_dir, "alias_links")
     path = f"{output_folder(spark, output_dir)}/hops"
     for hop in StoredSearch(edges, path).steps(k):

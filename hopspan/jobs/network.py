@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hopspan.jobs.common import load_graph
-from hopspan.operators import centrality, components, selection
+from hopspan.operators import betweenness, components, eccentricity, selection
 from hopspan.operators.propagation import vote_communities
 from hopspan.sources.tables import load_table
 
@@ -17,17 +17,17 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eccentricity_and_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The center and the rim of every alias group, and the bound that would cover it."""
-    return centrality.eccentricities(load_graph(spark, data_dir, "alias_links"))
+    return eccentricity.eccentricities(load_graph(spark, data_dir, "alias_links"))
 
 
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alias pairs each further hop adds, as a guide to choosing a bound."""
-    return centrality.pairs_by_distance(load_graph(spark, data_dir, "alias_links"))
+    return eccentricity.pairs_by_distance(load_graph(spark, data_dir, "alias_links"))
 
 
 def bounded_betweenness(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """How much of the short-range connection between others runs through each account."""
-    return centrality.short_range_betweenness(load_graph(spark, data_dir, "friendships"), k)
+    return betweenness.short_range_betweenness(load_graph(spark, data_dir, "friendships"), k)
 
 
 def neighbor_vote_communities(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
@@ -35,7 +35,9 @@ def neighbor_vote_communities(spark: SparkSession, data_dir: str, steps: int = 5
     return vote_communities(load_graph(spark, data_dir, "friendships"), steps)
 
 
-def greedy_reach_cover(spark: SparkSession, data_dir: str, k: int = 2, picks: int = 10) -> DataFrame:
+def greedy_reach_cover(
+    spark: SparkSession, data_dir: str, k: int = 2, picks: int = 10
+) -> DataFrame:
     """Accounts for a campaign, picked greedily so that their neighborhoods cover the most."""
     return selection.greedy_cover(load_graph(spark, data_dir, "friendships"), k, picks)
 

@@ -25,7 +25,8 @@ def pair_separation(spark: SparkSession, data_dir: str, default_bound: int = 2)
 def contact_pair_separation(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """The exact distance of each requested pair in the contact graph, if at most ``k``."""
     graph = load_graph(spark, data_dir, "contacts")
-    return answer_requests(graph, _requests(spark, data_dir), F.lit(k)).select("request_id", "distance")
+    answers = answer_requests(graph, _requests(spark, data_dir), F.lit(k))
+    return answers.select("request_id", "distance")
 
 
 def pair_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,10 @@ RECENT_JOINERS_FROM = date(2024, 1, 1)
 
 
 def invite_acceptance_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """The chance that each invitation from ``cutoff`` on is accepted, learned from earlier ones."""
     return predict_acceptance(
@@ -35,7 +38,10 @@ def invite_acceptance_model(
 
 
 def fake_account_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """The chance that each account is fake, learned from the verdicts before ``cutoff``."""
     return predict_fakes(
@@ -48,13 +54,15 @@ def fake_account_model(
     )
 
 
-def home_area_model(spark: SparkSession, data_dir: str, cutoff: date = RECENT_JOINERS_FROM) -> DataFrame:
+def home_area_model(
+    spark: SparkSession, data_dir: str, cutoff: date = RECENT_JOINERS_FROM
+) -> DataFrame:
     """Infer home areas from friends. Those who joined from ``cutoff`` on are held out as a test."""
     members = load_table(spark, data_dir, "members")
     teaches = (F.isnotnull("home_area") & (F.col("joined_at") < start_of(cutoff))).eqNullSafe(True)
     known = members.where(teaches).select("id", F.col("home_area").alias("value")).distinct()
-    inferred = infer_values(load_graph(spark, data_dir, "friendships"), known, members.where(~teaches))
-    return inferred.toDF("id", "predicted_area")
+    graph = load_graph(spark, data_dir, "friendships")
+    return infer_values(graph, known, members.where(~teaches)).toDF("id", "predicted_area")
 
 
 def vertex_embeddings(

@@ -24,7 +24,9 @@ def edge_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null ends, loops, repeats and reversed copies in each edge table."""
     profiles = [
-        profile_edges(load_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        profile_edges(load_table(spark, data_dir, name)).select(
+            F.lit(name).alias("table_name"), "*"
+        )
         for name in EDGE_TABLES
     ]
     return reduce(DataFrame.unionByName, profiles)

@@ -42,7 +42,8 @@ def merged_identity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_reach_per_area(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The members of each home area who reach the most accounts within two friendships."""
     graph = load_graph(spark, data_dir, "friendships")
-    return attributes.widest_reach(graph, load_table(spark, data_dir, "members"), "home_area", count)
+    members = load_table(spark, data_dir, "members")
+    return attributes.widest_reach(graph, members, "home_area", count)
 
 
 def neighborhood_attribute_profile(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
@@ -54,7 +55,8 @@ def neighborhood_attribute_profile(spark: SparkSession, data_dir: str, k: int =
 def area_mixing_by_distance(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """How fast the share of same-area pairs fades with friendship distance, per area."""
     graph = load_graph(spark, data_dir, "friendships")
-    mixing = attributes.mixing_by_distance(graph, load_table(spark, data_dir, "members"), "home_area", k)
+    members = load_table(spark, data_dir, "members")
+    mixing = attributes.mixing_by_distance(graph, members, "home_area", k)
     shares = mixing.withColumn("same_area_share", F.col("alike") / F.col("pairs"))
     return shares.withColumnRenamed("alike", "same_area_pairs")
 

@@ -90,9 +90,12 @@ def stream_relay_paths(
 ) -> DataFrame:
     """Detect people who are contacted and then contact a third account within minutes."""
     services = load_table(spark, data_dir, "service_accounts")
-    job = contacts.RelayPaths(services, timedelta(minutes=minutes), output_folder(spark, output_dir))
+    gap = timedelta(minutes=minutes)
+    job = contacts.RelayPaths(services, gap, output_folder(spark, output_dir))
     return _backfill_by_time(job, data_dir, "contacts")
 
 
-def _backfill_by_time(job: StreamJob, data_dir: str, feed: str, clock: str = "received_at") -> DataFrame:
+def _backfill_by_time(
+    job: StreamJob, data_dir: str, feed: str, clock: str = "received_at"
+) -> DataFrame:
     return backfill(job, load_table(job.spark, data_dir, feed), epoch_micros(F.col(clock)))

@@ -14,8 +14,8 @@ from hopspan.sources.tables import load_table
 
 def watchlist_neighborhoods(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """The friendship distances from each listed account, deeper than all accounts could afford."""
-    distances = source_distances(load_table(spark, data_dir, "friendships"), _listed(spark, data_dir), k)
-    return distances.where(F.col("distance") > 0)
+    friendships = load_table(spark, data_dir, "friendships")
+    return source_distances(friendships, _listed(spark, data_dir), k).where(F.col("distance") > 0)
 
 
 def watchlist_ego_networks(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:

@@ -8,26 +8,36 @@ from pyspark.sql import functions as F
 from hopspan.operators.graph import Graph, is_own
 from hopspan.plans.iteration import iterate
 
-STEPS = 3
-DECAY = 0.4
+STEPS = 2
 
 
 def infer_values(graph: Graph, known: DataFrame, targets: DataFrame) -> DataFrame:
     """``(id, value)`` for every id in ``targets``, from the ``(id, value)`` rows in ``known``.
 
-    At each step a vertex adopts the value with the most weight among its neighbors. A known value
-    weighs 1 and never changes; an adopted one weighs less, the weaker its support. A vertex that
+    At each step a vertex adopts the value with the most weight around it, and passes it on with
+    its share of that weight. Popular neighbors count less. A vertex with a known value votes for
+    it, but can be outvoted, which keeps one outlier from misleading its neighbors. A vertex that
     hears nothing gets the most common known value.
     """
+    own_vote = F.isnotnull("given").cast("double")
+    ballot = [
+        F.when(is_own(), F.col("given")).otherwise(F.col("value")).alias("value"),
+        F.when(is_own(), own_vote).otherwise(F.col("weight") / F.sqrt("degree")).alias("weight"),
+        F.when(is_own(), F.col("given")).alias("given"),
+    ]
 
     def vote(state: DataFrame) -> DataFrame:
-        heard = graph.send_and_keep(state).groupBy("id", "value")
-        tally = heard.agg(F.sum("weight").alias("support"), F.bool_or(is_own() & F.col("fixed")).alias("fixed"))
-        best = tally.groupBy("id").agg(F.max(F.struct("fixed", "support", "value")).alias("best"))
-        weight = F.when(F.col("best.fixed"), 1.0).otherwise(DECAY * F.tanh("best.support"))
-        return best.select("id", "best.value", weight.alias("weight"), "best.fixed")
-
-    start = known.withColumns({"weight": F.lit(1.0), "fixed": F.lit(True)})
+        ballots = graph.send_and_keep(state).select("id", *ballot)
+        tally = ballots.groupBy("id", "value").agg(
+            F.sum("weight").alias("support"), F.bool_or(F.isnotnull("given")).alias("is_given")
+        )
+        return tally.groupBy("id").agg(
+            F.max(F.struct("support", "value"))["value"].alias("value"),
+            (F.max("support") / (F.sum("support") + 1)).alias("weight"),
+            F.max(F.when(F.col("is_given"), F.col("value"))).alias("given"),
+        )
+
+    start = known.withColumns({"weight": F.lit(1.0), "given": F.col("value")})
     commonest = known.groupBy("value").count().orderBy(F.desc("count"), "value").first()
     fallback = F.lit(commonest["value"] if commonest else None)
     adopted = targets.select("id").distinct().join(iterate(start, vote, STEPS), "id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopspan.operators.graph import Graph
 from hopspan.plans.iteration import iterate
 
-SMOOTHING_STEPS = 4
+SMOOTHING_STEPS = 3
 
 
 def embed_vertices(graph: Graph, dimensions: int) -> DataFrame:
@@ -16,11 +16,12 @@ def embed_vertices(graph: Graph, dimensions: int) -> DataFrame:
 
     Vectors start as hashes of the ids and are repeatedly summed over neighborhoods. That is a
     random projection of where short walks from the vertex end (Chen et al., 2019), so vertices
-    with overlapping neighborhoods end up close. Hubs are damped, lest they pull all together.
+    with overlapping neighborhoods end up close. Popular vertices weigh more, as they connect
+    most of the pairs that are two hops apart.
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
-    damping = F.sqrt(F.col("degree") + 1)
-    sums = [F.sum(F.col(axis) / damping).alias(axis) for axis in axes]
+    weight = F.sqrt(F.col("degree") + 1)
+    sums = [F.sum(F.col(axis) * weight).alias(axis) for axis in axes]
     length = F.greatest(F.sqrt(sum(F.pow(axis, 2) for axis in axes)), F.lit(1e-12))
     units = [(F.col(axis) / F.col("length")).alias(axis) for axis in axes]
 

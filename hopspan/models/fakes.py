@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.pairs import both_ways
 from hopspan.functions.times import start_of
 from hopspan.models.logistic import feature_array, score_logistic, train_logistic
 from hopspan.operators.graph import Graph
@@ -67,15 +68,12 @@ def _verdict_counts(heard: DataFrame, source: str, *others: Column) -> DataFrame
 
 def _traffic(contacts: DataFrame, known: DataFrame) -> DataFrame:
     """Per account: whom it writes to, who writes to it, and the verdicts on those partners."""
-    sides = F.array(
-        F.struct(F.col("src").alias("id"), F.col("dst").alias("partner"), F.lit(True).alias("sent")),
-        F.struct(F.col("dst").alias("id"), F.col("src").alias("partner"), F.lit(False).alias("sent")),
-    )
+    sent = F.col("id") == F.col("src")
     links = (
         contacts.where(F.col("src") != F.col("dst"))
-        .select(F.inline(sides))
+        .select("src", both_ways().alias("id", "partner"))
         .groupBy("id", "partner")
-        .agg(F.bool_or("sent").alias("out"), F.bool_or(~F.col("sent")).alias("back"))
+        .agg(F.bool_or(sent).alias("out"), F.bool_or(~sent).alias("back"))
     )
     return _verdict_counts(
         links.join(known.toDF("partner", "is_fake"), "partner", "left"),

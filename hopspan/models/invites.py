@@ -26,9 +26,9 @@ def predict_acceptance(
     The model is trained on the answered invites before that day, and stored at ``model_path``.
     """
     pairs = with_end_degrees(graph, with_distances(graph, invites, F.lit(SEARCH_HOPS)))
-    overlaps = mutual_scores(graph, invites).select("invite_id", "mutual", "jaccard", "rarity_score")
-    profiles = members.select("id", F.struct("account_status", "home_area", "birth_year", "interests"))
-    profiles = stage(profiles.toDF("id", "profile").distinct()).frame
+    overlaps = mutual_scores(graph, invites.select("invite_id", "src", "dst")).drop("src", "dst")
+    profile = F.struct("account_status", "home_area", "birth_year", "interests").alias("profile")
+    profiles = stage(members.select("id", profile).distinct()).frame
     described = pairs.join(overlaps, "invite_id", "left")
     for end in ("src", "dst"):
         described = described.join(profiles.toDF(end, f"{end}_profile"), end, "left")

@@ -18,13 +18,14 @@ def feature_array(features: Sequence[Column]) -> Column:
 
 
 def train_logistic(examples: DataFrame, width: int, path: str) -> None:
-    """Fit a boolean ``label`` to ``features`` of ``width`` numbers, and store the model at ``path``.
+    """Fit a boolean ``label`` to ``features`` of ``width`` numbers; store it at ``path``.
 
     One featureless example of each outcome acts as a prior, so the fit is defined even if the
     examples hold only one outcome or none.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.array_repeat(F.lit(0.0), width), "id")
-    rows = examples.select("features", F.col("label").cast("double")).union(prior)
+    both_outcomes = examples.sparkSession.range(2, numPartitions=1).toDF("label")
+    prior = both_outcomes.withColumn("features", F.array_repeat(F.lit(0.0), width))
+    rows = examples.select("features", F.col("label").cast("double")).unionByName(prior)
     regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3)
     regression.fit(rows.withColumn("features", array_to_vector("features"))).save(path)
 
@@ -32,4 +33,5 @@ def train_logistic(examples: DataFrame, width: int, path: str) -> None:
 def score_logistic(rows: DataFrame, path: str) -> DataFrame:
     """Replace ``features`` by the ``probability`` that the model stored at ``path`` gives."""
     model = GeneralizedLinearRegressionModel.load(path).setPredictionCol("probability")
-    return model.transform(rows.withColumn("features", array_to_vector("features"))).drop("features")
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    return model.transform(vectors).drop("features")

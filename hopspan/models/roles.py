@@ -24,13 +24,13 @@ def assign_roles(reach: DataFrame, roles: int) -> DataFrame:
     distinct = stage(vertices.groupBy(*counts).count())
     if distinct.rows <= 1:
         return vertices.withColumn("role_no", F.lit(0))
-    kmeans = KMeans(k=roles, seed=SEED, tol=1e-3, maxIter=100, weightCol="count", predictionCol="role_no")
-    model = kmeans.fit(distinct.frame.select(point, "count"))
+    kmeans = KMeans(k=roles, seed=SEED, tol=5e-3, maxIter=100, weightCol="count")
+    model = kmeans.fit(distinct.frame.select(point, "count")).setPredictionCol("role_no")
     return model.transform(vertices.select("*", point)).drop("features")
 
 
 def describe_roles(assigned: DataFrame) -> DataFrame:
     """``(role_no, mean_point, size)`` for the result of ``assign_roles``."""
     counts = [name for name in assigned.columns if name not in ("id", "role_no")]
-    mean_point = F.array(*[F.avg(F.log1p(name)) for name in counts])
-    return assigned.groupBy("role_no").agg(mean_point.alias("mean_point"), F.count("*").alias("size"))
+    mean_point = F.array(*[F.avg(F.log1p(name)) for name in counts]).alias("mean_point")
+    return assigned.groupBy("role_no").agg(mean_point, F.count("*").alias("size"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hopspan.functions.task_kernels import label_overlaps, search_components
 from hopspan.operators.edges import usable_edges
 from hopspan.operators.graph import Graph
-from hopspan.operators.rings import RingSearch, require_bound
+from hopspan.operators.rings import RING_SCHEMA, RingSearch, require_bound
 from hopspan.plans.skew import with_group_summary
 from hopspan.plans.staging import Staged, stage
 
@@ -82,7 +82,7 @@ def deep_rings(graph: Graph, k: int = UNBOUNDED, components: Staged | None = Non
         .repartition(graph.partitions, "component")
         .groupBy("component")
         .agg(F.collect_list(F.struct("id", "neighbors")).alias("pages"))
-        .mapInArrow(partial(search_components, k=k), "id string, distance int, members array<string>")
+        .mapInArrow(partial(search_components, k=k), RING_SCHEMA)
     )
     if components.metrics["largest"] <= graph.page_size:
         return rings

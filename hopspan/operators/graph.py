@@ -52,11 +52,12 @@ class Graph:
             arcs, hubs = _find_hubs(edges, page_size)
 
         size = F.size("neighbors")
+        two_step_walks = F.sum(size * F.col("degree").cast("double"))
         pages = stage(
             _paginate(arcs, hubs, width),
             vertex_count=F.count_if(F.col("shard") == 0),
             arc_count=F.zeroifnull(F.sum(size)),
-            branching=F.zeroifnull(F.try_divide(F.sum(size * F.col("degree").cast("double")), F.sum(size))),
+            branching=F.zeroifnull(F.try_divide(two_step_walks, F.sum(size))),
             max_degree=F.zeroifnull(F.max("degree")),
         )
         return cls(pages.frame, hubs, page_size, **pages.metrics)

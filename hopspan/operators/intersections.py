@@ -36,8 +36,8 @@ def shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     probes = large.spread_join(oriented, entries, "neighbor").withColumn(
         "other", F.when(from_src, F.col("dst")).otherwise(F.col("src"))
     )
-    hits = probes.join(entries.toDF("other", "neighbor", "match").hint("merge"), ["other", "neighbor"])
-    return hits.select(
+    targets = entries.toDF("other", "neighbor", "match").hint("merge")
+    return probes.join(targets, ["other", "neighbor"]).select(
         *pairs.columns,
         "neighbor",
         F.when(from_src, F.col("details")).otherwise(F.col("match")).alias("at_src"),

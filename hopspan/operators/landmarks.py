@@ -43,9 +43,9 @@ class Landmarks:
     def listed(cls, graph: Graph, ids: list[str], spacing: int = 1) -> Landmarks:
         """One lane in which the i-th of ``ids`` has bit ``i * spacing``."""
         numbered = F.posexplode(F.lit(ids).cast("array<string>")).alias("number", "id")
-        slots = graph.spark.range(1, numPartitions=1).select(numbered)
-        bit = (F.col("number") * spacing).alias("bit")
-        return cls(graph, slots.select("id", F.lit(0).alias("lane"), bit), max(1, len(ids) * spacing))
+        rows = graph.spark.range(1, numPartitions=1).select(numbered)
+        slots = rows.select("id", F.lit(0).alias("lane"), (F.col("number") * spacing).alias("bit"))
+        return cls(graph, slots, max(1, len(ids) * spacing))
 
     def waves(self, k: int | None = None) -> DataFrame:
         """``(id, lane, distance, mask)``: the landmarks exactly that far from each vertex.

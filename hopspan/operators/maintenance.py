@@ -66,12 +66,13 @@ class DistanceTable:
         incident = distinct_edges(arcs.select("id", "neighbor").toDF("src", "dst"))
         changes = self._update(incident.withColumn("present", F.lit(False)), None, compact=True)
 
-        lost = changes.where(F.col("new_distance").isNull()).join(gone, "id", "left_anti")
-        erased = gone.select(F.col("id").alias("neighbor"), F.lit("erased").alias("fate"))
-        fates = lost.join(erased, "neighbor", "left").select("id", "fate").fillna({"fate": "cut_off"})
-        kept = self.read().select("id", F.lit("remaining").alias("fate"))
-        counts = [F.count_if(F.col("fate") == f).alias(f) for f in ("erased", "cut_off", "remaining")]
-        return fates.unionByName(kept).groupBy("id").agg(*counts).where(F.col("erased") > 0)
+        lost = changes.where(F.isnull("new_distance")).join(gone, "id", "left_anti")
+        marked = lost.join(gone.toDF("purged"), F.col("neighbor") == F.col("purged"), "left")
+        losses = marked.groupBy("id").agg(
+            F.count("purged").alias("erased"), F.count_if(F.isnull("purged")).alias("cut_off")
+        )
+        kept = self.read().groupBy("id").agg(F.count("*").alias("remaining"))
+        return losses.join(kept, "id", "left").fillna({"remaining": 0})
 
     def _update(self, decisions: DataFrame, version: int | None, compact: bool) -> DataFrame:
         changes = stage(distance_changes(self.read(), decisions, self._k))
@@ -141,7 +142,7 @@ def _extender(arcs: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def _walks_across(added: DataFrame, arcs: DataFrame, k: int) -> DataFrame:
-    """The shortest walk of at most ``k`` hops over an added edge, per pair with the lesser id first."""
+    """Per pair, lesser id first, its shortest walk of up to ``k`` hops over an added edge."""
     extend, walks = _extender(arcs), [added]
     for _ in range(k - 1):
         walks.append(extend(walks[-1].select(both_ways(*_PAIR)).distinct()))

@@ -23,8 +23,10 @@ def shortest_routes(graph: Graph, pairs: DataFrame) -> DataFrame:
     """
     ends = pairs.select(each_end())
     wedges = hub_free_wedges(graph, owners=ends.union(graph.hub_ids))
-    itself = graph.vertices_in(ends).select("id", "id", F.lit(0), F.lit(1), F.lit(None), F.lit(None))
-    halves = stage(_halves(wedges).union(itself)).frame
+    staying = graph.vertices_in(ends).withColumns(
+        {"neighbor": F.col("id"), "hops": F.lit(0), "paths": F.lit(1)}
+    )
+    halves = stage(_halves(wedges).unionByName(staying, allowMissingColumns=True)).frame
 
     src_hops, dst_hops = F.col("src_hops"), F.col("dst_hops")
     route = F.array_distinct(F.concat(F.array("src"), "between", F.array("dst")))

@@ -72,8 +72,7 @@ def two_hop_cost_by_degree(edges: DataFrame) -> DataFrame:
     """
     degree = F.col("degree")
     histogram = vertex_degrees(edges).groupBy(degree).agg(F.count("*").alias("vertices"))
-    paths = F.sum("two_hop_paths")
-    from_here, overall = Window.orderBy(degree.desc()), Window.partitionBy()
-    return histogram.withColumn("two_hop_paths", F.col("vertices") * degree * (degree - 1)).withColumn(
-        "path_share_from_here", F.try_divide(paths.over(from_here), paths.over(overall))
-    )
+    costs = histogram.withColumn("two_hop_paths", F.col("vertices") * degree * (degree - 1))
+    from_here = F.sum("two_hop_paths").over(Window.orderBy(degree.desc()))
+    overall = F.sum("two_hop_paths").over(Window.partitionBy())
+    return costs.withColumn("path_share_from_here", F.try_divide(from_here, overall))

@@ -22,10 +22,10 @@ def nearest_source(graph: Graph, sources: DataFrame, k: int, by: Sequence[str] =
     ``nearest`` is the least of the nearest sources. Each value of ``by`` is a search of its own.
     """
     distance = F.col("distance")
+    way = F.struct((distance + (~is_own()).cast("int")).alias("distance"), "nearest")
 
     def hop(state: DataFrame) -> DataFrame:
-        heard = graph.send_and_keep(state, distance == F.col("depth"))
-        way = F.struct((distance + (~is_own()).cast("int")).alias("distance"), "nearest")
+        heard = graph.send_and_keep(state, send_if=distance == F.col("depth"))
         best = heard.groupBy(*by, "id").agg(F.min(way).alias("way"), F.max("depth").alias("depth"))
         return best.select(*by, "id", "way.*", (F.col("depth") + 1).alias("depth"))
 
@@ -44,12 +44,14 @@ def proximity_scores(graph: Graph, sources: DataFrame, steps: int, restart: floa
     listed = sources.select("id").distinct().withColumn("listed", F.lit(1.0))
     marked = stage(linked.join(listed, "id", "left"), sources=F.count("listed"))
     base = F.zeroifnull("listed") / max(marked.metrics["sources"], 1)
+    passed = (1 - restart) * F.col("score") / F.col("degree")
+    update = [
+        F.max(F.when(is_own(), F.col("base"))).alias("base"),
+        F.sum(F.when(is_own(), restart * F.col("base")).otherwise(passed)).alias("score"),
+    ]
 
     def walk(state: DataFrame) -> DataFrame:
-        passed = (1 - restart) * F.col("score") / F.col("degree")
-        gain = F.when(is_own(), restart * F.col("base")).otherwise(passed)
-        heard = graph.send_and_keep(state, F.col("score") > 0).groupBy("id")
-        return heard.agg(F.max(F.when(is_own(), F.col("base"))).alias("base"), F.sum(gain).alias("score"))
+        return graph.send_and_keep(state, send_if=F.col("score") > 0).groupBy("id").agg(*update)
 
     start = marked.frame.select("id", base.alias("base"), base.alias("score"))
     return iterate(start, walk, steps).select("id", "score")
@@ -66,8 +68,8 @@ def vote_communities(graph: Graph, steps: int) -> DataFrame:
         ballots = graph.send_and_keep(state).select("id", "label")
         if not graph.hubs:
             ballots = ballots.repartition(graph.partitions, "id")
-        tally = ballots.groupBy("id", "label").count()
-        return tally.groupBy("id").agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))
+        winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+        return ballots.groupBy("id", "label").count().groupBy("id").agg(winner)
 
     labels = stage(iterate(graph.vertices.withColumn("label", F.col("id")), vote, steps)).frame
     sized = with_group_summary(labels, "label").select("id", "label", "group_size")
@@ -89,9 +91,11 @@ def earliest_arrivals(contacts: DataFrame, starts: DataFrame, k: int, by: str) -
     frontier = starts.groupBy(by, "id").agg(F.min("since").alias("since"))
     sent_at, since, arrivals = F.col("sent_at"), F.col("since"), []
     for hop in range(1, k + 1):
-        onward = busy.join(frontier, sharded).where(sent_at >= since if hop == 1 else sent_at > since)
+        in_order = sent_at >= since if hop == 1 else sent_at > since
+        onward = busy.join(frontier, sharded).where(in_order)
         reached = onward.groupBy(by, F.col("dst").alias("id")).agg(F.min(sent_at).alias("since"))
         frontier = stage(reached).frame if hop < k else reached
         arrivals.append(frontier.withColumn("hops", F.lit(hop)))
     first = F.min(F.struct(since.alias("first_reached_at"), "hops")).alias("first")
-    return reduce(DataFrame.unionByName, arrivals).groupBy(by, "id").agg(first).select(by, "id", "first.*")
+    earliest = reduce(DataFrame.unionByName, arrivals).groupBy(by, "id").agg(first)
+    return earliest.select(by, "id", "first.*")

@@ -138,7 +138,8 @@ def _class_terms(
     within = stage(first_shared.groupBy("slot", "mask", *labels).agg(*sums))
 
     # What lies within a bound counts at that distance, and is taken off the next one again.
-    signed = asks.join(within.lookup, ["slot", "mask"]).withColumn("later", F.explode(F.lit([0, 1])))
+    answered = asks.join(within.lookup, ["slot", "mask"])
+    signed = answered.withColumn("later", F.explode(F.lit([0, 1])))
     sign = 1 - 2 * F.col("later")
     return signed.select(
         "id",

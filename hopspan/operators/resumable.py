@@ -43,7 +43,7 @@ class StoredSearch:
                 yield hop
 
     def run(self, k: int) -> DataFrame:
-        """Complete the search up to ``k`` hops and return ``(id, neighbor, distance)`` from disk."""
+        """Complete the search up to ``k`` hops; return the stored ``(id, neighbor, distance)``."""
         for _ in self.steps(k):
             pass
         vertices = self._hops.read_batch(1).where(F.col("shard") == 0)

@@ -24,6 +24,7 @@ from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import measure, stage
 
 INBOX_LIMIT = 1_000_000
+RING_SCHEMA = "id string, distance int, members array<string>"
 LEVEL_SCHEMA = "id string, shard int, members array<string>"
 
 
@@ -53,8 +54,9 @@ class Level:
     @staticmethod
     def _metrics() -> dict[str, Column]:
         size = F.zeroifnull(F.sum(F.size("members")))
-        whole_rings = F.max("shard") == 0
-        return {"size": size, "widest": F.when(whole_rings, F.max(F.size("members"))).otherwise(size)}
+        one_row_per_ring = F.max("shard") == 0
+        widest = F.when(one_row_per_ring, F.max(F.size("members"))).otherwise(size)
+        return {"size": size, "widest": widest}
 
     @property
     def rings(self) -> DataFrame:
@@ -121,7 +123,7 @@ class RingSearch:
         return _union([*parts, *(level.rings for level in levels)])
 
     def lists(self, k: int) -> DataFrame:
-        """The result of ``ring_lists(self.rings(k))``, with the last hop and the sort in one shuffle."""
+        """The ``ring_lists`` of ``rings(k)``, with the last hop and the sort in one shuffle."""
         levels, unfinished = self._prepare(k)
         if not unfinished:
             return ring_lists(self.rings(k), sum(level.size for level in levels))
@@ -189,7 +191,7 @@ def ring_pairs(rings: DataFrame) -> DataFrame:
 
 
 def ring_lists(rings: DataFrame, size: int) -> DataFrame:
-    """Rings with about ``size`` members as ``(id, friends, distances)``, sorted by id throughout."""
+    """Rings with ``size`` members in all as ``(id, friends, distances)``, sorted by id."""
     ranged = rings.repartitionByRange(partitions_for(rings.sparkSession, size), "id")
     others = F.when(F.col("distance") > 0, F.struct("distance", "members"))
     return _aligned_lists(ranged.groupBy("id").agg(F.collect_list(others).alias("rings")))

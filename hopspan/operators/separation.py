@@ -56,8 +56,10 @@ class PairSearch:
         src, dst, sought = F.col("src"), F.col("dst"), F.col("hops_sought")
         bound = F.lit(self._k) if bound is None else bound
         # A row stays in the search while a path of at most ``hops_sought`` could improve on it.
-        rows = pairs.withColumns(
-            {"hops_sought": F.when(src != dst, bound).otherwise(0), "distance": F.when(src == dst, 0)}
+        rows = pairs.select(
+            "*",
+            F.when(src != dst, bound).otherwise(0).alias("hops_sought"),
+            F.when(src == dst, 0).alias("distance"),
         )
         if self._hub_vectors is not None:
             rows = _through_hubs(rows, self._hub_vectors)
@@ -140,8 +142,9 @@ class _Balls:
         ]
         growing = (F.max(distance) == radius).alias("growing")
         width = partitions_for(rings.sparkSession, sum(level.size for level in levels))
-        packed = wide.tag(rings).repartition(width, "id").groupBy("id").agg(F.struct(*ball, growing))
-        return cls(search, nearest, radius, rings, wide, stage(packed.toDF("id", "ball")).frame)
+        by_end = wide.tag(rings).repartition(width, "id").groupBy("id")
+        packed = stage(by_end.agg(F.struct(*ball, growing).alias("ball"))).frame
+        return cls(search, nearest, radius, rings, wide, packed)
 
     def next_around(self, ends: DataFrame) -> _Balls:
         """The outer ring and the one after it, for ``ends`` only."""
@@ -155,10 +158,10 @@ class _Balls:
         joined = rows
         for end in ("src", "dst"):
             joined = joined.join(self.packed.toDF(end, f"{end}_ball"), end, "left")
-        touches = [
-            F.when(F.arrays_overlap(f"src_ball.ring_{hops - hops // 2}", f"dst_ball.ring_{hops // 2}"), hops)
-            for hops in range(2 * self.nearest + 1, 2 * self.radius + 1)
-        ]
+        touches = []
+        for hops in range(2 * self.nearest + 1, 2 * self.radius + 1):
+            rings = f"src_ball.ring_{hops - hops // 2}", f"dst_ball.ring_{hops // 2}"
+            touches.append(F.when(F.arrays_overlap(*rings), hops))
         if self.wide:
             joined = joined.join(self._probe(rows), ["src", "dst"], "left")
             touches.append(F.col("probed"))

@@ -55,7 +55,8 @@ def _least_neighbors(graph: Graph, count: int) -> DataFrame:
     """``(id, head)``: the ``count`` least neighbors of every vertex, ascending."""
     page_heads = graph.pages.select("id", _least(F.col("neighbors"), count).alias("head"))
     of_hubs, complete = graph.hubs.split(page_heads)
-    best = top_per_group(of_hubs.select("id", F.explode("head").alias("vertex")), "id", ["vertex"], count)
+    contenders = of_hubs.select("id", F.explode("head").alias("vertex"))
+    best = top_per_group(contenders, "id", ["vertex"], count)
     return complete.unionByName(
         best.groupBy("id").agg(F.sort_array(F.collect_list("vertex")).alias("head"))
     )

@@ -63,10 +63,11 @@ def _sketches(graph: Graph, k: int) -> DataFrame:
 
 
 def _bitmap() -> Column:
+    """A few masks in which every hash of the sketch sets one bit."""
+
     def word(index: int) -> Column:
-        mine = F.filter("sketch", lambda value: F.pmod(F.shiftright(value, 6), BITMAP_WORDS) == index)
         return F.aggregate(
-            mine,
+            F.filter("sketch", lambda value: F.pmod(F.shiftright(value, 6), BITMAP_WORDS) == index),
             F.lit(0).cast("long"),
             lambda mask, value: mask.bitwiseOR(single_bit(F.pmod(value, MASK_BITS))),
         )
@@ -78,5 +79,6 @@ def _jaccard(one: Column, other: Column) -> Column:
     """The Jaccard index over the range of hashes for which both sketches are complete."""
     ceiling = F.least(F.get(one, SKETCH_SIZE - 1), F.get(other, SKETCH_SIZE - 1))
     both = F.concat(one, other)
-    sampled = F.when(ceiling.isNull(), both).otherwise(F.filter(both, lambda value: value <= ceiling))
+    in_range = F.filter(both, lambda value: value <= ceiling)
+    sampled = F.when(ceiling.isNull(), both).otherwise(in_range)
     return F.size(sampled) / F.size(F.array_distinct(sampled)) - 1

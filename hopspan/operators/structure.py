@@ -19,7 +19,9 @@ def mutual_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
     ``rarity_score`` is the Adamic-Adar index: a shared neighbor of degree d adds 1 / ln(d).
     """
     pairs = pairs.where(F.col("src") != F.col("dst"))
-    sets = graph.pages.select(F.explode("neighbors"), "id", "degree").toDF("id", "neighbor", "degree")
+    sets = graph.pages.select(
+        F.explode("neighbors").alias("id"), F.col("id").alias("neighbor"), "degree"
+    )
     shared = shared_members(pairs.select("src", "dst").distinct(), stage(sets).frame)
     overlaps = shared.groupBy("src", "dst").agg(
         F.count("*").alias("mutual"), F.sum(1 / F.ln("at_src.degree")).alias("rarity_score")
@@ -81,7 +83,7 @@ def twin_groups(graph: Graph, min_degree: int) -> DataFrame:
 
 
 def ego_networks(graph: Graph, centers: DataFrame, k: int) -> DataFrame:
-    """``(center, src, dst, src_distance, dst_distance)``: all edges within ``k`` hops of a center."""
+    """``(center, src, dst, src_distance, dst_distance)``: the edges within ``k`` hops of each."""
     balls = stage(ring_pairs(RingSearch(graph, centers).rings(k))).frame
     leaving = graph.send(balls.toDF("center", "id", "src_distance"))
     ascending = leaving.where(F.col("sender") < F.col("id"))

@@ -26,7 +26,8 @@ def suggest_friends(graph: Graph, count: int) -> DataFrame:
     Returns ``(id, rank_no, candidate, mutual_friends, via)``. Ties go to the least candidate.
     """
     pairs = _contenders(graph, count) if graph.hubs else hub_free_wedges(graph)
-    best = top_per_group(pairs.where(~F.col("adjacent")), "id", [F.desc("mutual"), "neighbor"], count)
+    strangers = pairs.where(~F.col("adjacent"))
+    best = top_per_group(strangers, "id", [F.desc("mutual"), "neighbor"], count)
     return best.select("id", "rank_no", "neighbor", "mutual", "via").withColumnsRenamed(
         {"neighbor": "candidate", "mutual": "mutual_friends"}
     )
@@ -43,14 +44,19 @@ def _contenders(graph: Graph, count: int) -> DataFrame:
     largest = hub_arcs.groupBy("id").agg(F.max(F.struct("hub_degree", "hub"))["hub"].alias("hub"))
     anchors = stage(largest.join(graph.degrees, "id")).frame
 
-    lesser = hub_arcs.join(anchors, ["id", "hub"], "left_anti").select("id", "hub").toDF("owner", "id")
-    through_lesser = graph.with_pages(lesser).select("owner", "id", F.lit(False), "neighbors")
+    lesser = hub_arcs.join(anchors, ["id", "hub"], "left_anti").select("id", "hub")
+    through_lesser = graph.with_pages(lesser.toDF("owner", "id")).select(
+        F.col("owner").alias("id"), F.col("id").alias("via"), F.col("neighbors").alias("listed")
+    )
     ranked = positions_in_group(hub_arcs.select("hub", "id"), "hub", "id", graph.partitions)
-    wanted = anchors.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("degree") + count)))
-    first_few = wanted.join(ranked.withColumnRenamed("id", "neighbor"), ["hub", "position"]).select(
-        "id", F.lit(None), F.lit(False), F.array("neighbor")
+    first_few = (
+        anchors.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("degree") + count)))
+        .join(ranked.withColumnRenamed("id", "neighbor"), ["hub", "position"])
+        .select("id", F.array("neighbor").alias("listed"))
     )
-    pairs = _tally(graph, _heard_lists(graph).union(through_lesser).union(first_few))
+    through_hubs = through_lesser.unionByName(first_few, allowMissingColumns=True)
+    lists = _heard_lists(graph).unionByName(through_hubs.withColumn("own", F.lit(False)))
+    pairs = _tally(graph, lists)
 
     at_anchor = hub_arcs.select("id", "hub", "hub").toDF("neighbor", "hub", "shared_hub")
     checked = pairs.join(anchors, "id", "left").join(at_anchor, ["neighbor", "hub"], "left")
@@ -61,7 +67,7 @@ def _contenders(graph: Graph, count: int) -> DataFrame:
 
 
 def _heard_lists(graph: Graph) -> DataFrame:
-    """``(id, via, own, listed)``: each vertex's own neighbors, and those of its non-hub neighbors."""
+    """``(id, via, own, listed)``: each vertex's own pages and those of its non-hub neighbors."""
     relays = graph.senders_up_to(graph.page_size).pages
     heard = relays.select(F.explode("neighbors"), "id", F.lit(False), "neighbors")
     own = graph.pages.select("id", F.lit(None), F.lit(True), "neighbors")

@@ -34,7 +34,8 @@ class HotKeys:
     ) -> HotKeys:
         """The keys whose row count, or summed ``weight``, exceeds ``limit``."""
         load = F.count(F.lit(1)) if weight is None else F.sum(weight)
-        loads, seen = observe(rows.groupBy(*keys).agg(load.alias("key_load")), total=F.sum("key_load"))
+        per_key = rows.groupBy(*keys).agg(load.alias("key_load"))
+        loads, seen = observe(per_key, total=F.sum("key_load"))
         heavy = loads.where(F.col("key_load") > limit)
         table = stage(heavy.withColumn("key_shards", F.ceil(F.col("key_load") / limit).cast("int")))
         return cls(tuple(keys), table if table.rows else None, seen.get["total"] or 0)
@@ -45,8 +46,9 @@ class HotKeys:
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``key_load`` and ``key_shards``, both null unless the key is hot."""
         if not self:
-            nothing = F.lit(None)
-            return rows.withColumns({"key_load": nothing.cast("long"), "key_shards": nothing.cast("int")})
+            return rows.withColumns(
+                {"key_load": F.lit(None).cast("long"), "key_shards": F.lit(None).cast("int")}
+            )
         return rows.join(self.table.lookup, list(self.keys), "left")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ def backfill(
     deliveries: int = DELIVERIES,
     text_column: str | None = None,
 ) -> DataFrame:
-    """Feed all of ``archive`` to ``job`` in order of the whole number ``arrival``; return its result.
+    """Feed ``archive`` to ``job`` in order of the whole number ``arrival``; return the result.
 
     The rows reach an inbox folder in ``deliveries`` equal spans of ``arrival``, as Parquet files,
     or as text files of ``text_column``. For each delivery the job is started from its checkpoint,

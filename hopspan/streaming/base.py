@@ -34,7 +34,8 @@ class StreamJob(ABC):
         main = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writers = {"main": main.foreachBatch(self._run_batch)}
         if (aside := self.set_aside(stream)) is not None:
-            writers["set_aside"] = aside.writeStream.format("parquet").option("path", self.set_aside_path)
+            to_parquet = aside.writeStream.format("parquet")
+            writers["set_aside"] = to_parquet.option("path", self.set_aside_path)
         return [
             writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**(trigger or {"processingTime": "0 seconds"}))
@@ -62,7 +63,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:
-        """Apply one batch of prepared rows. Versions start at 1; 0 is for a table's first content."""
+        """Apply one batch of prepared rows. Versions start at 1, leaving 0 for a snapshot."""
 
     @abstractmethod
     def result(self) -> DataFrame:

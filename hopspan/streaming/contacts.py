@@ -20,22 +20,30 @@ from hopspan.plans.staging import stage
 from hopspan.sources.stored import AppendTable, KeyedTable
 from hopspan.streaming.base import StreamJob, within_span
 
-MAX_DELAY = timedelta(hours=24)
+MAX_DELAY_HOURS = 24
+
+_DAY_SCHEMA = "sent_date date, id string, contact_count bigint, neighbors bigint"
+_LINK_SCHEMA = "sent_date date, src string, dst string"
+_TAG_SCHEMA = "contact_id bigint, arrival bigint, distance int"
+_SEEN_SCHEMA = "contact_id bigint, src string, dst string, sent bigint"
+_PATH_SCHEMA = (
+    "first_contact_id bigint, second_contact_id bigint,"
+    " origin string, relay string, target string, gap_micros bigint"
+)
 
 
 class DailyDegrees(StreamJob):
     """``(sent_date, id, contact_count, neighbors)``: each account's exact activity per day.
 
-    Contacts received more than ``MAX_DELAY`` after they were sent are set aside. The stream must
+    Contacts received over ``MAX_DELAY_HOURS`` after they were sent are set aside. The stream must
     follow ``received_at`` to within ``disorder``, which bounds the state that removes copies.
     """
 
     def __init__(self, spark: SparkSession, folder: str, disorder: str = "7 days") -> None:
         super().__init__(spark, folder)
-        schema = "sent_date date, id string, contact_count bigint, neighbors bigint"
         self._disorder = disorder
-        self._days = KeyedTable(spark, f"{folder}/days", schema, ("sent_date", "id"))
-        self._links = AppendTable(spark, f"{folder}/links", "sent_date date, src string, dst string")
+        self._days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ("sent_date", "id"))
+        self._links = AppendTable(spark, f"{folder}/links", _LINK_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -51,31 +59,38 @@ class DailyDegrees(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         these_days = within_span(batch, "sent_date")
-        known = self._links.read(as_of=version - 1).where(these_days).withColumn("known", F.lit(True))
-        links = stage(batch.groupBy(*batch.columns).count().join(known, batch.columns, "left")).frame
+        earlier = self._links.read(as_of=version - 1).where(these_days)
+        counts = batch.groupBy(*batch.columns).count()
+        known = earlier.withColumn("known", F.lit(True))
+        links = stage(counts.join(known, batch.columns, "left")).frame
         is_new = F.isnull("known")
         self._links.append(links.where(is_new).select(*batch.columns), version)
 
-        gains = links.select("sent_date", each_end(), "count", is_new.cast("long"))
+        gains = links.select(
+            "sent_date",
+            each_end(),
+            F.col("count").alias("contact_count"),
+            is_new.cast("long").alias("neighbors"),
+        )
         so_far = self._days.read(matching=gains.select("sent_date", "id")).where(these_days)
         totals = [F.sum(name).alias(name) for name in ("contact_count", "neighbors")]
-        self._days.apply(so_far.union(gains).groupBy("sent_date", "id").agg(*totals), version)
+        self._days.apply(so_far.unionByName(gains).groupBy("sent_date", "id").agg(*totals), version)
 
     def result(self) -> DataFrame:
         return self._days.read()
 
 
 class ContactDistances(StreamJob):
-    """``(contact_id, distance)``: the hops in ``graph`` between each contact's ends, up to ``k``."""
+    """``(contact_id, distance)``: the hops between each contact's ends, up to ``k``."""
 
     def __init__(self, graph: Graph, k: int, folder: str) -> None:
         super().__init__(graph.spark, folder)
         self._search = PairSearch(graph, k)
-        schema = "contact_id bigint, arrival bigint, distance int"
-        self._tagged = AppendTable(self.spark, f"{folder}/tagged", schema)
+        self._tagged = AppendTable(self.spark, f"{folder}/tagged", _TAG_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("contact_id", epoch_micros(F.col("received_at")).alias("arrival"), "src", "dst")
+        arrival = epoch_micros(F.col("received_at")).alias("arrival")
+        return stream.select("contact_id", arrival, "src", "dst")
 
     def process(self, batch: DataFrame, version: int) -> None:
         earlier = self._tagged.read(as_of=version - 1).where(within_span(batch, "arrival"))
@@ -97,19 +112,13 @@ class RelayPaths(StreamJob):
         super().__init__(ignored_relays.sparkSession, folder)
         self._ignored = ignored_relays.select(F.col("id").alias("relay"))
         self._gap = gap // timedelta(microseconds=1)
-        self._seen = AppendTable(
-            self.spark, f"{folder}/contacts", "contact_id bigint, src string, dst string, sent bigint"
-        )
-        self._paths = AppendTable(
-            self.spark,
-            f"{folder}/paths",
-            "first_contact_id bigint, second_contact_id bigint,"
-            " origin string, relay string, target string, gap_micros bigint",
-        )
+        self._seen = AppendTable(self.spark, f"{folder}/contacts", _SEEN_SCHEMA)
+        self._paths = AppendTable(self.spark, f"{folder}/paths", _PATH_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = stream.where(_is_timely() & (F.col("src") != F.col("dst")))
-        return counted.select("contact_id", "src", "dst", epoch_micros(F.col("sent_at")).alias("sent"))
+        sent = epoch_micros(F.col("sent_at")).alias("sent")
+        return counted.select("contact_id", "src", "dst", sent)
 
     def process(self, batch: DataFrame, version: int) -> None:
         earlier = self._seen.read(as_of=version - 1).where(within_span(batch, "sent", self._gap))
@@ -142,4 +151,5 @@ class RelayPaths(StreamJob):
 
 def _is_timely() -> Column:
     """Whether a contact arrived in time; null without ``sent_at``."""
-    return F.col("received_at") - F.col("sent_at") <= F.make_dt_interval(secs=F.lit(MAX_DELAY.total_seconds()))
+    delay = F.col("received_at") - F.col("sent_at")
+    return delay <= F.make_dt_interval(hours=F.lit(MAX_DELAY_HOURS))

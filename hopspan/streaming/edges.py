@@ -23,7 +23,8 @@ class AdjacencyLists(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._lists = KeyedTable(spark, f"{folder}/lists", "id string, friends array<string>", ("id",))
+        schema = "id string, friends array<string>"
+        self._lists = KeyedTable(spark, f"{folder}/lists", schema, ("id",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return split_edge_lines(stream)[0]
@@ -106,32 +107,40 @@ class GrowingComponents(StreamJob):
         return usable_edges(stream)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        ends = batch.select(each_end())
-        stored = ends.distinct().join(self._members.read(matching=ends), "id", "left")
-        placed = stage(
-            stored.select(
-                "id",
-                F.coalesce("component", "id").alias("component"),
-                F.coalesce("component_size", F.lit(1)).alias("component_size"),
-                F.isnull("component").alias("new"),
-            )
-        ).frame
-        ties = batch.unionByName(placed.select("id", "component").toDF("src", "dst"))
-        parts = placed.select("component", "component_size", "new").distinct()
-        labeled = stage(parts.join(component_labels(ties).toDF("component", "label"), "component")).frame
-        merged = labeled.groupBy("label").agg(
-            F.min("component").alias("merged"), F.sum("component_size").alias("merged_size")
+        placed = stage(self._place(batch.select(each_end()))).frame
+        moves = stage(self._merge(batch, placed))
+        everyone = self._members.read().unionByName(placed.where("new").drop("new"))
+        moved = everyone.join(moves.lookup, "component").select(
+            "id", F.col("merged").alias("component"), F.col("merged_size").alias("component_size")
         )
-        changed = F.col("new") | (F.col("merged_size") != F.col("component_size"))
-        moves = stage(labeled.join(merged, "label").where(changed).select("component", "merged", "merged_size"))
-
-        newcomers = placed.where("new").drop("new")
-        moved = self._members.read().unionByName(newcomers).join(moves.lookup, "component")
-        self._members.apply(moved.select("id", "merged", "merged_size").toDF(*newcomers.columns), version)
+        self._members.apply(moved, version)
 
     def result(self) -> DataFrame:
         return self._members.read()
 
+    def _place(self, ids: DataFrame) -> DataFrame:
+        """The stored rows of ``ids``. A ``new`` id is a component of its own."""
+        stored = ids.distinct().join(self._members.read(matching=ids), "id", "left")
+        return stored.select(
+            "id",
+            F.coalesce("component", "id").alias("component"),
+            F.coalesce("component_size", F.lit(1)).alias("component_size"),
+            F.isnull("component").alias("new"),
+        )
+
+    @staticmethod
+    def _merge(edges: DataFrame, placed: DataFrame) -> DataFrame:
+        """``(component, merged, merged_size)`` for the components that ``edges`` add or enlarge."""
+        ties = edges.unionByName(placed.select("id", "component").toDF("src", "dst"))
+        labels = component_labels(ties).withColumnRenamed("id", "component")
+        parts = stage(placed.drop("id").distinct().join(labels, "component")).frame
+        wholes = parts.groupBy("label").agg(
+            F.min("component").alias("merged"), F.sum("component_size").alias("merged_size")
+        )
+        changed = F.col("new") | (F.col("merged_size") != F.col("component_size"))
+        moves = parts.join(stage(wholes).lookup, "label").where(changed)
+        return moves.select("component", "merged", "merged_size")
+
 
 class WatchlistAlerts(StreamJob):
     """``(change_id, id, listed_id, distance)``: an added edge brings a listed id within two hops.

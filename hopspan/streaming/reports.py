@@ -9,6 +9,10 @@ from hopspan.operators.claims import report_claims
 from hopspan.sources.stored import KeyedTable
 from hopspan.streaming.base import StreamJob
 
+_SCHEMA = (
+    "id string, neighbor string, distance int, first_reported_at timestamp_ntz, reports bigint"
+)
+
 
 class BestDistances(StreamJob):
     """Per pair, the least claimed ``distance``, ``first_reported_at`` and supporting ``reports``.
@@ -18,18 +22,18 @@ class BestDistances(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "id string, neighbor string, distance int, first_reported_at timestamp_ntz, reports bigint"
-        self._best = KeyedTable(spark, f"{folder}/distances", schema, ("id", "neighbor"))
+        self._best = KeyedTable(spark, f"{folder}/distances", _SCHEMA, ("id", "neighbor"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["report_id"])
 
     def process(self, batch: DataFrame, version: int) -> None:
         stored = self._best.read(matching=batch.select("id"))
-        claims = report_claims(batch).distinct().select(
-            "id", "neighbor", "distance", "reported_at", F.lit(1).cast("long"), F.lit(True)
+        claims = report_claims(batch).distinct()
+        fresh = claims.withColumns(
+            {"first_reported_at": F.col("reported_at"), "reports": F.lit(1), "fresh": F.lit(True)}
         )
-        evidence = stored.withColumn("fresh", F.lit(False)).union(claims)
+        evidence = stored.unionByName(fresh, allowMissingColumns=True)
         by_distance = evidence.groupBy("id", "neighbor", "distance").agg(
             F.min("first_reported_at").alias("first_reported_at"),
             F.sum("reports").alias("reports"),

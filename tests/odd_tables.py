@@ -86,12 +86,11 @@ class _Maker:
         pairs += [(self.someone(), self.someone()) for _ in range(15)]
         moments = [self.time() for _ in range(4)] + [datetime(2025, 2, 1), datetime(2025, 4, 1)]
         kinds = ("add", "remove") * 4 + ("ADD", "mute", None)
-        return self.with_copies(
-            [
-                (n, *self.random.sample(self.pick(*pairs), 2), self.pick(*kinds), moment, self.time())
-                for n, moment in enumerate(self.random.choices(moments, k=90))
-            ]
-        )
+        rows = [
+            (n, *self.random.sample(pair, 2), self.pick(*kinds), self.pick(*moments), self.time())
+            for n, pair in enumerate(self.random.choices(pairs, k=90))
+        ]
+        return self.with_copies(rows)
 
     def aliases(self):
         edges = [(f"dev-{n}", f"dev-{n + 1}") for n in range(9)] + [("user9", "dev-4")]
@@ -128,7 +127,8 @@ class _Maker:
     def reports(self):
         def entry():
             neighbor = self.pick(*PEOPLE[:10], self.someone(), self.someone(), "stranger")
-            return self.pick(*[(neighbor, self.pick(0, 1, 2, 2, 3, 4, 5, -1, 32767, None))] * 9, None)
+            distance = self.pick(0, 1, 2, 2, 3, 4, 5, -1, 32767, None)
+            return self.pick(*[(neighbor, distance)] * 9, None)
 
         rows = [
             (
@@ -152,7 +152,8 @@ class _Maker:
     def watchlists(self):
         listed = [self.someone() for _ in range(16)] + ["loner", "stranger", "ann", "ann", None]
         times = (datetime(2025, 1, 1), datetime(2025, 2, 1), CLOCK_CHANGE, None)
-        return self.with_copies([(self.pick("spam", "Spam", "fraud"), v, self.pick(*times)) for v in listed])
+        rows = [(self.pick("spam", "Spam", "fraud"), v, self.pick(*times)) for v in listed]
+        return self.with_copies(rows)
 
     def lines(self):
         plain = [person for person in PEOPLE if '"' not in person]
@@ -161,7 +162,7 @@ class _Maker:
         lines += ["", "  ", " \t ", "\t", "# note", "a b", "a,b", "\tb", "a\t", '""\tb', "a\t\tb"]
         lines += ['"tab\tbed"\tann', '"only\tone"', "loner\tloner", "src\tdst"]
         lines += [f"hub\t{person}" for person in PEOPLE[30:60]]
-        rows = [(n, self.pick("one.tsv", "One.tsv"), line) for n, line in enumerate(lines, start=10)]
+        rows = [(n, self.pick("one.tsv", "One.tsv"), line) for n, line in enumerate(lines, 10)]
         return [(1, "clean.tsv", "src\tdst"), (2, "clean.tsv", ""), *rows]
 
     def order_lines(self):

@@ -59,5 +59,6 @@ def test_a_long_chain_scattered_over_many_tasks_takes_few_passes(spark, monkeypa
     monkeypatch.setattr(components, "stage", counting_stage)
     edges = random.Random(0).sample(chain(20_000), 20_000)
     found = components.connected_components(edge_frame(spark, edges).repartition(32))
-    assert rows_of(found.groupBy("component", "component_size").count()) == [("v00000", 20_001, 20_001)]
+    groups = rows_of(found.groupBy("component", "component_size").count())
+    assert groups == [("v00000", 20_001, 20_001)]
     assert len(passes) < 15

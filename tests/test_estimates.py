@@ -10,7 +10,7 @@ import pytest
 
 from hopspan import Graph
 from hopspan.jobs import estimates, network
-from hopspan.operators.centrality import sampled_betweenness
+from hopspan.operators.betweenness import sampled_betweenness
 from hopspan.operators.label_index import build_labels
 from hopspan.operators.similarity import similar_neighborhoods
 from tests.odd_tables import odd_tables, write_tables
@@ -87,10 +87,11 @@ def check_similar_pairs(found, neighbors):
 
 def test_reach_estimates_are_close_and_never_fall(spark, data_dir):
     circles = circle_sizes(neighbors_in(data_dir, "contacts"), 4)
-    found = {(v, k): reach for v, k, reach in rows_of(estimates.approx_reach_counts(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows_of(estimates.approx_reach_counts(spark, data_dir))}
     assert len(found) == 4 * len(circles)
     for k in range(1, 5):
-        assert share_close([(found[v, k], sum(sizes[:k])) for v, sizes in circles.items()], 2) >= 0.95
+        compared = [(found[vertex, k], sum(sizes[:k])) for vertex, sizes in circles.items()]
+        assert share_close(compared, 2) >= 0.95
         assert all(found[vertex, k] >= found.get((vertex, k - 1), 0) for vertex in circles)
 
 
@@ -109,7 +110,7 @@ def test_harmonic_estimates_are_close(spark, data_dir):
     circles = circle_sizes(neighbors_in(data_dir, "friendships"), 6)
     found = dict(rows_of(estimates.approx_harmonic_centrality(spark, data_dir)))
     assert found.keys() == circles.keys()
-    exact = {v: sum(size / hop for hop, size in enumerate(sizes, 1)) for v, sizes in circles.items()}
+    exact = {vertex: sum(sizes / np.arange(1, 7)) for vertex, sizes in circles.items()}
     assert share_close([(found[vertex], exact[vertex]) for vertex in exact], 0.5) >= 0.95
 
 
@@ -159,7 +160,8 @@ def test_labels_give_every_distance_from_far_fewer_rows(spark, landmarks):
     for vertex, center, distance in rows:
         labels[vertex][center] = distance
     for one, other in combinations(adjacency(edges), 2):
-        ways = [labels[one][c] + labels[other][c] for c in labels[one].keys() & labels[other].keys()]
+        shared = labels[one].keys() & labels[other].keys()
+        ways = [labels[one][center] + labels[other][center] for center in shared]
         assert min(ways, default=None) == exact.get((one, other))
     assert len(rows) < len(exact) / 8
 

@@ -31,7 +31,8 @@ def edge_file(folder, edges):
 
 
 def written_lines(folder):
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def test_the_job_writes_sorted_lines_with_distances(spark, tmp_path):

@@ -40,7 +40,7 @@ def giant_star(spark):
 
 
 def test_a_hub_is_cut_into_pages_of_about_the_page_size(giant_star):
-    sizes = [row[0] for row in rows_of(giant_star.pages.where("id = 'hub'").select(F.size("neighbors")))]
+    sizes = [len(page.neighbors) for page in giant_star.pages.where("id = 'hub'").collect()]
     assert sum(sizes) == giant_star.max_degree == LEAVES
     assert max(sizes) < 1.2 * giant_star.page_size
 

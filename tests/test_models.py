@@ -57,7 +57,8 @@ def test_home_areas_of_recent_joiners_are_mostly_right(spark, medium_tables):
 
 
 def test_near_vertices_get_near_vectors(spark, medium_tables):
-    vectors = {v: np.array(e) for v, e in rows_of(predictions.vertex_embeddings(spark, medium_tables))}
+    stored = rows_of(predictions.vertex_embeddings(spark, medium_tables))
+    vectors = {vertex: np.array(embedding) for vertex, embedding in stored}
     neighbors = adjacency(run_sql("FROM friendships", medium_tables)[1])
     assert vectors.keys() == neighbors.keys()
     assert all(vector.shape == (16,) and np.isfinite(vector).all() for vector in vectors.values())
@@ -66,7 +67,8 @@ def test_near_vertices_get_near_vectors(spark, medium_tables):
     hops = {(v, u): d for v in ids for u, d in search_from(neighbors, v, 3).items()}
 
     def gaps(pairs):
-        return [np.linalg.norm(vectors[v] - vectors[u]) for v, u in draw.sample(sorted(pairs), 2000)]
+        drawn = draw.sample(sorted(pairs), 2000)
+        return [np.linalg.norm(vectors[one] - vectors[other]) for one, other in drawn]
 
     far = gaps({(draw.choice(ids), draw.choice(ids)) for _ in range(4000)} - hops.keys())
     assert chance_greater(far, gaps(pair for pair in hops if hops[pair] == 1)) >= 0.9
@@ -125,8 +127,9 @@ def test_models_answer_without_anything_to_learn_from(spark, tmp_path):
         "friend_invites": [(1, "a", None, MARCH, None)],
     }
     data_dir = write_tables(tmp_path, tables)
-    assert rows_of(predictions.invite_acceptance_model(spark, data_dir)) == [(1, pytest.approx(0.5))]
-    assert rows_of(predictions.fake_account_model(spark, data_dir)) == [("a", pytest.approx(0.5))]
+    even = pytest.approx(0.5)
+    assert rows_of(predictions.invite_acceptance_model(spark, data_dir)) == [(1, even)]
+    assert rows_of(predictions.fake_account_model(spark, data_dir)) == [("a", even)]
     assert rows_of(predictions.home_area_model(spark, data_dir)) == [("a", None)]
     assert rows_of(predictions.reach_role_clusters(spark, data_dir)) == [("a", 0, 0, 0, 0)]
 

@@ -178,7 +178,8 @@ def test_maps_include_the_vertex_itself(spark):
 def test_a_long_path_is_searched_to_its_end_hop_by_hop(spark):
     edges = chain(30)
     with tiny_limits():
-        assert sorted(rows_of(hop_distances(edge_frame(spark, edges), 1000))) == distance_rows(edges)
+        found = rows_of(hop_distances(edge_frame(spark, edges), 1000))
+    assert sorted(found) == distance_rows(edges)
 
 
 def test_a_deep_search_respects_its_bound(spark):

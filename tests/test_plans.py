@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hopspan import Graph, neighborhoods, run_neighborhood_job, staging_scope
 from hopspan.jobs.steps import graph_vertices, undirected_edges
-from hopspan.operators.structure import suggest_friends
+from hopspan.operators.wedges import suggest_friends
 from hopspan.plans.skew import HotKeys, fan_out_join
 from hopspan.plans.staging import BROADCAST_ROWS, new_folder, shared_root, stage
 from tests.support import edge_frame, rows_of
@@ -80,7 +80,7 @@ def test_top_lists_are_bounded_before_their_shuffle(spark, capsys):
 
 
 def test_a_hot_key_is_joined_in_many_tasks(spark):
-    right = spark.range(30_000).select(F.greatest(F.col("id") - 10_000, F.lit(0)).alias("key"), "id")
+    right = spark.range(30_000).withColumn("key", F.greatest(F.col("id") - 10_000, F.lit(0)))
     hot = HotKeys.find(right, ["key"], 1000)
     assert (rows_of(hot.table.frame), hot.total_load) == ([(0, 10_001, 11)], 30_000)
     joined = fan_out_join(spark.range(1).toDF("key"), right, ["key"], spread_by="id")

@@ -34,7 +34,8 @@ def test_reversing_keeps_every_row(spark):
 
 
 def test_every_edge_row_delivers_a_value_both_ways(spark):
-    vertices = frame(spark, [("a", 1), ("a", 1), ("b", 2), ("c", None), ("d", 4)], "id string, n int")
+    rows = [("a", 1), ("a", 1), ("b", 2), ("c", None), ("d", 4)]
+    vertices = frame(spark, rows, "id string, n int")
     gathered = collect_neighbor_values(vertices, edge_frame(spark, "a-b b-a a-a c-d a-x"), "n")
     assert dict(rows_of(gathered)) == {"a": [1, 1, 2, 2], "b": [1, 1], "c": [4], "d": []}
 
@@ -49,7 +50,12 @@ def test_every_edge_row_delivers_a_value_both_ways(spark):
         (dict(a=2), [dict(a=2)], dict(a=2), "a"),
         (dict(a=2), [dict(c=4), dict(a=6)], dict(a=2, c=4), "c"),
         (dict(a=6), [dict(c=4), dict(a=2)], dict(a=2, c=4), "ac"),
-        (dict(a=1, d=1, e=0), [dict(e=2, b=2), dict(e=2, c=2)], dict(a=1, b=2, c=2, d=1, e=0), "bc"),
+        (
+            dict(a=1, d=1, e=0),
+            [dict(e=2, b=2), dict(e=2, c=2)],
+            dict(a=1, b=2, c=2, d=1, e=0),
+            "bc",
+        ),
     ],
 )
 def test_merging_keeps_the_least_distance(spark, current, candidates, merged, updated):

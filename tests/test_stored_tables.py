@@ -26,8 +26,8 @@ def files_in(folder):
 def test_upserts_and_deletes_apply_in_order_across_a_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("hopspan.sources.stored.DELTAS_PER_SNAPSHOT", 3)
     table, states = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",)), []
-    steps = [dict(a=1, b=1), dict(a=2, c=2), dict(a=None), dict(a=4, x=None), dict(b=None), dict(c=6)]
-    for step in steps:
+    before_compaction = [dict(a=1, b=1), dict(a=2, c=2), dict(a=None), dict(a=4, x=None)]
+    for step in [*before_compaction, dict(b=None), dict(c=6)]:
         table.apply(frame(spark, [(key, v, v is None) for key, v in step.items()], CHANGES))
         merged = (states[-1] if states else {}) | step
         states.append({key: value for key, value in merged.items() if value is not None})
@@ -111,7 +111,8 @@ def test_a_feed_applied_twice_changes_nothing_the_second_time(spark, small_table
 
 
 def test_rerunning_one_date_replaces_only_its_rows(spark, tmp_path_factory):
-    history, february, march = str(tmp_path_factory.mktemp("out")), date(2025, 2, 1), date(2025, 3, 1)
+    history = str(tmp_path_factory.mktemp("out"))
+    february, march = date(2025, 2, 1), date(2025, 3, 1)
 
     def stored_after_run(edges, days):
         tables = write_tables(tmp_path_factory.mktemp("tables"), {"friendships": edges})

@@ -108,7 +108,8 @@ def test_a_report_delivered_twice_counts_once(spark, tmp_path):
     feed = Feed(BestDistances(spark, str(tmp_path)), SCHEMAS["distance_reports"])
     report = (1, "v", "crawler", at(5), [("a", 2), ("a", 2), ("b", 3)])
     feed.deliver(report)
-    best = feed.deliver(report, (2, "v", None, at(1), [("a", 2)]), (3, "v", None, at(9), [("b", 1)]))
+    earlier, shorter = (2, "v", None, at(1), [("a", 2)]), (3, "v", None, at(9), [("b", 1)])
+    best = feed.deliver(report, earlier, shorter)
     assert best == [("v", "a", 2, at(1), 2), ("v", "b", 1, at(9), 1)]
 
 
@@ -116,7 +117,8 @@ def test_daily_counts_span_batches_and_late_contacts_are_set_aside(spark, tmp_pa
     feed = Feed(DailyDegrees(spark, str(tmp_path)), SCHEMAS["contacts"])
     first, late = contact(1, "a", "b", 0), contact(4, "a", "z", 0, delay=24 * 60 + 1)
     feed.deliver(first)
-    days = feed.deliver(first, contact(2, "b", "a", 1), contact(3, "a", "c", 2, delay=24 * 60), late)
+    just_in_time = contact(3, "a", "c", 2, delay=24 * 60)
+    days = feed.deliver(first, contact(2, "b", "a", 1), just_in_time, late)
     day = date(2025, 1, 10)
     assert days == [(day, "a", 3, 2), (day, "b", 2, 1), (day, "c", 1, 1)]
     assert feed.set_aside() == [late]
