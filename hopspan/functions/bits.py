@@ -21,12 +21,7 @@ def has_bit(mask: Column, position: Column | int) -> Column:
 def bits_below(mask: Column, position: Column) -> Column:
     """The part of ``mask`` before ``position``."""
     from_position = F.call_function("shiftleft", F.lit(-1).cast("long"), position)
-    return without(mask, from_position)
-
-
-def without(mask: Column, other: Column) -> Column:
-    """The members of ``mask`` that ``other`` lacks."""
-    return mask.bitwiseAND(F.bitwise_not(other))
+    return mask.bitwiseAND(F.bitwise_not(from_position))
 
 
 def overlap(mask: Column, other: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopspan.jobs.common import load_graph, output_folder
 from hopspan.operators.edges import cooccurrence_edges, edges_avoiding, reciprocal_edges
-from hopspan.operators.neighborhoods import distance_maps, neighborhoods
+from hopspan.operators.neighborhoods import distance_maps, hop_distances, neighborhoods
 from hopspan.operators.resumable import StoredSearch
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.operators.serving import nearest_vertices, paged_adjacency
@@ -52,6 +52,11 @@ def reciprocal_contact_neighborhoods(
     return neighborhoods(publish(edges, f"{output_folder(spark, output_dir)}/edges"), k)
 
 
+def hop_distance_table(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Friendship distances as one row per pair, the form that suits neighborhoods of any size."""
+    return hop_distances(load_table(spark, data_dir, "friendships"), k)
+
+
 def distance_map_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 3
 ) -> DataFrame:

@@ -41,7 +41,9 @@ RECIPROCAL_CONTACT_LISTS = query(
     select=_LISTS,
 )
 
-THREE_HOP_DISTANCES = query(
+THREE_HOP_DISTANCES = query(graph("friendships"), distances(3), select="FROM g_distances")
+
+THREE_HOP_MAP_ENTRIES = query(
     graph("friendships"),
     distances(3),
     select="SELECT id, neighbor, distance::SMALLINT AS distance FROM g_distances",

@@ -14,6 +14,9 @@ from hopspan.plans.staging import measure, stage
 
 PAGE_SIZE = 1000
 
+# A sketch takes about as much room in a shuffle as so many ordinary rows.
+_ROWS_PER_SKETCH = 32
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -137,35 +140,34 @@ class Graph:
         ``is_own`` tells the copy that stays. As ``rows`` is read only once, several such steps can
         be chained in one plan.
         """
-        nobody = F.array().cast("array<string>")
-        others = F.col("neighbors")
+        receivers = F.expr("if(shard = 0, array_append(neighbors, id), neighbors)")
         if send_if is not None:
-            others = F.when(send_if, others).otherwise(nobody)
-        itself = F.when(F.col("shard") == 0, F.array("sender")).otherwise(nobody)
-        delivered = self._deliver(rows, F.concat(itself, others))
-        return delivered.withColumn("own", F.col("id") == F.col("sender"))
+            only_itself = F.expr("if(shard = 0, array(id), null)")
+            receivers = F.when(send_if, receivers).otherwise(only_itself)
+        return self._deliver(rows, receivers)
 
     def combine(self, messages: DataFrame, **aggregates: Column) -> DataFrame:
-        """Reduce sent rows to one per receiver, with aggregates that also merge their own results.
+        """Reduce sent sketches to one per receiver, by aggregates that can merge their own results.
 
-        This suits aggregates with object state, which Spark combines slowly before a shuffle.
+        Spark is slow to combine such object state before a shuffle, so it is combined after one.
         A hub's messages are reduced shard by shard first.
         """
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        width = partitions_for(self.spark, self.arc_count * _ROWS_PER_SKETCH)
         if not self.hubs:
-            return messages.repartition(self.partitions, "id").groupBy("id").agg(*named)
-        sharded = self.hubs.scatter(messages, "sender").repartition(self.partitions, "id", "shard")
+            return messages.repartition(width, "id").groupBy("id").agg(*named)
+        sharded = self.hubs.scatter(messages, "sender").repartition(width, "id", "shard")
         return sharded.groupBy("id", "shard").agg(*named).groupBy("id").agg(*named)
 
     def _deliver(self, rows: DataFrame, receivers: Column) -> DataFrame:
-        payload = [name for name in rows.columns if name != "id"]
-        paged = self.with_pages(rows).withColumnRenamed("id", "sender")
-        return paged.select(F.explode(receivers).alias("id"), "sender", "degree", *payload)
+        payload = [f"`{name}`" for name in rows.columns if name != "id"]
+        addressed = self.with_pages(rows).withColumn("receiver", F.explode(receivers))
+        return addressed.selectExpr("receiver AS id", "id AS sender", "degree", *payload)
 
 
 def is_own() -> Column:
     """True for the copy of a row that ``Graph.send_and_keep`` left at its own vertex."""
-    return F.col("own")
+    return F.expr("id = sender")
 
 
 def _paginate(arcs: DataFrame, hubs: HotKeys, partitions: int) -> DataFrame:

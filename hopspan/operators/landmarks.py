@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopspan.functions.bits import MASK_BITS, has_bit, single_bit, without
-from hopspan.operators.graph import Graph, is_own
+from hopspan.functions.bits import MASK_BITS, has_bit, single_bit
+from hopspan.operators.graph import Graph
 from hopspan.plans.staging import stage
 
 HOPS_PER_STAGING = 4
@@ -96,13 +96,14 @@ class Landmarks:
         return rows.toDF("landmark", "id", "distance", "next_hop")
 
     def _add_wave(self, block: DataFrame) -> DataFrame:
+        """Add a column of what a vertex hears from its neighbors, less its own last two waves."""
         waves = block.columns[2:]
-        before, latest = F.col(waves[-2]), F.col(waves[-1])
-        kept = [F.bit_or(F.when(is_own(), F.col(wave)).otherwise(0)).alias(wave) for wave in waves]
-        heard = self.graph.send_and_keep(block, latest != 0).groupBy("id", "lane")
-        merged = heard.agg(*kept, F.bit_or(latest).alias("heard"))
-        fresh = without(F.col("heard"), before.bitwiseOR(latest))
-        return merged.select("id", "lane", *waves, fresh.alias(f"wave_{len(waves)}"))
+        before, latest = waves[-2:]
+        own = {wave: f"bit_or(if(id = sender, {wave}, 0))" for wave in waves}
+        fresh = f"bit_or({latest}) & ~({own[before]} | {own[latest]})"
+        heard = self.graph.send_and_keep(block, send_if=F.expr(f"{latest} != 0"))
+        merged = heard.groupBy("id", "lane").agg(*map(F.expr, [*own.values(), fresh]))
+        return merged.toDF("id", "lane", *waves, f"wave_{len(waves)}")
 
 
 def largest_vertices(graph: Graph, count: int) -> tuple[list[str], int]:

@@ -150,7 +150,9 @@ class RingSearch:
         """The ``known`` rings and the next hop's offers, sharded, with a partition count."""
         last, graph = self.levels[-1], self._graph
         chunks = _union([self._offers(F.col), *(level.rings for level in known)])
-        largest_inbox = graph.max_degree * last.widest + sum(level.widest for level in known)
+        passes_rings_on = self._from_everywhere and self.depth > 1
+        fan_out = graph.max_degree if passes_rings_on else self._relays.max_degree
+        largest_inbox = fan_out * last.widest + sum(level.widest for level in known)
         if largest_inbox <= INBOX_LIMIT:
             growth = min(graph.branching, self._relays.max_degree)
             crowded = HotKeys(("id",), total_load=int(last.size * growth))

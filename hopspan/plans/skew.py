@@ -60,12 +60,12 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, *by: str) -> DataFrame:
         """Add ``shard``, placing each row in one shard of its key by the hash of ``by``."""
-        return self.tag(rows).select(*rows.columns, shard_of(*by).alias("shard"))
+        return self.tag(rows).withColumn("shard", shard_of(*by)).drop("key_load", "key_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Add ``shard``, repeating each row for every shard of its key."""
-        shards = F.sequence(F.lit(0), F.coalesce("key_shards", F.lit(1)) - 1)
-        return self.tag(rows).select(*rows.columns, F.explode(shards).alias("shard"))
+        every_shard = F.expr("explode(sequence(0, coalesce(key_shards, 1) - 1))")
+        return self.tag(rows).withColumn("shard", every_shard).drop("key_load", "key_shards")
 
     def join(self, rows: DataFrame, scattered: DataFrame) -> DataFrame:
         """Inner-join ``rows`` to a table that is scattered by these keys."""

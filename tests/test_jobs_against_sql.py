@@ -45,7 +45,8 @@ STATEMENTS = {
     neighborhoods.exhaustive_neighborhood_lists: neighborhoods_sql.UNBOUNDED_ALIAS_LISTS,
     neighborhoods.copurchase_neighborhoods: neighborhoods_sql.COPURCHASE_LISTS,
     neighborhoods.reciprocal_contact_neighborhoods: neighborhoods_sql.RECIPROCAL_CONTACT_LISTS,
-    neighborhoods.distance_map_table: neighborhoods_sql.THREE_HOP_DISTANCES,
+    neighborhoods.hop_distance_table: neighborhoods_sql.THREE_HOP_DISTANCES,
+    neighborhoods.distance_map_table: neighborhoods_sql.THREE_HOP_MAP_ENTRIES,
     neighborhoods.resumable_hop_distances: neighborhoods_sql.FIVE_HOP_ALIAS_DISTANCES,
     neighborhoods.hub_free_distances: neighborhoods_sql.HUB_FREE_DISTANCES,
     neighborhoods.nearest_twenty: neighborhoods_sql.NEAREST_TWENTY,
