@@ -175,9 +175,8 @@ def _paginate(arcs: DataFrame, hubs: HotKeys, partitions: int) -> DataFrame:
     sharded = hubs.tag(arcs).withColumn("shard", F.when(other, shard_of("neighbor")).otherwise(0))
     # Spark would fold a constant shard out of the grouping, and then shuffle a second time.
     placed = sharded.repartition(partitions, *(["id", "shard"] if hubs else ["id"]))
-    pages = placed.groupBy("id", "shard", "key_load").agg(
-        F.collect_set(F.when(other, F.col("neighbor"))).alias("neighbors")
-    )
+    neighbors = F.array_except(F.collect_list("neighbor"), F.array("id")).alias("neighbors")
+    pages = placed.groupBy("id", "shard", "key_load").agg(neighbors)
     degree = F.coalesce("key_load", F.size("neighbors")).alias("degree")
     return pages.select("id", "shard", degree, "neighbors")
 

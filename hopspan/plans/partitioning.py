@@ -17,4 +17,4 @@ MOST_ROWS_PER_TASK = 4_000_000
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions to use every core, without making tasks trivial or oversized."""
     worthwhile = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(1, worthwhile, math.ceil(rows / MOST_ROWS_PER_TASK))
+    return max(2, worthwhile, math.ceil(rows / MOST_ROWS_PER_TASK))
