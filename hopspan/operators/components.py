@@ -76,7 +76,7 @@ def deep_rings(graph: Graph, k: int = UNBOUNDED, components: Staged | None = Non
     require_bound(k)
     components = components or graph_components(graph)
     small = F.col("component_size") <= graph.page_size
-    single_pages = graph.senders_up_to(graph.page_size).pages
+    single_pages = graph.without_hubs().pages
     rings = (
         single_pages.join(components.frame.where(small), "id")
         .repartition(graph.partitions, "component")

@@ -85,26 +85,27 @@ class Graph:
         """The ``id`` of every vertex."""
         return self.degrees.select("id")
 
-    @property
-    def arcs(self) -> DataFrame:
-        """``(id, neighbor)`` for both directions of every edge."""
-        return self.pages.select("id", F.explode("neighbors").alias("neighbor"))
-
     @property
     def edges(self) -> DataFrame:
         """``(src, dst)`` for every edge, lesser id first."""
-        return self.arcs.where(F.col("id") < F.col("neighbor")).toDF("src", "dst")
+        arcs = self.pages.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst"))
+        return arcs.where(F.col("src") < F.col("dst"))
+
+    @property
+    def hub_pages(self) -> DataFrame:
+        """The pages of the hubs."""
+        return self.pages.where(F.col("degree") > self.page_size)
 
     @property
     def hub_ids(self) -> DataFrame:
         """The ``id`` of every hub."""
-        return self.degrees.where(F.col("degree") > self.page_size).select("id")
+        return self.hub_pages.where(F.col("shard") == 0).select("id")
 
     @property
     def hub_arcs(self) -> DataFrame:
         """``(id, hub, hub_degree)`` for every vertex and hub that are adjacent."""
-        pages = self.pages.where(F.col("degree") > self.page_size)
-        return pages.select(F.explode("neighbors"), "id", "degree").toDF("id", "hub", "hub_degree")
+        arcs = self.hub_pages.select(F.explode("neighbors"), "id", "degree")
+        return arcs.toDF("id", "hub", "hub_degree")
 
     def partitions_for_walks(self, hops: int) -> int:
         """A partition count for work on every walk of ``hops`` edges, if the graph has no hubs."""
@@ -123,6 +124,10 @@ class Graph:
             max_degree=min(self.max_degree, degree),
         )
 
+    def without_hubs(self) -> Graph:
+        """A view in which hubs receive but never send, so that every sender has a single page."""
+        return self.senders_up_to(self.page_size)
+
     def with_pages(self, rows: DataFrame) -> DataFrame:
         """Each row once for every page of the vertex in its ``id``, with that page's columns."""
         return self.hubs.join(rows, self.pages)

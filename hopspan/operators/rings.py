@@ -143,42 +143,52 @@ class RingSearch:
         return owners.select("id", F.lit(0).alias("distance"), F.array("id").alias("members"))
 
     def _recent_levels(self) -> list[Level]:
-        """The levels that the next hop can lead back into. A dead end can be in any of them."""
+        """The levels that the next hop can lead back into. A blocked vertex can be in any."""
         return self.levels if self._blocked else self.levels[-2:]
 
     def _next_chunks(self, known: Sequence[Level]) -> tuple[DataFrame, int]:
         """The ``known`` rings and the next hop's offers, sharded, with a partition count."""
+        crowded, work = self._weigh_inboxes(known)
+        partitions = partitions_for(self._graph.spark, work)
+        chunks = _union([self._offers(F.col, partitions), *(level.rings for level in known)])
+        return _shard_crowded(chunks, crowded), partitions
+
+    def _weigh_inboxes(self, known: Sequence[Level]) -> tuple[HotKeys, int]:
+        """The sources whose next inbox is over the limit, and the entries in all inboxes.
+
+        The inboxes are only counted if the widest ring and the greatest degree allow an excess.
+        """
         last, graph = self.levels[-1], self._graph
-        chunks = _union([self._offers(F.col), *(level.rings for level in known)])
         passes_rings_on = self._from_everywhere and self.depth > 1
         fan_out = graph.max_degree if passes_rings_on else self._relays.max_degree
-        largest_inbox = fan_out * last.widest + sum(level.widest for level in known)
-        if largest_inbox <= INBOX_LIMIT:
-            growth = min(graph.branching, self._relays.max_degree)
-            crowded = HotKeys(("id",), total_load=int(last.size * growth))
-        else:
-            held = [level.rings.withColumn("members", F.size("members")) for level in known]
-            sizes = _union([self._offers(F.size), *held])
-            crowded = HotKeys.find(sizes, ["id"], INBOX_LIMIT, weight=F.col("members"))
-        return _shard_crowded(chunks, crowded), partitions_for(graph.spark, crowded.total_load)
-
-    def _offers(self, payload: Callable[[str], Column]) -> DataFrame:
+        if fan_out * last.widest + sum(level.widest for level in known) <= INBOX_LIMIT:
+            return HotKeys(("id",)), int(last.size * min(graph.branching, fan_out))
+        held = [level.rings.withColumn("members", F.size("members")) for level in known]
+        sizes = _union([self._offers(F.size, graph.partitions), *held])
+        crowded = HotKeys.find(sizes, ["id"], INBOX_LIMIT, weight=F.col("members"))
+        return crowded, crowded.total_load
+
+    def _offers(self, payload: Callable[[str], Column], partitions: int) -> DataFrame:
         """Arrays that together cover each source's next ring; ``payload`` projects each array."""
         ring, relays = self.levels[-1].frame, self._relays
-        if not self._from_everywhere:
-            # A source gathers the neighbors of the members of its own ring.
-            reached = ring.select(F.col("id").alias("source"), F.explode("members").alias("id"))
-            offers = relays.with_pages(reached).select("source", payload("neighbors"))
-        elif self.depth == 1 and not relays.hubs:
-            offers = relays.pages.select(F.explode("neighbors"), payload("neighbors"))
-        else:
+        if self._from_everywhere:
             # All vertices have a ring, so each can pass its own on to its neighbors whole.
-            paged = relays.with_pages(ring.select("id", payload("members").alias("members")))
+            rings = ring.select("id", payload("members").alias("members"))
+            small = relays.without_hubs()
+            if self.depth == 1:
+                paged = small.pages.select("neighbors", payload("neighbors").alias("members"))
+            else:
+                paged = small.with_pages(rings).select("neighbors", "members")
             if relays.hubs:
-                width = partitions_for(relays.spark, self.levels[-1].size)
-                paged = paged.repartition(width, F.xxhash64("id", "shard", "members"))
-            offers = paged.select(F.explode("neighbors"), "members")
-        return offers.toDF("id", "members").withColumn("distance", F.lit(self.depth + 1))
+                paged = paged.unionByName(_hub_blocks(relays, rings, partitions))
+            offers = paged.select(F.explode("neighbors").alias("id"), "members")
+        else:
+            # A source gathers the neighbors of the members of its own ring.
+            reached = ring.select(F.col("id").alias("source"), F.explode("members").alias("id"))
+            offers = relays.with_pages(reached).select(
+                F.col("source").alias("id"), payload("neighbors").alias("members")
+            )
+        return offers.withColumn("distance", F.lit(self.depth + 1))
 
 
 def require_bound(k: int) -> None:
@@ -211,6 +221,13 @@ def _aligned_lists(balls: DataFrame) -> DataFrame:
     return zipped.select("id", "entries.friends", "entries.distances")
 
 
+def _hub_blocks(graph: Graph, rings: DataFrame, partitions: int) -> DataFrame:
+    """Each page of a hub with each row of its ring, dealt out evenly before they multiply."""
+    blocks = graph.hubs.join(graph.hubs.split(rings)[0], graph.hub_pages)
+    dealt = blocks.repartition(partitions, F.xxhash64("id", "shard", "members"))
+    return dealt.select("neighbors", "members")
+
+
 def _settle(chunks: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
     """Per key, the ``known`` rings and the offered ``members`` that none of them holds."""
     offered = F.col("distance") == distance

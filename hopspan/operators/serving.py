@@ -34,7 +34,7 @@ def nearest_vertices(graph: Graph, count: int, k: int) -> DataFrame:
 
 def paged_adjacency(graph: Graph, size: int) -> DataFrame:
     """``(id, page_no, friends, total)``: each vertex's sorted neighbors, ``size`` to a page."""
-    hub_pages, whole = graph.hubs.split(graph.pages)
+    whole = graph.without_hubs().pages
     last_page = F.greatest(F.ceil(F.col("degree") / size) - 1, F.lit(0)).cast("int")
     pages = whole.withColumn("page_no", F.explode(F.sequence(F.lit(0), last_page))).select(
         "id",
@@ -44,7 +44,7 @@ def paged_adjacency(graph: Graph, size: int) -> DataFrame:
     )
     if not graph.hubs:
         return pages
-    arcs = hub_pages.select("id", "degree", F.explode("neighbors")).toDF("id", "total", "friend")
+    arcs = graph.hub_arcs.toDF("friend", "id", "total")
     numbered = positions_in_group(arcs, "id", "friend", graph.partitions)
     page_no = F.floor(F.col("position") / size).cast("int").alias("page_no")
     friends = F.sort_array(F.collect_list("friend")).alias("friends")

@@ -68,7 +68,7 @@ def _contenders(graph: Graph, count: int) -> DataFrame:
 
 def _heard_lists(graph: Graph) -> DataFrame:
     """``(id, via, own, listed)``: each vertex's own pages and those of its non-hub neighbors."""
-    relays = graph.senders_up_to(graph.page_size).pages
+    relays = graph.without_hubs().pages
     heard = relays.select(F.explode("neighbors"), "id", F.lit(False), "neighbors")
     own = graph.pages.select("id", F.lit(None), F.lit(True), "neighbors")
     return heard.toDF("id", "via", "own", "listed").union(own)

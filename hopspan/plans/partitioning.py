@@ -2,6 +2,9 @@
 
 Adaptive execution sizes partitions by the bytes that enter them. That starves a stage whose rows
 multiply after the shuffle, so such stages are sized from a count of the work instead.
+
+Rows that are only gathered into lists are repartitioned before they are grouped. Combining them
+on the map side would sort them once more and save no bytes.
 """
 
 from __future__ import annotations
