@@ -13,7 +13,7 @@ from hopspan.file_job import run_neighborhood_job
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the job in the active Spark session, or in a new one."""
     parser = argparse.ArgumentParser(
-        prog="hopspan", description="Write each vertex's k-hop neighborhood as a line of text."
+        prog="hopspan", description="Write each vertex's neighbors within k hops as a line of text."
     )
     parser.add_argument("input_path", help="a tab-separated edge file, or a folder of them")
     parser.add_argument("k", type=int, help="the greatest number of hops")

@@ -21,7 +21,7 @@ def run_neighborhood_job(
     strict: bool = False,
     quarantine_path: str | None = None,
 ) -> None:
-    """Read edge files and write each vertex's ``k``-hop neighborhood as a line of text.
+    """Read edge files and write each vertex's neighbors within ``k`` hops as a line of text.
 
     Lines that give no edge go to ``quarantine_path``, by default ``<output_path>.rejected``; with
     ``strict`` the first one fails the job instead. If an output path exists, the job fails before

@@ -13,11 +13,6 @@ def single_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
-def has_bit(mask: Column, position: Column | int) -> Column:
-    """Whether ``mask`` holds ``position``."""
-    return F.bit_get(mask, F.lit(position)) == 1
-
-
 def bits_below(mask: Column, position: Column) -> Column:
     """The part of ``mask`` before ``position``."""
     from_position = F.call_function("shiftleft", F.lit(-1).cast("long"), position)
@@ -32,4 +27,4 @@ def overlap(mask: Column, other: Column) -> Column:
 def explode_bits(rows: DataFrame) -> DataFrame:
     """Repeat each row for every ``bit`` that is set in its ``mask``."""
     positions = F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)))
-    return rows.withColumn("bit", positions).where(has_bit(F.col("mask"), F.col("bit")))
+    return rows.withColumn("bit", positions).where(F.bit_get("mask", "bit") == 1)

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.pairs import each_end
 from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import stage
 
 SET_SHARD_ROWS = 5000
 
 
+def sets_of_ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Stage the rows of ``sets`` whose ``id`` is an end of one of ``pairs``."""
+    return stage(sets.join(pairs.select(each_end()), "id", "left_semi")).frame
+
+
 def shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each row of ``pairs`` once for every ``neighbor`` in the sets of both ``src`` and ``dst``.
 

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.operators.graph import Graph
-from hopspan.operators.intersections import shared_members
+from hopspan.operators.intersections import sets_of_ends, shared_members
 from hopspan.operators.landmarks import Landmarks, shortest_via_landmark
 from hopspan.plans.staging import stage
 
 LANDMARKS = 16
-LABEL_SCHEMA = "id string, center string, distance int"
 
 
 def build_labels(graph: Graph, landmarks: int = LANDMARKS) -> DataFrame:
@@ -37,9 +36,8 @@ def build_labels(graph: Graph, landmarks: int = LANDMARKS) -> DataFrame:
 
 def label_distances(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the exact ``distance`` of each ``(src, dst)``; null if the two are not connected."""
-    shared = shared_members(
-        pairs.select("src", "dst").distinct(), labels.withColumnRenamed("center", "neighbor")
-    )
+    sets = sets_of_ends(pairs, labels.withColumnRenamed("center", "neighbor"))
+    shared = shared_members(pairs.select("src", "dst").distinct(), sets)
     length = F.col("at_src.distance") + F.col("at_dst.distance")
     answers = stage(shared.groupBy("src", "dst").agg(F.min(length).alias("distance")))
     return pairs.join(answers.lookup, ["src", "dst"], "left").select(*pairs.columns, "distance")

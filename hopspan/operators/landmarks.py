@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopspan.functions.bits import MASK_BITS, has_bit, single_bit
+from hopspan.functions.bits import MASK_BITS, single_bit
+from hopspan.functions.pairs import each_end
 from hopspan.operators.graph import Graph
 from hopspan.plans.staging import stage
 
@@ -72,11 +73,14 @@ class Landmarks:
             block, depth = recent.select("id", "lane", before, latest), depth + hops
         return reduce(DataFrame.unionByName, parts)
 
-    def vectors(self, k: int | None = None) -> DataFrame:
-        """Staged ``(id, lane, hops)``: the distance to the landmark of each bit, or null."""
-        mask, distance = F.col("mask"), F.col("distance")
-        hops = F.array(*[F.min(F.when(has_bit(mask, bit), distance)) for bit in range(self.width)])
-        return stage(self.waves(k).groupBy("id", "lane").agg(hops.alias("hops"))).frame
+    def vectors(self, k: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Staged ``(id, lane, hops)``: the distance to the landmark of each bit, or null.
+
+        ``among`` restricts the result to the vertices whose ``id`` it lists.
+        """
+        waves = self.waves(k) if among is None else self.waves(k).join(among, "id", "left_semi")
+        hops = [F.expr(f"min(if(getbit(mask, {bit}) = 1, distance, null))") for bit in self._bits]
+        return stage(waves.groupBy("id", "lane").agg(F.array(*hops).alias("hops"))).frame
 
     def trees(self) -> DataFrame:
         """``(landmark, id, distance, next_hop)`` for every vertex connected to a landmark.
@@ -84,16 +88,19 @@ class Landmarks:
         ``next_hop`` is the least neighbor that is one hop nearer, and null at the landmark.
         """
         heard = self.graph.send(self.vectors())
-        nearest = [
-            F.min(F.struct(F.col("hops")[bit].alias("hops"), "sender")) for bit in range(self.width)
-        ]
+        nearest = [F.expr(f"min(struct(hops[{bit}] AS hops, sender))") for bit in self._bits]
         best = heard.groupBy("id", "lane").agg(F.array(*nearest).alias("nearest"))
         steps = best.select("id", "lane", F.posexplode("nearest").alias("bit", "step"))
         named = steps.join(self.slots.withColumnRenamed("id", "landmark"), ["lane", "bit"])
         branches = named.where(F.col("step.hops").isNotNull() & (F.col("id") != F.col("landmark")))
-        roots = self.slots.select("id", "id", F.lit(0), F.lit(None).cast("string"))
-        rows = roots.union(branches.select("landmark", "id", F.col("step.hops") + 1, "step.sender"))
-        return rows.toDF("landmark", "id", "distance", "next_hop")
+        roots = self.slots.select(F.col("id").alias("landmark"), "id", F.lit(0).alias("distance"))
+        return branches.selectExpr(
+            "landmark", "id", "step.hops + 1 AS distance", "step.sender AS next_hop"
+        ).unionByName(roots, allowMissingColumns=True)
+
+    @property
+    def _bits(self) -> range:
+        return range(self.width)
 
     def _add_wave(self, block: DataFrame) -> DataFrame:
         """Add a column of what a vertex hears from its neighbors, less its own last two waves."""
@@ -138,7 +145,7 @@ def distance_bounds(landmarks: Landmarks, pairs: DataFrame, key: str) -> DataFra
     src, dst = F.col("src_hops"), F.col("dst_hops")
     gaps = F.array_compact(F.zip_with(src, dst, lambda one, other: F.abs(one - other)))
     return (
-        with_end_vectors(pairs, landmarks.vectors())
+        with_end_vectors(pairs, landmarks.vectors(among=pairs.select(each_end())))
         .select(key, gaps.alias("gaps"), shortest_via_landmark(src, dst).alias("via"))
         .groupBy(key)
         .agg(

@@ -1,4 +1,4 @@
-"""Exact sums over k-hop neighborhoods, without listing the pairs that hubs connect.
+"""Exact sums over neighborhoods, without listing the pairs that hubs connect.
 
 A hub with n neighbors puts n * n pairs within two hops. Whether two vertices are connected
 through one of the largest hubs depends only on which of those hubs lie how near each of them.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hopspan.functions.pairs import each_end
 from hopspan.operators.graph import Graph
-from hopspan.operators.intersections import shared_members
+from hopspan.operators.intersections import sets_of_ends, shared_members
 from hopspan.operators.landmarks import (
     Landmarks,
     largest_vertices,
@@ -42,7 +42,7 @@ class PairSearch:
         self._k, self._hub_vectors, cutoff = k, None, None
         if graph.hubs:
             hubs, cutoff = largest_vertices(graph, SHARED_HUBS)
-            self._hub_vectors = Landmarks.listed(graph, hubs).vectors(k)
+            self._hub_vectors = Landmarks.listed(graph, hubs).vectors(k, among=ends)
             ends = (graph.vertices if ends is None else ends).where(~F.col("id").isin(hubs))
         radius = max(1, min(FIRST_RADIUS, (k + 1) // 2))
         self._first_balls = _Balls.grow(RingSearch(graph, ends, cutoff), 0, radius)
@@ -177,8 +177,8 @@ class _Balls:
         """``(src, dst, probed)``: the shortest meeting of each open pair that has a wide end."""
         ends = rows.where(F.col("hops_sought") > 0).select("src", "dst", each_end())
         pairs = stage(self.wide.split(ends)[0].select("src", "dst").distinct()).frame
-        sets = ring_pairs(self.rings.join(pairs.select(each_end()), "id", "left_semi"))
-        meetings = shared_members(pairs, stage(sets).frame).groupBy("src", "dst")
+        sets = sets_of_ends(pairs, ring_pairs(self.rings))
+        meetings = shared_members(pairs, sets).groupBy("src", "dst")
         length = F.col("at_src.distance") + F.col("at_dst.distance")
         return stage(meetings.agg(F.min(length).alias("probed"))).lookup
 

@@ -1,4 +1,4 @@
-"""Pairs of vertices whose k-hop neighborhoods are nearly the same."""
+"""Pairs of vertices whose neighborhoods are nearly the same."""
 
 from __future__ import annotations
 

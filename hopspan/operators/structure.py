@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.operators.graph import Graph
-from hopspan.operators.intersections import shared_members
+from hopspan.operators.intersections import sets_of_ends, shared_members
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.operators.separation import with_end_degrees
 from hopspan.plans.skew import with_group_summary
@@ -22,7 +22,7 @@ def mutual_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
     sets = graph.pages.select(
         F.explode("neighbors").alias("id"), F.col("id").alias("neighbor"), "degree"
     )
-    shared = shared_members(pairs.select("src", "dst").distinct(), stage(sets).frame)
+    shared = shared_members(pairs.select("src", "dst").distinct(), sets_of_ends(pairs, sets))
     overlaps = shared.groupBy("src", "dst").agg(
         F.count("*").alias("mutual"), F.sum(1 / F.ln("at_src.degree")).alias("rarity_score")
     )
