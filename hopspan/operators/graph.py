@@ -13,7 +13,9 @@ from hopspan.plans.skew import HotKeys, shard_of
 from hopspan.plans.staging import measure, stage
 
 PAGE_SIZE = 1000
+TABLE_SCHEMA = "id string, shard int, degree bigint, neighbors array<string>, page_size int"
 
+_CENSUS_BUCKETS = 1 << 16
 # A sketch takes about as much room in a shuffle as so many ordinary rows.
 _ROWS_PER_SKETCH = 32
 
@@ -48,23 +50,29 @@ class Graph:
         """
         page_size = page_size or PAGE_SIZE
         arcs = undirected_edges(usable_edges(edges, strict)).toDF("id", "neighbor")
-        rows = measure(arcs.groupBy("id").count(), total=F.sum("count"), most=F.max("count"))
-        width = partitions_for(edges.sparkSession, rows["total"] or 0)
+        row_count, most_rows_per_id = _census(arcs)
         hubs = HotKeys(("id",))
-        if (rows["most"] or 0) > page_size:
+        if most_rows_per_id > page_size:
             arcs, hubs = _find_hubs(edges, page_size)
-
-        size = F.size("neighbors")
-        two_step_walks = F.sum(size * F.col("degree").cast("double"))
-        pages = stage(
-            _paginate(arcs, hubs, width),
-            vertex_count=F.count_if(F.col("shard") == 0),
-            arc_count=F.zeroifnull(F.sum(size)),
-            branching=F.zeroifnull(F.try_divide(two_step_walks, F.sum(size))),
-            max_degree=F.zeroifnull(F.max("degree")),
-        )
+        partitions = partitions_for(edges.sparkSession, row_count)
+        pages = stage(_paginate(arcs, hubs, partitions), **_page_metrics())
         return cls(pages.frame, hubs, page_size, **pages.metrics)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Graph:
+        """Reopen a graph from the stored rows of its ``to_table``, without grouping edges again."""
+        page_size = F.coalesce(F.max("page_size"), F.lit(PAGE_SIZE))
+        figures = measure(table, page_size=page_size, **_page_metrics())
+        graph = cls(table.drop("page_size"), HotKeys(("id",)), **figures)
+        if graph.max_degree <= graph.page_size:
+            return graph
+        hubs = HotKeys.find(graph.hub_pages, ["id"], graph.page_size, weight=F.size("neighbors"))
+        return replace(graph, hubs=hubs)
+
+    def to_table(self) -> DataFrame:
+        """The graph as rows of ``TABLE_SCHEMA``, to be stored for other sessions."""
+        return self.pages.withColumn("page_size", F.lit(self.page_size))
+
     @property
     def spark(self) -> SparkSession:
         """The session that holds the graph."""
@@ -175,6 +183,28 @@ def is_own() -> Column:
     return F.expr("id = sender")
 
 
+def _census(arcs: DataFrame) -> tuple[int, int]:
+    """The number of arcs, and an upper bound on those of any one id.
+
+    Ids are counted in hash buckets, so this costs a scan and next to no shuffle. On a very large
+    input the bound is loose, and the exact count of ``_find_hubs`` follows.
+    """
+    buckets = arcs.groupBy(F.pmod(F.hash("id"), F.lit(_CENSUS_BUCKETS))).count()
+    figures = measure(buckets, total=F.sum("count"), most=F.max("count"))
+    return figures["total"] or 0, figures["most"] or 0
+
+
+def _page_metrics() -> dict[str, Column]:
+    size = F.size("neighbors")
+    two_step_walks = F.sum(size * F.col("degree").cast("double"))
+    return {
+        "vertex_count": F.count_if(F.col("shard") == 0),
+        "arc_count": F.zeroifnull(F.sum(size)),
+        "branching": F.zeroifnull(F.try_divide(two_step_walks, F.sum(size))),
+        "max_degree": F.zeroifnull(F.max("degree")),
+    }
+
+
 def _paginate(arcs: DataFrame, hubs: HotKeys, partitions: int) -> DataFrame:
     other = F.col("id") != F.col("neighbor")
     sharded = hubs.tag(arcs).withColumn("shard", F.when(other, shard_of("neighbor")).otherwise(0))

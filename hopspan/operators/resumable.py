@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.operators.graph import Graph
+from hopspan.operators.graph import TABLE_SCHEMA, Graph
 from hopspan.operators.rings import LEVEL_SCHEMA, Level, RingSearch, require_bound, ring_pairs
 from hopspan.sources.stored import AppendTable
 
@@ -15,40 +15,37 @@ from hopspan.sources.stored import AppendTable
 class StoredSearch:
     """The all-pairs search of ``edges``, kept in the folder ``path`` as one batch per hop.
 
-    Any later session may open the folder with the same edges. Finished hops are not redone, and a
-    hop that was only half written is ignored.
+    Any later session may open the folder. Finished hops are not redone, and a hop that was only
+    half written is ignored. The first hop is the graph itself, so once that is stored, ``edges``
+    is never read again.
     """
 
     def __init__(self, edges: DataFrame, path: str) -> None:
+        spark = edges.sparkSession
         self._edges = edges
-        self._hops = AppendTable(edges.sparkSession, path, f"{LEVEL_SCHEMA}, distance int")
+        self._first_hop = AppendTable(spark, f"{path}/graph", TABLE_SCHEMA)
+        self._later_hops = AppendTable(spark, f"{path}/rings", f"{LEVEL_SCHEMA}, distance int")
 
     def steps(self, k: int) -> Iterator[int]:
         """Store the hops up to ``k`` that are still missing, yielding each one's number."""
         require_bound(k)
-        stored, last = self._hops.versions(), max(k, 1)
-        if last in stored:
-            return
-        search = RingSearch(Graph.from_edges(self._edges))
-        if not stored:
-            self._store(1, search.levels[0].frame)
+        if not self._first_hop.versions():
+            self._first_hop.append(Graph.from_edges(self._edges).to_table(), 1)
             yield 1
-        for hop in range(2, last + 1):
-            if hop > 2:
-                search.levels.append(Level.stored(hop - 1, self._hops.read_batch(hop - 1)))
-            if search.exhausted:
-                return
-            if hop not in stored:
-                self._store(hop, search.next_level())
-                yield hop
+        search = RingSearch(Graph.from_table(self._first_hop.read()))
+        search.levels += [self._level(hop) for hop in self._later_hops.versions()[-2:]]
+        while search.depth < k and not search.exhausted:
+            hop = search.depth + 1
+            self._later_hops.append(search.next_level().withColumn("distance", F.lit(hop)), hop)
+            yield hop
+            search.levels.append(self._level(hop))
 
     def run(self, k: int) -> DataFrame:
         """Complete the search up to ``k`` hops; return the stored ``(id, neighbor, distance)``."""
         for _ in self.steps(k):
             pass
-        vertices = self._hops.read_batch(1).where(F.col("shard") == 0)
-        itself = vertices.select("id", F.col("id").alias("neighbor"), F.lit(0).alias("distance"))
-        return itself.unionByName(ring_pairs(self._hops.read(as_of=k)))
+        nearest = RingSearch(Graph.from_table(self._first_hop.read())).rings(min(k, 1))
+        return ring_pairs(nearest).unionByName(ring_pairs(self._later_hops.read(as_of=k)))
 
-    def _store(self, hop: int, level: DataFrame) -> None:
-        self._hops.append(level.withColumn("distance", F.lit(hop)), hop)
+    def _level(self, hop: int) -> Level:
+        return Level.stored(hop, self._later_hops.read_batch(hop))

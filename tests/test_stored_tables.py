@@ -13,7 +13,16 @@ from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.resumable import StoredSearch
 from hopspan.sources.stored import AppendTable, KeyedTable
 from tests.odd_tables import write_tables
-from tests.support import chain, distance_rows, edge_frame, frame, id_frame, random_edges, rows_of
+from tests.support import (
+    chain,
+    distance_rows,
+    edge_frame,
+    frame,
+    id_frame,
+    random_edges,
+    rows_of,
+    tiny_limits,
+)
 
 SCHEMA = "key string, value int"
 CHANGES = f"{SCHEMA}, deleted boolean"
@@ -59,7 +68,7 @@ def test_a_search_resumes_ignores_half_a_hop_and_extends(spark, tmp_path):
     edges, path = edge_frame(spark, pairs), str(tmp_path)
     interrupted = StoredSearch(edges, path).steps(4)
     assert [next(interrupted) for _ in range(3)] == [1, 2, 3]
-    next(tmp_path.glob("00000003-*/_SUCCESS")).unlink()
+    next(tmp_path.glob("rings/00000003-*/_SUCCESS")).unlink()
 
     assert list(StoredSearch(edges, path).steps(4)) == [3, 4]
     assert sorted(rows_of(StoredSearch(edges, path).run(4))) == distance_rows(pairs, 4)
@@ -68,6 +77,14 @@ def test_a_search_resumes_ignores_half_a_hop_and_extends(spark, tmp_path):
         assert sorted(rows_of(StoredSearch(edges, path).run(k))) == distance_rows(pairs, k)
 
 
+def test_a_resumed_search_keeps_the_graph_and_pages_that_it_began_with(spark, tmp_path):
+    edges = random_edges(11, 45, 40, hubs=2)
+    with tiny_limits():
+        assert list(StoredSearch(edge_frame(spark, edges), str(tmp_path)).steps(2)) == [1, 2]
+    resumed = StoredSearch(edge_frame(spark, "other-edges"), str(tmp_path))
+    assert sorted(rows_of(resumed.run(4))) == distance_rows(edges, 4)
+
+
 @pytest.mark.parametrize("k", [1, 2, 3, 5])
 def test_an_updated_table_equals_a_rebuild(spark, tmp_path, k):
     edges = {tuple(sorted(edge)) for edge in random_edges(k, 70, 80)}
