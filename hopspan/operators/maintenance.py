@@ -44,7 +44,7 @@ class DistanceTable:
             self._table.replace(hop_distances(edges, self._k).where(F.col("distance") > 0))
 
     def apply(self, decisions: DataFrame, version: int | None = None) -> DataFrame:
-        """Make each edge ``(src, dst)``, lesser id first, exist or not as its ``present`` says.
+        """Make each edge ``(src, dst)``, named only once, exist or not as its ``present`` says.
 
         Returns the rows that changed as ``(id, neighbor, old_distance, new_distance)``.
         """
@@ -89,7 +89,7 @@ def distance_changes(distances: DataFrame, decisions: DataFrame, k: int) -> Data
     """The pairs of a ``k``-hop distance table whose distance the edge ``decisions`` alter.
 
     The table is scanned twice, but only the surroundings of the named edges are searched and
-    shuffled. Mere additions can only shorten distances, which narrows the search further.
+    compared. Mere additions can only shorten distances, which narrows the search further.
     """
     proper = decisions.where(F.col("src") != F.col("dst"))
     named = stage(

@@ -74,17 +74,20 @@ class HotKeys:
         return self.replicate(rows).join(scattered, [*self.keys, "shard"])
 
     def spread_join(self, left: DataFrame, right: DataFrame, spread_by: str) -> DataFrame:
-        """Inner-join, scattering ``right`` by the column ``spread_by``.
+        """Inner-join, scattering the hot keys of ``right`` by its column ``spread_by``.
 
-        With hot keys the join is always shuffled: after a broadcast, all the output of a key would
-        come from the few tasks that happen to hold its rows.
+        The hot keys are always shuffled: after a broadcast, all the output of such a key would
+        come from the few tasks that happen to hold its rows. The rest is left to Spark.
         """
         if not self:
             return left.join(right, list(self.keys))
         spark, on = left.sparkSession, [*self.keys, "shard"]
         width = max(partitions_for(spark, self.total_load), spark.sparkContext.defaultParallelism)
-        scattered = self.scatter(right, spread_by).repartition(width, *on).hint("merge")
-        return self.replicate(left).repartition(width, *on).join(scattered, on).drop("shard")
+        hot_left, other_left = self.split(left)
+        hot_right, other_right = self.split(right)
+        scattered = self.scatter(hot_right, spread_by).repartition(width, *on).hint("merge")
+        hot = self.replicate(hot_left).repartition(width, *on).join(scattered, on).drop("shard")
+        return other_left.join(other_right, list(self.keys)).unionByName(hot)
 
 
 def shard_of(*by: str) -> Column:

@@ -7,11 +7,13 @@ under the same number is skipped. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,11 +29,27 @@ _PARQUET_OPTIONS = {
 }
 
 
+class Span(NamedTuple):
+    """A range of whole numbers, both ends included."""
+
+    low: int
+    high: int
+
+    def widened(self, margin: int) -> Span:
+        """The span with ``margin`` added at both ends."""
+        return Span(self.low - margin, self.high + margin)
+
+    def overlaps(self, other: Span) -> bool:
+        """Whether the two spans share a number."""
+        return self.low <= other.high and other.low <= self.high
+
+
 class Step(NamedTuple):
-    """One completed write to a table."""
+    """One write to a table, in a folder named ``<version>-<kind>-<random>[_<low>_<high>]``."""
 
     version: int
     kind: str
+    span: Span | None
     path: str
 
 
@@ -43,22 +61,26 @@ class _SteppedFolder:
 
     def versions(self) -> list[int]:
         """The numbers of the completed steps, ascending."""
-        return [step.version for step in self.steps()]
-
-    def steps(self, as_of: int | None = None) -> list[Step]:
-        """The completed steps in order: all of them, or those numbered up to ``as_of``."""
-        steps: dict[int, Step] = {}
-        for name in subfolders(self.spark, self.path):
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                number, kind, _ = name.split("-")
-                steps.setdefault(int(number), Step(int(number), kind, f"{self.path}/{name}"))
-        return [step for step in sorted(steps.values()) if as_of is None or step.version <= as_of]
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
-
-    def _read(self, steps: Sequence[Step]) -> DataFrame:
+        return sorted(step.version for step in self.steps())
+
+    def steps(self, wanted: Callable[[Step], bool] = lambda step: True) -> Iterator[Step]:
+        """The completed steps that are ``wanted``, newest first. No other folder is looked into."""
+        last_version = None
+        for name in reversed(subfolders(self.spark, self.path)):
+            version, kind, suffix = name.split("-", 2)
+            ends = [int(end) for end in suffix.split("_")[1:]]
+            step = Step(int(version), kind, Span(*ends) if ends else None, f"{self.path}/{name}")
+            if step.version == last_version or not wanted(step):
+                continue
+            if exists(self.spark, f"{step.path}/_SUCCESS"):
+                last_version = step.version
+                yield step
+
+    def _write(self, rows: DataFrame, version: int, kind: str, span: Span | None = None) -> None:
+        suffix = "_".join([uuid.uuid4().hex, *map(str, span or ())])
+        rows.write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/{version:08d}-{kind}-{suffix}")
+
+    def _read(self, steps: Iterable[Step]) -> DataFrame:
         return _read_steps(self.spark, self.schema, steps)
 
 
@@ -66,18 +88,23 @@ class _SteppedFolder:
 class AppendTable(_SteppedFolder):
     """A table that grows by numbered batches, each of which lands exactly once."""
 
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows`` as batch ``version``, unless that batch is already there."""
-        if version not in self.versions():
-            self._write(rows, version, "batch")
+    def append(self, rows: DataFrame, version: int, span: Span | None = None) -> None:
+        """Add ``rows`` as batch ``version``, unless it is there. ``span`` says what they cover."""
+        if not any(self.steps(lambda step: step.version == version)):
+            self._write(rows, version, "batch", span)
+
+    def read(self, as_of: float = math.inf, overlapping: Span | None = None) -> DataFrame:
+        """The batches up to number ``as_of``, less those whose span misses ``overlapping``."""
+
+        def wanted(step: Step) -> bool:
+            misses = overlapping and step.span and not step.span.overlaps(overlapping)
+            return step.version <= as_of and not misses
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered up to ``as_of``."""
-        return self._read(self.steps(as_of))
+        return self._read(self.steps(wanted))
 
     def read_batch(self, version: int) -> DataFrame:
         """The rows of one batch."""
-        return self._read([step for step in self.steps() if step.version == version])
+        return self._read(self.steps(lambda step: step.version == version))
 
 
 @dataclass(frozen=True)
@@ -90,7 +117,7 @@ class KeyedTable(_SteppedFolder):
 
     keys: tuple[str, ...]
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, as_of: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after step ``as_of``.
 
         ``matching`` holds some of the key columns. Only rows that agree with one of its rows are
@@ -123,7 +150,7 @@ class KeyedTable(_SteppedFolder):
             return
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        snapshot, deltas = self._live_steps(None)
+        snapshot, deltas = self._live_steps()
         if compact or not snapshot or len(deltas) >= DELTAS_PER_SNAPSHOT:
             rows = self._overlay(self.read(), changes, changes.where(~F.col("deleted")))
             self._write(rows, version, "snapshot")
@@ -132,16 +159,19 @@ class KeyedTable(_SteppedFolder):
 
     def _claim(self, version: int | None) -> int | None:
         """The number to write under, or None if the table has already taken that step."""
-        latest = max(self.versions(), default=-1)
+        latest = next((step.version for step in self.steps()), -1)
         if version is None:
             return latest + 1
         return version if version > latest else None
 
-    def _live_steps(self, as_of: int | None) -> tuple[list[Step], list[Step]]:
+    def _live_steps(self, as_of: float = math.inf) -> tuple[list[Step], list[Step]]:
         """The last snapshot, if there is one, and the deltas after it."""
-        steps = self.steps(as_of)
-        last = max((i for i, step in enumerate(steps) if step.kind == "snapshot"), default=0)
-        return steps[last : last + 1], steps[last + 1 :]
+        deltas = []
+        for step in self.steps(lambda step: step.version <= as_of):
+            if step.kind == "snapshot":
+                return [step], deltas
+            deltas.append(step)
+        return [], deltas
 
     def _survivors(self, history: DataFrame) -> DataFrame:
         """The row of each key's last ``step``, unless that step deleted the key."""
@@ -171,17 +201,18 @@ class DatedTable:
     def read(self) -> DataFrame:
         """The current rows of all dates."""
         partitions = [self._partition(name) for name in subfolders(self.spark, self.path)]
-        latest = [step for partition in partitions for step in partition.steps()[-1:]]
+        latest = [step for partition in partitions for step in islice(partition.steps(), 1)]
         return _read_steps(self.spark, self.schema, latest)
 
     def _partition(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/{name}", self.schema, keys=())
 
 
-def _read_steps(spark: SparkSession, schema: str, steps: Sequence[Step]) -> DataFrame:
-    if not steps:
+def _read_steps(spark: SparkSession, schema: str, steps: Iterable[Step]) -> DataFrame:
+    paths = [step.path for step in steps]
+    if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*[step.path for step in steps])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:

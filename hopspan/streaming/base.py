@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopspan.plans.staging import measure, stage, staging_scope
+from hopspan.sources.stored import Span
 
 
 class StreamJob(ABC):
@@ -78,8 +79,6 @@ class StreamJob(ABC):
                 self.process(staged.frame, batch_id + 1)
 
 
-def within_span(batch: DataFrame, column: str, margin: int = 0) -> Column:
-    """A filter to the batch's range of ``column``, by which Parquet skips older files."""
-    value = F.col(column)
-    span = measure(batch.select(value), low=F.min(value) - margin, high=F.max(value) + margin)
-    return value.between(span["low"], span["high"])
+def span_of(batch: DataFrame, clock: Column) -> Span:
+    """The range of a whole-number ``clock`` in a batch, by which older batches are skipped."""
+    return Span(**measure(batch, low=F.min(clock), high=F.max(clock)))

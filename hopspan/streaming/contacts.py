@@ -18,13 +18,13 @@ from hopspan.operators.separation import PairSearch
 from hopspan.plans.skew import fan_out_join
 from hopspan.plans.staging import stage
 from hopspan.sources.stored import AppendTable, KeyedTable
-from hopspan.streaming.base import StreamJob, within_span
+from hopspan.streaming.base import StreamJob, span_of
 
 MAX_DELAY_HOURS = 24
 
 _DAY_SCHEMA = "sent_date date, id string, contact_count bigint, neighbors bigint"
 _LINK_SCHEMA = "sent_date date, src string, dst string"
-_TAG_SCHEMA = "contact_id bigint, arrival bigint, distance int"
+_TAG_SCHEMA = "contact_id bigint, distance int"
 _SEEN_SCHEMA = "contact_id bigint, src string, dst string, sent bigint"
 _PATH_SCHEMA = (
     "first_contact_id bigint, second_contact_id bigint,"
@@ -58,13 +58,14 @@ class DailyDegrees(StreamJob):
         return stream.where(~_is_timely())
 
     def process(self, batch: DataFrame, version: int) -> None:
-        these_days = within_span(batch, "sent_date")
-        earlier = self._links.read(as_of=version - 1).where(these_days)
+        days = span_of(batch, F.unix_date("sent_date"))
+        these_days = F.col("sent_date").between(*[F.date_from_unix_date(F.lit(d)) for d in days])
+        earlier = self._links.read(as_of=version - 1, overlapping=days).where(these_days)
         counts = batch.groupBy(*batch.columns).count()
         known = earlier.withColumn("known", F.lit(True))
         links = stage(counts.join(known, batch.columns, "left")).frame
         is_new = F.isnull("known")
-        self._links.append(links.where(is_new).select(*batch.columns), version)
+        self._links.append(links.where(is_new).select(*batch.columns), version, days)
 
         gains = links.select(
             "sent_date",
@@ -93,12 +94,14 @@ class ContactDistances(StreamJob):
         return stream.select("contact_id", arrival, "src", "dst")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        earlier = self._tagged.read(as_of=version - 1).where(within_span(batch, "arrival"))
+        arrivals = span_of(batch, F.col("arrival"))
+        earlier = self._tagged.read(as_of=version - 1, overlapping=arrivals)
         unseen = batch.distinct().join(earlier, "contact_id", "left_anti")
-        self._tagged.append(self._search.measure(unseen).drop("src", "dst"), version)
+        tagged = self._search.measure(unseen).select("contact_id", "distance")
+        self._tagged.append(tagged, version, arrivals)
 
     def result(self) -> DataFrame:
-        return self._tagged.read().drop("arrival")
+        return self._tagged.read()
 
 
 class RelayPaths(StreamJob):
@@ -121,11 +124,14 @@ class RelayPaths(StreamJob):
         return counted.select("contact_id", "src", "dst", sent)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        earlier = self._seen.read(as_of=version - 1).where(within_span(batch, "sent", self._gap))
+        times = span_of(batch, F.col("sent"))
+        in_range = times.widened(self._gap)
+        stored = self._seen.read(as_of=version - 1, overlapping=in_range)
+        earlier = stored.where(F.col("sent").between(*in_range))
         marked = batch.withColumn("new", F.lit(True)).union(earlier.withColumn("new", F.lit(False)))
         contacts = stage(marked.groupBy(*batch.columns).agg(F.every("new").alias("new"))).frame
         self._paths.append(self._new_paths(contacts), version)
-        self._seen.append(contacts.where("new").drop("new"), version)
+        self._seen.append(contacts.where("new").drop("new"), version, times)
 
     def result(self) -> DataFrame:
         return self._paths.read()

@@ -15,7 +15,7 @@ from hopspan.operators.separation import PairSearch
 from hopspan.plans.staging import stage
 from hopspan.sources.edge_files import split_edge_lines
 from hopspan.sources.stored import AppendTable, KeyedTable
-from hopspan.streaming.base import StreamJob, within_span
+from hopspan.streaming.base import StreamJob, span_of
 
 
 class AdjacencyLists(StreamJob):
@@ -163,7 +163,8 @@ class WatchlistAlerts(StreamJob):
         return stream.where((F.col("change_type") == "add") & (F.col("src") != F.col("dst")))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        raised = self._alerts.read(as_of=version - 1).where(within_span(batch, "change_id"))
+        change_ids = span_of(batch, F.col("change_id"))
+        raised = self._alerts.read(as_of=version - 1, overlapping=change_ids)
         unseen = batch.distinct().join(raised, "change_id", "left_anti")
         ends = unseen.select("change_id", "changed_at", both_ways().alias("src", "id"))
         candidates = (
@@ -172,7 +173,7 @@ class WatchlistAlerts(StreamJob):
             .select("change_id", "src", F.col("listed_id").alias("dst"), "hops")
         )
         alerts = self._search.measure(candidates).where(F.isnull("distance")).drop("distance")
-        self._alerts.append(alerts.toDF("change_id", "id", "listed_id", "distance"), version)
+        self._alerts.append(alerts.toDF(*raised.columns), version, change_ids)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hopspan.jobs.maintenance import distance_table_apply_changes, reach_snapshots
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.resumable import StoredSearch
-from hopspan.sources.stored import AppendTable, KeyedTable
+from hopspan.sources.stored import AppendTable, KeyedTable, Span
 from tests.odd_tables import write_tables
 from tests.support import (
     chain,
@@ -54,6 +54,14 @@ def test_a_repeated_step_is_skipped(spark, tmp_path):
     assert rows_of(keyed.read()) == rows_of(log.read()) == [("a", 1)]
 
 
+def test_batches_outside_a_span_are_not_read(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), SCHEMA)
+    for version, span in enumerate([Span(-9, -5), Span(-4, 3), Span(4, 8), None]):
+        log.append(frame(spark, [("a", version)], SCHEMA), version, span)
+    assert sorted(rows_of(log.read(overlapping=Span(-5, 3)))) == [("a", 0), ("a", 1), ("a", 3)]
+    assert rows_of(log.read(as_of=2, overlapping=Span(9, 9).widened(1))) == [("a", 2)]
+
+
 def test_a_failed_step_leaves_the_previous_state(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
     table.replace(frame(spark, [("a", 1)], SCHEMA))
