@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def graph_components(graph: Graph) -> Staged:
     """The staged ``connected_components`` of a graph, with the ``largest`` size as a metric."""
-    loops = graph.degrees.where(F.col("degree") == 0).select("id", "id").toDF("src", "dst")
+    loops = graph.degrees.where(F.col("degree") == 0).selectExpr("id AS src", "id AS dst")
     components = connected_components(graph.edges.unionByName(loops))
     return stage(components, largest=F.zeroifnull(F.max("component_size")))
 

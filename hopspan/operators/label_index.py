@@ -55,12 +55,15 @@ def _landmark_labels(vectors: DataFrame, top: list[str]) -> DataFrame:
 
 
 def _local_labels(graph: Graph, vectors: DataFrame, top: list[str]) -> DataFrame:
+    """The labels whose center is no landmark. Each carries what is needed to prune its search."""
     rank = F.struct((-F.col("degree")).alias("size"), F.xxhash64("id").alias("hash"))
     ordinary = graph.degrees.where(~F.col("id").isin(top)).join(vectors, "id", "left")
     profiles = stage(ordinary.select("id", rank.alias("rank"), "hops")).frame
 
-    start = profiles.select("id", "id", "rank", "hops", F.lit(0))
-    levels = [start.toDF("id", "center", "center_rank", "center_hops", "distance")]
+    start = profiles.selectExpr(
+        "id", "id AS center", "rank AS center_rank", "hops AS center_hops", "0 AS distance"
+    )
+    levels = [start]
     for hop in count(1):
         offers = graph.send(levels[-1]).withColumn("distance", F.col("distance") + 1)
         via = shortest_via_landmark(F.col("hops"), F.col("center_hops"))

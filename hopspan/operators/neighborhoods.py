@@ -78,5 +78,6 @@ def _search_graph(edges: DataFrame, k: int, vertices: DataFrame | None, strict:
     if vertices is None:
         return Graph.from_edges(edges, strict)
     if k == 0:
-        return Graph.from_edges(vertex_ids(vertices).select("id", "id").toDF("src", "dst"))
+        loops = vertex_ids(vertices).selectExpr("id AS src", "id AS dst")
+        return Graph.from_edges(loops)
     return Graph.from_edges(stage(edges_among(usable_edges(edges, strict), vertices)).frame)

@@ -83,15 +83,22 @@ def _meetings(graph: Graph, pairs: DataFrame, halves: DataFrame) -> DataFrame:
     direct = _joined_halves(pairs, halves)
     if not graph.hubs:
         return direct
-    itself = graph.vertices.select("id", "id", F.lit(False))
-    starts = itself.union(graph.hub_arcs.select("id", "hub", F.lit(True)))
+    itself = graph.vertices.selectExpr("id", "id AS start", "false AS is_hub")
+    starts = itself.unionByName(graph.hub_arcs.selectExpr("id", "hub AS start", "true AS is_hub"))
     variants = pairs.toDF("src_end", "dst_end")
     for end in _ENDS:
         variants = variants.join(starts.toDF(f"{end}_end", end, f"{end}_is_hub"), f"{end}_end")
     variants = stage(variants.where(F.col("src_is_hub") | F.col("dst_is_hub"))).frame
 
-    stand_ins = ["src", "dst", "src_is_hub", "dst_is_hub"]
-    walks = _joined_halves(variants.select(*stand_ins).distinct(), halves)
+    stand_ins = variants.drop("src_end", "dst_end").distinct()
+    bundles = stage(_bundles_across_hubs(stand_ins, halves)).lookup
+    across_hubs = variants.join(bundles, stand_ins.columns).drop(*stand_ins.columns)
+    return direct.unionByName(across_hubs.withColumnsRenamed({"src_end": "src", "dst_end": "dst"}))
+
+
+def _bundles_across_hubs(stand_ins: DataFrame, halves: DataFrame) -> DataFrame:
+    """One bundle per row of ``stand_ins`` and split of the hops. A hub adds the step up to it."""
+    walks = _joined_halves(stand_ins, halves)
     for end in _ENDS:
         is_hub, hops, gate = F.col(f"{end}_is_hub"), f"{end}_hops", f"{end}_gate"
         walks = walks.where(~is_hub | (F.col(hops) == 1)).withColumns(
@@ -101,13 +108,11 @@ def _meetings(graph: Graph, pairs: DataFrame, halves: DataFrame) -> DataFrame:
             }
         )
     first_hub, last_hub = (F.array(F.when(F.col(f"{end}_is_hub"), F.col(end))) for end in _ENDS)
-    bundles = walks.groupBy(*stand_ins, "src_hops", "dst_hops").agg(
+    return walks.groupBy(*stand_ins.columns, "src_hops", "dst_hops").agg(
         F.sum("paths").alias("paths"),
         F.min(F.array_compact(F.concat(first_hub, "between", last_hub))).alias("between"),
         *[_if_unanimous(f"{end}_gate") for end in _ENDS],
     )
-    across_hubs = variants.join(stage(bundles).lookup, stand_ins).drop(*stand_ins)
-    return direct.unionByName(across_hubs.withColumnsRenamed({"src_end": "src", "dst_end": "dst"}))
 
 
 def _joined_halves(pairs: DataFrame, halves: DataFrame) -> DataFrame:

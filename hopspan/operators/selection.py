@@ -36,11 +36,9 @@ def greedy_cover(graph: Graph, k: int, picks: int) -> DataFrame:
 def spaced_clusters(graph: Graph, k: int) -> DataFrame:
     """``(id, center, distance)``: each vertex with its nearest center, at most ``k`` hops away.
 
-    No two centers are within ``k`` hops of each other.
-
-    In each pass, an uncovered vertex becomes a center if it has the least hash among the uncovered
-    vertices within ``k`` hops (Luby, 1986). The passes needed grow with the logarithm of the graph,
-    and the same edges always give the same centers.
+    No two centers are within ``k`` hops of each other. In each pass, an uncovered vertex becomes a
+    center if it has the least hash among the uncovered vertices within ``k`` hops (Luby, 1986).
+    Few passes are needed, and the same edges always give the same centers.
     """
 
     def least_nearby(state: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def _contenders(graph: Graph, count: int) -> DataFrame:
     lists = _heard_lists(graph).unionByName(through_hubs.withColumn("own", F.lit(False)))
     pairs = _tally(graph, lists)
 
-    at_anchor = hub_arcs.select("id", "hub", "hub").toDF("neighbor", "hub", "shared_hub")
+    at_anchor = hub_arcs.selectExpr("id AS neighbor", "hub", "hub AS shared_hub")
     checked = pairs.join(anchors, "id", "left").join(at_anchor, ["neighbor", "hub"], "left")
     shared = F.col("shared_hub")
     return checked.withColumns(
@@ -69,9 +69,9 @@ def _contenders(graph: Graph, count: int) -> DataFrame:
 def _heard_lists(graph: Graph) -> DataFrame:
     """``(id, via, own, listed)``: each vertex's own pages and those of its non-hub neighbors."""
     relays = graph.without_hubs().pages
-    heard = relays.select(F.explode("neighbors"), "id", F.lit(False), "neighbors")
-    own = graph.pages.select("id", F.lit(None), F.lit(True), "neighbors")
-    return heard.toDF("id", "via", "own", "listed").union(own)
+    heard = relays.selectExpr("explode(neighbors) AS id", "id AS via", "false AS own", "neighbors")
+    own = graph.pages.selectExpr("id", "null AS via", "true AS own", "neighbors")
+    return heard.unionByName(own).withColumnRenamed("neighbors", "listed")
 
 
 def _tally(graph: Graph, lists: DataFrame) -> DataFrame:

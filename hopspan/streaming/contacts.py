@@ -1,7 +1,9 @@
 """Streaming jobs over the contact log.
 
-``sent_at`` comes from the sender's clock, which may run ahead by any amount, so it never drives a
-watermark. ``received_at`` is the log's own clock, and is equal in the copies of a contact.
+``sent_at`` comes from the sender's clock, which may run ahead by any amount, so a watermark on it
+would drop timely rows. These jobs use none. Each stores its batches with the span of time that they
+cover, and looks for copies and partners only in those that overlap the batch at hand. That is exact
+in any arrival order, and reads little while the log is roughly in order.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from hopspan.streaming.base import StreamJob, span_of
 MAX_DELAY_HOURS = 24
 
 _DAY_SCHEMA = "sent_date date, id string, contact_count bigint, neighbors bigint"
-_LINK_SCHEMA = "sent_date date, src string, dst string"
+_COUNTED_SCHEMA = "contact_id bigint, sent_date date, src string, dst string"
 _TAG_SCHEMA = "contact_id bigint, distance int"
 _SEEN_SCHEMA = "contact_id bigint, src string, dst string, sent bigint"
 _PATH_SCHEMA = (
@@ -35,45 +37,34 @@ _PATH_SCHEMA = (
 class DailyDegrees(StreamJob):
     """``(sent_date, id, contact_count, neighbors)``: each account's exact activity per day.
 
-    Contacts received over ``MAX_DELAY_HOURS`` after they were sent are set aside. The stream must
-    follow ``received_at`` to within ``disorder``, which bounds the state that removes copies.
+    Contacts received over ``MAX_DELAY_HOURS`` after they were sent are set aside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "7 days") -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._disorder = disorder
         self._days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ("sent_date", "id"))
-        self._links = AppendTable(spark, f"{folder}/links", _LINK_SCHEMA)
+        self._counted = AppendTable(spark, f"{folder}/contacts", _COUNTED_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(_is_timely() & (F.col("src") != F.col("dst")))
-            .withColumn("arrival", F.timestamp_micros(epoch_micros(F.col("received_at"))))
-            .withWatermark("arrival", self._disorder)
-            .dropDuplicates(["contact_id", "arrival"])
-            .select(F.col("sent_at").cast("date").alias("sent_date"), *sorted_ends())
-        )
+        counted = stream.where(_is_timely() & (F.col("src") != F.col("dst")))
+        sent_date = F.col("sent_at").cast("date").alias("sent_date")
+        return counted.select("contact_id", sent_date, *sorted_ends())
 
     def set_aside(self, stream: DataFrame) -> DataFrame:
         return stream.where(~_is_timely())
 
     def process(self, batch: DataFrame, version: int) -> None:
-        days = span_of(batch, F.unix_date("sent_date"))
+        days, link = span_of(batch, F.unix_date("sent_date")), ["sent_date", "src", "dst"]
         these_days = F.col("sent_date").between(*[F.date_from_unix_date(F.lit(d)) for d in days])
-        earlier = self._links.read(as_of=version - 1, overlapping=days).where(these_days)
-        counts = batch.groupBy(*batch.columns).count()
-        known = earlier.withColumn("known", F.lit(True))
-        links = stage(counts.join(known, batch.columns, "left")).frame
-        is_new = F.isnull("known")
-        self._links.append(links.where(is_new).select(*batch.columns), version, days)
-
-        gains = links.select(
-            "sent_date",
-            each_end(),
-            F.col("count").alias("contact_count"),
-            is_new.cast("long").alias("neighbors"),
+        earlier = self._counted.read(as_of=version - 1, overlapping=days).where(these_days)
+        contacts = _mark_new(batch, earlier.join(batch, link, "left_semi"))
+        self._counted.append(contacts.where("new").drop("new"), version, days)
+
+        links = contacts.groupBy(*link).agg(
+            F.count_if("new").alias("contact_count"), F.every("new").cast("long").alias("neighbors")
         )
-        so_far = self._days.read(matching=gains.select("sent_date", "id")).where(these_days)
+        gains = links.select("sent_date", each_end(), "contact_count", "neighbors")
+        so_far = self._days.read(matching=batch.select("sent_date", each_end())).where(these_days)
         totals = [F.sum(name).alias(name) for name in ("contact_count", "neighbors")]
         self._days.apply(so_far.unionByName(gains).groupBy("sent_date", "id").agg(*totals), version)
 
@@ -107,8 +98,7 @@ class ContactDistances(StreamJob):
 class RelayPaths(StreamJob):
     """Pairs of contacts in which an account is contacted and contacts a third within ``gap``.
 
-    The ids in ``ignored_relays`` relay nothing. Timely contacts are kept in a table, of which a
-    batch reads only the span of ``sent_at`` that it can pair with, so arrival order is free.
+    The ids in ``ignored_relays`` relay nothing.
     """
 
     def __init__(self, ignored_relays: DataFrame, gap: timedelta, folder: str) -> None:
@@ -127,9 +117,7 @@ class RelayPaths(StreamJob):
         times = span_of(batch, F.col("sent"))
         in_range = times.widened(self._gap)
         stored = self._seen.read(as_of=version - 1, overlapping=in_range)
-        earlier = stored.where(F.col("sent").between(*in_range))
-        marked = batch.withColumn("new", F.lit(True)).union(earlier.withColumn("new", F.lit(False)))
-        contacts = stage(marked.groupBy(*batch.columns).agg(F.every("new").alias("new"))).frame
+        contacts = _mark_new(batch, stored.where(F.col("sent").between(*in_range)))
         self._paths.append(self._new_paths(contacts), version)
         self._seen.append(contacts.where("new").drop("new"), version, times)
 
@@ -155,6 +143,12 @@ class RelayPaths(StreamJob):
         )
 
 
+def _mark_new(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Stage each contact of both tables once, with ``new`` true if only the batch has it."""
+    both = batch.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+    return stage(both.groupBy(*batch.columns).agg(F.every("new").alias("new"))).frame
+
+
 def _is_timely() -> Column:
     """Whether a contact arrived in time; null without ``sent_at``."""
     delay = F.col("received_at") - F.col("sent_at")

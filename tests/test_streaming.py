@@ -124,6 +124,13 @@ def test_daily_counts_span_batches_and_late_contacts_are_set_aside(spark, tmp_pa
     assert feed.set_aside() == [late]
 
 
+def test_daily_counts_take_contacts_that_come_months_out_of_order(spark, tmp_path):
+    feed = Feed(DailyDegrees(spark, str(tmp_path)), SCHEMAS["contacts"])
+    feed.deliver(contact(1, "a", "b", 0), contact(2, "a", "b", 60 * 24 * 60))
+    days = feed.deliver(contact(1, "a", "b", 0), contact(3, "c", "a", 1))
+    assert days[0] == (date(2025, 1, 10), "a", 2, 2)
+
+
 def test_each_contact_is_tagged_once(spark, tmp_path):
     graph = Graph.from_edges(edge_frame(spark, "a-b b-c c-d"))
     feed = Feed(ContactDistances(graph, 2, str(tmp_path)), SCHEMAS["contacts"])
