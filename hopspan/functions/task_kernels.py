@@ -29,8 +29,8 @@ def label_overlaps(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.
         names = encoded.dictionary.to_numpy(zero_copy_only=False)
         by_hash = np.argsort(hash_array(names, hash_key=f"{seed:016d}", categorize=False))
         members = np.argsort(by_hash)[encoded.indices.to_numpy()]
-        starts, lengths = _extents(lists)
-        roots = _least_connected(len(names), np.repeat(members[starts], lengths), members)
+        starts, lengths = extents(lists)
+        roots = least_connected(len(names), np.repeat(members[starts], lengths), members)
         ids = encoded.dictionary.take(by_hash)
         yield pa.record_batch({"id": ids, "label": ids.take(roots)})
 
@@ -41,8 +41,8 @@ def search_components(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.
         pages = batch["pages"].flatten()
         ids, neighbors = pages.field("id"), pages.field("neighbors")
         targets = pc.index_in(neighbors.flatten(), value_set=ids).to_numpy()
-        starts, degrees = _extents(neighbors)
-        first_vertex, vertices = _extents(batch["pages"])
+        starts, degrees = extents(neighbors)
+        first_vertex, vertices = extents(batch["pages"])
         steps = np.cumsum(np.repeat(np.add.reduceat(degrees, first_vertex), vertices))
         borders = np.flatnonzero(np.diff(steps // STEPS_PER_SEARCH)) + 1
         for sources in np.split(np.arange(len(ids)), borders):
@@ -76,7 +76,7 @@ def _levels(
         previous, current = current, np.setdiff1d(reached, seen, assume_unique=True)
 
 
-def _least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the least node that the links connect it to."""
     parent = np.arange(count)
     while len(left):
@@ -88,7 +88,7 @@ def _least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return parent
 
 
-def _extents(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def extents(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each list starts among the flattened values, and its length."""
     offsets = lists.offsets.to_numpy().astype(np.int64)
     return offsets[:-1] - offsets[0], np.diff(offsets)

@@ -64,7 +64,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/hopspan-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame, session: SparkSession | None = None, **metrics: Column) -> Staged:
+def stage(
+    frame: DataFrame, session: SparkSession | None = None, codec: str = "snappy", **metrics: Column
+) -> Staged:
     """Write ``frame`` once and read it back, evaluating the aggregate ``metrics`` on the way.
 
     ``session`` reads the table in another session than the one that wrote it.
@@ -74,7 +76,7 @@ def stage(frame: DataFrame, session: SparkSession | None = None, **metrics: Colu
     if (made := _staged_in_scope.get()) is not None:
         made.append(path)
     observed, observation = observe(frame, rows=F.count(F.lit(1)), **metrics)
-    observed.write.options(**_PARQUET_OPTIONS).parquet(path)
+    observed.write.options(**_PARQUET_OPTIONS).parquet(path, compression=codec)
     figures = dict(observation.get)
     return Staged(spark.read.schema(frame.schema).parquet(path), figures.pop("rows"), figures)
 
