@@ -1,7 +1,7 @@
 """Find benchmark passages in training documents by winnowing.
 
 Of the word grams in each sliding window, only the one with the least hash is kept. Equal windows
-keep the same gram, so joining these fingerprints finds every shared window from under a third of
+keep the same gram, so joining these fingerprints finds every shared window from a quarter of
 the grams. Each hit is then extended word by word, which makes the result exact.
 """
 
@@ -22,7 +22,7 @@ FILTER_WORDS = 1 << 22
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4
 ) -> DataFrame:
     """Add ``leaked_spans``, the words ``[start, end)`` shared with items, and ``leaked_items``.
 

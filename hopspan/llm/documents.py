@@ -67,6 +67,13 @@ def group_totals(
     return rows.groupBy(*keys, "slice").agg(*parts).withColumns(combined)
 
 
+def sliced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner-join, copying each row of ``table`` to just those slices of its key that have rows."""
+    sliced = rows.withColumn("slice", slice_of(spread_by))
+    copies = sliced.select(*keys, "slice").distinct().join(table, list(keys))
+    return sliced.join(copies, [*keys, "slice"]).drop("slice")
+
+
 def merged_spans(hits: DataFrame) -> DataFrame:
     """``(doc, spans)``: the union of each document's ``[start, end)`` hits, as sorted spans."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")

@@ -16,7 +16,13 @@ from hopspan.llm.license_notices import KEY_PHRASES
 from hopspan.llm.licenses import scan_licenses
 from hopspan.llm.lines import drop_common_lines
 from hopspan.llm.quality import COUNTS, judge_quality
-from hopspan.llm.text import whole_text
+from hopspan.llm.secrets import LEARNED_KIND, scan_secrets
+from hopspan.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from hopspan.llm.simhash import near_duplicate_groups
+from hopspan.llm.substrings import remove_repeated_passages
+from hopspan.llm.text import BARE_WORD, spaced_words, whole_text
+from hopspan.llm.token_files import read_token_files, write_token_files
+from hopspan.plans.staging import new_folder
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +30,21 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document repeats from earlier ones, and the digest of its other words."""
+    deduplicated = remove_repeated_passages(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        total_length("removed_spans").alias("n_removed"),
+        spaced_words(F.col("kept_text")).alias("kept"),
+    )
+    return deduplicated.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, apart for the key phrases and for all templates."""
     scanned = scan_licenses(_with_word_count(load_table(spark, data_dir, "documents")))
@@ -57,6 +78,65 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and what decoding them gives."""
+    return with_piece_round_trip(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_tokens",
+        "token_ids",
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        "round_trip",
+    )
+
+
+def with_piece_round_trip(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens``, ``decoded_text`` and whether that is the text itself."""
+    model = PieceModel.load(model_file)
+    return decode_pieces(encode_pieces(docs, model), model).withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("long"),
+            "round_trip": F.col("decoded_text") == whole_text(),
+        }
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, apart for the fixed rules and with learned formats."""
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.array_join(spans, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda found: found.kind == kind)).cast("long")
+
+    by_rule = F.filter("secrets", lambda found: found.kind != LEARNED_KIND)
+    return scan_secrets(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the least id in its group of near duplicates."""
+    return near_duplicate_groups(load_table(spark, data_dir, "documents")).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
+def token_file_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and report each one's place and checksum from them."""
+    path = output_dir or new_folder(spark, "tokens")
+    write_token_files(load_table(spark, data_dir, "documents"), path)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     docs = _with_word_count(load_table(spark, data_dir, "documents"))
@@ -108,7 +188,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def _with_word_count(docs: DataFrame) -> DataFrame:
     """Count the bare words before an operator runs, so that no text outlives its scan."""
-    words = F.regexp_count(whole_text(), F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+"))
+    words = F.regexp_count(whole_text(), F.lit(BARE_WORD))
     return docs.withColumn("n_words", words.cast("long"))
 
 

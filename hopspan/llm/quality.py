@@ -8,24 +8,26 @@ Documents are compared to both by the Jensen-Shannon distance, which lies betwee
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.llm.text import SPACE, SPACED_WORD, find_all, gram_hashes, spaced_words, whole_text
+from hopspan.llm.text import SPACE, SPACED_WORD, gram_hashes, spaced_words, whole_text
 from hopspan.plans.ranking import top_per_group
 from hopspan.plans.staging import stage
 
-# Lower-case and caseless letters, white space, capitals, sentence punctuation and digits. Whatever
-# is left forms a last class. Each is removed in turn, so the commonest come first.
+# Blanks, lower-case and caseless letters, other white space, capitals, sentence punctuation and
+# digits. Each class is removed in turn, the commonest first, and what is left is a last class.
 CHARACTER_CLASSES = (
+    " ",
     r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
     f"{SPACE}+",
     r"\p{L}+",
     r"""[.,;:!?'"()\-–—…¿¡«»‘’“”„、。，！？]+""",
     r"\p{N}+",
 )
-N_CLASSES = len(CHARACTER_CLASSES) + 1
+N_CLASSES = 6
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WORDS = 3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -59,12 +61,15 @@ class QualityRules:
     words: Tolerance = Tolerance(distance=0.28, noise=7.0, min_count=50)
 
 
-def fit_references(docs: DataFrame, common_words: int = 20, min_docs: int = 10) -> DataFrame:
+def fit_references(
+    docs: DataFrame, common_words: int = 20, max_letters: int = 5, min_docs: int = 10
+) -> DataFrame:
     """``(lang, class_shares, common_words, word_shares)`` from all of ``docs``.
 
-    Class shares are medians over documents, so a minority of junk does not move them. The last
-    word share is that of all other words. A language needs ``min_docs`` documents that are not
-    empty. The row with a null ``lang`` holds the class shares of the whole corpus.
+    Class shares are medians over documents, so a minority of junk does not move them. The common
+    words are meant to be function words, which have few letters; the last word share is that of all
+    other words. A language needs ``min_docs`` documents that are not empty. The row with a null
+    ``lang`` holds the class shares of the whole corpus.
     """
     texts = docs.select("lang", whole_text().alias("text")).where(F.col("text") != "")
     classes = _with_class_counts(texts)
@@ -80,10 +85,12 @@ def fit_references(docs: DataFrame, common_words: int = 20, min_docs: int = 10)
         .where((F.col("n_docs") >= min_docs) & (F.array_max("class_shares") > 0))
     )
 
-    tokens = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(_tokens()).alias("word"))
-    counts = tokens.groupBy("lang", "word").count()
+    words = texts.select("lang", F.explode(spaced_words(F.col("text"))).alias("word"))
+    short = F.when(F.length("word") <= max_letters, F.col("word")).otherwise("")
+    counts = stage(words.groupBy("lang", short.alias("word")).count()).frame
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    top = top_per_group(counts, "lang", [F.desc("count"), "word"], common_words)
+    spelled = counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+    top = top_per_group(spelled, "lang", [F.desc("count"), "word"], common_words)
     ranked = top.groupBy("lang").agg(
         F.sort_array(F.collect_list(F.struct("rank_no", "word", "count"))).alias("top")
     )
@@ -120,7 +127,7 @@ def judge_quality(
     texts = docs.select(F.struct(*given).alias("given"), "lang", whole_text().alias("text"))
 
     measured = _with_word_counts(_with_base_counts(texts.join(known.lookup, "lang", "left")))
-    n_chars, n_tokens, n_words = F.length("text"), F.col("n_tokens"), F.col("n_words")
+    n_chars, n_words = F.length("text"), F.col("n_words")
     by_class = jensen_shannon(F.col("class_counts"), F.coalesce("class_shares", overall))
     by_word = jensen_shannon(F.col("word_counts"), F.col("word_shares"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -128,11 +135,11 @@ def judge_quality(
         {
             "base_failed": (n_words < rules.min_words) | repetitive,
             "class_distance": F.when(n_chars >= rules.characters.min_count, by_class),
-            "word_distance": F.when(n_tokens >= rules.words.min_count, by_word),
+            "word_distance": F.when(n_words >= rules.words.min_count, by_word),
         }
     )
     odd_characters = rules.characters.exceeded(F.col("class_distance"), n_chars)
-    odd_words = rules.words.exceeded(F.col("word_distance"), n_tokens)
+    odd_words = rules.words.exceeded(F.col("word_distance"), n_words)
     kept = ~(F.col("base_failed") | odd_characters | odd_words)
     # Behind a generator, a caller's filter is not rewritten into copies of all these expressions.
     verdict = F.inline(F.array(F.struct(*verdicts)))
@@ -161,32 +168,29 @@ def _with_remainder(counts: Column, total: Column) -> Column:
     return F.concat(counts, F.array(total - _sum(counts)))
 
 
-def _tokens() -> Column:
-    return find_all(F.lower("text"), r"[a-z\p{L}\p{M}]+")
-
-
 def _with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add ``class_counts`` and ``rest``, the characters of the last class."""
+    """Add ``class_counts``, of which all white space is the first, and the last class's ``rest``."""
     texts = texts.withColumns({"rest": F.col("text"), "left": F.array(F.length("text"))})
     for pattern in CHARACTER_CLASSES:
-        texts = texts.withColumn("rest", F.regexp_replace("rest", pattern, ""))
+        remove = F.replace if pattern == " " else F.regexp_replace
+        texts = texts.withColumn("rest", remove("rest", F.lit(pattern), F.lit("")))
         texts = texts.withColumn("left", F.concat("left", F.array(F.length("rest"))))
-    left = [*(F.get("left", at) for at in range(N_CLASSES)), 0]
-    counts = F.array(*[left[at] - left[at + 1] for at in range(N_CLASSES)])
+    left = [F.get("left", at) for at in range(len(CHARACTER_CLASSES) + 1)]
+    blanks, letters, other_spaces, *others = [more - fewer for more, fewer in pairwise([*left, 0])]
+    counts = F.array(blanks + other_spaces, letters, *others)
     return texts.withColumn("class_counts", counts).drop("left")
 
 
 def _with_word_counts(texts: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` and ``word_counts``, over the ``common_words`` and all other words."""
-    common = F.filter("tokens", lambda token: F.array_contains("common_words", token))
+    """Add ``word_counts``: those of the ``common_words``, then that of all other words."""
+    common = F.filter("words", lambda word: F.array_contains("common_words", word))
     each = F.transform(
         "common_words", lambda word: F.size("common") - F.size(F.array_remove("common", word))
     )
     return (
-        texts.withColumn("tokens", _tokens())
-        .withColumns({"n_tokens": F.size("tokens"), "common": common})
+        texts.withColumn("common", common)
         .withColumn("word_counts", each)
-        .withColumn("word_counts", _with_remainder(F.col("word_counts"), F.col("n_tokens")))
+        .withColumn("word_counts", _with_remainder(F.col("word_counts"), F.col("n_words")))
     )
 
 
@@ -208,7 +212,7 @@ def _with_base_counts(texts: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
     counts = {
         "n_words": F.col("n_words"),
-        "word_chars": F.length("text") - F.get("class_counts", 1),
+        "word_chars": F.length("text") - F.get("class_counts", 0),
         "n_symbols": F.regexp_count("rest", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.when(
