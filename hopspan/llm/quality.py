@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.llm.text import SPACE, SPACED_WORD, gram_hashes, spaced_words, whole_text
+from hopspan.llm.text import SPACE, SPACED_WORD, gram_at, spaced_words, whole_text
 from hopspan.plans.ranking import top_per_group
 from hopspan.plans.staging import stage
 
@@ -28,8 +28,13 @@ CHARACTER_CLASSES = (
     r"\p{N}+",
 )
 N_CLASSES = 6
+# Digits come in bursts, and one long number says little about a text.
+DIGIT_WEIGHT = 0.25
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WORDS = 3
+# Words are counted in three bins: so many leading ones, the other common ones, and the rest. A bin
+# for each word would be mostly chance in a short text.
+LEADING_WORDS = 3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -57,8 +62,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    characters: Tolerance = Tolerance(distance=0.16, noise=16.0, min_count=200)
-    words: Tolerance = Tolerance(distance=0.28, noise=7.0, min_count=50)
+    characters: Tolerance = Tolerance(distance=0.16, noise=8.0, min_count=200)
+    words: Tolerance = Tolerance(distance=0.2, noise=3.5, min_count=50)
 
 
 def fit_references(
@@ -67,9 +72,9 @@ def fit_references(
     """``(lang, class_shares, common_words, word_shares)`` from all of ``docs``.
 
     Class shares are medians over documents, so a minority of junk does not move them. The common
-    words are meant to be function words, which have few letters; the last word share is that of all
-    other words. A language needs ``min_docs`` documents that are not empty. The row with a null
-    ``lang`` holds the class shares of the whole corpus.
+    words, joined by commas, are meant to be function words, which have few letters. A language needs
+    ``min_docs`` documents that are not empty. The row with a null ``lang`` holds the class shares of
+    the whole corpus.
     """
     texts = docs.select("lang", whole_text().alias("text")).where(F.col("text") != "")
     classes = _with_class_counts(texts)
@@ -94,10 +99,11 @@ def fit_references(
     ranked = top.groupBy("lang").agg(
         F.sort_array(F.collect_list(F.struct("rank_no", "word", "count"))).alias("top")
     )
-    histogram = _with_remainder(F.col("top.count"), F.col("total"))
+    leading = _sum(F.slice("top.count", 1, LEADING_WORDS))
+    histogram = _word_bins(leading, _sum(F.col("top.count")), F.col("total"))
     vocabulary = ranked.join(totals, "lang").select(
         "lang",
-        F.col("top.word").alias("common_words"),
+        F.array_join("top.word", ",").alias("common_words"),
         F.transform(histogram, lambda count: count / F.col("total")).alias("word_shares"),
     )
     return usual.drop("n_docs").join(vocabulary, "lang", "left")
@@ -164,8 +170,8 @@ def _shares(counts: Column) -> Column:
     return F.zip_with(counts, F.array_repeat(_sum(counts), F.size(counts)), F.try_divide)
 
 
-def _with_remainder(counts: Column, total: Column) -> Column:
-    return F.concat(counts, F.array(total - _sum(counts)))
+def _word_bins(leading: Column, common: Column, total: Column) -> Column:
+    return F.array(leading, common - leading, total - common)
 
 
 def _with_class_counts(texts: DataFrame) -> DataFrame:
@@ -176,52 +182,64 @@ def _with_class_counts(texts: DataFrame) -> DataFrame:
         texts = texts.withColumn("rest", remove("rest", F.lit(pattern), F.lit("")))
         texts = texts.withColumn("left", F.concat("left", F.array(F.length("rest"))))
     left = [F.get("left", at) for at in range(len(CHARACTER_CLASSES) + 1)]
-    blanks, letters, other_spaces, *others = [more - fewer for more, fewer in pairwise([*left, 0])]
-    counts = F.array(blanks + other_spaces, letters, *others)
+    blanks, letters, spaces, capitals, marks, digits = [a - b for a, b in pairwise(left)]
+    counts = F.array(blanks + spaces, letters, capitals, marks, DIGIT_WEIGHT * digits, left[-1])
     return texts.withColumn("class_counts", counts).drop("left")
 
 
 def _with_word_counts(texts: DataFrame) -> DataFrame:
-    """Add ``word_counts``: those of the ``common_words``, then that of all other words."""
-    common = F.filter("words", lambda word: F.array_contains("common_words", word))
-    each = F.transform(
-        "common_words", lambda word: F.size("common") - F.size(F.array_remove("common", word))
-    )
-    return (
-        texts.withColumn("common", common)
-        .withColumn("word_counts", each)
-        .withColumn("word_counts", _with_remainder(F.col("word_counts"), F.col("n_words")))
-    )
+    """Add ``word_counts``, the histogram of the ``words``."""
+    ranks = F.transform("words", lambda word: F.find_in_set(word, "common_words"))
+    leading = F.size(F.filter("ranks", lambda rank: rank <= LEADING_WORDS))
+    bins = _word_bins(leading, F.size("ranks"), F.col("n_words"))
+    return texts.withColumn("ranks", F.array_remove(ranks, 0)).withColumn("word_counts", bins)
 
 
 def _with_base_counts(texts: DataFrame) -> DataFrame:
-    """Add ``class_counts`` and the ``COUNTS``."""
-
-    def equals_a_neighbor(triple: Column, at: Column) -> Column:
-        before, after = F.get("triples", at - 1), F.get("triples", at + 1)
-        return (triple.hash == before.hash) | (triple.hash == after.hash)
-
-    placed = F.transform(
-        gram_hashes("words", REPEAT_WORDS),
-        lambda hashed, at: F.struct(hashed.alias("hash"), at.alias("at")),
-    )
-    covered = F.transform(
-        F.filter("triples", equals_a_neighbor),
-        lambda triple: F.sequence(triple.at, triple.at + REPEAT_WORDS - 1),
-    )
+    """Add ``words``, ``class_counts`` and the ``COUNTS``."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
     counts = {
-        "n_words": F.col("n_words"),
+        "n_words": F.size("words"),
         "word_chars": F.length("text") - F.get("class_counts", 0),
         "n_symbols": F.regexp_count("rest", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.when(
-            F.size("triples") > 1, F.size(F.array_distinct(F.flatten(covered)))
-        ).otherwise(0),
+        "n_repeat_words": F.size("repeated"),
     }
+    split = _with_class_counts(texts).withColumns(
+        {"words": spaced_words(F.col("text")), "lines": lines}
+    )
+    return _with_repeats(split).withColumns({name: n.cast("long") for name, n in counts.items()})
+
+
+def _with_repeats(texts: DataFrame) -> DataFrame:
+    """Add ``repeated``: the positions of the ``words`` within triples that occur twice or more.
+
+    A triple's key has its position in the low bits and its hash above them, so that one sort of
+    plain numbers brings equal triples together. Their words are then compared, with the next two
+    keys in case the hash of another triple has come between.
+    """
+    mask = F.col("position_mask")
+
+    def key(first: Column, at: Column) -> Column:
+        return F.xxhash64(first, *gram_at("words", at + 1, REPEAT_WORDS - 1)).bitwiseOR(mask) - at
+
+    def position(key: Column) -> Column:
+        return F.bitwise_not(key).bitwiseAND(mask).cast("int")
+
+    def covered(*keys: Column) -> Column:
+        one, other = (F.array(*gram_at("words", position(key), REPEAT_WORDS)) for key in keys)
+        both = [position(key) + offset for key in keys for offset in range(REPEAT_WORDS)]
+        return F.when(one == other, F.array(*both)).otherwise(F.array())
+
+    def repeats(key: Column, at: Column) -> Column:
+        following = [F.get("keys", at + step) for step in (1, 2)]
+        same_hash = key.bitwiseOR(mask) >= following[0]
+        return F.when(same_hash, F.concat(*[covered(key, other) for other in following]))
+
+    firsts = F.slice("words", 1, F.greatest(F.size("words") - REPEAT_WORDS + 1, F.lit(0)))
+    found = F.array_distinct(F.flatten(F.array_compact(F.transform("keys", repeats))))
     return (
-        _with_class_counts(texts)
-        .withColumn("words", spaced_words(F.col("text")))
-        .withColumns({"n_words": F.size("words"), "triples": F.sort_array(placed), "lines": lines})
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
+        texts.withColumn("position_mask", F.expr("(2L << int(log2(size(words) + 1))) - 1"))
+        .withColumn("keys", F.sort_array(F.transform(firsts, key)))
+        .withColumn("repeated", found)
     )
