@@ -29,6 +29,7 @@ from hopspan.plans.ranking import top_per_group
 from hopspan.plans.staging import stage
 
 LEARNED_KIND = "format"
+DOUBTFUL_BITS = 2
 MAX_FORMATS = 100
 MAX_EXAMPLE_CHARS = 256
 
@@ -91,12 +92,16 @@ def _as_examples(labelled: DataFrame) -> DataFrame:
 
 
 def _learn_formats(examples: DataFrame, max_examples: int) -> Formats:
-    """Fit on ``(kind, shape, tag)`` rows, of which those without a kind are the ordinary ones."""
+    """Fit on ``(kind, shape, tag)`` rows, of which those without a kind are mostly ordinary."""
     different = examples.where(F.length("shape") <= MAX_EXAMPLE_CHARS).distinct()
     chosen = top_per_group(different, "kind", [F.xxhash64("shape", "tag"), "shape"], max_examples)
     listed = chosen.groupBy("kind").agg(F.sort_array(F.collect_list("shape")))
     shapes = dict(listed.take(MAX_FORMATS + 2))
-    ordinary = Automaton.infer(shapes.pop(None, []), ALPHABET)
+    unlabelled = shapes.pop(None, [])
     if len(shapes) > MAX_FORMATS:
         raise ValueError(f"at most {MAX_FORMATS} formats can be learned")
-    return Formats({kind: Automaton.infer(of, ALPHABET) for kind, of in shapes.items()}, ordinary)
+    automata = {kind: Automaton.infer(of, ALPHABET) for kind, of in shapes.items()}
+    # Unlabelled credentials would pass for ordinary strings, so a first fit sorts them out.
+    rough = Formats(automata, Automaton.infer(unlabelled, ALPHABET))
+    ordinary = [shape for shape in unlabelled if (rough.score(shape)[1] or 0) < DOUBTFUL_BITS]
+    return Formats(automata, Automaton.infer(ordinary, ALPHABET))
