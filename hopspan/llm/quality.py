@@ -221,7 +221,7 @@ def _with_repeats(texts: DataFrame) -> DataFrame:
     mask = F.col("position_mask")
 
     def key(first: Column, at: Column) -> Column:
-        return F.xxhash64(first, *gram_at("words", at + 1, REPEAT_WORDS - 1)).bitwiseOR(mask) - at
+        return F.xxhash64(first, *gram_at("words", at, REPEAT_WORDS)[1:]).bitwiseOR(mask) - at
 
     def position(key: Column) -> Column:
         return F.bitwise_not(key).bitwiseAND(mask).cast("int")
@@ -231,13 +231,16 @@ def _with_repeats(texts: DataFrame) -> DataFrame:
         both = [position(key) + offset for key in keys for offset in range(REPEAT_WORDS)]
         return F.when(one == other, F.array(*both)).otherwise(F.array())
 
-    def repeats(key: Column, at: Column) -> Column:
-        following = [F.get("keys", at + step) for step in (1, 2)]
-        same_hash = key.bitwiseOR(mask) >= following[0]
-        return F.when(same_hash, F.concat(*[covered(key, other) for other in following]))
+    def repeats(at: Column) -> Column:
+        own, *following = gram_at("keys", at, 3)
+        return F.concat(*[covered(own, other) for other in following])
+
+    def if_next_is_alike(own: Column, at: Column) -> Column:
+        return F.when(own.bitwiseOR(mask) >= F.get("keys", at + 1), at).otherwise(-1)
 
     firsts = F.slice("words", 1, F.greatest(F.size("words") - REPEAT_WORDS + 1, F.lit(0)))
-    found = F.array_distinct(F.flatten(F.array_compact(F.transform("keys", repeats))))
+    alike = F.array_remove(F.transform("keys", if_next_is_alike), -1)
+    found = F.array_distinct(F.flatten(F.transform(alike, repeats)))
     return (
         texts.withColumn("position_mask", F.expr("(2L << int(log2(size(words) + 1))) - 1"))
         .withColumn("keys", F.sort_array(F.transform(firsts, key)))
