@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hopspan.sources.filesystem import resolve
+from hopspan.sources.filesystem import rename, require_absent, resolve
 
 BROADCAST_ROWS = 20_000
 
@@ -39,12 +39,17 @@ class Staged:
     frame: DataFrame
     rows: int
     metrics: dict[str, Any]
+    _path: str
 
     @property
     def lookup(self) -> DataFrame:
         """The table as a join side: broadcast if its counted rows are few, else left to Spark."""
         return F.broadcast(self.frame) if self.rows <= BROADCAST_ROWS else self.frame
 
+    def release(self) -> None:
+        """Remove the table's files. Nothing that reads ``frame`` can run afterwards."""
+        _remove(self.frame.sparkSession, self._path)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -78,7 +83,8 @@ def stage(
     observed, observation = observe(frame, rows=F.count(F.lit(1)), **metrics)
     observed.write.options(**_PARQUET_OPTIONS).parquet(path, compression=codec)
     figures = dict(observation.get)
-    return Staged(spark.read.schema(frame.schema).parquet(path), figures.pop("rows"), figures)
+    written = spark.read.schema(frame.schema).parquet(path)
+    return Staged(written, figures.pop("rows"), figures, path)
 
 
 def measure(frame: DataFrame, **metrics: Column) -> dict[str, Any]:
@@ -101,8 +107,25 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_in_scope.reset(token)
         for path in made:
-            filesystem, location = resolve(spark, path)
-            filesystem.delete(location, True)
+            _remove(spark, path)
+
+
+@contextmanager
+def publishing(spark: SparkSession, *paths: str) -> Iterator[list[str]]:
+    """Give the block a new folder beside each of ``paths``, and rename them all once it succeeds.
+
+    A block that fails leaves nothing at ``paths``, so the same job can simply be run again.
+    """
+    require_absent(spark, *paths)
+    drafts = [f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}" for path in paths]
+    try:
+        yield drafts
+        require_absent(spark, *paths)
+        for draft, path in zip(drafts, paths):
+            rename(spark, draft, path)
+    finally:
+        for draft in drafts:
+            _remove(spark, draft)
 
 
 def observe(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -110,3 +133,8 @@ def observe(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return frame.observe(observation, *named), observation
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = resolve(spark, own_folder)
+    filesystem.delete(location, True)

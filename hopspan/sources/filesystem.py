@@ -25,6 +25,19 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output path already exists: {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give the file or folder at ``path`` a name that is not taken."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders in ``path``; none if it does not exist."""
     filesystem, location = resolve(spark, path)
