@@ -8,16 +8,16 @@ the grams. Each hit is then extended word by word, which makes the result exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.llm.documents import attach, doc_key, merged_spans, no_spans
-from hopspan.llm.text import bare_words, gram_at, gram_hashes, whole_text
+from hopspan.llm.text import bare_words, gram_hashes, whole_text
 from hopspan.plans.skew import fan_out_join
-from hopspan.plans.staging import Staged, stage
+from hopspan.plans.staging import stage
 
-BROADCAST_FINGERPRINTS = 100_000
 FILTER_WORDS = 1 << 22
 
 
@@ -48,7 +48,7 @@ def find_benchmark_passages(
         _fingerprints(items.frame, window, gram).unionByName(
             whole_items.where(F.col("gram_words") == F.col("needed"))
         )
-    )
+    ).frame
     training = _fingerprints(docs.select(doc_key(), words), window, gram, lengths)
     hits = stage(_extend(_join(training, tests), window, gram)).frame
 
@@ -66,34 +66,41 @@ def _fingerprints(
 
     An item shorter than a window is a single gram, so all grams of ``short_lengths`` are kept.
     """
-    position, slack = F.col("position"), window - gram
-    own = F.get("grams", position)
-    # A gram is the first least one of some window if enough neighbors give way to it.
-    before = _run([F.get("grams", position - step) > own for step in range(1, slack + 1)])
-    after = _run([F.get("grams", position + step) >= own for step in range(1, slack + 1)])
-    choices = [F.lit(gram), F.when(before + after >= slack, own)]
+    at, slack = F.col("at"), window - gram
+    in_window = F.slice("grams", at + 1, slack + 1)
+    least, left, entered = F.col("least"), F.get("grams", at - 1), F.get("grams", at + slack)
+    # A window can differ from the one before it only if the least gram has just left or entered.
+    changes = entered.isNotNull() & (left.isNull() | (left <= least) | (entered == least))
+    first_least = at + F.array_position(in_window, least).cast("int") - 1
+    choices = [(F.lit(gram), first_least, F.when(changes, least))]
     for length in short_lengths:
-        whole = F.xxhash64(F.lit(length), *gram_at("words", position, length))
-        choices += [F.lit(length), F.when(position + length <= F.size("words"), whole)]
+        whole = F.xxhash64(F.lit(length), F.slice("words", at + 1, length))
+        choices.append((F.lit(length), at, F.when(at + length <= F.size("words"), whole)))
+
+    names = ("gram_words", "position", "fingerprint")
+    chosen = [column.alias(name) for column, name in zip(choices[0], names)]
+    if short_lengths:
+        chosen = [F.stack(F.lit(len(choices)), *chain(*choices)).alias(*names)]
+    padded = F.concat(F.array_repeat(F.lit(None), slack), "words")
+    # The minimum comes from a generator, so that the filter does not work it out three times.
     return (
-        texts.withColumn("grams", gram_hashes("words", gram))
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
-        .select("*", F.stack(F.lit(len(choices) // 2), *choices).alias("gram_words", "fingerprint"))
+        texts.withColumns({"grams": gram_hashes("words", gram), "padded": padded})
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .withColumn("least", F.explode_outer(F.array(F.array_min(in_window))))
+        .select("*", *chosen)
         .where(F.col("fingerprint").isNotNull())
-        .withColumn("context", F.array(*gram_at("words", position - slack, slack + window)))
-        .drop("words", "word", "grams")
+        .withColumn("context", F.slice("padded", F.col("position") + 1, slack + window))
+        .select(*texts.drop("words").columns, *names, "context")
     )
 
 
-def _join(training: DataFrame, tests: Staged) -> DataFrame:
+def _join(training: DataFrame, tests: DataFrame) -> DataFrame:
     """Pair equal fingerprints.
 
-    A benchmark too large to broadcast is first folded into a bit filter of a fixed size, so that
-    only the training fingerprints that may match are shuffled.
+    The benchmark, whatever its size, is first folded into a bit filter of at most ``FILTER_WORDS``
+    rows. That is broadcast, so only the training fingerprints that may match leave their task.
     """
-    wanted = tests.frame.select("fingerprint", "item", "needed", F.col("context").alias("expected"))
-    if tests.rows <= BROADCAST_FINGERPRINTS:
-        return training.join(F.broadcast(wanted), "fingerprint")
+    wanted = tests.select("fingerprint", "item", "needed", F.col("context").alias("expected"))
     slot = F.pmod(F.shiftright("fingerprint", 6), F.lit(FILTER_WORDS)).alias("slot")
     bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
     bit_filter = wanted.groupBy(slot).agg(F.bit_or(bit).alias("bits"))

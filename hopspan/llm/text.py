@@ -51,6 +51,4 @@ def gram_at(words: str, position: Column, length: int) -> list[Column]:
 def gram_hashes(words: str, length: int) -> Column:
     """The hash of every run of ``length`` words, in order."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: F.xxhash64(first, *gram_at(words, at + 1, length - 1))
-    )
+    return F.transform(firsts, lambda first, at: F.xxhash64(first, *gram_at(words, at, length)[1:]))
