@@ -72,4 +72,6 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Unpack ``rows`` into the columns of ``docs``."""
     given = F.col("given")
-    return rows.select([name if name == "text" else given[name].alias(name) for name in docs.columns])
+    return rows.select(
+        [name if name == "text" else given[name].alias(name) for name in docs.columns]
+    )

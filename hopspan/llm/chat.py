@@ -79,7 +79,9 @@ def placeholder(kind: str, part: Column, tokens: Column) -> Column:
 def text_parts(text: Column) -> Column:
     """The ``parts`` of a turn that says nothing but ``text``."""
     given = {"type": F.lit("text"), "text": text}
-    return F.array(F.struct(*[given.get(name, F.lit(None)) for name in PART_FIELDS]).cast(PART_TYPE))
+    return F.array(
+        F.struct(*[given.get(name, F.lit(None)) for name in PART_FIELDS]).cast(PART_TYPE)
+    )
 
 
 def escape(text: Column) -> Column:

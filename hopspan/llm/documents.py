@@ -67,7 +67,9 @@ def group_totals(
     return rows.groupBy(*keys, "slice").agg(*parts).withColumns(combined)
 
 
-def sliced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def sliced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
     """Inner-join, copying each row of ``table`` to just those slices of its key that have rows."""
     sliced = rows.withColumn("slice", slice_of(spread_by))
     copies = sliced.select(*keys, "slice").distinct().join(table, list(keys))
@@ -98,4 +100,6 @@ def no_spans() -> Column:
 
 def total_length(spans: str) -> Column:
     """The summed length of disjoint ``spans``."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from hopspan.llm.kernels.arrays import borders_of, ranges
+from hopspan.llm.kernels.arrays import borders_of
 
 # Two ranks and a position are sorted together as one 64-bit key.
 POSITION_BITS = 21
@@ -18,7 +18,8 @@ class WaveletTree:
         self.levels = []
         for level in range(int(symbols.max()).bit_length()):
             bits = (symbols & (1 << level)) != 0
-            words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
+            padded = np.pad(bits, (0, 64 - len(bits) % 64))
+            words = np.packbits(padded, bitorder="little").view("<u8")
             ones_before = borders_of(np.bitwise_count(words)).astype(np.int32)
             self.levels.append((words, ones_before, len(bits) - int(ones_before[-1])))
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])

@@ -89,16 +89,19 @@ def _compatible(state: _State, tree: _State, significance: float) -> bool:
         one, other = pending.pop()
         n, m = one.counts.total(), other.counts.total()
         bound = margin * (n**-0.5 + m**-0.5)
-        if any(abs(one.counts[s] / n - other.counts[s] / m) > bound for s in one.counts | other.counts):
+        symbols = one.counts | other.counts
+        if any(abs(one.counts[s] / n - other.counts[s] / m) > bound for s in symbols):
             return False
         # Below this many visits, no difference further down the tree can be significant.
         if m > margin**2:
-            pending += [(one.children[s], c) for s, c in other.children.items() if s in one.children]
+            pending += [
+                (one.children[s], c) for s, c in other.children.items() if s in one.children
+            ]
     return True
 
 
 def _fold(state: _State, tree: _State) -> None:
-    """Add the counts of ``tree`` to ``state`` and its successors, adopting the branches they lack."""
+    """Add the counts of ``tree`` to ``state`` and its successors, which adopt any new branch."""
     pending = [(state, tree)]
     while pending:
         one, other = pending.pop()

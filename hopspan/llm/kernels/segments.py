@@ -34,7 +34,8 @@ def cut_segments(
                 continue
             hashes = _RunHashes(words)
             grams = hashes.of(np.arange(len(words) - gram + 1), gram)
-            starts, docs = ranges(first_word, n_windows), np.repeat(np.arange(len(lengths)), n_windows)
+            starts = ranges(first_word, n_windows)
+            docs = np.repeat(np.arange(len(lengths)), n_windows)
             anchors = _sliding_minimum(grams, choices)[starts]
 
             changes = np.append(True, (anchors[1:] != anchors[:-1]) | (docs[1:] != docs[:-1]))
@@ -66,7 +67,9 @@ def find_repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
             segments = batch["segments"][rows].flatten()
             words, lengths = _split(segments.field("passage"))
             codes = words.indices.to_numpy()
-            first_id, last_id = (segments.field(name).to_numpy() for name in ("first_id", "last_id"))
+            first_id, last_id = (
+                segments.field(name).to_numpy() for name in ("first_id", "last_id")
+            )
             owner_ids, owners = np.unique(first_id, return_inverse=True)
             index = FMIndex(codes, lengths, owners)
 

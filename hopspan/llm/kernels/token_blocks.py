@@ -67,7 +67,7 @@ def encode_blocks(
 def decode_blocks(
     batches: Batches, index: Broadcast, first: int, end: int
 ) -> Iterator[pa.RecordBatch]:
-    """Emit ``(doc_id, start, n_tokens, ids)`` for the documents that reach into ``[first, end)``."""
+    """Emit ``(doc_id, start, n_tokens, ids)`` for documents that reach into ``[first, end)``."""
     frequencies, shard_starts = index.value
     coder = Coder(frequencies)
     for batch in batches:

@@ -36,13 +36,13 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The long lines as two hashes, 128 bits in all, so that no corpus makes two of them collide."""
+    """The long lines as two hashes, 128 bits in all, so that no corpus makes two collide."""
     lines = docs.select(doc_key(), whole_text().alias("text")).select(
         "doc", F.posexplode(F.split("text", "\n")).alias("position", "line")
     )
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(SPACES)))
-    keys = trimmed.where(F.length("line") >= min_chars).withColumn("line", ascii_lower(F.col("line")))
-    return keys.select(
+    long = trimmed.where(F.length("line") >= min_chars)
+    return long.withColumn("line", ascii_lower(F.col("line"))).select(
         "doc",
         "position",
         F.xxhash64("line").alias("hash"),

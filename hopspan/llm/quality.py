@@ -72,9 +72,9 @@ def fit_references(
     """``(lang, class_shares, common_words, word_shares)`` from all of ``docs``.
 
     Class shares are medians over documents, so a minority of junk does not move them. The common
-    words, joined by commas, are meant to be function words, which have few letters. A language needs
-    ``min_docs`` documents that are not empty. The row with a null ``lang`` holds the class shares of
-    the whole corpus.
+    words, joined by commas, are meant to be function words, which have few letters. A language
+    needs ``min_docs`` documents that are not empty. The row with a null ``lang`` holds the class
+    shares of the whole corpus.
     """
     texts = docs.select("lang", whole_text().alias("text")).where(F.col("text") != "")
     classes = _with_class_counts(texts)
@@ -175,7 +175,7 @@ def _word_bins(leading: Column, common: Column, total: Column) -> Column:
 
 
 def _with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add ``class_counts``, of which all white space is the first, and the last class's ``rest``."""
+    """Add ``class_counts``, with all white space first, and the last class's ``rest``."""
     texts = texts.withColumns({"rest": F.col("text"), "left": F.array(F.length("text"))})
     for pattern in CHARACTER_CLASSES:
         remove = F.replace if pattern == " " else F.regexp_replace

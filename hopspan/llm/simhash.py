@@ -138,7 +138,9 @@ def _groups(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     marked = stage(fingerprints(docs, shingle)).frame.withColumn("slice", slice_of("doc"))
     links = link_fingerprints(marked.select("fingerprint").distinct(), max_distance)
     edges = stage(links.distinct().selectExpr("string(src) AS src", "string(dst) AS dst")).frame
-    labels = component_labels(edges).selectExpr("bigint(id) AS fingerprint", "bigint(label) AS label")
+    labels = component_labels(edges).selectExpr(
+        "bigint(id) AS fingerprint", "bigint(label) AS label"
+    )
 
     nulls_last = F.struct(F.isnull("doc.id").alias("unnamed"), "doc")
     slices = (

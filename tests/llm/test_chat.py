@@ -56,7 +56,9 @@ def test_parts_become_ordered_placeholders_with_their_references_and_tokens(spar
     ]
     assert row.attachment_tokens == 852
     assert all(row.text.startswith(f"<|{a.kind}|>", a.start) for a in row.attachments)
-    assert [row.text[start:end] for start, end in row.loss_spans] == ["<|document|>A cat.<|attachment|>"]
+    assert [row.text[start:end] for start, end in row.loss_spans] == [
+        "<|document|>A cat.<|attachment|>"
+    ]
 
 
 def test_a_visitor_can_be_changed_and_a_long_conversation_is_paged(spark):
@@ -66,11 +68,8 @@ def test_a_visitor_can_be_changed_and_a_long_conversation_is_paged(spark):
 
     turns = spark.createDataFrame([(1, n, "user", [part("image")]) for n in range(5)], TYPED_TURNS)
     pages = format_conversations(turns, FixedImages(), page_turns=2).collect()
-    assert sorted((row.page, row.text.count("<|picture|>"), row.attachment_tokens) for row in pages) == [
-        (0, 2, 1152),
-        (1, 2, 1152),
-        (2, 1, 576),
-    ]
+    found = [(row.page, row.text.count("<|picture|>"), row.attachment_tokens) for row in pages]
+    assert sorted(found) == [(0, 2, 1152), (1, 2, 1152), (2, 1, 576)]
 
 
 def test_hostile_odd_and_long_turns_are_read_back_exactly(spark):

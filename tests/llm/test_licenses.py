@@ -26,7 +26,8 @@ def expected_rows(rows):
             if found == wanted
         ]
         starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-        yield doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+        first, last = min(starts, default=None), max(starts, default=None)
+        yield doc_id, len(words), len(places), first, last, labels
 
 
 def test_neighboring_diagonals_make_one_verified_span(spark):

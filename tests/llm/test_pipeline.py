@@ -49,14 +49,18 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, smal
     result = docs.collect()
     assert {row.doc_id: row.text for row in result} == expected
     assert all(row.round_trip and row.n_chars == len(row.text) for row in result)
-    assert {(row.kept, row.kept_text, row.given, row["odd.name"]) for row in result} == {("mine",) * 4}
+    assert {(r.kept, r.kept_text, r.given, r["odd.name"]) for r in result} == {("mine",) * 4}
 
 
 @pytest.fixture(scope="module")
 def empty_tables(spark, small_tables, tmp_path_factory):
     names = ("benchmark", "conversations")
-    tables = {name: jobs.load_table(spark, small_tables, name).where(F.lit(False)) for name in names}
-    return support.save_tables(tmp_path_factory.mktemp("empty"), documents=documents(spark, []), **tables)
+    tables = {
+        name: jobs.load_table(spark, small_tables, name).where(F.lit(False)) for name in names
+    }
+    return support.save_tables(
+        tmp_path_factory.mktemp("empty"), documents=documents(spark, []), **tables
+    )
 
 
 @pytest.mark.parametrize(

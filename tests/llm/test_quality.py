@@ -54,7 +54,8 @@ def test_the_counts_match_brute_force_on_sample_odd_and_long_texts(spark, small_
 
 def test_the_verdicts_agree_with_the_labels(spark, medium_tables):
     labels = spark.read.parquet(f"{medium_tables}/labels.parquet")
-    judged = jobs.quality_rules(spark, medium_tables).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = jobs.quality_rules(spark, medium_tables)
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
@@ -73,7 +74,9 @@ def test_each_histogram_rejects_by_itself_and_only_with_a_reference(spark, small
         (text.upper(), "xx"): False,
         (text.upper(), None): False,
     }
-    docs = spark.createDataFrame([(None, *case) for case in cases], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(
+        [(None, *case) for case in cases], "doc_id long, text string, lang string"
+    )
     judged = judge_quality(support.with_clashing_columns(docs), references).collect()
     assert {(row.text, row.lang): row.kept for row in judged} == cases
     assert all((row.word_distance is None) == (row.lang in ("xx", None)) for row in judged)

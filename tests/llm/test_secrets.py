@@ -18,7 +18,9 @@ from hopspan.llm.secrets import scan_secrets
 from tests.llm import support
 from tests.llm.support import assert_same_bag, documents, prose, sha256
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def spans_by_rule(text):
@@ -33,7 +35,9 @@ def spans_by_rule(text):
 
 def test_merging_recovers_the_automaton_behind_the_examples():
     rng = random.Random(0)
-    examples = ["ab" * next(n for n in itertools.count() if rng.random() < 0.3) for _ in range(2000)]
+    examples = [
+        "ab" * next(n for n in itertools.count() if rng.random() < 0.3) for _ in range(2000)
+    ]
     automaton = Automaton.infer(examples, "ab")
     assert len(automaton.moves) == 2
     assert 2 ** automaton.log_likelihood("abab") == pytest.approx(0.7 * 0.7 * 0.3, rel=0.1)
@@ -53,17 +57,21 @@ def test_held_out_credentials_are_found_without_a_keyword(spark, small_tables):
     clean = support.sample_texts(spark, small_tables)
     examples = [(1000 + n, f"api_key: {mixed()}") for n in range(200)]
     held_out = [(2000 + n, f"é😀 {(mixed, grouped)[n % 2]()}.") for n in range(20)]
-    labelled = spark.createDataFrame([("serial", grouped()) for _ in range(200)], "format string, value string")
+    labelled = spark.createDataFrame(
+        [("serial", grouped()) for _ in range(200)], "format string, value string"
+    )
     scanned = dict(scan_secrets(documents(spark, clean + examples + held_out), labelled).collect())
 
     expected = [[("format", 3, 35, "assign")], [("format", 3, 32, "serial")]]
-    found = [[(s.kind, s.start, s.end, s.format) for s in scanned[doc_id]] for doc_id, _ in held_out]
+    found = [
+        [(s.kind, s.start, s.end, s.format) for s in scanned[doc_id]] for doc_id, _ in held_out
+    ]
     assert sum(spans == expected[n % 2] for n, spans in enumerate(found)) >= 18
     assert not [s for doc_id, _ in clean for s in scanned[doc_id] if s.kind == "format"]
 
 
 def test_the_job_matches_the_rules_on_sample_odd_and_long_texts(spark, small_tables, tmp_path):
-    fragments = ["Token", "api_key", "ſecret", "passwd", "=", ": ", '"', " ", "😀", "AKIA", "0123456789", "abcdef", "Q"]
+    fragments = [*"Token api_key ſecret passwd AKIA 0123456789 abcdef".split(), ": ", *'=" 😀Q']
     choices = random.Random(0).choices
     rows = [(3000 + n, "".join(choices(fragments, k=150))) for n in range(200)]
     rows += [(5000, f"{prose(1, 100_000)} secret={'ab12' * 30_000}")]
@@ -72,11 +80,16 @@ def test_the_job_matches_the_rules_on_sample_odd_and_long_texts(spark, small_tab
     result = jobs.secret_scan(spark, support.save_tables(tmp_path, documents=docs)).collect()
 
     def summary(spans):
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [
+            sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")
+        ]
         return *counts, sha256(",".join(spans)), tuple(spans)
 
     assert_same_bag(
-        [(*row[:5], tuple(re.findall(r"(?:assign|access|hex):[\d:]+", row.spans))) for row in result],
+        [
+            (*row[:5], tuple(re.findall(r"(?:assign|access|hex):[\d:]+", row.spans)))
+            for row in result
+        ],
         [(doc_id, *summary(spans_by_rule(text or ""))) for doc_id, text in rows],
     )
     assert all(sum(row[column] for row in result) > 20 for column in (1, 2, 3))

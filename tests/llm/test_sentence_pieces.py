@@ -92,7 +92,9 @@ def test_a_unigram_model_gets_the_ids_of_the_library(spark, tmp_path):
     encoded = encode_pieces(documents(spark, rows), PieceModel.load(path)).collect()
     # The same pieces in another order score the same, and rounding decides between them.
     assert all(sorted(row.token_ids) == sorted(unigram.encode(row.text)) for row in encoded)
-    assert all(unigram.decode(r.token_ids) == unigram.decode(unigram.encode(r.text)) for r in encoded)
+    assert all(
+        unigram.decode(r.token_ids) == unigram.decode(unigram.encode(r.text)) for r in encoded
+    )
 
 
 def test_user_defined_pieces_are_refused(tmp_path):
@@ -102,7 +104,9 @@ def test_user_defined_pieces_are_refused(tmp_path):
 
 def test_odd_ids_decode_to_something_defined(spark, model, library):
     hello = library.encode("Hello")
-    lists = [None, [], [1, *hello, 2], [*hello, 99_999, None], [*hello, library.piece_to_id("<0xFF>")]]
+    lists = [
+        None, [], [1, *hello, 2], [*hello, 99_999, None], [*hello, library.piece_to_id("<0xFF>")]
+    ]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>")
     decoded = [row.decoded_text for row in decode_pieces(rows.coalesce(1), model).collect()]
     assert decoded == ["", "", "Hello", "Hello ⁇  ⁇ ", "Hello�"]

@@ -17,7 +17,9 @@ from tests.llm.support import LOWER, assert_same_bag, documents, prose, spaced,
 def fingerprint(text):
     words = spaced((text or "").translate(LOWER))
     shingles = windows(words, min(3, len(words))) if words else []
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -33,8 +35,12 @@ def close_pairs(values, max_distance):
     return [(a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= max_distance]
 
 
-@pytest.mark.parametrize("max_distance, bucket_rows", [(0, 4096), (2, 4096), (2, 25), (3, 60), (5, 4096)])
-def test_the_links_connect_exactly_the_close_fingerprints(spark, monkeypatch, max_distance, bucket_rows):
+@pytest.mark.parametrize(
+    "max_distance, bucket_rows", [(0, 4096), (2, 4096), (2, 25), (3, 60), (5, 4096)]
+)
+def test_the_links_connect_exactly_the_close_fingerprints(
+    spark, monkeypatch, max_distance, bucket_rows
+):
     monkeypatch.setattr(simhash, "BUCKET_ROWS", bucket_rows)
     rng = random.Random(max_distance)
 

@@ -46,7 +46,10 @@ def kept_words(text, removed):
 def assert_exact(docs, rows, window):
     result = remove_repeated_passages(docs, window).collect()
     assert_same_bag(
-        [(r.doc_id, frozenset(covered(r.removed_spans)), kept_words(r.kept_text, ())) for r in result],
+        [
+            (r.doc_id, frozenset(covered(r.removed_spans)), kept_words(r.kept_text, ()))
+            for r in result
+        ],
         [
             (doc_id, frozenset(removed), kept_words(text, removed))
             for (doc_id, text), removed in zip(rows, removed_words(rows, window))
@@ -76,7 +79,8 @@ def test_matching_statistics_are_the_longest_matches_in_earlier_passages(indexed
         return sum(any(bytes(rest[: n + 1]) in text for text in earlier) for n in range(len(rest)))
 
     expected = [longest(words[at:], limit) for words, limit in streamed for at in range(len(words))]
-    assert FMIndex(*as_arrays(indexed)).matching_statistics(*as_arrays(streamed)).tolist() == expected
+    index = FMIndex(*as_arrays(indexed))
+    assert index.matching_statistics(*as_arrays(streamed)).tolist() == expected
 
 
 def test_a_passage_goes_from_fifty_words_on_and_the_layout_stays(spark):
@@ -107,7 +111,9 @@ def test_the_job_matches_brute_force_on_sample_odd_and_long_texts(spark, small_t
     long = prose(7, 150_000)
     rows = [*support.sample_texts(spark, small_tables), (5000, long), (5001, f"new {long[999:]}")]
     rows = support.with_odd_rows(rows)
-    result = jobs.substring_dedup(spark, support.save_tables(tmp_path, documents=documents(spark, rows)))
+    result = jobs.substring_dedup(
+        spark, support.save_tables(tmp_path, documents=documents(spark, rows))
+    )
     assert result.columns == ["doc_id", "n_words", "n_removed", "kept_sha256"]
     assert_same_bag(
         result.collect(),

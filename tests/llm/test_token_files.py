@@ -22,7 +22,7 @@ from hopspan.llm.tokenizer_files import BYTE_PAIR_FILE, read_tokenizer
 from tests.llm import support
 from tests.llm.support import assert_same_bag, documents, prose
 
-FRAGMENTS = [*"a1.' \n\t\r  　\x85\x1cé“日", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1.|я' \n\t\r  　\x85\x1cé“日", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +102,9 @@ def test_the_files_are_in_id_order_and_any_range_can_be_read(spark, monkeypatch,
     assert_same_bag(read_token_files(spark, path, 4000, 7000).collect(), within)
 
     files = sorted((tmp_path / "tokens" / "blocks").glob("*.parquet"))
-    on_disk = [i for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for i in ids]
+    on_disk = [
+        i for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for i in ids
+    ]
     assert len(files) > 2 and on_disk == [row[0] for row in expected]
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, rows), path)
