@@ -13,12 +13,6 @@ def single_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
-def bits_below(mask: Column, position: Column) -> Column:
-    """The part of ``mask`` before ``position``."""
-    from_position = F.call_function("shiftleft", F.lit(-1).cast("long"), position)
-    return mask.bitwiseAND(F.bitwise_not(from_position))
-
-
 def overlap(mask: Column, other: Column) -> Column:
     """Whether two masks share a member."""
     return mask.bitwiseAND(other) != 0

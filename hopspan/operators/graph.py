@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopspan.operators.edges import distinct_edges, undirected_edges, usable_edges
+from hopspan.operators.edges import undirected_edges, usable_edges
 from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.skew import HotKeys, shard_of
 from hopspan.plans.staging import measure, stage
@@ -15,7 +15,6 @@ from hopspan.plans.staging import measure, stage
 PAGE_SIZE = 1000
 TABLE_SCHEMA = "id string, shard int, degree bigint, neighbors array<string>, page_size int"
 
-_CENSUS_BUCKETS = 1 << 16
 # A sketch takes about as much room in a shuffle as so many ordinary rows.
 _ROWS_PER_SKETCH = 32
 
@@ -50,11 +49,10 @@ class Graph:
         """
         page_size = page_size or PAGE_SIZE
         arcs = undirected_edges(usable_edges(edges, strict)).toDF("id", "neighbor")
-        row_count, most_rows_per_id = _census(arcs)
-        hubs = HotKeys(("id",))
-        if most_rows_per_id > page_size:
-            arcs, hubs = _find_hubs(edges, page_size)
-        partitions = partitions_for(edges.sparkSession, row_count)
+        hubs = busy = HotKeys.find(arcs, ["id"], page_size)
+        if busy:
+            arcs, hubs = _find_hubs(arcs, busy, page_size)
+        partitions = partitions_for(edges.sparkSession, busy.total_load)
         pages = stage(_paginate(arcs, hubs, partitions), **_page_metrics())
         return cls(pages.frame, hubs, page_size, **pages.metrics)
 
@@ -83,6 +81,11 @@ class Graph:
         """A partition count that suits work proportional to the number of edges."""
         return partitions_for(self.spark, self.arc_count)
 
+    @property
+    def busy_degree(self) -> int:
+        """Once a graph has hubs, vertices above this degree are worth treating like them."""
+        return self.page_size // 4
+
     @property
     def degrees(self) -> DataFrame:
         """``(id, degree)`` for every vertex."""
@@ -183,17 +186,6 @@ def is_own() -> Column:
     return F.expr("id = sender")
 
 
-def _census(arcs: DataFrame) -> tuple[int, int]:
-    """The number of arcs, and an upper bound on those of any one id.
-
-    Ids are counted in hash buckets, so this costs a scan and next to no shuffle. On a very large
-    input the bound is loose, and the exact count of ``_find_hubs`` follows.
-    """
-    buckets = arcs.groupBy(F.pmod(F.hash("id"), F.lit(_CENSUS_BUCKETS))).count()
-    figures = measure(buckets, total=F.sum("count"), most=F.max("count"))
-    return figures["total"] or 0, figures["most"] or 0
-
-
 def _page_metrics() -> dict[str, Column]:
     size = F.size("neighbors")
     two_step_walks = F.sum(size * F.col("degree").cast("double"))
@@ -216,13 +208,15 @@ def _paginate(arcs: DataFrame, hubs: HotKeys, partitions: int) -> DataFrame:
     return pages.select("id", "shard", degree, "neighbors")
 
 
-def _find_hubs(edges: DataFrame, page_size: int) -> tuple[DataFrame, HotKeys]:
-    """The arcs without repeats, and the vertices that then still exceed a page.
+def _find_hubs(arcs: DataFrame, busy: HotKeys, page_size: int) -> tuple[DataFrame, HotKeys]:
+    """The arcs without the repeats at ``busy`` ids, and those ids that then still exceed a page.
 
     Each hub gets a loop, which gives it a shard 0 whatever its neighbors hash to.
     """
-    arcs = undirected_edges(stage(distinct_edges(edges)).frame).toDF("id", "neighbor")
-    hubs = HotKeys.find(arcs.where(F.col("id") != F.col("neighbor")), ["id"], page_size)
+    at_busy, others = busy.split(arcs)
+    distinct = stage(at_busy.distinct()).frame
+    hubs = HotKeys.find(distinct.where(F.col("id") != F.col("neighbor")), ["id"], page_size)
+    arcs = others.unionByName(distinct)
     if hubs:
         arcs = arcs.unionByName(hubs.table.frame.select("id", F.col("id").alias("neighbor")))
     return arcs, hubs

@@ -41,12 +41,12 @@ class Landmarks:
         return cls(graph, slots, max(1, min(chosen.rows, MASK_BITS)))
 
     @classmethod
-    def listed(cls, graph: Graph, ids: list[str], spacing: int = 1) -> Landmarks:
-        """One lane in which the i-th of ``ids`` has bit ``i * spacing``."""
-        numbered = F.posexplode(F.lit(ids).cast("array<string>")).alias("number", "id")
+    def listed(cls, graph: Graph, ids: list[str]) -> Landmarks:
+        """One lane in which the i-th of ``ids`` has bit ``i``."""
+        numbered = F.posexplode(F.lit(ids).cast("array<string>")).alias("bit", "id")
         rows = graph.spark.range(1, numPartitions=1).select(numbered)
-        slots = rows.select("id", F.lit(0).alias("lane"), (F.col("number") * spacing).alias("bit"))
-        return cls(graph, slots, max(1, len(ids) * spacing))
+        slots = rows.select("id", F.lit(0).alias("lane"), "bit")
+        return cls(graph, slots, max(1, len(ids)))
 
     def waves(self, k: int | None = None) -> DataFrame:
         """``(id, lane, distance, mask)``: the landmarks exactly that far from each vertex.
@@ -113,16 +113,13 @@ class Landmarks:
         return merged.toDF("id", "lane", *waves, f"wave_{len(waves)}")
 
 
-def largest_vertices(graph: Graph, count: int) -> tuple[list[str], int]:
-    """Up to ``count`` vertices by descending degree, and a degree that only they exceed.
+def landmark_degree(graph: Graph) -> int:
+    """The degree above which a vertex is cheaper to search from than to search across.
 
-    Vertices with at most a quarter of a page of neighbors are never worth singling out.
+    Crossing it can list the square of its degree, while a whole lane of landmarks costs one pass
+    over the edges. There is no limit on how many vertices qualify.
     """
-    floor = graph.page_size // 4
-    ranked = graph.degrees.where(F.col("degree") > floor).orderBy(F.desc("degree"), "id")
-    top = ranked.limit(count + 1).collect()
-    cutoff = top[count].degree if len(top) > count else floor
-    return [row.id for row in top if row.degree > cutoff], cutoff
+    return max(graph.busy_degree, math.isqrt(graph.arc_count // MASK_BITS))
 
 
 def shortest_via_landmark(hops: Column, other_hops: Column) -> Column:

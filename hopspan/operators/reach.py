@@ -1,23 +1,20 @@
 """Exact sums over neighborhoods, without listing the pairs that hubs connect.
 
 A hub with n neighbors puts n * n pairs within two hops. Whether two vertices are connected
-through one of the largest hubs depends only on which of those hubs lie how near each of them.
-Vertices that agree on that form a class, and the sums are taken between classes. Only the paths
-that avoid those hubs are listed.
+through a hub depends only on which hubs lie how near each of them. Vertices that agree on that
+form a class, and the sums are taken between classes. Only the paths that avoid all hubs are
+listed, however many hubs there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.functions.bits import MASK_BITS, bits_below, explode_bits, overlap
 from hopspan.operators.graph import Graph
-from hopspan.operators.landmarks import Landmarks, largest_vertices
-from hopspan.operators.rings import RingSearch
+from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.plans.staging import stage
 
 CLASS_SALTS = 16
@@ -33,16 +30,13 @@ def neighborhood_terms(
     0 to ``k``. Single terms may be negative. Without ``facts``, the one amount ``vertices`` counts
     the vertices themselves.
     """
-    hubs, cutoff = [], None
-    if graph.hubs and k >= 2:
-        hubs, cutoff = largest_vertices(graph, MASK_BITS // (k - 1))
-    search = RingSearch(graph, max_relay_degree=cutoff)
-    if not hubs:
-        return _ring_terms(search.rings(k), facts)
+    if not graph.hubs or k < 2:
+        return _ring_terms(RingSearch(graph).rings(k), facts)
 
+    search = RingSearch(graph, max_relay_degree=graph.busy_degree)
     search.advance_to(k)
     listed = _ring_terms(search.rings(k), facts)
-    profiles = _hub_profiles(graph, hubs, k)
+    profiles = _hub_profiles(graph, k)
     if facts is None:
         counted = profiles.withColumn("vertices", F.lit(1))
     else:
@@ -94,22 +88,34 @@ def _ring_terms(rings: DataFrame, facts: DataFrame | None) -> DataFrame:
     return joined.select(F.explode("members").alias("id"), "distance", *payload)
 
 
-def _hub_profiles(graph: Graph, hubs: list[str], k: int) -> DataFrame:
-    """``(id, asks, offers)`` for the vertices near ``hubs``: two masks for each bound from 2 to k.
+def _hub_profiles(graph: Graph, k: int) -> DataFrame:
+    """``(id, asks, offers)`` for the vertices near a hub: two lists for each bound from 2 to k.
 
-    A bit stands for a hub and a way to split the bound around it. Two vertices are within the
-    bound through a hub exactly if the ask of one overlaps the offer of the other.
+    A list holds sorted codes, each for a hub and a way to split the bound around it. Two vertices
+    are within the bound through a hub exactly if the ask of one overlaps the offer of the other.
     """
-    waves = Landmarks.listed(graph, hubs, spacing=k - 1).waves(k - 1)
-
-    def packed(radii: range) -> Column:
-        near = [F.bit_or(F.when(F.col("distance") <= r, F.col("mask")).otherwise(0)) for r in radii]
-        return reduce(Column.bitwiseOR, [F.shiftleft(mask, i) for i, mask in enumerate(near)])
+    busy = graph.degrees.where(F.col("degree") > graph.busy_degree)
+    by_size = busy.orderBy(F.desc("degree"), "id")
+    hubs = stage(by_size.select("id", (F.monotonically_increasing_id() * k).alias("code")))
+    rings = RingSearch(graph, hubs.lookup).rings(k - 1).join(hubs.lookup, "id")
+    near = ring_pairs(rings.withColumn("id", F.col("code"))).toDF("code", "id", "distance")
+
+    def codes(radii: range) -> Column:
+        within = [
+            F.collect_list(F.when(F.col("distance") <= radius, F.col("code") + split))
+            for split, radius in enumerate(radii)
+        ]
+        return F.sort_array(F.concat(*within))
 
     bounds = range(2, k + 1)
-    asks = F.array(*[packed(range(1, bound)) for bound in bounds])
-    offers = F.array(*[packed(range(bound - 1, 0, -1)) for bound in bounds])
-    return stage(waves.groupBy("id").agg(asks.alias("asks"), offers.alias("offers"))).frame
+    asks = F.array(*[codes(range(1, bound)) for bound in bounds])
+    offers = F.array(*[codes(range(bound - 1, 0, -1)) for bound in bounds])
+    by_vertex = near.repartition(graph.partitions, "id").groupBy("id")
+    return stage(by_vertex.agg(asks.alias("asks"), offers.alias("offers"))).frame
+
+
+def _overlap(codes: Column, others: Column) -> Column:
+    return F.arrays_overlap(codes, others)
 
 
 def _class_terms(
@@ -117,28 +123,31 @@ def _class_terms(
 ) -> DataFrame:
     """The amounts at each distance, as if only paths through the hubs existed.
 
-    An offer is counted at the first bit that it shares with the ask, so only the bits before that
+    An offer is counted at the first code that it shares with the ask, so only the codes before that
     one matter. The largest hubs come first, and their many neighbors fall into few classes.
     """
     sums = [F.sum(amount).alias(amount) for amount in amounts]
-    offers = counted.select(F.posexplode("offers").alias("slot", "mask"), *labels, *amounts)
+    offers = counted.select(F.posexplode("offers").alias("slot", "codes"), *labels, *amounts)
     offered = (
-        explode_bits(offers.groupBy("slot", "mask", *labels).agg(*sums))
-        .groupBy("slot", "bit", bits_below(F.col("mask"), F.col("bit")).alias("earlier"), *labels)
+        offers.select("*", F.posexplode("codes").alias("place", "code"))
+        .groupBy("slot", "code", F.slice("codes", 1, F.col("place")).alias("earlier"), *labels)
         .agg(*sums)
         .withColumn("salt", F.pmod(F.hash("earlier", *labels), F.lit(CLASS_SALTS)))
     )
-    asks = profiles.select("id", F.posexplode("asks").alias("slot", "mask"))
-    asked = explode_bits(asks.select("slot", "mask").distinct()).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(CLASS_SALTS - 1)))
+    asks = profiles.select("id", F.posexplode("asks").alias("slot", "codes"))
+    asked = (
+        asks.select("slot", "codes")
+        .distinct()
+        .withColumn("code", F.explode("codes"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CLASS_SALTS - 1))))
     )
-    first_shared = asked.join(offered.hint("merge"), ["slot", "bit", "salt"]).where(
-        ~overlap(F.col("mask"), F.col("earlier"))
+    first_shared = asked.join(offered.hint("merge"), ["slot", "code", "salt"]).where(
+        ~F.arrays_overlap("codes", "earlier")
     )
-    within = stage(first_shared.groupBy("slot", "mask", *labels).agg(*sums))
+    within = stage(first_shared.groupBy("slot", "codes", *labels).agg(*sums))
 
     # What lies within a bound counts at that distance, and is taken off the next one again.
-    answered = asks.join(within.lookup, ["slot", "mask"])
+    answered = asks.join(within.lookup, ["slot", "codes"])
     signed = answered.withColumn("later", F.explode(F.lit([0, 1])))
     sign = 1 - 2 * F.col("later")
     return signed.select(
@@ -159,7 +168,7 @@ def _overlap_terms(
     """For a pair connected both through the hubs and around them, cancel the longer way."""
     owners = rings.join(counted, "id")
     pairs = owners.select(F.explode("members").alias("id"), "distance", "offers", *labels, *amounts)
-    slot_from_1 = F.array_position(F.zip_with("asks", "offers", overlap), True).cast("int")
+    slot_from_1 = F.array_position(F.zip_with("asks", "offers", _overlap), True).cast("int")
     return (
         pairs.join(profiles.select("id", "asks"), "id")
         .withColumn("through_hub", slot_from_1 + 1)

@@ -1,7 +1,7 @@
 """Exact distances for chosen pairs, by searching from both ends until the searches meet.
 
-Each end is searched once, however many pairs name it. Paths through the largest hubs are read
-from one shared search that starts at those hubs, so the searches from the ends never cross them.
+Each end is searched once, however many pairs name it. Paths through hubs are read
+from one shared search that starts at the hubs, so the searches from the ends never cross them.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.functions.pairs import each_end
+from hopspan.functions.pairs import each_end, has_both_ends, sorted_ends
 from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import sets_of_ends, shared_members
 from hopspan.operators.landmarks import (
     Landmarks,
-    largest_vertices,
+    landmark_degree,
     shortest_via_landmark,
     with_end_vectors,
 )
@@ -26,10 +26,10 @@ from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import stage
 
-SHARED_HUBS = 32
 FIRST_RADIUS = 2
 # An end with more vertices around it than this is looked into, not copied to each of its pairs.
 COPIED_MEMBERS = 5000
+PAIRS_PER_END_SHARD = 2000
 
 
 class PairSearch:
@@ -40,18 +40,34 @@ class PairSearch:
 
     def __init__(self, graph: Graph, k: int, ends: DataFrame | None = None) -> None:
         self._k, self._hub_vectors, cutoff = k, None, None
-        if graph.hubs:
-            hubs, cutoff = largest_vertices(graph, SHARED_HUBS)
-            self._hub_vectors = Landmarks.listed(graph, hubs).vectors(k, among=ends)
-            ends = (graph.vertices if ends is None else ends).where(~F.col("id").isin(hubs))
+        if graph.hubs and graph.max_degree > landmark_degree(graph):
+            cutoff = landmark_degree(graph)
+            hubs = graph.degrees.where(F.col("degree") > cutoff)
+            self._hub_vectors = Landmarks.among(graph, hubs).vectors(k, among=ends)
+            ends = (graph.vertices if ends is None else ends).join(hubs, "id", "left_anti")
         radius = max(1, min(FIRST_RADIUS, (k + 1) // 2))
         self._first_balls = _Balls.grow(RingSearch(graph, ends, cutoff), 0, radius)
 
-    def measure(self, pairs: DataFrame, bound: Column | None = None) -> DataFrame:
+    def measure_repeated(self, pairs: DataFrame, key: str) -> DataFrame:
+        """``measure`` for rows, told apart by ``key``, that name a pair or an end very often.
+
+        Each unordered pair is measured once, and a busy end or pair is spread over many tasks.
+        """
+        ordered = [F.when(has_both_ends(), end) for end in sorted_ends()]
+        asked = stage(pairs.select(key, *ordered).toDF(key, "src", "dst")).frame
+        distinct = stage(asked.select("src", "dst").dropna().distinct()).frame
+        busy_ends = HotKeys.find(distinct.select(each_end()), ["id"], PAIRS_PER_END_SHARD)
+        busy_pairs = HotKeys.find(asked, ["src", "dst"], PAIRS_PER_END_SHARD)
+        answers = self.measure(distinct, busy_ends=busy_ends)
+        return busy_pairs.look_up(asked, answers, spread_by=key).select(key, "distance")
+
+    def measure(
+        self, pairs: DataFrame, bound: Column | None = None, busy_ends: HotKeys = HotKeys(("id",))
+    ) -> DataFrame:
         """Add ``distance``: the fewest hops from ``src`` to ``dst``, if within the row's ``bound``.
 
         The bound defaults to ``k`` and must not exceed it. Equal ends are 0 apart whether or not
-        they are vertices, and a null end gives null.
+        they are vertices, and a null end gives null. The pairs of ``busy_ends`` are spread out.
         """
         src, dst, sought = F.col("src"), F.col("dst"), F.col("hops_sought")
         bound = F.lit(self._k) if bound is None else bound
@@ -65,7 +81,7 @@ class PairSearch:
             rows = _through_hubs(rows, self._hub_vectors)
 
         balls, deepest, settled = self._first_balls, self._k, []
-        rows = balls.meet(rows)
+        rows = balls.meet(rows, busy_ends)
         while deepest > 2 * balls.radius:
             pending = stage(rows, deepest=F.zeroifnull(F.max(sought)))
             rows, deepest = pending.frame, pending.metrics["deepest"]
@@ -73,7 +89,7 @@ class PairSearch:
                 unsettled = F.zeroifnull(sought) > 2 * balls.radius
                 settled.append(rows.where(~unsettled))
                 balls = balls.next_around(rows.where(unsettled).select(each_end()))
-                rows = balls.meet(rows.where(unsettled))
+                rows = balls.meet(rows.where(unsettled), busy_ends)
         within_bound = F.when(F.col("distance") <= bound, F.col("distance")).alias("distance")
         return reduce(DataFrame.unionByName, settled, rows).select(*pairs.columns, within_bound)
 
@@ -150,14 +166,15 @@ class _Balls:
         """The outer ring and the one after it, for ``ends`` only."""
         return self.grow(self.search.narrowed(ends), self.radius, self.radius + 1)
 
-    def meet(self, rows: DataFrame) -> DataFrame:
+    def meet(self, rows: DataFrame, busy_ends: HotKeys) -> DataFrame:
         """Settle the rows whose two balls touch, or of which one has stopped growing.
 
         Every path splits into a ring of ``src`` and the equal or next smaller ring of ``dst``.
         """
         joined = rows
-        for end in ("src", "dst"):
-            joined = joined.join(self.packed.toDF(end, f"{end}_ball"), end, "left")
+        for end, other in (("src", "dst"), ("dst", "src")):
+            balls = self.packed.toDF(end, f"{end}_ball")
+            joined = busy_ends.named(end).look_up(joined, balls, spread_by=other)
         touches = []
         for hops in range(2 * self.nearest + 1, 2 * self.radius + 1):
             rings = f"src_ball.ring_{hops - hops // 2}", f"dst_ball.ring_{hops // 2}"
@@ -187,6 +204,11 @@ def _through_hubs(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     """Take the best path through a hub, and go on looking only for what would beat it."""
     via = shortest_via_landmark(F.col("src_hops"), F.col("dst_hops"))
     end_is_hub = F.array_contains("src_hops", 0) | F.array_contains("dst_hops", 0)
-    sought = F.when(end_is_hub, 0).otherwise(F.least("hops_sought", F.col("distance") - 1))
-    joined = with_end_vectors(rows, vectors).withColumn("distance", F.least("distance", via))
-    return joined.withColumn("hops_sought", sought).select(*rows.columns)
+    by_lane = with_end_vectors(rows.select("src", "dst").distinct(), vectors)
+    best = by_lane.groupBy("src", "dst").agg(
+        F.min(via).alias("via"), F.max(end_is_hub).alias("at_hub")
+    )
+    sought = F.when(F.col("at_hub"), 0).otherwise(F.least("hops_sought", F.col("distance") - 1))
+    joined = rows.join(best, ["src", "dst"], "left")
+    shortened = joined.withColumn("distance", F.least("distance", "via"))
+    return shortened.withColumn("hops_sought", sought).select(*rows.columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,13 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.table is not None
 
+    def named(self, *keys: str) -> HotKeys:
+        """The same keys under other column names."""
+        if not self:
+            return replace(self, keys=keys)
+        frame = self.table.frame.withColumnsRenamed(dict(zip(self.keys, keys)))
+        return replace(self, keys=keys, table=replace(self.table, frame=frame))
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``key_load`` and ``key_shards``, both null unless the key is hot."""
         if not self:
@@ -73,6 +80,13 @@ class HotKeys:
             return rows.join(scattered, list(self.keys))
         return self.replicate(rows).join(scattered, [*self.keys, "shard"])
 
+    def look_up(self, rows: DataFrame, table: DataFrame, spread_by: str) -> DataFrame:
+        """Left-join a ``table`` with one row per key, scattering hot ``rows`` by ``spread_by``."""
+        if not self:
+            return rows.join(table, list(self.keys), "left")
+        on = [*self.keys, "shard"]
+        return self.scatter(rows, spread_by).join(self.replicate(table), on, "left").drop("shard")
+
     def spread_join(self, left: DataFrame, right: DataFrame, spread_by: str) -> DataFrame:
         """Inner-join, scattering the hot keys of ``right`` by its column ``spread_by``.
 

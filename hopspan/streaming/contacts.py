@@ -88,8 +88,7 @@ class ContactDistances(StreamJob):
         arrivals = span_of(batch, F.col("arrival"))
         earlier = self._tagged.read(as_of=version - 1, overlapping=arrivals)
         unseen = batch.distinct().join(earlier, "contact_id", "left_anti")
-        tagged = self._search.measure(unseen).select("contact_id", "distance")
-        self._tagged.append(tagged, version, arrivals)
+        self._tagged.append(self._search.measure_repeated(unseen, "contact_id"), version, arrivals)
 
     def result(self) -> DataFrame:
         return self._tagged.read()
