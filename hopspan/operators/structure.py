@@ -9,7 +9,7 @@ from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import sets_of_ends, shared_members
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.operators.separation import with_end_degrees
-from hopspan.plans.skew import with_group_summary
+from hopspan.plans.skew import fan_out_join, with_group_summary
 from hopspan.plans.staging import stage
 
 
@@ -83,12 +83,27 @@ def twin_groups(graph: Graph, min_degree: int) -> DataFrame:
 
 
 def ego_networks(graph: Graph, centers: DataFrame, k: int) -> DataFrame:
-    """``(center, src, dst, src_distance, dst_distance)``: the edges within ``k`` hops of each."""
-    balls = stage(ring_pairs(RingSearch(graph, centers).rings(k))).frame
-    leaving = graph.send(balls.toDF("center", "id", "src_distance"))
-    ascending = leaving.where(F.col("sender") < F.col("id"))
-    inside = ascending.join(balls.toDF("center", "id", "dst_distance"), ["center", "id"])
-    return inside.select("center", "sender", "id", "src_distance", "dst_distance").toDF(
+    """``(center, src, dst, src_distance, dst_distance)``: the edges within ``k`` hops of each.
+
+    An edge between a hub and an ordinary vertex is tried from the ordinary end, so a hub on the rim
+    of many networks sends along nothing but its edges to other hubs.
+    """
+    pairs = ring_pairs(RingSearch(graph, centers).rings(k)).toDF("center", "id", "distance")
+    flagged = graph.hubs.tag(pairs).select(*pairs.columns, F.isnotnull("key_load").alias("is_hub"))
+    balls = stage(flagged).frame
+    senders = balls.toDF("center", "id", "sender_distance", "from_hub")
+    tried = graph.without_hubs().send(senders).drop("degree")
+    if graph.hubs:
+        between_hubs = stage(graph.hubs.split(graph.hub_arcs)[0].select("id", "hub")).frame
+        onward = fan_out_join(senders.where("from_hub"), between_hubs, ["id"], spread_by="hub")
+        tried = tried.unionByName(onward.withColumnsRenamed({"id": "sender", "hub": "id"}))
+    else:
+        tried = tried.where(F.col("sender") < F.col("id"))
+
+    inside = tried.join(balls, ["center", "id"]).where("sender < id OR (is_hub AND NOT from_hub)")
+    near = F.struct(F.col("sender").alias("id"), F.col("sender_distance").alias("distance"))
+    src, dst = (pick(near, F.struct("id", "distance")) for pick in (F.least, F.greatest))
+    return inside.select("center", src.id, dst.id, src.distance, dst.distance).toDF(
         "center", "src", "dst", "src_distance", "dst_distance"
     )
 

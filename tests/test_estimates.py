@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from heapq import nlargest
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -19,6 +20,7 @@ from tests.support import (
     all_distances,
     chain,
     edge_frame,
+    links,
     random_edges,
     rows_of,
     run_sql,
@@ -141,13 +143,25 @@ def test_centers_are_apart_and_cover_everything(spark, data_dir):
 
 def test_betweenness_is_exact_when_every_vertex_is_a_pivot(spark):
     edges = [*random_edges(6, 24, 30, hubs=1), ("x", "y"), ("z", "z"), ("w", None)]
-    found = sampled_betweenness(Graph.from_edges(edge_frame(spark, edges), page_size=4), pivots=32)
+    found = sampled_betweenness(Graph.from_edges(edge_frame(spark, edges), page_size=4))
     assert dict(rows_of(found)) == pytest.approx(exact_betweenness(adjacency(edges)))
 
 
-def test_sampled_betweenness_tracks_the_exact_values(spark, small_tables):
-    exact = exact_betweenness(neighbors_in(small_tables, "friendships"))
-    found = dict(rows_of(estimates.approx_betweenness(spark, small_tables)))
+def test_pivots_are_added_until_the_error_target_is_met(spark, monkeypatch):
+    monkeypatch.setattr("hopspan.operators.betweenness.PIVOTS_PER_BATCH", 5)
+    edges = links("a-b a-c b-d c-d d-e e-f e-g f-g g-h")
+    found = sampled_betweenness(Graph.from_edges(edge_frame(spark, edges)), error=0.001)
+    assert dict(rows_of(found)) == pytest.approx(exact_betweenness(adjacency(edges)))
+
+
+def test_sampled_betweenness_finds_the_greatest_brokers(spark, medium_tables):
+    exact = exact_betweenness(neighbors_in(medium_tables, "friendships"))
+    found = dict(rows_of(estimates.approx_betweenness(spark, medium_tables)))
+    for top, needed in ((10, 9), (100, 85)):
+        true_leaders, leaders = (
+            set(nlargest(top, scores, scores.get)) for scores in (exact, found)
+        )
+        assert len(leaders & true_leaders) >= needed
     assert np.corrcoef([found[vertex] for vertex in exact], list(exact.values()))[0, 1] > 0.95
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.2)
 

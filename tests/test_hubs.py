@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopspan import Graph, hop_distances
+from hopspan.operators.betweenness import short_range_betweenness
 from hopspan.operators.landmarks import Landmarks
 from hopspan.operators.paths import bridge_detours, shortest_routes
 from hopspan.operators.reach import reach_by_hop
-from hopspan.operators.rings import RingSearch, ring_pairs
-from hopspan.operators.separation import with_distances
+from hopspan.operators.rings import Level, RingSearch, ring_pairs
+from hopspan.operators.separation import PairSearch, with_distances
 from hopspan.operators.serving import nearest_vertices, paged_adjacency
-from hopspan.operators.structure import local_clustering
+from hopspan.operators.structure import ego_networks, local_clustering
 from hopspan.operators.wedges import suggest_friends
 from tests.support import (
     adjacency,
@@ -23,6 +24,7 @@ from tests.support import (
     chain,
     distance_rows,
     edge_frame,
+    id_frame,
     random_edges,
     rows_of,
     search_from,
@@ -93,7 +95,7 @@ def test_no_ring_row_grows_far_beyond_the_inbox_limit(spark):
 
 
 @pytest.mark.parametrize("k", [2, 3, 4])
-def test_reach_is_exact_with_more_hubs_than_a_mask_holds(spark, k):
+def test_reach_is_exact_among_many_hubs(spark, k):
     edges = random_edges(k, 300, 420, hubs=2)
     expected = Counter((source, hops) for (source, _), hops in all_distances(edges, k).items())
     found = rows_of(reach_by_hop(Graph.from_edges(edge_frame(spark, edges), page_size=3), k))
@@ -169,3 +171,62 @@ def test_routes_and_detours_are_exact_among_many_hubs(spark, page_size):
         if pair[0] < pair[1] and len(ways[0]) == 2
     ]
     assert sorted(rows_of(bridge_detours(graph))) == [row for row in detours if row[2] != 2]
+
+
+@pytest.mark.parametrize("k", [2, 3])
+def test_a_hundred_equal_hubs_have_no_leaf_pair_listed(spark, monkeypatch, k):
+    stars, leaves, listed = 100, 120, []
+    edges = spark.range(stars * leaves).selectExpr(f"'hub' || id % {stars} AS src", "id AS dst")
+    graph, staged = Graph.from_edges(edges, page_size=100), Level.staged
+    monkeypatch.setattr(Level, "staged", lambda *level: listed.append(staged(*level)) or listed[-1])
+
+    counts = rows_of(reach_by_hop(graph, k).groupBy("at_1", "at_2").count())
+    assert sorted(counts) == [(1, leaves - 1, stars * leaves), (leaves, 0, stars)]
+    pairs = spark.range(stars * leaves - stars).selectExpr(
+        "string(id) src", f"string(id + {stars}) dst"
+    )
+    distances = with_distances(graph, pairs, F.lit(k + 1)).select("distance").distinct()
+    assert rows_of(distances) == [(2,)]
+    assert {level.size for level in listed if level.distance > 1} == {0}
+
+
+def test_betweenness_credits_a_hub_without_listing_its_pairs(giant_star):
+    brokers = short_range_betweenness(giant_star).where("betweenness != 0")
+    hub = LEAVES * (LEAVES - 1) / 2 + LEAVES - 1
+    assert dict(rows_of(brokers)) == pytest.approx({"hub": hub, "leaf000000": LEAVES}, rel=1e-12)
+
+
+def test_a_hub_on_the_rim_of_many_ego_networks_sends_no_edges(spark):
+    tails = [(f"tail{n}", f"leaf{n:06d}") for n in range(5000)]
+    graph = Graph.from_edges(edge_frame(spark, star(LEAVES) + tails))
+    found = rows_of(ego_networks(graph, id_frame(spark, dict(tails)), 2))
+    expected = [[(tail, "hub", leaf, 2, 1), (tail, leaf, tail, 1, 0)] for tail, leaf in tails]
+    assert sorted(found) == sorted(row for rows in expected for row in rows)
+
+
+def test_repeated_pairs_are_measured_once_and_a_busy_end_in_many_tasks(spark, monkeypatch):
+    search, measured = PairSearch(Graph.from_edges(edge_frame(spark, "a-v1 v1-v2")), 2), []
+    measure = PairSearch.measure
+    monkeypatch.setattr("hopspan.operators.separation.PAIRS_PER_END_SHARD", 100)
+    monkeypatch.setattr(
+        PairSearch,
+        "measure",
+        lambda *given, **more: measured.append(measure(*given, **more)) or measured[0],
+    )
+    contacts = spark.range(18_000).selectExpr(
+        "id",
+        "if(id % 3 = 0, 'z', if(id < 3, 'a', 'u' || id % 9000)) AS src",
+        "'v' || id % 9000 AS dst",
+    )
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        found = dict(rows_of(search.measure_repeated(contacts, "id")))
+        tasks = rows_of(measured[0].select("dst", F.spark_partition_id()))
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.sql.{name}")
+    assert found == dict.fromkeys(range(18_000)) | {1: 1, 2: 2}
+    assert len(tasks) == 9002
+    assert len({task for end, task in tasks if end == "z"}) > 4
