@@ -38,7 +38,7 @@ def merge_distances(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the reported state, merge the other reports into it, and return the stored table."""
     stored, candidates = _reported_state(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/state"
-    table = KeyedTable(spark, path, stepwise.STATE_SCHEMA, ("id", "neighbor"))
+    table = KeyedTable(spark, path, stepwise.STATE_SCHEMA, keys=())
     table.replace(stepwise.merge_distances(stored), version=0)
     stepwise.merge_into_table(table, candidates)
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 from functools import reduce
 
@@ -12,7 +13,7 @@ from hopspan.functions.pairs import both_ways, sorted_ends
 from hopspan.operators.edges import distinct_edges, vertex_ids
 from hopspan.operators.neighborhoods import hop_distances
 from hopspan.plans.skew import HotKeys
-from hopspan.plans.staging import stage
+from hopspan.plans.staging import Staged, stage
 from hopspan.sources.stored import KeyedTable
 
 DISTANCE_SCHEMA = "id string, neighbor string, distance int"
@@ -55,16 +56,23 @@ class DistanceTable:
         return self.apply(distinct_edges(edges).withColumn("present", F.lit(True)))
 
     def purge(self, vertices: DataFrame) -> DataFrame:
-        """Remove ``vertices`` with their edges, and rewrite the live files without their ids.
+        """Remove ``vertices`` with their edges, and erase their ids from the table's files.
+
+        The table is rewritten and its superseded steps are expired. A warning names those that an
+        earlier run wrote, which hold the ids until the table's owner deletes them.
 
         Returns, for each other vertex that had one of them in reach, how many of its pairs were
         ``erased`` for naming one, how many were ``cut_off`` with them, and how many are
         ``remaining``.
         """
         gone = stage(vertex_ids(vertices)).lookup
-        arcs = self.read().where(F.col("distance") == 1).join(gone, "id", "left_semi")
+        arcs = self._table.read(matching=gone).where(F.col("distance") == 1)
         incident = distinct_edges(arcs.select("id", "neighbor").toDF("src", "dst"))
         changes = self._update(incident.withColumn("present", F.lit(False)), None, compact=True)
+        if left := self._table.expire():
+            warnings.warn(
+                f"delete these folders to finish the purge: {', '.join(left)}", stacklevel=2
+            )
 
         lost = changes.where(F.isnull("new_distance")).join(gone, "id", "left_anti")
         marked = lost.join(gone.toDF("purged"), F.col("neighbor") == F.col("purged"), "left")
@@ -75,8 +83,8 @@ class DistanceTable:
         return losses.join(kept, "id", "left").fillna({"remaining": 0})
 
     def _update(self, decisions: DataFrame, version: int | None, compact: bool) -> DataFrame:
-        changes = stage(distance_changes(self.read(), decisions, self._k))
-        if changes.rows:
+        changes = stage(distance_changes(self._table, decisions, self._k))
+        if changes.rows or (compact and self._table.has_deltas()):
             new = F.col("new_distance")
             rows = changes.frame.select(
                 "id", "neighbor", new.alias("distance"), new.isNull().alias("deleted")
@@ -85,32 +93,26 @@ class DistanceTable:
         return changes.frame
 
 
-def distance_changes(distances: DataFrame, decisions: DataFrame, k: int) -> DataFrame:
+def distance_changes(table: KeyedTable, decisions: DataFrame, k: int) -> DataFrame:
     """The pairs of a ``k``-hop distance table whose distance the edge ``decisions`` alter.
 
-    The table is scanned twice, but only the surroundings of the named edges are searched and
-    compared. Mere additions can only shorten distances, which narrows the search further.
+    Only the rows of the vertices around the named edges are read, staged and compared. Mere
+    additions can only shorten distances, which narrows the search further.
     """
     proper = decisions.where(F.col("src") != F.col("dst"))
     named = stage(
         proper.select(both_ways().alias(*_PAIR), "present"), removals=F.count_if(~F.col("present"))
     )
-    added = named.frame.where("present").select(*_PAIR)
-    others = distances.where(F.col("distance") == 1).join(named.lookup, _PAIR, "left_anti")
-    arcs = stage(others.select(*_PAIR).union(added)).frame
-
     old, new = F.col("old_distance"), F.col("new_distance")
     if named.metrics["removals"]:
-        scope, walks = _walks_near(named.lookup.select("id"), arcs, k)
+        before, walks = _walks_near(table, named, k)
         changed = ~old.eqNullSafe(new)
     else:
-        walks = stage(_walks_across(added, arcs, k)).frame
-        scope, changed = walks.select(*_PAIR), old.isNull() | (new < old)
-        distances = distances.where(F.col("id") < F.col("neighbor"))
-
-    before = distances.join(scope, scope.columns, "left_semi").toDF("src", "dst", "old_distance")
+        walks = stage(_walks_across(table, named, k)).frame
+        before, changed = table.read(matching=walks.select(*_PAIR)), old.isNull() | (new < old)
     return (
-        before.unionByName(walks.toDF("src", "dst", "new_distance"), allowMissingColumns=True)
+        before.toDF("src", "dst", "old_distance")
+        .unionByName(walks.toDF("src", "dst", "new_distance"), allowMissingColumns=True)
         .groupBy(*sorted_ends())
         .agg(*[F.min(name).alias(name) for name in ("old_distance", "new_distance")])
         .where(changed)
@@ -129,10 +131,29 @@ def change_effect() -> Column:
     )
 
 
-def _extender(arcs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _around(table: KeyedTable, ids: DataFrame, radius: int, k: int) -> DataFrame:
+    """``ids`` and the vertices that were within ``radius`` hops of them, as the table has them.
+
+    Both ends of every changed edge are among ``ids``, so no change brings another vertex as near.
+    """
+    for hops in range(radius, 0, -k):
+        near = table.read(matching=ids).where(F.col("distance") <= hops).select("neighbor")
+        ids = stage(ids.union(near).distinct()).lookup
+    return ids
+
+
+def _new_arcs(table: KeyedTable, named: Staged, senders: DataFrame) -> Staged:
+    """The arcs that leave ``senders`` once the ``named`` changes are made."""
+    stored = table.read(matching=senders).where(F.col("distance") == 1)
+    unchanged = stored.join(named.lookup, _PAIR, "left_anti").select(*_PAIR)
+    return stage(unchanged.union(named.frame.where("present").select(*_PAIR)))
+
+
+def _extender(arcs: Staged) -> Callable[[DataFrame], DataFrame]:
     """A function that moves the ``neighbor`` end of each ``(id, neighbor)`` walk one edge on."""
-    outgoing = arcs.toDF("neighbor", "onward")
-    hubs = HotKeys.find(outgoing, ["neighbor"], HUB_SHARD_ROWS)
+    outgoing, hubs = arcs.frame.toDF("neighbor", "onward"), HotKeys(("neighbor",))
+    if arcs.rows > HUB_SHARD_ROWS:
+        hubs = HotKeys.find(outgoing, ["neighbor"], HUB_SHARD_ROWS)
 
     def extend(walks: DataFrame) -> DataFrame:
         longer = hubs.spread_join(walks, outgoing, "onward").where(F.col("id") != F.col("onward"))
@@ -141,29 +162,28 @@ def _extender(arcs: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return extend
 
 
-def _walks_across(added: DataFrame, arcs: DataFrame, k: int) -> DataFrame:
+def _walks_across(table: KeyedTable, named: Staged, k: int) -> DataFrame:
     """Per pair, lesser id first, its shortest walk of up to ``k`` hops over an added edge."""
-    extend, walks = _extender(arcs), [added]
+    relays = _around(table, named.lookup.select("id"), k - 2, k)
+    extend, walks = _extender(_new_arcs(table, named, relays)), [named.frame.select(*_PAIR)]
     for _ in range(k - 1):
         walks.append(extend(walks[-1].select(both_ways(*_PAIR)).distinct()))
     pairs = _numbered(walks).toDF("src", "dst", "distance").groupBy(*sorted_ends())
     return pairs.agg(F.min("distance")).toDF(*_PAIR, "distance")
 
 
-def _walks_near(touched: DataFrame, arcs: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """The vertices to search again, and all their walks of at most ``k`` hops.
+def _walks_near(table: KeyedTable, named: Staged, k: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the vertices to search again, and all their walks of up to ``k`` hops.
 
     Such a walk over a changed edge has an end within (k - 1) // 2 hops of that edge. Only those
     ends are searched; the rows of the other ends follow by symmetry.
     """
-    extend, starts = _extender(arcs), touched
-    for _ in range((k - 1) // 2):
-        around = arcs.join(starts, "id", "left_semi").select("neighbor")
-        starts = stage(starts.union(around).distinct()).lookup
-    walks = [arcs.join(starts, "id", "left_semi")]
+    starts = _around(table, named.lookup.select("id"), (k - 1) // 2, k)
+    arcs = _new_arcs(table, named, _around(table, starts, k - 1, k))
+    extend, walks = _extender(arcs), [arcs.frame.join(starts, "id", "left_semi")]
     for hop in range(1, k):
         walks.append(extend(walks[-1].distinct() if hop > 1 else walks[-1]))
-    return starts, _numbered(walks)
+    return table.read(matching=starts), _numbered(walks)
 
 
 def _numbered(walks: list[DataFrame]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Parquet tables that change in all-or-nothing steps.
 
 Every step is a new subfolder, visible once Spark has marked its write complete. Nothing is
-overwritten or deleted, so a stop midway leaves the previous state, and a step that is repeated
-under the same number is skipped. A table has one writer at a time.
+overwritten, so a stop midway leaves the previous state, and a step that is repeated under the same
+number is skipped. A table has one writer at a time. A process removes superseded steps only if it
+wrote them itself; those of earlier runs are left to the table's owner.
 """
 
 from __future__ import annotations
@@ -16,18 +17,23 @@ from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hopspan.sources.filesystem import exists, subfolders
+from hopspan.plans.staging import measure
+from hopspan.sources.filesystem import exists, resolve, size_in_bytes, subfolders
 
-DELTAS_PER_SNAPSHOT = 8
+DELTAS_PER_COMPACTION = 8
+# A snapshot is rewritten only once the changes on top of it have grown to this share of its size.
+REWRITE_SHARE = 0.5
 
 _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+_written_in_this_run: set[str] = set()
+
 
 class Span(NamedTuple):
     """A range of whole numbers, both ends included."""
@@ -76,9 +82,13 @@ class _SteppedFolder:
                 last_version = step.version
                 yield step
 
-    def _write(self, rows: DataFrame, version: int, kind: str, span: Span | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, span: Span | None, by: str | None = None
+    ) -> str:
         suffix = "_".join([uuid.uuid4().hex, *map(str, span or ())])
-        rows.write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/{version:08d}-{kind}-{suffix}")
+        path = f"{self.path}/{version:08d}-{kind}-{suffix}"
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=by)
+        return path
 
     def _read(self, steps: Iterable[Step]) -> DataFrame:
         return _read_steps(self.spark, self.schema, steps)
@@ -111,35 +121,37 @@ class AppendTable(_SteppedFolder):
 class KeyedTable(_SteppedFolder):
     """A table with one row per key that takes upserts and deletes.
 
-    A change writes only the changed rows, and readers lay them over the last snapshot. After
-    ``DELTAS_PER_SNAPSHOT`` changes the next one writes a full snapshot, which keeps reads cheap.
+    A change writes only the changed rows, as a delta that readers lay over the last snapshot. Every
+    ``DELTAS_PER_COMPACTION`` deltas are merged into one, and the snapshot is rewritten only when
+    they have grown large beside it. Snapshots and merged deltas are partitioned by the hash of the
+    first key into one part per core of the cluster, and their span says how many parts that was.
+    A table without ``keys`` has no parts, and can only be replaced as a whole.
     """
 
     keys: tuple[str, ...]
 
     def read(self, as_of: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those after step ``as_of``.
+        """The current rows, or those after step ``as_of`` if that has not been expired.
 
-        ``matching`` holds some of the key columns. Only rows that agree with one of its rows are
-        returned, and the others are dropped at the scan.
+        ``matching`` holds the first key column and maybe others. Only rows that agree with one of
+        its rows are returned, and only the parts that can hold them are scanned.
         """
         snapshot, deltas = self._live_steps(as_of)
-        base = self._read(snapshot)
+        parts = self._parts_holding(matching, snapshot + deltas)
+        base = self._scan(snapshot[0], self.schema, parts) if snapshot else self._read([])
         if not deltas:
             return _restrict(base, matching)
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean")
-        layers = [reader.parquet(s.path).withColumn("step", F.lit(s.version)) for s in deltas]
-        changes = reduce(DataFrame.unionByName, layers)
+        changes = self._changes(deltas, parts)
         if matching is not None:
             history = changes.unionByName(base, allowMissingColumns=True)
-            return self._survivors(_restrict(history, matching)).select(*base.columns)
-        upserts = self._survivors(changes) if len(deltas) > 1 else changes.where(~F.col("deleted"))
+            return _live(self._latest(_restrict(history, matching))).select(*base.columns)
+        upserts = _live(self._latest(changes) if len(deltas) > 1 else changes)
         return self._overlay(base, changes, upserts)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, as step ``version`` or as the next step."""
         if (version := self._claim(version)) is not None:
-            self._write(rows, version, "snapshot")
+            self._write_whole(rows, version, "snapshot")
 
     def apply(self, changes: DataFrame, version: int | None = None, compact: bool = False) -> None:
         """Upsert ``changes``, one row per key; a true ``deleted`` column removes the key instead.
@@ -151,11 +163,73 @@ class KeyedTable(_SteppedFolder):
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         snapshot, deltas = self._live_steps()
-        if compact or not snapshot or len(deltas) >= DELTAS_PER_SNAPSHOT:
-            rows = self._overlay(self.read(), changes, changes.where(~F.col("deleted")))
-            self._write(rows, version, "snapshot")
+        due = len(deltas) >= DELTAS_PER_COMPACTION
+        outgrown = due and self._size(deltas) >= REWRITE_SHARE * self._size(snapshot)
+        if compact or outgrown or not snapshot:
+            rows = self._overlay(self.read(), changes, _live(changes))
+            self._write_whole(rows, version, "snapshot")
+        elif due:
+            newest = changes.withColumn("step", F.lit(version))
+            history = self._changes(deltas, {}).unionByName(newest)
+            self._write_whole(self._latest(history), version, "merged")
         else:
-            self._write(changes, version, "delta")
+            _written_in_this_run.add(self._write(changes, version, "delta", None))
+
+    def has_deltas(self) -> bool:
+        """Whether the live files may still hold rows that have been replaced or deleted."""
+        return bool(self._live_steps()[1])
+
+    def expire(self) -> list[str]:
+        """Remove the superseded steps that this process wrote, and return the paths of all others.
+
+        Those are no longer read either, and the table's owner can delete them at any time.
+        """
+        live = {step.path for steps in self._live_steps() for step in steps}
+        superseded = {f"{self.path}/{name}" for name in subfolders(self.spark, self.path)} - live
+        own = superseded & _written_in_this_run
+        for path in own:
+            filesystem, location = resolve(self.spark, path)
+            filesystem.delete(location, True)
+            _written_in_this_run.remove(path)
+        return sorted(superseded - own)
+
+    def _write_whole(self, rows: DataFrame, version: int, kind: str) -> None:
+        """Write a step that supersedes others. Those stay for their readers until the next one."""
+        self.expire()
+        parts, by = None, None
+        if self.keys:
+            parts, by = Span(0, self.spark.sparkContext.defaultParallelism - 1), "part"
+            rows = rows.withColumn(by, self._part(parts)).hint("rebalance", by)
+        _written_in_this_run.add(self._write(rows, version, kind, parts, by))
+
+    def _part(self, parts: Span) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(parts.high + 1))
+
+    def _parts_holding(
+        self, matching: DataFrame | None, steps: list[Step]
+    ) -> dict[Span, list[int]]:
+        """For each way in which ``steps`` are partitioned, the parts that ``matching`` touches."""
+        spans = {f"of_{step.span.high}": step.span for step in steps if step.span}
+        if matching is None or not spans:
+            return {}
+        touched = {name: F.collect_set(self._part(span)) for name, span in spans.items()}
+        return {spans[name]: list(parts) for name, parts in measure(matching, **touched).items()}
+
+    def _scan(self, step: Step, schema: str, parts: dict[Span, list[int]]) -> DataFrame:
+        if step.span is None:
+            return self.spark.read.schema(schema).parquet(step.path)
+        rows = self.spark.read.schema(f"{schema}, part bigint").parquet(step.path)
+        if step.span in parts:
+            rows = rows.where(F.col("part").isin(parts[step.span]))
+        return rows.drop("part")
+
+    def _changes(self, deltas: list[Step], parts: dict[Span, list[int]]) -> DataFrame:
+        schema = f"{self.schema}, deleted boolean"
+        layers = [self._scan(s, schema, parts).withColumn("step", F.lit(s.version)) for s in deltas]
+        return reduce(DataFrame.unionByName, layers)
+
+    def _size(self, steps: list[Step]) -> int:
+        return sum(size_in_bytes(self.spark, step.path) for step in steps)
 
     def _claim(self, version: int | None) -> int | None:
         """The number to write under, or None if the table has already taken that step."""
@@ -165,19 +239,19 @@ class KeyedTable(_SteppedFolder):
         return version if version > latest else None
 
     def _live_steps(self, as_of: float = math.inf) -> tuple[list[Step], list[Step]]:
-        """The last snapshot, if there is one, and the deltas after it."""
+        """The last snapshot, if there is one, and the deltas after it that are not yet merged."""
         deltas = []
         for step in self.steps(lambda step: step.version <= as_of):
             if step.kind == "snapshot":
                 return [step], deltas
-            deltas.append(step)
+            if not deltas or deltas[-1].kind != "merged":
+                deltas.append(step)
         return [], deltas
 
-    def _survivors(self, history: DataFrame) -> DataFrame:
-        """The row of each key's last ``step``, unless that step deleted the key."""
+    def _latest(self, history: DataFrame) -> DataFrame:
+        """The row of each key's last ``step``."""
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("step")))
-        latest = history.withColumn("age", age).where(F.col("age") == 1)
-        return latest.where(~F.col("deleted").eqNullSafe(True))
+        return history.withColumn("age", age).where(F.col("age") == 1).drop("age", "step")
 
     def _overlay(self, base: DataFrame, changes: DataFrame, upserts: DataFrame) -> DataFrame:
         kept = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
@@ -215,6 +289,10 @@ def _read_steps(spark: SparkSession, schema: str, steps: Iterable[Step]) -> Data
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("deleted").eqNullSafe(True))
+
+
 def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
     if matching is None:
         return rows

@@ -12,6 +12,7 @@ from hopspan.operators.edges import distinct_edges, undirected_edges, usable_edg
 from hopspan.operators.graph import Graph
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.separation import PairSearch
+from hopspan.plans.skew import fan_out_join
 from hopspan.plans.staging import stage
 from hopspan.sources.edge_files import split_edge_lines
 from hopspan.sources.stored import AppendTable, KeyedTable
@@ -95,13 +96,15 @@ class CurrentDistances(_ChangeFeedJob):
 class GrowingComponents(StreamJob):
     """``(id, component, component_size)`` for a stream of edges.
 
-    A batch is solved on the graph between the stored components that it touches.
+    A batch is solved on the graph between the stored components that it touches. The rows are
+    stored by id and also by component, so that both lookups read only the parts that they need.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "id string, component string, component_size bigint"
         self._members = KeyedTable(spark, f"{folder}/components", schema, ("id",))
+        self._rosters = KeyedTable(spark, f"{folder}/rosters", schema, ("component", "id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_edges(stream)
@@ -109,10 +112,14 @@ class GrowingComponents(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         placed = stage(self._place(batch.select(each_end()))).frame
         moves = stage(self._merge(batch, placed))
-        everyone = self._members.read().unionByName(placed.where("new").drop("new"))
-        moved = everyone.join(moves.lookup, "component").select(
-            "id", F.col("merged").alias("component"), F.col("merged_size").alias("component_size")
+        stored = self._rosters.read(as_of=version - 1, matching=moves.lookup.select("component"))
+        affected = stage(stored.unionByName(placed.where("new").drop("new"))).frame
+        moving = stage(fan_out_join(moves.frame, affected, ["component"], spread_by="id")).frame
+        moved = moving.selectExpr("id", "merged AS component", "merged_size AS component_size")
+        left = moving.where("component != merged").select(
+            *moved.columns, F.lit(True).alias("deleted")
         )
+        self._rosters.apply(moved.withColumn("deleted", F.lit(False)).unionByName(left), version)
         self._members.apply(moved, version)
 
     def result(self) -> DataFrame:

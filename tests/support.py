@@ -24,11 +24,12 @@ TINY_LIMITS = {
     "hopspan.operators.intersections.SET_SHARD_ROWS": 20,
     "hopspan.operators.maintenance.HUB_SHARD_ROWS": 6,
     "hopspan.operators.separation.COPIED_MEMBERS": 12,
+    "hopspan.operators.separation.PAIRS_PER_END_SHARD": 3,
     "hopspan.operators.propagation.SENDER_SHARD_ROWS": 20,
     "hopspan.operators.selection.SHORTLIST": 24,
     "hopspan.plans.skew.FAN_OUT_SHARD_ROWS": 4,
     "hopspan.plans.staging.BROADCAST_ROWS": 10,
-    "hopspan.sources.stored.DELTAS_PER_SNAPSHOT": 2,
+    "hopspan.sources.stored.DELTAS_PER_COMPACTION": 2,
 }
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from hopspan.jobs.maintenance import distance_table_apply_changes, reach_snapshots
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.resumable import StoredSearch
+from hopspan.plans.staging import stage
 from hopspan.sources.stored import AppendTable, KeyedTable, Span
 from tests.odd_tables import write_tables
 from tests.support import (
@@ -33,7 +36,7 @@ def files_in(folder):
 
 
 def test_upserts_and_deletes_apply_in_order_across_a_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("hopspan.sources.stored.DELTAS_PER_SNAPSHOT", 3)
+    monkeypatch.setattr("hopspan.sources.stored.DELTAS_PER_COMPACTION", 3)
     table, states = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",)), []
     before_compaction = [dict(a=1, b=1), dict(a=2, c=2), dict(a=None), dict(a=4, x=None)]
     for step in [*before_compaction, dict(b=None), dict(c=6)]:
@@ -118,18 +121,88 @@ def test_adding_the_same_edges_again_writes_nothing(spark, tmp_path):
     assert files_in(tmp_path) == before
 
 
-def test_a_purge_leaves_no_trace_in_the_live_files(spark, tmp_path):
+def ids_on_disk(folder):
+    tables = [pq.read_table(file, partitioning=None) for file in folder.rglob("*.parquet")]
+    return {
+        vertex
+        for table in tables
+        for end in ("id", "neighbor")
+        for vertex in table[end].to_pylist()
+    }
+
+
+def test_a_purge_leaves_no_trace_in_any_file(spark, tmp_path):
     table = DistanceTable(spark, str(tmp_path), 2)
-    table.initialize(edge_frame(spark, "a-x x-b b-c"))
+    table.initialize(edge_frame(spark, "a-x x-b"))
+    table.add_edges(edge_frame(spark, "b-c"))
     losses = rows_of(table.purge(id_frame(spark, "x")))
     assert sorted(losses) == [("a", 1, 1, 0), ("b", 1, 1, 1), ("c", 1, 0, 1)]
-    live = spark.read.parquet(str(max(tmp_path.iterdir())))
-    assert sorted(rows_of(live)) == sorted(rows_of(table.read())) == [("b", "c", 1), ("c", "b", 1)]
+    assert sorted(rows_of(table.read())) == [("b", "c", 1), ("c", "b", 1)]
+    assert ids_on_disk(tmp_path) == {"b", "c"}
     before = files_in(tmp_path)
     assert table.purge(id_frame(spark, "x")).isEmpty()
     assert files_in(tmp_path) == before
 
 
+def test_a_purge_that_stopped_before_its_expiry_is_finished_by_the_next(
+    spark, tmp_path, monkeypatch
+):
+    table = DistanceTable(spark, str(tmp_path), 2)
+    table.initialize(edge_frame(spark, "a-x b-c"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        apply = KeyedTable.apply
+        patch.setattr(KeyedTable, "apply", lambda *arguments: (apply(*arguments), 1 / 0))
+        table.purge(id_frame(spark, "x"))
+    assert "x" in ids_on_disk(tmp_path)
+    DistanceTable(spark, str(tmp_path), 2).purge(id_frame(spark, "x"))
+    assert ids_on_disk(tmp_path) == {"b", "c"}
+
+
+def test_a_purge_names_but_keeps_the_steps_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    table = DistanceTable(spark, str(tmp_path), 2)
+    table.initialize(edge_frame(spark, "a-x b-c"))
+    (earlier,) = tmp_path.iterdir()
+    monkeypatch.setattr("hopspan.sources.stored._written_in_this_run", set())
+    with pytest.warns(UserWarning, match=earlier.name):
+        table.purge(id_frame(spark, "x"))
+    assert ids_on_disk(earlier) == {"a", "x", "b", "c"}
+    assert ids_on_disk(max(tmp_path.iterdir())) == {"b", "c"}
+
+
+@pytest.mark.parametrize("present", [True, False])
+def test_one_changed_edge_stages_only_its_surroundings(spark, tmp_path, monkeypatch, present):
+    edges, edge, staged = chain(2000), ("v00500", "v01500" if present else "v00501"), []
+    table = DistanceTable(spark, str(tmp_path), 3)
+    table.initialize(edge_frame(spark, edges))
+
+    def recording(rows, **metrics):
+        staged.append(stage(rows, **metrics))
+        return staged[-1]
+
+    monkeypatch.setattr("hopspan.operators.maintenance.stage", recording)
+    table.apply(frame(spark, [(*edge, present)], "src string, dst string, present boolean"))
+    assert 0 < sum(step.rows for step in staged) < 100
+    assert sorted(rows_of(table.read())) == distance_rows(set(edges) ^ {edge}, 3, least=1)
+
+
+def test_a_lookup_scans_one_part_and_small_changes_never_rewrite_the_rest(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr("hopspan.sources.stored.DELTAS_PER_COMPACTION", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    (snapshot,) = tmp_path.iterdir()
+    for value in (1, 2, None, 4, 5, 6, 7):
+        table.apply(frame(spark, [("42", value, value is None)], CHANGES))
+        found = table.read(matching=frame(spark, [("42",)], "key string"))
+        assert rows_of(found) == ([("42", value)] if value else [])
+    found.explain("formatted")
+    assert len(re.findall(r"PartitionFilters: .*\(part#\d+L = \d+\)", capsys.readouterr().out)) >= 2
+    assert list(tmp_path.glob("*-snapshot-*")) == [snapshot]
+    assert [len(list(step.glob("part=*"))) for step in tmp_path.glob("*-merged-*")] == [1, 1]
+    assert table.versions() == [0, 5, 6, 7] and table.read().count() == 20_000
+
+
 def test_a_feed_applied_twice_changes_nothing_the_second_time(spark, small_tables, tmp_path):
     assert not distance_table_apply_changes(spark, small_tables, str(tmp_path)).isEmpty()
     assert distance_table_apply_changes(spark, small_tables, str(tmp_path)).isEmpty()
