@@ -7,6 +7,7 @@ from hopspan.operators.neighborhoods import (
     distance_maps,
     hop_distances,
     neighbor_lists,
+    neighborhood_maps,
     neighborhoods,
     source_distances,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "hop_distances",
     "merge_distances",
     "neighbor_lists",
+    "neighborhood_maps",
     "neighborhoods",
     "read_edge_list",
     "read_neighborhoods",

@@ -6,9 +6,8 @@ from pyspark.sql import SparkSession
 
 from hopspan.operators.neighborhoods import neighborhoods
 from hopspan.operators.rings import require_bound
-from hopspan.plans.staging import staging_scope
+from hopspan.plans.staging import publishing, stage, staging_scope
 from hopspan.sources.edge_files import read_edge_list
-from hopspan.sources.filesystem import require_absent
 from hopspan.sources.neighborhood_files import write_neighborhoods
 
 
@@ -25,15 +24,13 @@ def run_neighborhood_job(
 
     Lines that give no edge go to ``quarantine_path``, by default ``<output_path>.rejected``; with
     ``strict`` the first one fails the job instead. If an output path exists, the job fails before
-    it writes anything. Its intermediate tables are removed when it ends.
+    it writes anything. Both outputs appear only when the job is done, so one that failed can be run
+    again as it was. Its intermediate tables are removed when it ends.
     """
     require_bound(k)
-    require_absent(spark, output_path)
-    if strict:
-        quarantine_path = None
-    else:
-        quarantine_path = quarantine_path or f"{output_path.rstrip('/')}.rejected"
-        require_absent(spark, quarantine_path)
-    with staging_scope(spark):
-        edges = read_edge_list(spark, input_path, quarantine_path)
-        write_neighborhoods(neighborhoods(edges, k), output_path, include_distance)
+    quarantine = [] if strict else [quarantine_path or f"{output_path.rstrip('/')}.rejected"]
+    with staging_scope(spark), publishing(spark, *quarantine, output_path) as (*rejected, output):
+        edges = read_edge_list(spark, input_path, *rejected)
+        if strict:
+            edges = stage(edges).frame
+        write_neighborhoods(neighborhoods(edges, k), output, include_distance)

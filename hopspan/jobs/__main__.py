@@ -41,12 +41,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=available, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder of input tables")
     parser.add_argument("result_path", help="the table to create")
-    parser.add_argument("--output-dir", help="where a job that writes keeps its files and tables")
+    parser.add_argument(
+        "--output-dir",
+        help="where a job that writes keeps its files and tables; by default RESULT_PATH.outputs",
+    )
     options = parser.parse_args(argv)
 
     job = available[options.job]
-    extra = {"output_dir": options.output_dir} if options.output_dir else {}
-    if extra and "output_dir" not in inspect.signature(job).parameters:
+    extra = {}
+    if "output_dir" in inspect.signature(job).parameters:
+        extra["output_dir"] = options.output_dir or f"{options.result_path.rstrip('/')}.outputs"
+    elif options.output_dir:
         parser.error(f"{options.job} writes nothing but its result")
     spark = SparkSession.builder.appName(f"hopspan {options.job}").getOrCreate()
     require_absent(spark, options.result_path)

@@ -11,7 +11,8 @@ from hopspan.operators.landmarks import Landmarks, distance_bounds
 from hopspan.operators.paths import shortest_routes
 from hopspan.operators.separation import answer_requests
 from hopspan.operators.structure import mutual_scores
-from hopspan.sources.tables import load_table, publish
+from hopspan.sources.filesystem import exists
+from hopspan.sources.tables import build_table, load_table
 
 
 def pair_separation(spark: SparkSession, data_dir: str, default_bound: int = 2) -> DataFrame:
@@ -45,9 +46,12 @@ def landmark_distance_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each account's contact distance to every service account, with the next step there."""
-    graph = load_graph(spark, data_dir, "contacts")
-    landmarks = Landmarks.among(graph, load_table(spark, data_dir, "service_accounts"))
-    return publish(landmarks.trees(), f"{output_folder(spark, output_dir)}/trees")
+
+    def trees() -> DataFrame:
+        graph = load_graph(spark, data_dir, "contacts")
+        return Landmarks.among(graph, load_table(spark, data_dir, "service_accounts")).trees()
+
+    return build_table(spark, f"{output_folder(spark, output_dir)}/trees", trees)
 
 
 def landmark_pair_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +65,21 @@ def distance_label_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store labels ``(id, center, distance)`` that give any exact contact distance by lookup."""
-    labels = build_labels(load_graph(spark, data_dir, "contacts"))
-    return publish(labels, f"{output_folder(spark, output_dir)}/labels")
+    path = f"{output_folder(spark, output_dir)}/labels"
+    return build_table(spark, path, lambda: build_labels(load_graph(spark, data_dir, "contacts")))
 
 
 def indexed_pair_distances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The exact contact distance of each requested pair, without a bound, from the label index."""
-    labels = distance_label_index(spark, data_dir, output_dir)
+    """The exact contact distance of each requested pair, without a bound, from the label index.
+
+    The index stored in ``output_dir`` is used as it is. Only if there is none is one built.
+    """
+    folder = output_folder(spark, output_dir)
+    if not exists(spark, f"{folder}/labels"):
+        distance_label_index(spark, data_dir, folder)
+    labels = spark.read.parquet(f"{folder}/labels")
     return label_distances(labels, _requests(spark, data_dir)).select("request_id", "distance")
 
 

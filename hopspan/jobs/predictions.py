@@ -15,7 +15,7 @@ from hopspan.models.fakes import predict_fakes
 from hopspan.models.invites import predict_acceptance
 from hopspan.models.roles import assign_roles, describe_roles
 from hopspan.operators.reach import reach_by_hop
-from hopspan.sources.tables import load_table, publish
+from hopspan.sources.tables import build_table, load_table
 
 TRAINING_CUTOFF = date(2025, 3, 1)
 RECENT_JOINERS_FROM = date(2024, 1, 1)
@@ -69,8 +69,10 @@ def vertex_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dimensions: int = 16
 ) -> DataFrame:
     """Store a short vector per account in which nearness stands for few friendships."""
-    vectors = embed_vertices(load_graph(spark, data_dir, "friendships"), dimensions)
-    return publish(vectors, f"{output_folder(spark, output_dir)}/embeddings")
+    path = f"{output_folder(spark, output_dir)}/embeddings"
+    return build_table(
+        spark, path, lambda: embed_vertices(load_graph(spark, data_dir, "friendships"), dimensions)
+    )
 
 
 def reach_role_clusters(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.operators.components import deep_rings
 from hopspan.operators.edges import edges_among, usable_edges, vertex_ids
 from hopspan.operators.graph import Graph
-from hopspan.operators.rings import RingSearch, require_bound, ring_lists, ring_pairs
+from hopspan.operators.rings import RingSearch, require_bound, ring_lists, ring_maps, ring_pairs
 from hopspan.plans.staging import stage
 
 # From this bound on, finding the components first costs less than the hops that it saves.
@@ -47,6 +47,14 @@ def hop_distances(
     return ring_pairs(RingSearch(graph).rings(k) if k < DEEP_SEARCH_HOPS else deep_rings(graph, k))
 
 
+def neighborhood_maps(
+    edges: DataFrame, k: int, vertices: DataFrame | None = None, strict: bool = False
+) -> DataFrame:
+    """The ``distance_maps`` of ``neighborhoods``, straight from the search and without a sort."""
+    graph = _search_graph(edges, k, vertices, strict)
+    return RingSearch(graph).maps(k) if k < DEEP_SEARCH_HOPS else ring_maps(deep_rings(graph, k))
+
+
 def source_distances(edges: DataFrame, sources: DataFrame, k: int) -> DataFrame:
     """The rows of ``hop_distances`` whose ``id`` is in ``sources``, without computing the rest."""
     return ring_pairs(RingSearch(Graph.from_edges(edges), sources).rings(k))
@@ -57,22 +65,32 @@ def neighbor_lists(distances: DataFrame) -> DataFrame:
 
     An id whose only row is about itself gets empty lists.
     """
-    entry = F.struct(
-        F.col("neighbor").alias("friends"), F.col("distance").cast("smallint").alias("distances")
-    )
-    others = F.collect_list(F.when(F.col("neighbor") != F.col("id"), entry))
     grouped = distances.repartitionByRange("id").groupBy("id")
-    lists = grouped.agg(F.sort_array(others).alias("entries")).sortWithinPartitions("id")
+    lists = grouped.agg(F.sort_array(_other_entries()).alias("entries")).sortWithinPartitions("id")
     return lists.select("id", "entries.friends", "entries.distances")
 
 
-def distance_maps(lists: DataFrame) -> DataFrame:
-    """Turn neighbor lists into ``(id, friends)``: a map from vertex to hops, with self at 0."""
+def distance_maps(distances: DataFrame) -> DataFrame:
+    """``(id, friends)``: a map from vertex to hops, with self at 0.
+
+    ``distances`` is either neighbor lists or a flat table with one row per pair.
+    """
+    lists = distances
+    if "neighbor" in distances.columns:
+        lists = distances.groupBy("id").agg(_other_entries().alias("entries"))
+        lists = lists.select("id", "entries.friends", "entries.distances")
     vertices = F.concat(F.array("id"), "friends")
     hops = F.concat(F.array(F.lit(0).cast("smallint")), "distances")
     return lists.select("id", F.map_from_arrays(vertices, hops).alias("friends"))
 
 
+def _other_entries() -> Column:
+    entry = F.struct(
+        F.col("neighbor").alias("friends"), F.col("distance").cast("smallint").alias("distances")
+    )
+    return F.collect_list(F.when(F.col("neighbor") != F.col("id"), entry))
+
+
 def _search_graph(edges: DataFrame, k: int, vertices: DataFrame | None, strict: bool) -> Graph:
     require_bound(k)
     if vertices is None:

@@ -128,9 +128,15 @@ class RingSearch:
         if not unfinished:
             return ring_lists(self.rings(k), sum(level.size for level in levels))
         chunks, width = self._next_chunks(levels)
-        settled = _settle(chunks.repartitionByRange(width, "id"), ["id"], k)
-        rings = F.array_append("known", F.struct(F.lit(k).alias("distance"), "members"))
-        return _aligned_lists(settled.select("id", rings.alias("rings")))
+        return _aligned_lists(_balls(chunks.repartitionByRange(width, "id"), k))
+
+    def maps(self, k: int) -> DataFrame:
+        """The ``ring_maps`` of ``rings(k)``, with the last hop and the grouping in one shuffle."""
+        levels, unfinished = self._prepare(k)
+        if not unfinished:
+            return ring_maps(self.rings(k))
+        chunks, width = self._next_chunks(levels)
+        return _maps(_balls(chunks.repartition(width, "id"), k))
 
     def _prepare(self, k: int) -> tuple[list[Level], bool]:
         """The staged levels within ``k`` hops, and whether hop ``k`` itself is still to be done."""
@@ -205,17 +211,42 @@ def ring_pairs(rings: DataFrame) -> DataFrame:
 def ring_lists(rings: DataFrame, size: int) -> DataFrame:
     """Rings with ``size`` members in all as ``(id, friends, distances)``, sorted by id."""
     ranged = rings.repartitionByRange(partitions_for(rings.sparkSession, size), "id")
+    return _aligned_lists(_gather(ranged))
+
+
+def ring_maps(rings: DataFrame) -> DataFrame:
+    """Rings as ``(id, friends)``: a map from vertex to hops, with the id itself at 0."""
+    return _maps(_gather(rings.repartition("id")))
+
+
+def _gather(rings: DataFrame) -> DataFrame:
     others = F.when(F.col("distance") > 0, F.struct("distance", "members"))
-    return _aligned_lists(ranged.groupBy("id").agg(F.collect_list(others).alias("rings")))
+    return rings.groupBy("id").agg(F.collect_list(others).alias("rings"))
 
 
-def _aligned_lists(balls: DataFrame) -> DataFrame:
-    """Turn range-partitioned ``(id, rings)`` into sorted rows of two aligned, sorted arrays."""
+def _balls(chunks: DataFrame, distance: int) -> DataFrame:
+    """``(id, rings)``: the known rings, and the one that the offers at ``distance`` give."""
+    rings = F.array_append("known", F.struct(F.lit(distance).alias("distance"), "members"))
+    return _settle(chunks, ["id"], distance).select("id", rings.alias("rings"))
+
+
+def _hops_of_members() -> Column:
     hops = F.transform(
         "rings", lambda ring: F.array_repeat(ring.distance.cast("smallint"), F.size(ring.members))
     )
+    return F.flatten(hops)
+
+
+def _maps(balls: DataFrame) -> DataFrame:
+    vertices = F.concat(F.array("id"), F.flatten("rings.members"))
+    hops = F.concat(F.array(F.lit(0).cast("smallint")), _hops_of_members())
+    return balls.select("id", F.map_from_arrays(vertices, hops).alias("friends"))
+
+
+def _aligned_lists(balls: DataFrame) -> DataFrame:
+    """Turn range-partitioned ``(id, rings)`` into sorted rows of two aligned, sorted arrays."""
     entries = F.arrays_zip(
-        F.flatten("rings.members").alias("friends"), F.flatten(hops).alias("distances")
+        F.flatten("rings.members").alias("friends"), _hops_of_members().alias("distances")
     )
     zipped = balls.sortWithinPartitions("id").select("id", F.sort_array(entries).alias("entries"))
     return zipped.select("id", "entries.friends", "entries.distances")

@@ -42,8 +42,12 @@ def merge_distances(current: DataFrame, *candidates: DataFrame) -> DataFrame:
     )
 
 
-def expand_hop(state: DataFrame, graph: Graph) -> DataFrame:
-    """The state one hop later: each vertex offers its updated entries, plus 1, to its neighbors."""
+def expand_hop(state: DataFrame, edges: DataFrame | Graph) -> DataFrame:
+    """The state one hop later: each vertex offers its updated entries, plus 1, to its neighbors.
+
+    For several hops, pass a ``Graph``, so that they share the work of grouping the edges.
+    """
+    graph = edges if isinstance(edges, Graph) else Graph.from_edges(edges)
     fresh = state.where("updated").select("id", "neighbor", F.col("distance").cast("int"))
     return merge_distances(state, graph.send(fresh).withColumn("distance", F.col("distance") + 1))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hopspan.functions import edge_text
 from hopspan.functions.pairs import has_both_ends, sorted_ends
+from hopspan.plans.staging import stage
 from hopspan.sources.filesystem import require_absent
 
 EDGE_SCHEMA = "src string, dst string"
@@ -31,8 +32,7 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
 
 def split_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges that ``lines`` give, and the parsed lines that give none."""
-    parsed = parse_edge_lines(lines)
-    return parsed.where(has_both_ends()).select("src", "dst"), parsed.where(~has_both_ends())
+    return _split_parsed(parse_edge_lines(lines))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,13 +43,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_edge_list(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """The edges ``(src, dst)`` in the files at ``path``. Fields after the second are ignored.
 
-    Lines with a missing or empty end are written to ``quarantine_path``. Without one the read is
-    strict: the first such line fails the action that meets it.
+    Lines with a missing or empty end are written to ``quarantine_path``, and the text is parsed
+    only once. Without one the read is strict: the first such line fails the action that meets it.
     """
     lines = read_lines(spark, path)
     if quarantine_path is None:
         return parse_edge_lines(lines).select(_required("src"), _required("dst"))
-    edges, rejected = split_edge_lines(lines)
+    edges, rejected = _split_parsed(stage(_without_good_lines(parse_edge_lines(lines))).frame)
     rejected.write.parquet(quarantine_path)
     return edges
 
@@ -85,6 +85,14 @@ def audit_edge_lines(lines: DataFrame) -> DataFrame:
     return counts.withColumn("passes", malformed == 0)
 
 
+def _split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return parsed.where(has_both_ends()).select("src", "dst"), parsed.where(~has_both_ends())
+
+
+def _without_good_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line", F.when(~has_both_ends(), F.col("line")))
+
+
 def _required(end: str) -> Column:
     problem = F.concat(F.lit("edge line with a missing or empty end: "), F.col("line"))
     return F.when(has_both_ends(), F.col(end)).otherwise(F.raise_error(problem)).alias(end)

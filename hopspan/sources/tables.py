@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hopspan.plans.staging import publishing, staging_scope
+
 SCHEMAS = {
     "account_reviews": "id string, is_fake boolean, reviewed_at timestamp_ntz",
     "alias_links": "src string, dst string",
@@ -46,3 +50,13 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table. Fails if ``path`` exists."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def build_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``publish`` for the rows of ``build``, whose intermediate tables are then removed.
+
+    Nothing is at ``path`` until the table is complete.
+    """
+    with staging_scope(spark), publishing(spark, path) as (draft,):
+        (rows := build()).write.parquet(draft)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from hopspan import (
+    file_job,
     neighborhoods,
     read_edge_list,
     read_neighborhoods,
@@ -134,3 +135,17 @@ def test_neighborhood_files_load_back_into_the_distance_table(spark, tmp_path):
 def test_a_token_without_a_distance_fails_the_import(spark, tmp_path, tokens):
     with pytest.raises(PySparkException, match="whole number"):
         read_neighborhoods(spark, text_file(tmp_path, f"a\t{tokens}")).collect()
+
+
+@pytest.mark.parametrize("failing", ["neighborhoods", "write_neighborhoods"])
+def test_a_job_that_failed_leaves_nothing_and_can_be_run_again(
+    spark, tmp_path, monkeypatch, failing
+):
+    source, step = edge_file(tmp_path, [("a", "b"), ("no end",)]), getattr(file_job, failing)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(file_job, failing, lambda *arguments: (step(*arguments), 1 / 0))
+        run_neighborhood_job(spark, source, 2, f"{tmp_path}/out")
+    assert [path.name for path in tmp_path.iterdir()] == ["input.tsv"]
+    run_neighborhood_job(spark, source, 2, f"{tmp_path}/out")
+    assert written_lines(tmp_path / "out") == ["a\tb,1", "b\ta,1"]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out.rejected")) == [("no end", None, "no end")]

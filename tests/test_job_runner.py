@@ -16,6 +16,13 @@ def test_a_job_stores_its_result_and_its_own_files(spark, tmp_path):
     assert "".join(part.read_text() for part in tmp_path.glob("out/edges/part-*")) == "a\tb\n"
 
 
+def test_lasting_outputs_go_beside_the_result_by_default(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"friendships": [("b", "a")]})
+    main(["clean_edge_file_export", data_dir, f"{tmp_path}/result"])
+    parts = tmp_path.glob("result.outputs/edges/part-*")
+    assert "".join(part.read_text() for part in parts) == "a\tb\n"
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

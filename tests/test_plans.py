@@ -9,9 +9,19 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from hopspan import Graph, neighborhoods, run_neighborhood_job, staging_scope
+from hopspan import (
+    Graph,
+    distance_maps,
+    hop_distances,
+    neighborhood_maps,
+    neighborhoods,
+    run_neighborhood_job,
+    staging_scope,
+)
+from hopspan.jobs.neighborhoods import distance_map_table
 from hopspan.jobs.steps import graph_vertices, undirected_edges
 from hopspan.operators.wedges import suggest_friends
+from hopspan.plans.iteration import iterate
 from hopspan.plans.skew import HotKeys, fan_out_join
 from hopspan.plans.staging import BROADCAST_ROWS, new_folder, shared_root, stage
 from tests.support import edge_frame, rows_of
@@ -54,6 +64,27 @@ def test_the_file_job_cleans_up_after_itself(spark, tmp_path):
     assert staged_folders(spark) == before
 
 
+def test_a_job_that_returns_a_stored_table_leaves_nothing_staged(spark, small_tables):
+    before = staged_folders(spark)
+    assert not distance_map_table(spark, small_tables).isEmpty()
+    assert staged_folders(spark) == before
+
+
+def test_a_long_loop_keeps_only_its_last_staged_state(spark):
+    before = staged_folders(spark)
+    counted = iterate(spark.range(1), lambda state: state.selectExpr("id + 1 AS id"), 17)
+    assert rows_of(counted) == [(17,)] and len(staged_folders(spark) - before) == 1
+
+
+def test_maps_take_no_sort_and_agree_from_edges_pairs_and_lists(spark, capsys):
+    edges = edge_frame(spark, "a-b b-c c-d z-z")
+    assert "rangepartitioning" not in plan_of(neighborhood_maps(edges, 2), capsys)
+    for k in (0, 2, 9):
+        from_lists = dict(rows_of(distance_maps(neighborhoods(edges, k))))
+        assert dict(rows_of(neighborhood_maps(edges, k))) == from_lists
+        assert dict(rows_of(distance_maps(hop_distances(edges, k)))) == from_lists
+
+
 def test_only_a_table_of_few_counted_rows_is_marked_for_broadcast(spark):
     small, large = stage(spark.range(BROADCAST_ROWS)), stage(spark.range(BROADCAST_ROWS + 1))
     assert small.lookup is not small.frame
