@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hopspan.jobs.common import output_folder
 from hopspan.operators.changes import edge_decisions, edges_on, is_valid_change
+from hopspan.operators.history import two_hop_history
 from hopspan.operators.maintenance import DistanceTable, change_effect
 from hopspan.operators.reach import dated_two_hop_reach
 from hopspan.plans.staging import stage
 from hopspan.sources.stored import DatedTable, KeyedTable
-from hopspan.sources.tables import SCHEMAS, load_table
+from hopspan.sources.tables import SCHEMAS, build_table, load_table
 
 MONTH_STARTS = (date(2025, 2, 1), date(2025, 3, 1), date(2025, 4, 1))
 HISTORY_SCHEMA = "snapshot_date date, id string, neighbors bigint, reach bigint"
@@ -71,6 +72,15 @@ def reach_snapshots(
     return history.read()
 
 
+def distance_history_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the periods in which each pair was one or two friendships apart, and return them."""
+    tables = [load_table(spark, data_dir, name) for name in ("friendships", "friendship_changes")]
+    path = f"{output_folder(spark, output_dir)}/distance_history"
+    return build_table(spark, path, lambda: two_hop_history(*tables))
+
+
 def _friendship_distances(spark: SparkSession, data_dir: str, folder: str, k: int) -> DistanceTable:
     table = DistanceTable(spark, f"{folder}/distances_within_{k}", k)
     table.initialize(load_table(spark, data_dir, "friendships"))

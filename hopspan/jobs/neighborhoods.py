@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopspan.functions.pairs import sorted_ends
 from hopspan.jobs.common import load_graph, output_folder
 from hopspan.operators.edges import cooccurrence_edges, edges_avoiding, reciprocal_edges
-from hopspan.operators.neighborhoods import distance_maps, hop_distances, neighborhoods
+from hopspan.operators.neighborhoods import hop_distances, neighborhood_maps, neighborhoods
 from hopspan.operators.resumable import StoredSearch
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.operators.serving import nearest_vertices, paged_adjacency
-from hopspan.sources.filesystem import require_absent
-from hopspan.sources.tables import load_table, publish
+from hopspan.operators.weighted import cheapest_paths
+from hopspan.plans.staging import stage
+from hopspan.sources.tables import build_table, load_table, publish
 
 LARGEST_LISTED_DISTANCE = 32767
 
@@ -40,7 +42,7 @@ def copurchase_neighborhoods(
     lines = load_table(spark, data_dir, "lineitem")
     bulk = lines.where((F.col("l_quantity") >= bulk_quantity) & ~F.isnan("l_quantity"))
     products = bulk.select("l_orderkey", F.concat(F.lit("p"), "l_partkey")).toDF("group", "id")
-    return neighborhoods(cooccurrence_edges(products), k)
+    return neighborhoods(stage(cooccurrence_edges(products)).frame, k)
 
 
 def reciprocal_contact_neighborhoods(
@@ -61,8 +63,9 @@ def distance_map_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 3
 ) -> DataFrame:
     """Store a map of friendship distances per account, and return the stored entries."""
-    maps = distance_maps(neighborhoods(load_table(spark, data_dir, "friendships"), k))
-    stored = publish(maps, f"{output_folder(spark, output_dir)}/maps")
+    friendships = load_table(spark, data_dir, "friendships")
+    path = f"{output_folder(spark, output_dir)}/maps"
+    stored = build_table(spark, path, lambda: neighborhood_maps(friendships, k))
     return stored.select("id", F.explode("friends").alias("neighbor", "distance"))
 
 
@@ -97,6 +100,14 @@ def hub_free_distances(
     return ring_pairs(rings.where(F.col("distance") > 0))
 
 
+def tie_strength_distances(spark: SparkSession, data_dir: str, budget: int = 6) -> DataFrame:
+    """Cheapest paths between people, where a tie of n contacts costs ``budget / n``, rounded up."""
+    contacts = load_table(spark, data_dir, "contacts").where(F.col("src") != F.col("dst"))
+    personal = edges_avoiding(contacts, load_table(spark, data_dir, "service_accounts"))
+    cost = F.ceil(budget / F.count_distinct("contact_id")).cast("int")
+    return cheapest_paths(personal.groupBy(*sorted_ends()).agg(cost.alias("cost")), budget)
+
+
 def nearest_twenty(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each account's twenty nearest accounts in the contact graph, for serving."""
     return nearest_vertices(load_graph(spark, data_dir, "contacts"), count=20, k=k)
@@ -107,5 +118,6 @@ def paged_adjacency_export(
 ) -> DataFrame:
     """Store every account's complete contact list in pages, and return the stored pages."""
     path = f"{output_folder(spark, output_dir)}/pages"
-    require_absent(spark, path)
-    return publish(paged_adjacency(load_graph(spark, data_dir, "contacts"), page_size), path)
+    return build_table(
+        spark, path, lambda: paged_adjacency(load_graph(spark, data_dir, "contacts"), page_size)
+    )

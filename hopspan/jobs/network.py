@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopspan.jobs.common import load_graph
-from hopspan.operators import betweenness, components, eccentricity, selection
+from hopspan.jobs.common import load_graph, output_folder
+from hopspan.operators import betweenness, cohesion, components, eccentricity, selection
+from hopspan.operators.anonymity import look_alike_counts
 from hopspan.operators.propagation import vote_communities
+from hopspan.operators.sharding import write_shards
+from hopspan.plans.staging import publishing, staging_scope
 from hopspan.sources.tables import load_table
 
 
@@ -45,3 +48,29 @@ def greedy_reach_cover(
 def spaced_centers(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Small friendship clusters around well-separated centers, as units for experiments."""
     return selection.spaced_clusters(load_graph(spark, data_dir, "friendships"), k)
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deeply each account is embedded among contacts that are well connected themselves."""
+    return cohesion.core_numbers(load_graph(spark, data_dir, "contacts"))
+
+
+def cut_vertex_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose loss would leave others without any friendship path, and how many."""
+    return cohesion.cut_vertices(load_graph(spark, data_dir, "friendships"))
+
+
+def neighborhood_anonymity_audit(spark: SparkSession, data_dir: str, levels: int = 3) -> DataFrame:
+    """Which accounts the shape of their friendships would give away in a graph without names."""
+    return look_alike_counts(load_graph(spark, data_dir, "friendships"), levels)
+
+
+def halo_shard_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 8, k: int = 2
+) -> DataFrame:
+    """Store the friendships as balanced shards with a ``k``-hop rim; return the stored vertices."""
+    path = f"{output_folder(spark, output_dir)}/shards"
+    with staging_scope(spark), publishing(spark, path) as (draft,):
+        write_shards(load_graph(spark, data_dir, "friendships"), draft, shards, k)
+    stored = spark.read.schema("id string, depth int, shard_no int").parquet(f"{path}/vertices")
+    return stored.select("shard_no", "id", "depth")
