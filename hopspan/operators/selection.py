@@ -68,7 +68,7 @@ def _greedy_picks(graph: Graph, k: int) -> Iterator[tuple[str, int]]:
     Gains only fall, so the best of a shortlist is the best of all for as long as it beats the
     earlier gain of the first vertex left off the list. After that, all gains are counted afresh.
     """
-    uncovered = None
+    uncovered = left = None
     while True:
         terms = neighborhood_terms(graph, k, uncovered)
         gains = terms.groupBy("id").agg(F.sum("vertices").alias("gain")).where(F.col("gain") > 0)
@@ -93,4 +93,7 @@ def _greedy_picks(graph: Graph, k: int) -> Iterator[tuple[str, int]]:
             picked |= 1 << best[2]
             yield best[1], -best[0]
         covered = coverers.where(overlap(F.col("mask"), F.lit(picked)))
-        uncovered = stage(uncovered.join(covered, "id", "left_anti")).frame
+        superseded, left = left, stage(uncovered.join(covered, "id", "left_anti"))
+        uncovered = left.frame
+        if superseded:
+            superseded.release()

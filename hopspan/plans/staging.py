@@ -6,12 +6,15 @@ loss of any executor, and Spark plans later joins from its real size instead of
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -59,8 +62,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hopspan-"))
-    return context.getCheckpointDir()
+    return _temporary_root()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -135,6 +137,14 @@ def observe(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return frame.observe(observation, *named), observation
 
 
+@cache
+def _temporary_root() -> str:
+    """A new folder for a local session, which is removed again when the process ends."""
+    folder = tempfile.mkdtemp(prefix="hopspan-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     filesystem, location = resolve(spark, own_folder)
     filesystem.delete(location, True)
