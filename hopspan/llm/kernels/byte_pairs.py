@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-WORDS_PER_CALL = 4096
 # The bytes with which white space outside ASCII begins in UTF-8.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+CLOSING_MARKS = string.punctuation.encode()
+# A word that the split pattern leaves whole: Latin or Cyrillic letters, after at most one blank.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# A byte-level vocabulary writes these bytes as U+0100 and onwards, and all others as Latin-1.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+SPELLING = [0x100 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte for byte in range(256)]
 
 
 class BytePairWords:
@@ -23,6 +31,9 @@ class BytePairWords:
         tokenizer.encode_special_tokens = special_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if hasattr(tokenizer.model, "_resize_cache"):
+            # No word comes twice, and this cache would stay in the worker after the task has ended.
+            tokenizer.model._resize_cache(0)
         split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         self.splits_words = (
             tokenizer.normalizer is None
@@ -33,24 +44,30 @@ class BytePairWords:
         )
         self.opens_word = np.arange(256) > ord(" ")
         self.opens_word[WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
+        in_added = b"".join(token.content.encode() for token in added)
+        self.closes_word = np.isin(np.arange(256), list(set(CLOSING_MARKS) - set(in_added)))
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
-        """The pattern leaves the last blank before a word to that word, and a line feed alone."""
+        """Cut where the pattern does: before a word's blank, around a line feed, after letters."""
         starts = np.zeros(len(data), bool)
         if self.splits_words:
-            before_word = self.opens_word[data[1:]]
+            marks = np.flatnonzero(self.closes_word.take(data[1:]))
+            starts[marks + 1] = np.isin(data[marks], list(string.ascii_letters.encode()))
+            before_word = self.opens_word.take(data[1:])
             line_feed = before_word & (data[:-1] == ord("\n"))
-            starts[:-1] = line_feed | (before_word & (data[:-1] == ord(" ")))
+            starts[:-1] |= line_feed | (before_word & (data[:-1] == ord(" ")))
             starts[1:] |= line_feed
         return starts
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
-        """The ids of each word, without added special tokens."""
-        ids = [
-            encoding.ids
-            for at in range(0, len(words), WORDS_PER_CALL)
-            for encoding in self.tokenizer.encode_batch_fast(
-                words[at : at + WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        return pa.array(ids, pa.list_(pa.int32()))
+        """The ids of each word. Plain ones go straight to the model, which is much faster."""
+        plain = pc.match_substring_regex(pa.array(words, pa.large_string()), PLAIN_WORD)
+        tokenize, ids, borders = self.tokenizer.model.tokenize, [], [0]
+        for word, is_plain in zip(words, plain.to_numpy(zero_copy_only=False).tolist()):
+            if is_plain and self.splits_words:
+                spelled = word.encode().decode("latin-1").translate(SPELLING)
+                ids += [token.id for token in tokenize(spelled)]
+            else:
+                ids += self.tokenizer.encode(word, add_special_tokens=False).ids
+            borders.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids, pa.int32()))

@@ -45,6 +45,8 @@ class WordCache:
             ids = self._look_up(words.dictionary).take(words.indices)
             first_words = np.searchsorted(word_borders, text_borders)
             yield pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+        # Workers outlive their tasks, and would each keep their peak of memory.
+        pa.default_memory_pool().release_unused()
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self.words.nbytes + self.ids.nbytes > CACHE_BYTES:
