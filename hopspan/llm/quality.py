@@ -241,8 +241,10 @@ def _with_repeats(texts: DataFrame) -> DataFrame:
     firsts = F.slice("words", 1, F.greatest(F.size("words") - REPEAT_WORDS + 1, F.lit(0)))
     alike = F.array_remove(F.transform("keys", if_next_is_alike), -1)
     found = F.array_distinct(F.flatten(F.transform(alike, repeats)))
+    # Spark sorts without boxing only if it can tell that no key is null.
+    low_bits = F.zeroifnull(F.expr("(2L << int(log2(size(words) + 1))) - 1"))
     return (
-        texts.withColumn("position_mask", F.expr("(2L << int(log2(size(words) + 1))) - 1"))
+        texts.withColumn("position_mask", low_bits)
         .withColumn("keys", F.sort_array(F.transform(firsts, key)))
         .withColumn("repeated", found)
     )
