@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from hopspan.llm.documents import (
     attach,
     doc_key,
-    group_totals,
     merged_spans,
     no_spans,
     slice_of,
@@ -32,7 +31,8 @@ ANCHOR_WORDS = 1 << 16
 MAX_WINDOW = 10_000
 SEGMENT_KEY = ["anchor", "digest"]
 SEGMENT_SCHEMA = (
-    "doc struct<id: bigint, text_hash: bigint>, start int, n_words int, anchor bigint, digest bigint"
+    "doc struct<id: bigint, text_hash: bigint>, start int, n_words int,"
+    " anchor bigint, digest bigint"
 )
 INTERVAL_SCHEMA = (
     "anchor bigint, digest bigint, first_id bigint, in_first boolean, offset int, length int"
@@ -66,17 +66,19 @@ def _shared_segments(docs: DataFrame, window: int) -> DataFrame:
     """The segments whose anchor occurs in several documents. No other can match anything."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(doc_key(), whole_text().alias("text"))
     cut = partial(cut_segments, window=window, gram=(window + 2) // 3)
-    segments = stage(texts.mapInArrow(cut, SEGMENT_SCHEMA)).frame
-    sliced = segments.withColumn("slice", slice_of("doc.id"))
-    holders = group_totals(
-        sliced, ["anchor"], first_id=(F.min("doc.id"), F.min), last_id=(F.max("doc.id"), F.max)
+    segments = stage(texts.mapInArrow(cut, SEGMENT_SCHEMA))
+    sliced = segments.frame.withColumn("slice", slice_of("doc.id"))
+    anchors = sliced.groupBy("anchor").agg(
+        (F.min("doc.id") < F.max("doc.id")).alias("shared"), F.collect_set("slice").alias("slices")
     )
-    shared = holders.where(F.col("first_id") < F.col("last_id"))
-    return stage(sliced.join(shared, ["anchor", "slice"], "left_semi").drop("slice")).frame
+    wanted = anchors.where("shared").select("anchor", F.explode("slices").alias("slice"))
+    shared = stage(sliced.join(wanted, ["anchor", "slice"], "left_semi").drop("slice"))
+    segments.release()
+    return shared.frame
 
 
 def _split_crowded_anchors(docs: DataFrame, segments: DataFrame, window: int) -> DataFrame:
-    """Where an anchor has more different segments than fit a shard, anchor each window by itself."""
+    """Where an anchor has more different segments than fit a shard, anchor each window alone."""
     different = segments.select(*SEGMENT_KEY, "n_words").distinct()
     crowded = HotKeys.find(different, ["anchor"], ANCHOR_WORDS, weight=F.col("n_words"))
     if not crowded:
@@ -122,7 +124,8 @@ def _with_words(docs: DataFrame, segments: DataFrame) -> DataFrame:
     Like the last step, this reads a document's id and text, so that all share one shuffle of them.
     """
     listed = F.collect_list(F.struct(*segments.drop("doc").columns)).alias("segments")
-    texts = docs.select(doc_key(), "doc_id", "text").join(segments.groupBy("doc").agg(listed), "doc")
+    wanted = segments.groupBy("doc").agg(listed)
+    texts = docs.select(doc_key(), "doc_id", "text").join(wanted, "doc")
     once = texts.groupBy("doc").agg(*[F.first(name).alias(name) for name in texts.columns[1:]])
     return (
         once.select(doc_key(), spaced_words(whole_text()).alias("words"), "segments")
