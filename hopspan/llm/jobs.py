@@ -17,7 +17,7 @@ from hopspan.llm.licenses import scan_licenses
 from hopspan.llm.lines import drop_common_lines
 from hopspan.llm.quality import COUNTS, judge_quality
 from hopspan.llm.secrets import LEARNED_KIND, scan_secrets
-from hopspan.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from hopspan.llm.sentence_pieces import PieceModel, encode_pieces
 from hopspan.llm.simhash import near_duplicate_groups
 from hopspan.llm.substrings import remove_repeated_passages
 from hopspan.llm.text import BARE_WORD, spaced_words, whole_text
@@ -91,8 +91,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_piece_round_trip(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, ``decoded_text`` and whether that is the text itself."""
-    model = PieceModel.load(model_file)
-    return decode_pieces(encode_pieces(docs, model), model).withColumns(
+    return encode_pieces(docs, PieceModel.load(model_file), decode_too=True).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "round_trip": F.col("decoded_text") == whole_text(),
@@ -104,7 +103,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, apart for the fixed rules and with learned formats."""
 
     def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        spans = F.transform(
+            secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)
+        )
         return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:

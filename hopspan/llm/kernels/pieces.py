@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,8 +11,10 @@ import numpy as np
 import pyarrow as pa
 
 from hopspan.functions.task_kernels import extents
-from hopspan.llm.kernels.arrays import borders_of, bytes_of, cut_bytes
+from hopspan.llm.kernels.arrays import borders_of, bounded_slices, byte_lengths, bytes_of, cut_bytes
+from hopspan.llm.kernels.word_cache import TEXT_BYTES, WordCache
 
+WORD_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_PAIRS = 1 << 18
 
@@ -37,7 +40,7 @@ class Vocabulary:
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.unknown_id)
         borders, data = bytes_of(self.surfaces.take(known))
-        return cut_bytes(borders[borders_of(extents(ids)[1])], data)
+        return cut_bytes(borders[borders_of(extents(ids)[1])], data).cast(pa.binary())
 
 
 class StablePairs(dict):
@@ -139,3 +142,14 @@ class PrefixViterbi:
             elif ids[-1:] != [vocabulary.unknown_id]:
                 ids.append(vocabulary.unknown_id)
         return ids[::-1]
+
+
+def encode_texts(
+    batches: Iterable[pa.Array], normalize: Callable[[str], str], vocabulary: Vocabulary
+) -> Iterator[pa.ListArray]:
+    """The ids of a task's texts, for one bounded run of them after another."""
+    cache = WordCache(PrefixViterbi(vocabulary))
+    for texts in batches:
+        for rows in bounded_slices(byte_lengths(texts), TEXT_BYTES * 3 // 4):
+            marked = [normalize(text).replace(WORD_MARK, " ") for text in texts[rows].to_pylist()]
+            yield from cache.encode(pa.array(marked, pa.large_string()))

@@ -12,18 +12,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hopspan.functions.task_kernels import extents
-from hopspan.llm.kernels.arrays import bounded_slices, byte_lengths
-from hopspan.llm.kernels.pieces import PrefixViterbi, Vocabulary
-from hopspan.llm.kernels.word_cache import TEXT_BYTES, WordCache
+from hopspan.llm.documents import unused_name
+from hopspan.llm.kernels.arrays import bounded_slices
+from hopspan.llm.kernels.pieces import WORD_MARK, Vocabulary, encode_texts
 from hopspan.llm.text import whole_text
 from hopspan.llm.tokenizer_files import PIECE_FILE, read_tokenizer
 
-WORD_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 DECODED_IDS = 1 << 20
 # Field numbers and enum values of the model file, which is a protocol buffer.
@@ -65,27 +64,31 @@ class PieceModel:
         return cls(serialized, vocabulary, processor.normalize("a").startswith(WORD_MARK))
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, decode_too: bool = False) -> DataFrame:
     """Add ``token_ids``, without begin or end ids.
 
+    ``decode_too`` also adds what ``decode_pieces`` would, without a second trip to Python.
+
     A null or empty text has no ids, and invalid UTF-8 counts as U+FFFD. Each row is encoded by its
     own text, and no id is read. See ``documents`` for the rest.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.serialized, vars(model.vocabulary)))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, spelled: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        serialized, vocabulary = shared.value
-        normalize = SentencePieceProcessor(model_proto=serialized).normalize
-        cache = WordCache(PrefixViterbi(Vocabulary(**vocabulary)))
-        for texts in batches:
-            for rows in bounded_slices(byte_lengths(texts), TEXT_BYTES - TEXT_BYTES // 8):
-                marked = [normalize(text).replace(WORD_MARK, " ") for text in texts[rows].to_pylist()]
-                yield from cache.encode(pa.array(marked, pa.large_string()))
+        normalize = SentencePieceProcessor(model_proto=shared.value[0]).normalize
+        vocabulary = Vocabulary(**shared.value[1])
+        for ids in encode_texts(batches, normalize, vocabulary):
+            spelled = vocabulary.decode(ids) if decode_too else pa.nulls(len(ids), pa.binary())
+            yield pa.StructArray.from_arrays([ids, spelled], ["ids", "spelled"])
 
-    # Declared so that the optimizer does not repeat the call for every use of the ids.
-    once = encode.asNondeterministic()
-    return docs.withColumn("token_ids", once(F.make_valid_utf8(whole_text())))
+    # Declared so that the optimizer does not repeat the call for every use of its result.
+    once, work = encode.asNondeterministic(), unused_name(docs)
+    results = {"token_ids": F.col(work).ids}
+    if decode_too:
+        results["decoded_text"] = _as_text(F.col(work).spelled, model)
+    encoded = docs.withColumn(work, once(F.make_valid_utf8(whole_text())))
+    return encoded.withColumns(results).drop(work)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -101,12 +104,15 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
         vocabulary = Vocabulary(**shared.value)
         for ids in batches:
             for some in bounded_slices(extents(ids)[1], DECODED_IDS):
-                yield vocabulary.decode(ids[some]).cast(pa.binary())
+                yield vocabulary.decode(ids[some])
+
+    spelled = decode(F.coalesce("token_ids", F.array()))
+    return rows.withColumn("decoded_text", _as_text(spelled, model))
+
 
-    text = F.make_valid_utf8(decode(F.coalesce("token_ids", F.array())).cast("string"))
-    if model.marks_first_word:
-        text = F.regexp_replace(text, r"\A ", "")
-    return rows.withColumn("decoded_text", text)
+def _as_text(spelled: Column, model: PieceModel) -> Column:
+    text = F.make_valid_utf8(spelled.cast("string"))
+    return F.regexp_replace(text, r"\A ", "") if model.marks_first_word else text
 
 
 def _surface(name: str, kind: int) -> bytes:
