@@ -53,18 +53,20 @@ def share_close(pairs, slack):
 
 
 def exact_betweenness(neighbors):
-    totals = dict.fromkeys(neighbors, 0.0)
-    for source in neighbors:
-        hops = search_from(neighbors, source)
-        parents = {v: [u for u in neighbors[v] if hops[u] < hops[v]] for v in hops}
-        paths, dependency = {}, dict.fromkeys(hops, 0.0)
-        for vertex in hops:
-            paths[vertex] = sum(paths[parent] for parent in parents[vertex]) or 1
-        for vertex in list(hops)[:0:-1]:
-            totals[vertex] += dependency[vertex] / ((len(neighbors) - 1) * (len(neighbors) - 2))
-            for parent in parents[vertex]:
-                dependency[parent] += paths[parent] / paths[vertex] * (1 + dependency[vertex])
-    return totals
+    """Brandes' algorithm from every vertex, one level of arcs at a time."""
+    count, number = len(neighbors), {vertex: n for n, vertex in enumerate(neighbors)}
+    tails, heads = np.array([(number[v], number[u]) for v in neighbors for u in neighbors[v]]).T
+    totals = np.zeros(count)
+    for source in range(count):
+        paths, dependency, levels = np.zeros(count), np.zeros(count), []
+        paths[source] = 1
+        while len(arcs := np.flatnonzero((paths > 0)[tails] & (paths == 0)[heads])):
+            levels.append((tails[arcs], heads[arcs]))
+            np.add.at(paths, heads[arcs], paths[tails[arcs]])
+        for near, far in levels[:0:-1]:
+            np.add.at(dependency, near, paths[near] / paths[far] * (1 + dependency[far]))
+        totals += dependency
+    return dict(zip(neighbors, totals / ((count - 1) * (count - 2))))
 
 
 def check_similar_pairs(found, neighbors):
