@@ -63,7 +63,8 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     characters: Tolerance = Tolerance(distance=0.16, noise=8.0, min_count=200)
-    words: Tolerance = Tolerance(distance=0.2, noise=3.5, min_count=50)
+    # Wide enough for a text that mostly quotes another language.
+    words: Tolerance = Tolerance(distance=0.26, noise=2.5, min_count=50)
 
 
 def fit_references(
