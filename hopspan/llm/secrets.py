@@ -29,6 +29,8 @@ from hopspan.plans.ranking import top_per_group
 from hopspan.plans.staging import stage
 
 LEARNED_KIND = "format"
+# Letters only, in lower case, in capitals or capitalized.
+WORD_SHAPE = "^([FZ]+|[FZ]?[fz]+)$"
 DOUBTFUL_BITS = 2
 MAX_FORMATS = 100
 MAX_EXAMPLE_CHARS = 256
@@ -44,7 +46,8 @@ def scan_secrets(
 
     A secret has its ``kind``, its code points ``[start, end)``, the ``value_start`` after any
     keyword, its likeliest ``format`` and that format's lead in ``bits``. Matches of the rules are
-    always reported, and other strings, with the kind ``format``, from ``min_bits`` on.
+    always reported, and other strings, with the kind ``format``, from ``min_bits`` on, unless they
+    are spelled like a word.
 
     The rules' matches are the examples of their kinds, and ``labelled`` may add rows of ``format``
     and ``value``. Each format, like the ordinary strings, is fitted on at most ``max_examples``
@@ -62,8 +65,9 @@ def scan_secrets(
     formats = _learn_formats(examples, max_examples)
 
     def secret(candidate: Column, verdict: Column) -> Column:
+        likely = (verdict.bits >= min_bits) & ~candidate.shape.rlike(WORD_SHAPE)
         return F.when(
-            candidate.kind.isNotNull() | (verdict.bits >= min_bits),
+            candidate.kind.isNotNull() | likely,
             F.struct(
                 F.coalesce(candidate.kind, F.lit(LEARNED_KIND)).alias("kind"),
                 *[candidate[name].alias(name) for name in ("start", "end", "value_start")],
