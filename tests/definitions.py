@@ -5,6 +5,7 @@ Each function has the name of its job, takes the ``Tables``, and yields the job'
 
 from __future__ import annotations
 
+import csv
 import math
 from collections import Counter, defaultdict, namedtuple
 from itertools import accumulate, combinations, groupby, product
@@ -243,6 +244,36 @@ def top_reach_per_area(tables):
         )
 
 
+def edge_file_audit(tables):
+    def kind(line):
+        if not line.strip(" \t"):
+            return "blank"
+        (fields,) = csv.reader([line], delimiter="\t")
+        if len(fields) != 2:
+            return "short" if len(fields) < 2 else "long"
+        return "good" if all(fields) else "empty end"
+
+    files = defaultdict(list)
+    for row in sorted(tables.edge_lines, key=lambda row: row.line_id):
+        files[row.file_name].append(row.line)
+    for name, lines in files.items():
+        kinds = Counter(map(kind, lines))
+        counts = [kinds[one] for one in ("blank", "short", "long", "empty end", "good")]
+        yield name, *counts, lines[0] == "src\tdst", kinds.keys() <= {"blank", "good"}
+
+
+def distance_report_export(tables):
+    claims = defaultdict(lambda: defaultdict(list))
+    for report in tables.distance_reports:
+        for entry in report.entries or ():
+            if entry and None not in (report.id, *entry.values()):
+                claims[report.id][entry["neighbor"]].append(entry["distance"])
+    for vertex, near in claims.items():
+        tokens = [f"{other},{min(near[other])}" for other in sorted(near) if other != vertex]
+        record = vertex + "\t" + "\t".join(tokens)
+        yield from ((line,) for line in record.split("\n"))
+
+
 def edge_table_profile(tables):
     for name in ("friendships", "alias_links", "contacts"):
         rows = tables.edges(name)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
-from hopspan.jobs import neighborhoods, network, pairs
+from hopspan.jobs import files, neighborhoods, network, pairs
 from hopspan.jobs.__main__ import find_jobs
 from tests import definitions
 from tests.definitions import Tables
@@ -47,8 +48,9 @@ def run_side_by_side(spark, folder, names):
 
 
 @pytest.fixture(scope="module")
-def results(spark, odd_folder):
-    return run_side_by_side(spark, odd_folder, JOBS)
+def results(request, spark, odd_folder):
+    tests = [t for t in request.session.items if t.function is test_job_matches_its_definition]
+    return run_side_by_side(spark, odd_folder, [test.callspec.params["name"] for test in tests])
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -88,6 +90,17 @@ def test_jobs_without_a_statement_give_no_rows_for_empty_tables(spark, tmp_path)
     assert find_jobs()["approx_betweenness"](spark, folder).isEmpty()
 
 
+def test_only_line_feeds_in_ids_break_an_exported_record(spark, tmp_path):
+    claims = {"a\n\n\nb": "c\r", "d\re": "f\n", "g": "g"}
+    reports = [
+        (number, vertex, None, datetime(2025, 1, 1), [{"neighbor": neighbor, "distance": 1}])
+        for number, (vertex, neighbor) in enumerate(claims.items())
+    ]
+    folder = write_tables(tmp_path, {"distance_reports": reports})
+    lines = [line for (line,) in rows_of(files.distance_report_export(spark, folder))]
+    assert sorted(lines) == ["", "", ",1", "a", "b\tc\r,1", "d\re\tf", "g\t"]
+
+
 def test_side_outputs_hold_the_hubs_and_the_reciprocal_edges(spark, odd_folder, tmp_path):
     tables = Tables(odd_folder)
     neighborhoods.hub_free_distances(spark, odd_folder, str(tmp_path), hub_degree=8)
