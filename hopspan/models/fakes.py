@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.functions.pairs import both_ways
+from hopspan.functions.pairs import both_ways, each_end
 from hopspan.functions.times import start_of
 from hopspan.models.logistic import feature_array, score_logistic, train_logistic
 from hopspan.operators.graph import Graph
 from hopspan.operators.structure import local_clustering
+from hopspan.plans.skew import Lookup
 from hopspan.plans.staging import stage
 
 
@@ -75,8 +76,9 @@ def _traffic(contacts: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("id", "partner")
         .agg(F.bool_or(sent).alias("out"), F.bool_or(~sent).alias("back"))
     )
+    verdicts = Lookup.of(stage(known), contacts.select(each_end()))
     return _verdict_counts(
-        links.join(known.toDF("partner", "is_fake"), "partner", "left"),
+        verdicts.join(links, "partner", spread_by="id"),
         "partners",
         F.count_if("out").alias("addressed"),
         F.count_if("back").alias("heard_from"),

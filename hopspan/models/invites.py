@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hopspan.functions.times import start_of
 from hopspan.models.logistic import feature_array, score_logistic, train_logistic
 from hopspan.operators.graph import Graph
-from hopspan.operators.separation import with_distances, with_end_degrees
+from hopspan.operators.separation import with_distances_and_degrees
 from hopspan.operators.structure import mutual_scores
 from hopspan.plans.staging import stage
 
@@ -25,7 +25,7 @@ def predict_acceptance(
 
     The model is trained on the answered invites before that day, and stored at ``model_path``.
     """
-    pairs = with_end_degrees(graph, with_distances(graph, invites, F.lit(SEARCH_HOPS)))
+    pairs = with_distances_and_degrees(graph, invites, F.lit(SEARCH_HOPS))
     overlaps = mutual_scores(graph, invites.select("invite_id", "src", "dst")).drop("src", "dst")
     profile = F.struct("account_status", "home_area", "birth_year", "interests").alias("profile")
     profiles = stage(members.select("id", profile).distinct()).frame

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hopspan.operators.components import deep_rings, graph_components
 from hopspan.operators.graph import Graph
+from hopspan.plans.skew import Lookup
 from hopspan.plans.staging import stage
 
 
@@ -25,7 +26,8 @@ def eccentricities(graph: Graph) -> DataFrame:
     extremes = placed.groupBy("component").agg(
         F.min("eccentricity").alias("radius"), F.max("eccentricity").alias("diameter")
     )
-    joined = placed.join(stage(extremes).lookup, "component")
+    by_component = Lookup.of(stage(extremes), placed.select("component"))
+    joined = by_component.join(placed, "component", spread_by="id")
     return joined.select(*measured.columns, "radius", "diameter")
 
 

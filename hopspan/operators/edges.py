@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.functions.pairs import both_ways, each_end, has_both_ends, sorted_ends
-from hopspan.plans.skew import fan_out_join
+from hopspan.plans.skew import Lookup, fan_out_join
 from hopspan.plans.staging import stage
 
 
@@ -81,18 +81,19 @@ def collect_neighbor_values(vertices: DataFrame, edges: DataFrame, value: str) -
     ``edges`` delivers in both directions, so repeats deliver again. Deliveries are counted per
     value first, so a hub receives one row per distinct value rather than one per edge.
     """
-    senders = stage(vertices.select("id", F.col(value).alias("value")).distinct()).frame
+    senders = stage(vertices.select("id", F.col(value).alias("value")).distinct())
     arcs = undirected_edges(edges).toDF("receiver", "id")
-    delivered = arcs.join(senders, "id").groupBy(F.col("receiver").alias("id"), "value").count()
+    heard = Lookup.of(senders, arcs.select("id")).join(arcs, "id", "receiver", how="inner")
+    delivered = heard.groupBy(F.col("receiver").alias("id"), "value").count()
     copies = F.when(F.col("value").isNotNull(), F.array_repeat("value", F.col("count").cast("int")))
     gathered = delivered.groupBy("id").agg(
         F.sort_array(F.flatten(F.collect_list(copies))).alias("values")
     )
-    return gathered.join(senders.select("id"), "id")
+    return gathered.join(senders.frame.select("id"), "id")
 
 
 def _filter_ends(edges: DataFrame, vertices: DataFrame, how: str) -> DataFrame:
-    ids = vertices.select(F.col("id").cast("string").alias("listed_id"))
-    for end in ("src", "dst"):
-        edges = edges.join(ids, F.col(end) == F.col("listed_id"), how)
-    return edges
+    ids = stage(vertices.select(F.col("id").cast("string")).dropna())
+    listed = Lookup.of(ids, edges.select(each_end()))
+    by_src = listed.join(edges, "src", spread_by="dst", how=how)
+    return listed.join(by_src, "dst", spread_by="src", how=how).select(*edges.columns)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.pairs import each_end
 from hopspan.operators.components import connected_components
 from hopspan.operators.edges import graph_vertices, usable_edges
 from hopspan.operators.graph import Graph
 from hopspan.operators.reach import two_hop_reach
+from hopspan.plans.skew import Lookup
 from hopspan.plans.staging import stage
 
 
@@ -17,13 +19,13 @@ def owner_reach(edges: DataFrame, aliases: DataFrame) -> DataFrame:
 
     An owner is the least id of a component of ``aliases``; an id outside them owns itself.
     """
-    owners = stage(connected_components(aliases).select("id", "component")).lookup
-    merged = _to_owner(_to_owner(usable_edges(edges), "src", owners), "dst", owners)
-    accounts = _to_owner(graph_vertices(edges), "id", owners).groupBy("id").count()
+    owned = stage(connected_components(aliases).selectExpr("id", "component AS owner"))
+    links = usable_edges(edges)
+    owners = Lookup.of(owned, links.select(each_end()))
+    for end, other in (("src", "dst"), ("dst", "src")):
+        links = owners.join(links, end, spread_by=other).withColumnRenamed("owner", f"{end}_owner")
+    merged = links.select([F.coalesce(f"{end}_owner", end).alias(end) for end in ("src", "dst")])
+    placed = graph_vertices(edges).join(owners.table, "id", "left")
+    accounts = placed.groupBy(F.coalesce("owner", "id").alias("id")).count()
     reach = two_hop_reach(Graph.from_edges(stage(merged).frame))
     return accounts.join(reach, "id").toDF("owner_id", "accounts", "neighbors", "reach")
-
-
-def _to_owner(rows: DataFrame, column: str, owners: DataFrame) -> DataFrame:
-    joined = rows.join(owners.toDF(column, "owner"), column, "left")
-    return joined.withColumn(column, F.coalesce("owner", column)).select(*rows.columns)

@@ -68,7 +68,7 @@ def _local_labels(graph: Graph, vectors: DataFrame, top: list[str]) -> DataFrame
         offers = graph.send(levels[-1]).withColumn("distance", F.col("distance") + 1)
         via = shortest_via_landmark(F.col("hops"), F.col("center_hops"))
         useful = (
-            offers.join(profiles, "id")
+            graph.hubs.look_up(offers, profiles, spread_by="sender", how="inner")
             .where(F.col("rank") >= F.col("center_rank"))
             .where(F.coalesce(via > F.col("distance"), F.lit(True)))
             .select(*levels[0].columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hopspan.functions.bits import MASK_BITS, single_bit
 from hopspan.functions.pairs import each_end
 from hopspan.operators.graph import Graph
+from hopspan.plans.skew import HotKeys, busy_keys
 from hopspan.plans.staging import stage
 
 HOPS_PER_STAGING = 4
@@ -127,10 +128,11 @@ def shortest_via_landmark(hops: Column, other_hops: Column) -> Column:
     return F.array_min(F.zip_with(hops, other_hops, lambda there, on: there + on))
 
 
-def with_end_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+def with_end_vectors(pairs: DataFrame, vectors: DataFrame, busy_ends: HotKeys) -> DataFrame:
     """Add ``src_hops`` and ``dst_hops``, once per lane that reaches ``src``; no row is lost."""
     at_src, at_dst = (vectors.toDF(end, "lane", f"{end}_hops") for end in ("src", "dst"))
-    return pairs.join(at_src, "src", "left").join(at_dst, ["dst", "lane"], "left")
+    by_lane = busy_ends.named("src").look_up(pairs, at_src, spread_by="dst")
+    return busy_ends.named("dst").look_up(by_lane, at_dst, spread_by="src", also_on=["lane"])
 
 
 def distance_bounds(landmarks: Landmarks, pairs: DataFrame, key: str) -> DataFrame:
@@ -141,8 +143,9 @@ def distance_bounds(landmarks: Landmarks, pairs: DataFrame, key: str) -> DataFra
     """
     src, dst = F.col("src_hops"), F.col("dst_hops")
     gaps = F.array_compact(F.zip_with(src, dst, lambda one, other: F.abs(one - other)))
+    ends = pairs.select(each_end())
     return (
-        with_end_vectors(pairs, landmarks.vectors(among=pairs.select(each_end())))
+        with_end_vectors(pairs, landmarks.vectors(among=ends.distinct()), busy_keys(ends))
         .select(key, gaps.alias("gaps"), shortest_via_landmark(src, dst).alias("via"))
         .groupBy(key)
         .agg(

@@ -24,7 +24,7 @@ from hopspan.operators.landmarks import (
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.skew import HotKeys
-from hopspan.plans.staging import stage
+from hopspan.plans.staging import Staged, stage
 
 FIRST_RADIUS = 2
 # An end with more vertices around it than this is looked into, not copied to each of its pairs.
@@ -55,10 +55,9 @@ class PairSearch:
         """
         ordered = [F.when(has_both_ends(), end) for end in sorted_ends()]
         asked = stage(pairs.select(key, *ordered).toDF(key, "src", "dst")).frame
-        distinct = stage(asked.select("src", "dst").dropna().distinct()).frame
-        busy_ends = HotKeys.find(distinct.select(each_end()), ["id"], PAIRS_PER_END_SHARD)
+        distinct = stage(asked.select("src", "dst").dropna().distinct())
         busy_pairs = HotKeys.find(asked, ["src", "dst"], PAIRS_PER_END_SHARD)
-        answers = self.measure(distinct, busy_ends=busy_ends)
+        answers = self.measure(distinct.frame, busy_ends=_busy_ends(distinct))
         return busy_pairs.look_up(asked, answers, spread_by=key).select(key, "distance")
 
     def measure(
@@ -78,7 +77,7 @@ class PairSearch:
             F.when(src == dst, 0).alias("distance"),
         )
         if self._hub_vectors is not None:
-            rows = _through_hubs(rows, self._hub_vectors)
+            rows = _through_hubs(rows, self._hub_vectors, busy_ends)
 
         balls, deepest, settled = self._first_balls, self._k, []
         rows = balls.meet(rows, busy_ends)
@@ -96,15 +95,19 @@ class PairSearch:
 
 def with_distances(graph: Graph, pairs: DataFrame, bound: Column) -> DataFrame:
     """``PairSearch.measure`` for a single table, searching only from the ends that it names."""
-    asked = stage(pairs, k=F.greatest(F.max(bound), F.lit(0)))
-    search = PairSearch(graph, asked.metrics["k"], asked.frame.select(each_end()))
-    return search.measure(asked.frame, bound)
+    return _measure_once(graph, pairs, bound)[0]
+
 
+def with_distances_and_degrees(graph: Graph, pairs: DataFrame, bound: Column) -> DataFrame:
+    """Both ``with_distances`` and ``with_end_degrees``, which share one count of the busy ends."""
+    return with_end_degrees(graph, *_measure_once(graph, pairs, bound))
 
-def with_end_degrees(graph: Graph, pairs: DataFrame) -> DataFrame:
+
+def with_end_degrees(graph: Graph, pairs: DataFrame, busy_ends: HotKeys) -> DataFrame:
     """Add ``src_degree`` and ``dst_degree``, null for an end that is no vertex."""
-    for end in ("src", "dst"):
-        pairs = pairs.join(graph.degrees.toDF(end, f"{end}_degree"), end, "left")
+    for end, other in (("src", "dst"), ("dst", "src")):
+        degrees = graph.degrees.toDF(end, f"{end}_degree")
+        pairs = busy_ends.named(end).look_up(pairs, degrees, spread_by=other)
     return pairs
 
 
@@ -120,13 +123,28 @@ def answer_requests(graph: Graph, requests: DataFrame, bound: Column) -> DataFra
         .when(F.col("distance").isNotNull(), "found")
         .otherwise("beyond")
     )
-    return with_end_degrees(graph, with_distances(graph, requests, bound)).select(
+    return with_distances_and_degrees(graph, requests, bound).select(
         *requests.columns,
         outcome.alias("outcome"),
         F.when(outcome == "found", F.col("distance")).alias("distance"),
     )
 
 
+def _measure_once(graph: Graph, pairs: DataFrame, bound: Column) -> tuple[DataFrame, HotKeys]:
+    """The measured ``pairs`` and their busy ends."""
+    asked = stage(pairs, k=F.greatest(F.max(bound), F.lit(0)))
+    search = PairSearch(graph, asked.metrics["k"], asked.frame.select(each_end()))
+    busy_ends = _busy_ends(asked)
+    return search.measure(asked.frame, bound, busy_ends), busy_ends
+
+
+def _busy_ends(pairs: Staged) -> HotKeys:
+    """The ends with more pairs than fit a shard. A table that fits one whole is not counted."""
+    if pairs.rows <= PAIRS_PER_END_SHARD:
+        return HotKeys(("id",))
+    return HotKeys.find(pairs.frame.select(each_end()), ["id"], PAIRS_PER_END_SHARD)
+
+
 @dataclass(frozen=True)
 class _Balls:
     """The rings from ``nearest`` to ``radius`` around each end.
@@ -200,11 +218,11 @@ class _Balls:
         return stage(meetings.agg(F.min(length).alias("probed"))).lookup
 
 
-def _through_hubs(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+def _through_hubs(rows: DataFrame, vectors: DataFrame, busy_ends: HotKeys) -> DataFrame:
     """Take the best path through a hub, and go on looking only for what would beat it."""
     via = shortest_via_landmark(F.col("src_hops"), F.col("dst_hops"))
     end_is_hub = F.array_contains("src_hops", 0) | F.array_contains("dst_hops", 0)
-    by_lane = with_end_vectors(rows.select("src", "dst").distinct(), vectors)
+    by_lane = with_end_vectors(rows.select("src", "dst").distinct(), vectors, busy_ends)
     best = by_lane.groupBy("src", "dst").agg(
         F.min(via).alias("via"), F.max(end_is_hub).alias("at_hub")
     )

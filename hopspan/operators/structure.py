@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.pairs import each_end
 from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import sets_of_ends, shared_members
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.operators.separation import with_end_degrees
-from hopspan.plans.skew import fan_out_join, with_group_summary
+from hopspan.plans.skew import busy_keys, fan_out_join, with_group_summary
 from hopspan.plans.staging import stage
 
 
@@ -26,7 +27,8 @@ def mutual_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
     overlaps = shared.groupBy("src", "dst").agg(
         F.count("*").alias("mutual"), F.sum(1 / F.ln("at_src.degree")).alias("rarity_score")
     )
-    joined = with_end_degrees(graph, pairs).join(stage(overlaps).lookup, ["src", "dst"], "left")
+    sized = with_end_degrees(graph, pairs, busy_keys(pairs.select(each_end())))
+    joined = sized.join(stage(overlaps).lookup, ["src", "dst"], "left")
     union = F.col("src_degree") + F.col("dst_degree") - F.col("mutual")
     return joined.select(
         *pairs.columns,

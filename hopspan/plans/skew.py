@@ -13,6 +13,7 @@ from hopspan.plans.staging import Staged, observe, stage
 
 GROUP_SALTS = 4096
 FAN_OUT_SHARD_ROWS = 1000
+LOOKUP_SHARD_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,25 @@ class HotKeys:
             return rows.join(scattered, list(self.keys))
         return self.replicate(rows).join(scattered, [*self.keys, "shard"])
 
-    def look_up(self, rows: DataFrame, table: DataFrame, spread_by: str) -> DataFrame:
-        """Left-join a ``table`` with one row per key, scattering hot ``rows`` by ``spread_by``."""
+    def look_up(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        spread_by: str,
+        how: str = "left",
+        also_on: Sequence[str] = (),
+    ) -> DataFrame:
+        """Join a ``table`` with few rows per key, scattering hot ``rows`` by ``spread_by``.
+
+        ``how`` is an inner join or any of the left ones.
+        """
+        on = [*self.keys, *also_on]
         if not self:
-            return rows.join(table, list(self.keys), "left")
-        on = [*self.keys, "shard"]
-        return self.scatter(rows, spread_by).join(self.replicate(table), on, "left").drop("shard")
+            return rows.join(table, on, how)
+        # A null key matches nothing, so its rows can go anywhere.
+        shard = F.when(F.isnull(self.keys[0]), F.hash(spread_by)).otherwise(F.col("shard"))
+        scattered = self.scatter(rows, spread_by).withColumn("shard", shard)
+        return scattered.join(self.replicate(table), [*on, "shard"], how).drop("shard")
 
     def spread_join(self, left: DataFrame, right: DataFrame, spread_by: str) -> DataFrame:
         """Inner-join, scattering the hot keys of ``right`` by its column ``spread_by``.
@@ -104,6 +118,34 @@ class HotKeys:
         return other_left.join(other_right, list(self.keys)).unionByName(hot)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table, keyed by its first column, that may be asked for one key very often.
+
+    A small table is broadcast. A larger one is shuffled, with its ``busy`` keys cut into shards.
+    """
+
+    table: DataFrame
+    busy: HotKeys
+
+    @classmethod
+    def of(cls, table: Staged, asked: DataFrame) -> Lookup:
+        """``asked`` lists each key as often as it is needed, and is read only for a large table."""
+        if table.is_small():
+            return cls(F.broadcast(table.frame), HotKeys(("id",)))
+        return cls(table.frame, busy_keys(asked))
+
+    def join(self, rows: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+        """Join the table to the column ``key`` of ``rows``; see ``HotKeys.look_up``."""
+        table = self.table.toDF(key, *self.table.columns[1:])
+        return self.busy.named(key).look_up(rows, table, spread_by, how)
+
+
+def busy_keys(asked: DataFrame) -> HotKeys:
+    """The values in the one column of ``asked`` that are looked up too often for a single task."""
+    return HotKeys.find(asked.toDF("id"), ["id"], LOOKUP_SHARD_ROWS)
+
+
 def shard_of(*by: str) -> Column:
     """The shard of a row that ``HotKeys.tag`` has tagged."""
     return F.coalesce(F.pmod(F.xxhash64(*by), F.col("key_shards")).cast("int"), F.lit(0))

@@ -20,9 +20,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hopspan.sources.filesystem import rename, require_absent, resolve
+from hopspan.sources.filesystem import rename, require_absent, resolve, size_in_bytes
 
 BROADCAST_ROWS = 20_000
+BROADCAST_BYTES = 4 << 20
 
 # Ids gain little from a dictionary, and without one a file's size is a fair guide to its size in
 # memory, by which Spark decides what to broadcast.
@@ -49,6 +50,11 @@ class Staged:
         """The table as a join side: broadcast if its counted rows are few, else left to Spark."""
         return F.broadcast(self.frame) if self.rows <= BROADCAST_ROWS else self.frame
 
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast, by its counted rows or the size of its files."""
+        spark = self.frame.sparkSession
+        return self.rows <= BROADCAST_ROWS or size_in_bytes(spark, self._path) <= BROADCAST_BYTES
+
     def release(self) -> None:
         """Remove the table's files. Nothing that reads ``frame`` can run afterwards."""
         _remove(self.frame.sparkSession, self._path)

@@ -12,7 +12,7 @@ from hopspan.operators.edges import distinct_edges, undirected_edges, usable_edg
 from hopspan.operators.graph import Graph
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.separation import PairSearch
-from hopspan.plans.skew import fan_out_join
+from hopspan.plans.skew import Lookup, fan_out_join
 from hopspan.plans.staging import stage
 from hopspan.sources.edge_files import split_edge_lines
 from hopspan.sources.stored import AppendTable, KeyedTable
@@ -145,7 +145,8 @@ class GrowingComponents(StreamJob):
             F.min("component").alias("merged"), F.sum("component_size").alias("merged_size")
         )
         changed = F.col("new") | (F.col("merged_size") != F.col("component_size"))
-        moves = parts.join(stage(wholes).lookup, "label").where(changed)
+        by_label = Lookup.of(stage(wholes), parts.select("label"))
+        moves = by_label.join(parts, "label", spread_by="component").where(changed)
         return moves.select("component", "merged", "merged_size")
 
 

@@ -28,6 +28,8 @@ TINY_LIMITS = {
     "hopspan.operators.propagation.SENDER_SHARD_ROWS": 20,
     "hopspan.operators.selection.SHORTLIST": 24,
     "hopspan.plans.skew.FAN_OUT_SHARD_ROWS": 4,
+    "hopspan.plans.skew.LOOKUP_SHARD_ROWS": 6,
+    "hopspan.plans.staging.BROADCAST_BYTES": 0,
     "hopspan.plans.staging.BROADCAST_ROWS": 10,
     "hopspan.sources.stored.DELTAS_PER_COMPACTION": 2,
 }
@@ -41,6 +43,28 @@ def tiny_limits():
         yield
 
 
+@contextmanager
+def shuffled_joins(spark):
+    """Keep Spark from broadcasting or merging small partitions, as it could not on large tables."""
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.sql.{name}")
+
+
+def lose_executor_state(spark):
+    """Forget every cached block and shuffle output, as the loss of all executors would."""
+    context = spark.sparkContext
+    for cached in context._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = context._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def arrow_table(rows, schema):
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hopspan import Graph, hop_distances
 from hopspan.operators.betweenness import short_range_betweenness
+from hopspan.operators.edges import edges_among
 from hopspan.operators.landmarks import Landmarks
 from hopspan.operators.paths import bridge_detours, shortest_routes
 from hopspan.operators.reach import reach_by_hop
 from hopspan.operators.rings import Level, RingSearch, ring_pairs
-from hopspan.operators.separation import PairSearch, with_distances
+from hopspan.operators.separation import PairSearch, answer_requests, with_distances
 from hopspan.operators.serving import nearest_vertices, paged_adjacency
 from hopspan.operators.structure import ego_networks, local_clustering
 from hopspan.operators.wedges import suggest_friends
@@ -28,6 +29,7 @@ from tests.support import (
     random_edges,
     rows_of,
     search_from,
+    shuffled_joins,
     star,
     tiny_limits,
 )
@@ -218,15 +220,29 @@ def test_repeated_pairs_are_measured_once_and_a_busy_end_in_many_tasks(spark, mo
         "if(id % 3 = 0, 'z', if(id < 3, 'a', 'u' || id % 9000)) AS src",
         "'v' || id % 9000 AS dst",
     )
-    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(f"spark.sql.{name}", value)
+    with shuffled_joins(spark):
         found = dict(rows_of(search.measure_repeated(contacts, "id")))
         tasks = rows_of(measured[0].select("dst", F.spark_partition_id()))
-    finally:
-        for name in settings:
-            spark.conf.unset(f"spark.sql.{name}")
     assert found == dict.fromkeys(range(18_000)) | {1: 1, 2: 2}
     assert len(tasks) == 9002
     assert len({task for end, task in tasks if end == "z"}) > 4
+
+
+def test_the_edges_of_a_hub_meet_a_large_vertex_table_in_many_tasks(spark):
+    edges = [(leaf, hub) for hub, leaf in star(300)]
+    vertices = id_frame(spark, ["hub", "hub", None, *dict(edges[:200])])
+    with tiny_limits(), shuffled_joins(spark):
+        among = edges_among(edge_frame(spark, edges), vertices)
+        rows = rows_of(among.select("*", F.spark_partition_id()))
+    assert sorted(row[:2] for row in rows) == edges[:200]
+    assert len({task for *_, task in rows}) > 4
+
+
+def test_requests_for_one_popular_account_are_answered_in_many_tasks(spark):
+    requests = [(leaf, "tail") for _, leaf in star(60)]
+    graph = Graph.from_edges(edge_frame(spark, [*star(50), ("hub", "tail")]))
+    with tiny_limits(), shuffled_joins(spark):
+        answers = answer_requests(graph, edge_frame(spark, requests), F.lit(2))
+        rows = rows_of(answers.select("outcome", "distance", F.spark_partition_id()))
+    assert Counter(row[:2] for row in rows) == {("found", 2): 50, ("unknown", None): 10}
+    assert len({task for *_, task in rows}) > 4

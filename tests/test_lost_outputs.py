@@ -5,16 +5,14 @@ from __future__ import annotations
 import pytest
 
 from hopspan import hop_distances
-from tests.support import distance_rows, edge_frame, random_edges, rows_of, tiny_limits
-
-
-def lose_executor_state(spark):
-    """Forget every cached block and shuffle output, as the loss of all executors would."""
-    context = spark.sparkContext
-    for cached in context._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
-    environment = context._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.support import (
+    distance_rows,
+    edge_frame,
+    lose_executor_state,
+    random_edges,
+    rows_of,
+    tiny_limits,
+)
 
 
 @pytest.mark.parametrize("k", [4, 20])

@@ -22,9 +22,9 @@ from hopspan.jobs.neighborhoods import distance_map_table
 from hopspan.jobs.steps import graph_vertices, undirected_edges
 from hopspan.operators.wedges import suggest_friends
 from hopspan.plans.iteration import iterate
-from hopspan.plans.skew import HotKeys, fan_out_join
+from hopspan.plans.skew import HotKeys, Lookup, fan_out_join
 from hopspan.plans.staging import BROADCAST_ROWS, new_folder, shared_root, stage
-from tests.support import edge_frame, rows_of
+from tests.support import assert_same_rows, edge_frame, rows_of, shuffled_joins, tiny_limits
 
 
 def plan_of(result, capsys):
@@ -117,3 +117,24 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     joined = fan_out_join(spark.range(1).toDF("key"), right, ["key"], spread_by="id")
     per_task = [row[1] for row in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 10_001 and len(per_task) > 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_spreads_busy_and_null_keys_and_equals_a_plain_join(spark, how):
+    table = stage(spark.range(50).selectExpr("id", "id * 2 AS value"))
+    rows = spark.range(900).selectExpr("array(7, null, id)[id % 3] AS key", "id")
+    with tiny_limits(), shuffled_joins(spark):
+        joined = Lookup.of(table, rows.select("key")).join(rows, "key", "id", how)
+        found = rows_of(joined.select("*", F.spark_partition_id()))
+    plain = rows.join(table.frame.toDF("key", "value"), "key", how)
+    assert_same_rows([row[:-1] for row in found], rows_of(plain))
+    for busy in {7, None} & {row[0] for row in found}:
+        assert len({row[-1] for row in found if row[0] == busy}) > 4
+
+
+def test_a_lookup_in_few_bytes_is_broadcast_without_counting_its_keys(spark, capsys):
+    table, rows = stage(spark.range(BROADCAST_ROWS + 1)), spark.range(5)
+    unreadable = rows.select(F.raise_error("counted"))
+    with shuffled_joins(spark):
+        plan = plan_of(Lookup.of(table, unreadable).join(rows, "id", "id"), capsys)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
