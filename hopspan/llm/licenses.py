@@ -9,6 +9,7 @@ A span with enough votes is then verified against the template's wording.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from hopspan.llm.documents import attach, doc_key
 from hopspan.llm.license_notices import KEY_PHRASES, NOTICES
 from hopspan.llm.text import bare_words, gram_at, gram_hashes, whole_text
-from hopspan.plans.staging import Staged, stage
+from hopspan.plans.staging import stage
 
 GRAM_WORDS = 3
 # In a short phrase one word makes another license, so it has to match verbatim.
 VERBATIM_WORDS = 8
 MAX_TEMPLATE_WORDS = 300
+# Each scan of the texts broadcasts so many templates, and so at most 600,000 word triples.
+TEMPLATES_PER_SCAN = 2000
 MATCHES_TYPE = (
     "array<struct<start: int, end: int, template: int, label: string, similarity: double>>"
 )
@@ -40,33 +43,26 @@ def scan_licenses(
     ``similarity`` to the wording, 1 if verbatim. ASCII case and punctuation are ignored. Diagonals
     up to ``max_drift`` words apart are merged, and verified if they hold the share ``min_votes`` of
     the template's word triples. A template has 3 to 300 words; give a long license by paragraph.
+    There may be any number of them: the texts are scanned once per ``TEMPLATES_PER_SCAN``.
 
     A null or empty text has no match. Each row is judged by its own text, whatever its id and
     however often it is repeated. See ``documents`` for the rest.
     """
-    known = _load_templates(docs.sparkSession, templates)
-    candidates = _merge_diagonals(_vote(docs, known), max_drift)
-    needed = F.when(F.col("length") <= VERBATIM_WORDS, 1.0)
-    grams = F.col("length") - GRAM_WORDS + 1
-    supported = candidates.where(F.col("votes") >= needed.otherwise(min_votes) * grams)
-
-    found = F.array_join(F.slice("passage", 1, F.col("end") - F.col("start")), " ")
-    wording = F.array_join("words", " ")
-    similarity = 1 - F.levenshtein(found, wording) / F.greatest(F.length(found), F.length(wording))
+    if not templates:
+        raise ValueError("give at least one template")
+    scans = []
+    for first in range(0, len(templates), TEMPLATES_PER_SCAN):
+        known = _load_templates(docs.sparkSession, templates[first : first + TEMPLATES_PER_SCAN])
+        candidates = _merge_diagonals(_vote(docs, known), max_drift)
+        verified = _verify(candidates, known, min_votes, min_similarity)
+        scans.append(verified.withColumn("template", F.col("template") + first))
     match = F.struct("start", "end", "template", "label", "similarity")
-    matches = (
-        supported.join(known.lookup, "template")
-        .withColumn("similarity", similarity)
-        .where(F.col("similarity") >= needed.otherwise(min_similarity))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(match)).alias("licenses"))
-    )
+    by_document = reduce(DataFrame.unionByName, scans).groupBy("doc")
+    matches = by_document.agg(F.sort_array(F.collect_list(match)).alias("licenses"))
     return attach(docs, matches, licenses=F.array().cast(MATCHES_TYPE))
 
 
-def _load_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Staged:
-    if not templates:
-        raise ValueError("give at least one template")
+def _load_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     listed = spark.range(1).select(
         F.posexplode(F.lit([list(pair) for pair in templates])).alias("template", "pair")
     )
@@ -77,16 +73,16 @@ def _load_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     )
     if not known.metrics["fit"]:
         raise ValueError(f"a template needs {GRAM_WORDS} to {MAX_TEMPLATE_WORDS} words")
-    return known
+    return known.frame
 
 
-def _vote(docs: DataFrame, templates: Staged) -> DataFrame:
+def _vote(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """One row per document, template and diagonal, with the template ``offsets`` that voted.
 
     The first vote brings along the ``passage`` that the rest of the template could cover, so that
     spans are verified without shuffling any whole text.
     """
-    hashed = templates.frame.select(
+    hashed = templates.select(
         "*", F.posexplode(gram_hashes("words", GRAM_WORDS)).alias("offset", "gram")
     )
     places = hashed.select(
@@ -104,7 +100,7 @@ def _vote(docs: DataFrame, templates: Staged) -> DataFrame:
     )
     continues = F.get("words", position - 1) == F.col("word_before")
     passage = F.slice("words", position + 1, 2 * F.col("length") - F.col("offset"))
-    votes = grams.join(stage(places).lookup, "gram").select(
+    votes = grams.join(F.broadcast(stage(places).frame), "gram").select(
         "doc",
         "template",
         "length",
@@ -139,3 +135,20 @@ def _merge_diagonals(diagonals: DataFrame, max_drift: int) -> DataFrame:
         )
         .withColumn("end", F.least("end", F.col("start") + F.size("passage")))
     )
+
+
+def _verify(
+    spans: DataFrame, templates: DataFrame, min_votes: float, min_similarity: float
+) -> DataFrame:
+    """The ``spans`` with enough votes whose ``similarity`` to their template is high enough."""
+    needed = F.when(F.col("length") <= VERBATIM_WORDS, 1.0)
+    grams = F.col("length") - GRAM_WORDS + 1
+    found = F.array_join(F.slice("passage", 1, F.col("end") - F.col("start")), " ")
+    wording = F.array_join("words", " ")
+    similarity = 1 - F.levenshtein(found, wording) / F.greatest(F.length(found), F.length(wording))
+    return (
+        spans.where(F.col("votes") >= needed.otherwise(min_votes) * grams)
+        .join(F.broadcast(templates), "template")
+        .withColumn("similarity", similarity)
+        .where(F.col("similarity") >= needed.otherwise(min_similarity))
+    )

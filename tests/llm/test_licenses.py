@@ -59,6 +59,15 @@ def test_neighboring_diagonals_make_one_verified_span(spark):
     assert unmerged.licenses == []
 
 
+def test_templates_spread_over_several_scans_give_the_same_matches(spark, monkeypatch):
+    wordings = [wording for _, wording in KEY_PHRASES + NOTICES]
+    docs = documents(spark, [*enumerate(wordings), (-1, " ".join(wordings))])
+    in_one_scan = {row.doc_id: row.licenses for row in scan_licenses(docs).collect()}
+    assert {match.template for match in in_one_scan[-1]} == set(range(len(wordings)))
+    monkeypatch.setattr("hopspan.llm.licenses.TEMPLATES_PER_SCAN", len(wordings) // 2 + 1)
+    assert {row.doc_id: row.licenses for row in scan_licenses(docs).collect()} == in_one_scan
+
+
 def test_a_template_needs_three_words(spark):
     with pytest.raises(ValueError, match="3 to 300 words"):
         scan_licenses(documents(spark, []), [("mit", "MIT license")])
