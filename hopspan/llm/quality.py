@@ -8,7 +8,9 @@ Documents are compared to both by the Jensen-Shannon distance, which lies betwee
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +82,7 @@ def fit_references(
     texts = docs.select("lang", whole_text().alias("text")).where(F.col("text") != "")
     classes = _with_class_counts(texts)
     # Rounding bounds the state of each median to a thousand counters.
-    shares = [F.round(F.get("class_counts", at) / F.length("text"), 3) for at in range(N_CLASSES)]
+    shares = [F.round(F.get("class_counts", at) / F.col("n_chars"), 3) for at in range(N_CLASSES)]
     groups = F.explode(F.array_distinct(F.array("lang", F.lit(None)))).alias("lang")
     medians = F.array(*[F.median(F.get("shares", at)) for at in range(N_CLASSES)])
     usual = (
@@ -134,7 +136,7 @@ def judge_quality(
     texts = docs.select(F.struct(*given).alias("given"), "lang", whole_text().alias("text"))
 
     measured = _with_word_counts(_with_base_counts(texts.join(known.lookup, "lang", "left")))
-    n_chars, n_words = F.length("text"), F.col("n_words")
+    n_chars, n_words = F.col("n_chars"), F.col("n_words")
     by_class = jensen_shannon(F.col("class_counts"), F.coalesce("class_shares", overall))
     by_word = jensen_shannon(F.col("word_counts"), F.col("word_shares"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -176,7 +178,7 @@ def _word_bins(leading: Column, common: Column, total: Column) -> Column:
 
 
 def _with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add ``class_counts``, with all white space first, and the last class's ``rest``."""
+    """Add ``n_chars``, ``class_counts``, white space first, and the last class's ``rest``."""
     texts = texts.withColumns({"rest": F.col("text"), "left": F.array(F.length("text"))})
     for pattern in CHARACTER_CLASSES:
         remove = F.replace if pattern == " " else F.regexp_replace
@@ -185,7 +187,7 @@ def _with_class_counts(texts: DataFrame) -> DataFrame:
     left = [F.get("left", at) for at in range(len(CHARACTER_CLASSES) + 1)]
     blanks, letters, spaces, capitals, marks, digits = [a - b for a, b in pairwise(left)]
     counts = F.array(blanks + spaces, letters, capitals, marks, DIGIT_WEIGHT * digits, left[-1])
-    return texts.withColumn("class_counts", counts).drop("left")
+    return texts.withColumns({"n_chars": left[0], "class_counts": counts}).drop("left")
 
 
 def _with_word_counts(texts: DataFrame) -> DataFrame:
@@ -201,7 +203,7 @@ def _with_base_counts(texts: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length("text") - F.get("class_counts", 0),
+        "word_chars": F.col("n_chars") - F.get("class_counts", 0),
         "n_symbols": F.regexp_count("rest", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size("repeated"),
@@ -227,25 +229,33 @@ def _with_repeats(texts: DataFrame) -> DataFrame:
     def position(key: Column) -> Column:
         return F.bitwise_not(key).bitwiseAND(mask).cast("int")
 
-    def covered(*keys: Column) -> Column:
-        one, other = (F.array(*gram_at("words", position(key), REPEAT_WORDS)) for key in keys)
-        both = [position(key) + offset for key in keys for offset in range(REPEAT_WORDS)]
-        return F.when(one == other, F.array(*both)).otherwise(F.array())
+    def positions_from(at: Column) -> Column:
+        return F.array(*map(position, gram_at("keys", at, 3)))
 
-    def repeats(at: Column) -> Column:
-        own, *following = gram_at("keys", at, 3)
-        return F.concat(*[covered(own, other) for other in following])
+    def same_words(one: Column, other: Column) -> Column:
+        pairs = zip(*(gram_at("words", start, REPEAT_WORDS) for start in (one, other)))
+        return reduce(and_, [word == other_word for word, other_word in pairs])
+
+    def equal_pair(positions: Column) -> Column:
+        own, *following = (positions[at] for at in range(3))
+        pairs = [F.when(same_words(own, other), F.array(own, other)) for other in following]
+        return F.coalesce(*pairs, F.array())
+
+    def moved(offset: int) -> Column:
+        return F.transform("starts", lambda start: start + offset)
 
     def if_next_is_alike(own: Column, at: Column) -> Column:
         return F.when(own.bitwiseOR(mask) >= F.get("keys", at + 1), at).otherwise(-1)
 
     firsts = F.slice("words", 1, F.greatest(F.size("words") - REPEAT_WORDS + 1, F.lit(0)))
     alike = F.array_remove(F.transform("keys", if_next_is_alike), -1)
-    found = F.array_distinct(F.flatten(F.transform(alike, repeats)))
+    starts = F.flatten(F.transform(F.transform(alike, positions_from), equal_pair))
+    covered = F.concat("starts", *map(moved, range(1, REPEAT_WORDS)))
     # Spark sorts without boxing only if it can tell that no key is null.
     low_bits = F.zeroifnull(F.expr("(2L << int(log2(size(words) + 1))) - 1"))
     return (
         texts.withColumn("position_mask", low_bits)
         .withColumn("keys", F.sort_array(F.transform(firsts, key)))
-        .withColumn("repeated", found)
+        .withColumn("starts", F.array_distinct(starts))
+        .withColumn("repeated", F.array_distinct(covered))
     )

@@ -35,7 +35,10 @@ def find_all(text: Column, pattern: str) -> Column:
 
 def spaced_words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return find_all(text, SPACED_WORD)
+    # A split at one plain character needs no regular expression.
+    for space in SPACES.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def bare_words(text: Column) -> Column:
