@@ -3,19 +3,25 @@
 Every vertex keeps a HyperLogLog sketch of the vertices within h hops, and a hop merges the
 sketches of its neighbors into it (Boldi, Rosa and Vigna, 2011). The work per hop is linear in the
 edges whatever the hubs, and a sketch of 2^p registers is off by about 1.04 / sqrt(2^p).
+Sketches travel between blocks of vertices, and only with the registers that rose in the last hop.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopspan.functions.block_kernels import merge_sketches, start_sketches
+from hopspan.operators.blocks import Blocks
 from hopspan.operators.components import component_labels
-from hopspan.operators.graph import Graph, is_own
+from hopspan.operators.graph import Graph
 from hopspan.plans.iteration import iterate
 from hopspan.plans.staging import measure
 
 PRECISION = 11
+REGISTERS_PER_BLOCK = 80 << 20
 
 
 def estimated_reach(graph: Graph, k: int, precision: int = PRECISION) -> DataFrame:
@@ -25,26 +31,19 @@ def estimated_reach(graph: Graph, k: int, precision: int = PRECISION) -> DataFra
     """
     if k < 1:
         raise ValueError(f"reach is estimated for at least one hop, got {k}")
-
-    def hop(state: DataFrame) -> DataFrame:
-        heard = graph.send_and_keep(state).select(
-            "id", "sender", "sketch", F.when(is_own(), F.col("reach")).alias("reach")
-        )
-        merged = graph.combine(
-            heard,
-            sketch=F.hll_union_agg("sketch"),
-            reach=F.first("reach", ignorenulls=True),
-        )
-        others = F.hll_sketch_estimate("sketch") - 1
-        grown = F.array_append("reach", F.greatest(others, F.element_at("reach", -1)))
-        return merged.withColumn("reach", grown)
-
-    closed = graph.pages.select("id", "degree", F.explode(F.array_append("neighbors", F.col("id"))))
-    start = closed.groupBy("id").agg(
-        F.hll_sketch_agg(F.xxhash64("col"), precision).alias("sketch"),
-        F.array(F.max("degree").cast("double")).alias("reach"),
+    if not 4 <= precision <= 21:
+        raise ValueError(f"the precision must be between 4 and 21, got {precision}")
+    blocks = Blocks.of(graph, REGISTERS_PER_BLOCK >> precision)
+    hashes = blocks.seeds(blocks.vertices.select("number", F.xxhash64("id")))
+    start = blocks.step(start_sketches, hashes, precision=precision)
+    hop = partial(blocks.step, merge_sketches, precision=precision)
+    sizes = blocks.tallies(hop(iterate(start, hop, k - 1), last=True))
+    reach = F.aggregate(
+        F.slice("tally", 2, k - 1),
+        F.array(F.col("degree").cast("double")),
+        lambda known, size: F.array_append(known, F.greatest(size - 1, F.element_at(known, -1))),
     )
-    return iterate(start, hop, k - 1).select("id", "reach")
+    return sizes.select("id", reach.alias("reach"))
 
 
 def reach_rows(reach: DataFrame) -> DataFrame:
