@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import time
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from hopspan import Graph
+from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
+from hopspan.operators.blocks import Blocks
 from hopspan.operators.sketches import hop_plot
-from tests.support import edge_frame, shuffled_joins, star
+from tests.support import edge_frame, rows_of, shuffled_joins, star
 
 
 def long_ids(edges):
@@ -39,3 +46,29 @@ def graph_of(spark, edges):
 def test_the_hop_plot_sends_no_sketch_of_a_hub_per_edge(spark):
     graph = graph_of(spark, star(3000))
     assert shuffled_kb(spark, lambda: hop_plot(graph, 3)) < 1200
+
+
+def test_sampled_betweenness_sends_no_path_count_per_edge(spark):
+    graph = graph_of(spark, circles(3, 150))
+    assert shuffled_kb(spark, lambda: sampled_betweenness(graph)) < 1500
+
+
+def test_betweenness_is_the_same_in_several_passes_and_blocks(spark, monkeypatch):
+    graph = graph_of(spark, circles(3, 6))
+    whole = dict(rows_of(sampled_betweenness(graph)))
+    monkeypatch.setattr("hopspan.operators.betweenness.MOST_PIVOTS_PER_PASS", 11)
+    monkeypatch.setattr("hopspan.operators.betweenness.VERTICES_PER_BLOCK", 5)
+    assert dict(rows_of(sampled_betweenness(graph))) == pytest.approx(whole)
+
+
+def test_a_betweenness_pass_leaves_no_shuffle_of_its_levels_behind(spark):
+    graph = graph_of(spark, [(str(n), str(n + 1)) for n in range(6)])
+    blocks = Blocks.of(graph, 4)
+    order = graph.vertices.withColumn("position", F.col("id").cast("long"))
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folder = Path(disk.localDirsString()[0])
+    before = set(folder.glob("*/shuffle_*.data"))
+    credits = _pivot_credits(blocks, order, range(7))
+    time.sleep(1)
+    assert not set(folder.glob("*/shuffle_*.data")) - before
+    assert dict(rows_of(credits.select("id", "total")))["3"] == pytest.approx(9)
