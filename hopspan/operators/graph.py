@@ -13,6 +13,7 @@ from hopspan.plans.skew import HotKeys, shard_of
 from hopspan.plans.staging import measure, stage
 
 PAGE_SIZE = 1000
+ID_SEPARATOR = "\x1f"
 TABLE_SCHEMA = "id string, shard int, degree bigint, neighbors array<string>, page_size int"
 
 # A sketch takes about as much room in a shuffle as so many ordinary rows.
@@ -29,7 +30,8 @@ class Graph:
     neighbors are hashed into shards of about that size, and joins on the pages use
     ``(id, shard)``, so no row, group or task holds a hub whole. Every vertex has a shard 0,
     which is empty if the vertex has only loops. ``degree`` counts all of a vertex's neighbors.
-    ``branching`` is the mean degree of the vertex at the end of an edge.
+    ``branching`` is the mean degree of the vertex at the end of an edge. ``plain_ids`` says that
+    all ids are valid text without ``ID_SEPARATOR``.
     """
 
     pages: DataFrame
@@ -39,6 +41,7 @@ class Graph:
     arc_count: int
     branching: float
     max_degree: int
+    plain_ids: bool = False
 
     @classmethod
     def from_edges(
@@ -196,6 +199,23 @@ class Graph:
         sharded = self.hubs.scatter(messages, "sender").repartition(width, "id", "shard")
         return sharded.groupBy("id", "shard").agg(*named).groupBy("id").agg(*named)
 
+    def pack(self, ids: Column) -> Column:
+        """An array of ids in the form that takes least room in a shuffle; ``unpack`` undoes it.
+
+        Plain ids are joined into one text, which saves each element's offset and padding.
+        """
+        if not self._joins_ids:
+            return ids
+        return F.when(F.size(ids) > 0, F.array_join(ids, ID_SEPARATOR))
+
+    def unpack(self, packed: Column) -> Column:
+        """The array that ``pack`` was given, or an empty one for null."""
+        return F.coalesce(F.split(packed, ID_SEPARATOR) if self._joins_ids else packed, F.array())
+
+    @property
+    def _joins_ids(self) -> bool:
+        return self.plain_ids and dict(self.pages.dtypes)["id"] == "string"
+
     def _deliver(self, rows: DataFrame, receivers: Column) -> DataFrame:
         payload = [f"`{name}`" for name in rows.columns if name != "id"]
         addressed = self.with_pages(rows).withColumn("receiver", F.explode(receivers))
@@ -215,6 +235,7 @@ def _page_metrics() -> dict[str, Column]:
         "arc_count": F.zeroifnull(F.sum(size)),
         "branching": F.zeroifnull(F.try_divide(two_step_walks, F.sum(size))),
         "max_degree": F.zeroifnull(F.max("degree")),
+        "plain_ids": F.count_if(F.col("id").contains(ID_SEPARATOR) | ~F.is_valid_utf8("id")) == 0,
     }
 
 

@@ -33,7 +33,7 @@ class DistanceTable:
         if k < 1:
             raise ValueError(f"a maintained table needs at least one hop, got {k}")
         self._k = k
-        self._table = KeyedTable(spark, path, DISTANCE_SCHEMA, ("id", "neighbor"))
+        self._table = KeyedTable(spark, path, DISTANCE_SCHEMA, tuple(_PAIR), gather_parts=False)
 
     def read(self) -> DataFrame:
         """The current ``(id, neighbor, distance)`` rows."""
@@ -83,7 +83,7 @@ class DistanceTable:
         return losses.join(kept, "id", "left").fillna({"remaining": 0})
 
     def _update(self, decisions: DataFrame, version: int | None, compact: bool) -> DataFrame:
-        changes = stage(distance_changes(self._table, decisions, self._k))
+        changes = stage(distance_changes(self._table, decisions, self._k), codec="zstd")
         if changes.rows or (compact and self._table.has_deltas()):
             new = F.col("new_distance")
             rows = changes.frame.select(
@@ -108,8 +108,9 @@ def distance_changes(table: KeyedTable, decisions: DataFrame, k: int) -> DataFra
         before, walks = _walks_near(table, named, k)
         changed = ~old.eqNullSafe(new)
     else:
-        walks = stage(_walks_across(table, named, k)).frame
-        before, changed = table.read(matching=walks.select(*_PAIR)), old.isNull() | (new < old)
+        walks = stage(_walks_across(table, named, k), codec="zstd").frame
+        before = table.read(matching=walks.select(*_PAIR), where=F.col("id") < F.col("neighbor"))
+        changed = old.isNull() | (new < old)
     return (
         before.toDF("src", "dst", "old_distance")
         .unionByName(walks.toDF("src", "dst", "new_distance"), allowMissingColumns=True)

@@ -6,6 +6,9 @@ may be spread over several rows, and no row grows beyond about ``INBOX_LIMIT`` m
 
 In an undirected graph, a neighbor of ring h lies in ring h-1, h or h+1. Each hop therefore
 reads only the last two rings, and every ring is written once.
+
+Where all vertices search a graph without hubs, the second hop also tells each vertex the homes of
+its neighbors. The third, which is by far the larger, then sends a ring once per home.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.operators.graph import Graph
+from hopspan.operators.graph import Graph, is_own
 from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import measure, stage
@@ -43,7 +46,7 @@ class Level:
     @classmethod
     def staged(cls, distance: int, frame: DataFrame) -> Level:
         """Stage the rows of a level."""
-        written = stage(frame, **cls._metrics())
+        written = stage(frame, codec="zstd", **cls._metrics())
         return cls(distance, written.frame, **written.metrics)
 
     @classmethod
@@ -78,6 +81,7 @@ class RingSearch:
         self._from_everywhere = sources is None
         self._blocked = max_relay_degree is not None and max_relay_degree < graph.max_degree
         self._relays = graph.senders_up_to(max_relay_degree) if self._blocked else graph
+        self._homed: DataFrame | None = None
         first = graph.pages.select("id", "shard", F.col("neighbors").alias("members"))
         if sources is None:
             self.levels = [Level(1, first, graph.arc_count, graph.max_degree)]
@@ -96,26 +100,29 @@ class RingSearch:
 
     def next_level(self) -> DataFrame:
         """The rows of the level after the last one, not yet computed."""
-        chunks, width = self._next_chunks(self._recent_levels())
-        settled = _settle(chunks.repartition(width, "id", "shard"), ["id", "shard"], self.depth + 1)
+        chunks, keys = self._inboxes(self._recent_levels(), ["id", "shard"])
+        settled = _settle(chunks, keys, self.depth + 1)
+        shard = F.col("shard") if "shard" in keys else F.lit(0).alias("shard")
         # A generator drops the empty rings; a filter would work each ring out a second time.
         found = F.explode(F.filter(F.array("members"), lambda ring: F.size(ring) > 0))
-        return settled.select("id", "shard", found.alias("members"))
+        return settled.select("id", shard, found.alias("members"))
 
     def advance_to(self, depth: int) -> None:
         """Stage further levels until ``depth`` is reached or the search runs out."""
+        self._learn_homes(depth)
         while self.depth < depth and not self.exhausted:
             self.levels.append(Level.staged(self.depth + 1, self.next_level()))
 
     def narrowed(self, sources: DataFrame) -> RingSearch:
         """A copy that goes on only from those of its sources whose ``id`` is in ``sources``."""
         other = copy(self)
-        other._from_everywhere = False
+        other._from_everywhere, other._homed = False, None
         other.levels = [replace(one, frame=_owned_by(one.frame, sources)) for one in self.levels]
         return other
 
     def rings(self, k: int) -> DataFrame:
         """``(id, distance, members)`` for distances 0 to ``k``. The last hop is left lazy."""
+        self._learn_homes(k)
         levels, unfinished = self._prepare(k)
         parts = [self._origins()]
         if unfinished:
@@ -127,16 +134,17 @@ class RingSearch:
         levels, unfinished = self._prepare(k)
         if not unfinished:
             return ring_lists(self.rings(k), sum(level.size for level in levels))
-        chunks, width = self._next_chunks(levels)
-        return _aligned_lists(_balls(chunks.repartitionByRange(width, "id"), k))
+        crowded, width = self._plan_hop(levels)
+        chunks = self._next_chunks(levels, crowded, width)
+        return _aligned_lists(_balls(chunks.repartitionByRange(width, "id"), ["id"], k))
 
     def maps(self, k: int) -> DataFrame:
         """The ``ring_maps`` of ``rings(k)``, with the last hop and the grouping in one shuffle."""
+        self._learn_homes(k)
         levels, unfinished = self._prepare(k)
         if not unfinished:
             return ring_maps(self.rings(k))
-        chunks, width = self._next_chunks(levels)
-        return _maps(_balls(chunks.repartition(width, "id"), k))
+        return _maps(_balls(*self._inboxes(levels, ["id"]), k))
 
     def _prepare(self, k: int) -> tuple[list[Level], bool]:
         """The staged levels within ``k`` hops, and whether hop ``k`` itself is still to be done."""
@@ -152,12 +160,34 @@ class RingSearch:
         """The levels that the next hop can lead back into. A blocked vertex can be in any."""
         return self.levels if self._blocked else self.levels[-2:]
 
-    def _next_chunks(self, known: Sequence[Level]) -> tuple[DataFrame, int]:
-        """The ``known`` rings and the next hop's offers, sharded, with a partition count."""
+    def _learn_homes(self, goal: int) -> None:
+        """If a third hop will follow, stage the second level with the homes around each vertex."""
+        graph = self._graph
+        plain = self._from_everywhere and not self._blocked and not graph.hubs
+        if plain and self.depth == 1 and goal > 2 and not self.exhausted:
+            level = Level.staged(2, _second_rings(graph))
+            self._homed = level.frame
+            rings = level.frame.where(F.size("members") > 0).select("id", "shard", "members")
+            self.levels.append(replace(level, frame=rings))
+
+    def _inboxes(self, known: Sequence[Level], keys: list[str]) -> tuple[DataFrame, list[str]]:
+        """The ``known`` rings and next offers, shuffled, and the keys to group them by."""
+        graph, (crowded, width) = self._graph, self._plan_hop(known)
+        if self._homed is not None and self.depth == 2 and not crowded:
+            return _third_hop_by_home(graph, self._homed, width), ["home", "id"]
+        chunks, members = self._next_chunks(known, crowded, width), F.col("members")
+        shuffled = chunks.withColumn("members", graph.pack(members)).repartition(width, *keys)
+        return shuffled.withColumn("members", graph.unpack(members)), keys
+
+    def _plan_hop(self, known: Sequence[Level]) -> tuple[HotKeys, int]:
+        """The sources with a crowded inbox, and a partition count for the next hop."""
         crowded, work = self._weigh_inboxes(known)
-        partitions = partitions_for(self._graph.spark, work)
+        return crowded, partitions_for(self._graph.spark, work)
+
+    def _next_chunks(self, known: Sequence[Level], crowded: HotKeys, partitions: int) -> DataFrame:
+        """The ``known`` rings and the next hop's offers, sharded."""
         chunks = _union([self._offers(F.col, partitions), *(level.rings for level in known)])
-        return _shard_crowded(chunks, crowded), partitions
+        return _shard_crowded(chunks, crowded)
 
     def _weigh_inboxes(self, known: Sequence[Level]) -> tuple[HotKeys, int]:
         """The sources whose next inbox is over the limit, and the entries in all inboxes.
@@ -183,6 +213,8 @@ class RingSearch:
             small = relays.without_hubs()
             if self.depth == 1:
                 paged = small.pages.select("neighbors", payload("neighbors").alias("members"))
+            elif self._homed is not None and self.depth == 2:
+                paged = self._homed.select("neighbors", payload("members").alias("members"))
             else:
                 paged = small.with_pages(rings).select("neighbors", "members")
             if relays.hubs:
@@ -224,10 +256,10 @@ def _gather(rings: DataFrame) -> DataFrame:
     return rings.groupBy("id").agg(F.collect_list(others).alias("rings"))
 
 
-def _balls(chunks: DataFrame, distance: int) -> DataFrame:
+def _balls(chunks: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
     """``(id, rings)``: the known rings, and the one that the offers at ``distance`` give."""
     rings = F.array_append("known", F.struct(F.lit(distance).alias("distance"), "members"))
-    return _settle(chunks, ["id"], distance).select("id", rings.alias("rings"))
+    return _settle(chunks, keys, distance).select("id", rings.alias("rings"))
 
 
 def _hops_of_members() -> Column:
@@ -252,6 +284,63 @@ def _aligned_lists(balls: DataFrame) -> DataFrame:
     return zipped.select("id", "entries.friends", "entries.distances")
 
 
+def _second_rings(graph: Graph) -> DataFrame:
+    """Every vertex's row of the second level, with its ``home``, ``neighbors`` and their ``homes``.
+
+    The graph has no hubs.
+    """
+    pages = graph.with_pages(graph.homes.drop("degree")).withColumnRenamed("id", "sender")
+    sent = pages.withColumn("offer", graph.pack(F.col("neighbors"))).select(
+        F.expr("explode(array_append(neighbors, sender)) AS id"), "sender", "home", "offer"
+    )
+    inbox = (
+        sent.withColumn("offer", F.when(~is_own(), F.col("offer")))
+        .repartition(graph.partitions_for_walks(2), "id")
+        .groupBy("id")
+        .agg(
+            F.max(F.when(is_own(), F.col("home"))).alias("home"),
+            F.collect_list(F.when(~is_own(), F.struct("sender", "home"))).alias("heard"),
+            F.collect_list(graph.unpack(F.col("offer"))).alias("offers"),
+        )
+    )
+    return inbox.selectExpr(
+        "id",
+        "0 AS shard",
+        "array_except(flatten(offers), array_append(heard.sender, id)) AS members",
+        "home",
+        "heard.sender AS neighbors",
+        "heard.home AS homes",
+    )
+
+
+def _third_hop_by_home(graph: Graph, second: DataFrame, partitions: int) -> DataFrame:
+    """``(home, id, distance, members)``: rings 1 and 2 and the offers for 3, placed by home."""
+    target = F.col("target")
+    addressed = second.withColumn("members", graph.pack(F.col("members"))).withColumn(
+        "target", F.explode(F.array_union("homes", F.array("home")))
+    )
+    receivers = F.filter("neighbors", lambda _, index: F.col("homes")[index] == target)
+    stays = target == F.col("home")
+    parcels = addressed.where(stays | (F.size("neighbors") > 1)).select(
+        target.alias("home"),
+        graph.pack(receivers).alias("receivers"),
+        F.when(stays, F.col("id")).alias("owner"),
+        F.when(stays, graph.pack(F.col("neighbors"))).alias("neighbors"),
+        "members",
+    )
+    # The owner comes twice, for its two rings, and everyone after it receives an offer.
+    readers = F.concat(F.array("owner", "owner"), graph.unpack(F.col("receivers")))
+    opened = parcels.repartition(partitions, "home").select(
+        "home", "neighbors", "members", F.posexplode(readers).alias("place", "id")
+    )
+    return opened.where(F.isnotnull("id")).select(
+        "home",
+        "id",
+        F.least(F.col("place") + 1, F.lit(3)).alias("distance"),
+        graph.unpack(F.expr("if(place = 0, neighbors, members)")).alias("members"),
+    )
+
+
 def _hub_blocks(graph: Graph, rings: DataFrame, partitions: int) -> DataFrame:
     """Each page of a hub with each row of its ring, dealt out evenly before they multiply."""
     blocks = graph.hubs.join(graph.hubs.split(rings)[0], graph.hub_pages)
@@ -282,7 +371,8 @@ def _shard_crowded(chunks: DataFrame, crowded: HotKeys) -> DataFrame:
 
 
 def _owned_by(frame: DataFrame, sources: DataFrame) -> DataFrame:
-    return frame.join(sources.select(F.col("id").cast("string")), "id", "left_semi")
+    ids = sources.select(F.col("id").cast(frame.schema["id"].dataType))
+    return frame.join(ids, "id", "left_semi")
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

@@ -28,6 +28,7 @@ DELTAS_PER_COMPACTION = 8
 REWRITE_SHARE = 0.5
 
 _PARQUET_OPTIONS = {
+    "compression": "zstd",
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
@@ -126,27 +127,39 @@ class KeyedTable(_SteppedFolder):
     they have grown large beside it. Snapshots and merged deltas are partitioned by the hash of the
     first key into one part per core of the cluster, and their span says how many parts that was.
     A table without ``keys`` has no parts, and can only be replaced as a whole.
+
+    Without ``gather_parts``, each task writes its own file to each part. That saves a shuffle of
+    the whole table, and suits rows that come from few, large tasks.
     """
 
     keys: tuple[str, ...]
-
-    def read(self, as_of: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+    gather_parts: bool = True
+
+    def read(
+        self,
+        as_of: float = math.inf,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The current rows, or those after step ``as_of`` if that has not been expired.
 
         ``matching`` holds the first key column and maybe others. Only rows that agree with one of
-        its rows are returned, and only the parts that can hold them are scanned.
+        its rows are returned, and only the parts that can hold them are scanned. ``where`` filters
+        the result too, and thins the snapshot before it is shuffled.
         """
+        wanted = F.lit(True) if where is None else where
         snapshot, deltas = self._live_steps(as_of)
         parts = self._parts_holding(matching, snapshot + deltas)
         base = self._scan(snapshot[0], self.schema, parts) if snapshot else self._read([])
+        base = base.where(wanted)
         if not deltas:
             return _restrict(base, matching)
         changes = self._changes(deltas, parts)
         if matching is not None:
-            history = changes.unionByName(base, allowMissingColumns=True)
-            return _live(self._latest(_restrict(history, matching))).select(*base.columns)
+            history = _restrict(changes.unionByName(base, allowMissingColumns=True), matching)
+            return _live(self._latest(history)).where(wanted).select(*base.columns)
         upserts = _live(self._latest(changes) if len(deltas) > 1 else changes)
-        return self._overlay(base, changes, upserts)
+        return self._overlay(base, changes, upserts.where(wanted))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, as step ``version`` or as the next step."""
@@ -199,7 +212,9 @@ class KeyedTable(_SteppedFolder):
         parts, by = None, None
         if self.keys:
             parts, by = Span(0, self.spark.sparkContext.defaultParallelism - 1), "part"
-            rows = rows.withColumn(by, self._part(parts)).hint("rebalance", by)
+            rows = rows.withColumn(by, self._part(parts))
+            if self.gather_parts:
+                rows = rows.hint("rebalance", by)
         _written_in_this_run.add(self._write(rows, version, kind, parts, by))
 
     def _part(self, parts: Span) -> Column:

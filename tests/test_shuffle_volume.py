@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hopspan import Graph
+from hopspan import Graph, hop_distances
 from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
+from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.sketches import hop_plot
-from tests.support import edge_frame, rows_of, shuffled_joins, star
+from tests.support import distance_rows, edge_frame, rows_of, shuffled_joins, star
 
 
 def long_ids(edges):
@@ -72,3 +73,19 @@ def test_a_betweenness_pass_leaves_no_shuffle_of_its_levels_behind(spark):
     time.sleep(1)
     assert not set(folder.glob("*/shuffle_*.data")) - before
     assert dict(rows_of(credits.select("id", "total")))["3"] == pytest.approx(9)
+
+
+def test_storing_and_extending_a_table_never_shuffles_all_its_rows(spark, tmp_path):
+    table = DistanceTable(spark, str(tmp_path), 3)
+
+    def work():
+        table.initialize(edge_frame(spark, circles(10, 60)))
+        return table.add_edges(edge_frame(spark, "m0.1-m5.1"))
+
+    assert shuffled_kb(spark, work) < 1400
+
+
+@pytest.mark.parametrize("odd", ["", "x\x1fy"])
+def test_ids_survive_being_packed_for_a_shuffle(spark, odd):
+    edges = [("a", odd), (odd, "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("z", "z")]
+    assert sorted(rows_of(hop_distances(edge_frame(spark, edges), 4))) == distance_rows(edges, 4)
