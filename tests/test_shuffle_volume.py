@@ -13,7 +13,7 @@ from hopspan import Graph, hop_distances
 from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
 from hopspan.operators.maintenance import DistanceTable
-from hopspan.operators.sketches import hop_plot
+from hopspan.operators.sketches import estimated_harmonic, hop_plot
 from tests.support import distance_rows, edge_frame, rows_of, shuffled_joins, star
 
 
@@ -89,3 +89,8 @@ def test_storing_and_extending_a_table_never_shuffles_all_its_rows(spark, tmp_pa
 def test_ids_survive_being_packed_for_a_shuffle(spark, odd):
     edges = [("a", odd), (odd, "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("z", "z")]
     assert sorted(rows_of(hop_distances(edge_frame(spark, edges), 4))) == distance_rows(edges, 4)
+
+
+def test_harmonic_estimates_send_only_registers_that_rose(spark):
+    graph = graph_of(spark, circles(5, 300))
+    assert shuffled_kb(spark, lambda: estimated_harmonic(graph, 6, precision=10)) < 800
