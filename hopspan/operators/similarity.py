@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from hopspan.functions.bits import MASK_BITS, single_bit
 from hopspan.operators.graph import Graph
 from hopspan.plans.iteration import iterate
-from hopspan.plans.skew import fan_out_join
+from hopspan.plans.skew import HotKeys, fan_out_join
 from hopspan.plans.staging import stage
 
 SKETCH_SIZE = 512
 MISS_RATE = 0.002
 BITMAP_WORDS = 2
+SKETCHES_PER_SHARD = 200
 
 
 def similar_neighborhoods(graph: Graph, k: int, threshold: float) -> DataFrame:
@@ -27,39 +28,59 @@ def similar_neighborhoods(graph: Graph, k: int, threshold: float) -> DataFrame:
 
     Two vertices are compared if their few least hashes have one in common, which a pair at the
     threshold fails to do with probability ``MISS_RATE``. Sizes and bitmaps rule out most other
-    pairs before their sketches are fetched.
+    pairs. A vertex that is left with a partner under some hash then brings its sketch to that hash,
+    so no sketch is shuffled once per pair.
     """
     sketches = stage(_sketches(graph, k)).frame
     probes = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold)) if threshold < 1 else 1
     summaries = sketches.select(
         "id", F.slice("sketch", 1, probes).alias("head"), F.size("sketch").alias("size"), _bitmap()
     )
-    keyed = stage(summaries.select(F.explode("head").alias("key"), F.struct("*").alias("a"))).frame
-
-    a, b = F.col("a"), F.col("b")
-    # Each differing bit is an element that only one of the sketches has.
-    differing = sum(F.bit_count(a.bitmap[i].bitwiseXOR(b.bitmap[i])) for i in range(BITMAP_WORDS))
-    allowed = (a["size"] + b["size"]) * (1 - threshold) / (1 + threshold) + 1e-9
+    probed = summaries.select("*", F.posexplode("head").alias("place", "key"))
+    summary = F.struct("id", F.slice("head", 1, F.col("place")).alias("earlier"), "size", "bitmap")
+    keyed = stage(probed.select("key", summary.alias("vertex")), codec="zstd").frame
+
+    met = fan_out_join(keyed.toDF("key", "a"), keyed.toDF("key", "b"), ["key"], spread_by="b.id")
+    ends = met.where(_is_candidate(threshold)).selectExpr("key", "explode(array(a, b)) AS vertex")
+    fetched = ends.distinct().join(sketches, F.col("vertex.id") == F.col("id"))
+    with_sketch = F.col("vertex").withField("sketch", F.col("sketch")).alias("vertex")
+    paired = stage(fetched.select("key", with_sketch)).frame
     candidates = (
-        fan_out_join(keyed, keyed.toDF("key", "b"), ["key"], spread_by="b.id")
-        .where((a.id < b.id) & (F.greatest(differing, F.abs(a["size"] - b["size"])) <= allowed))
-        .where(F.col("key") == F.array_min(F.array_intersect(a.head, b.head)))
-        .select(a.id.alias("src"), b.id.alias("dst"))
+        HotKeys.find(paired, ["key"], SKETCHES_PER_SHARD)
+        .spread_join(paired.toDF("key", "a"), paired.toDF("key", "b"), spread_by="b.id")
+        .where(_is_candidate(threshold))
+        .withColumns({"src": F.col("a.id"), "dst": F.col("b.id")})
     )
-    for end in ("src", "dst"):
-        candidates = candidates.join(sketches.toDF(end, f"{end}_sketch"), end)
-    similarity = _jaccard(F.col("src_sketch"), F.col("dst_sketch"))
+    similarity = _jaccard(F.col("a.sketch"), F.col("b.sketch"))
     # The generator evaluates the similarity once; a filter on the expression would repeat it.
     scored = candidates.select("src", "dst", F.explode(F.array(similarity)).alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
+def _is_candidate(threshold: float) -> Column:
+    """Whether the summaries ``a`` and ``b`` may be alike; true only at their least shared hash."""
+    a, b = F.col("a"), F.col("b")
+    # Each differing bit is an element that only one of the sketches has.
+    differing = sum(F.bit_count(a.bitmap[i].bitwiseXOR(b.bitmap[i])) for i in range(BITMAP_WORDS))
+    allowed = (a["size"] + b["size"]) * (1 - threshold) / (1 + threshold) + 1e-9
+    close = F.greatest(differing, F.abs(a["size"] - b["size"])) <= allowed
+    return (a.id < b.id) & close & ~F.arrays_overlap(a.earlier, b.earlier)
+
+
 def _sketches(graph: Graph, k: int) -> DataFrame:
     """``(id, sketch)``: the least hashes, ascending, of the vertices within ``k`` hops."""
-    merged = F.array_distinct(F.flatten(F.collect_list("sketch")))
-    least = F.slice(F.sort_array(merged), 1, SKETCH_SIZE)
-    start = graph.vertices.withColumn("sketch", F.array(F.xxhash64("id")))
-    return iterate(start, lambda state: graph.combine(graph.send_and_keep(state), sketch=least), k)
+
+    def least(hashes: Column) -> Column:
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SIZE)
+
+    def hop(state: DataFrame) -> DataFrame:
+        merged = least(F.flatten(F.collect_list("sketch")))
+        return graph.combine(graph.send_and_keep(state), sketch=merged)
+
+    if graph.hubs or k < 1:
+        return iterate(graph.vertices.withColumn("sketch", F.array(F.xxhash64("id"))), hop, k)
+    on_page = F.expr("transform(array_append(neighbors, id), vertex -> xxhash64(vertex))")
+    return iterate(graph.pages.select("id", least(on_page).alias("sketch")), hop, k - 1)
 
 
 def _bitmap() -> Column:

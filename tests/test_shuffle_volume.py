@@ -13,6 +13,7 @@ from hopspan import Graph, hop_distances
 from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
 from hopspan.operators.maintenance import DistanceTable
+from hopspan.operators.similarity import similar_neighborhoods
 from hopspan.operators.sketches import estimated_harmonic, hop_plot
 from tests.support import distance_rows, edge_frame, rows_of, shuffled_joins, star
 
@@ -94,3 +95,8 @@ def test_ids_survive_being_packed_for_a_shuffle(spark, odd):
 def test_harmonic_estimates_send_only_registers_that_rose(spark):
     graph = graph_of(spark, circles(5, 300))
     assert shuffled_kb(spark, lambda: estimated_harmonic(graph, 6, precision=10)) < 800
+
+
+def test_no_sketch_is_shuffled_per_similar_pair(spark):
+    graph = graph_of(spark, long_ids(star(190)))
+    assert shuffled_kb(spark, lambda: similar_neighborhoods(graph, 2, 0.77)) < 900
