@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.operators.graph import Graph
+from hopspan.operators.numbering import Numbering, number_rows
 from hopspan.operators.reach import neighborhood_terms, two_hop_reach
+from hopspan.operators.rings import RingSearch
 from hopspan.plans.ranking import top_per_group
+from hopspan.plans.skew import Lookup
+from hopspan.plans.staging import stage
 
 
 def attribute_profile(graph: Graph, members: DataFrame, k: int) -> DataFrame:
@@ -44,7 +48,13 @@ def mixing_by_distance(graph: Graph, members: DataFrame, attribute: str, k: int)
 
     A pair counts if both of its vertices have the attribute, under the value of the first.
     """
-    values = members.select("id", attribute).dropna().distinct()
+    by_id = members.select("id", attribute).dropna().repartition("id").groupBy("id")
+    sets = by_id.agg(F.collect_set(attribute).alias("values"))
+    held = stage(sets, several=F.count_if(F.size("values") > 1))
+    values = held.frame.select("id", F.explode("values").alias(attribute))
+    if not graph.hubs and not held.metrics["several"]:
+        counted = _mixing_in_rings(graph, values.toDF("id", "value"), k)
+        return counted.withColumnRenamed("value", attribute)
     terms = neighborhood_terms(graph, k, values.withColumn("pairs", F.lit(1)), [attribute])
     partners = values.toDF("id", "partner_value")
     alike = (F.col(attribute) == F.col("partner_value")).cast("int")
@@ -80,3 +90,30 @@ def widest_reach(graph: Graph, members: DataFrame, attribute: str, count: int) -
     reaching = values.join(two_hop_reach(graph), "id", "left").fillna({"reach": 0})
     best = top_per_group(reaching, attribute, [F.desc("reach"), "id"], count)
     return best.select(attribute, "rank_no", "id", "reach")
+
+
+def _mixing_in_rings(graph: Graph, values: DataFrame, k: int) -> DataFrame:
+    """``mixing_by_distance`` for rings that can be listed, and at most one ``value`` per id.
+
+    Each vertex's number ends in the code of its value, so a ring is counted where it is found.
+    """
+    codes = number_rows(stage(values.select("value").distinct()).frame)
+    unknown, base = codes.metrics["bound"], codes.metrics["bound"] + 1
+    coded = Lookup.of(codes, values.select("value")).join(values, "value", spread_by="id")
+    vertices = number_rows(graph.vertices).frame.join(
+        coded.selectExpr("string(id) AS id", "number AS code"), "id", "left"
+    )
+    number = F.col("number").cast("long") * base + F.coalesce("code", F.lit(unknown))
+    numbered = Numbering.of(graph, stage(vertices.select("id", number.alias("number"))).frame)
+
+    rings = RingSearch(numbered.graph).rings(k).withColumn("number", F.col("id") % base)
+    known = F.filter("members", lambda member: member % base != unknown)
+    alike = F.filter("members", lambda member: member % base == F.col("number"))
+    return (
+        rings.where((F.col("distance") > 0) & (F.col("number") != unknown))
+        .groupBy("number", "distance")
+        .agg(F.sum(F.size(known)).alias("pairs"), F.sum(F.size(alike)).alias("alike"))
+        .where(F.col("pairs") > 0)
+        .join(codes.lookup, "number")
+        .select("value", "distance", "pairs", "alike")
+    )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopspan import Graph, hop_distances
+from hopspan.operators.attributes import mixing_by_distance
 from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
 from hopspan.operators.maintenance import DistanceTable
@@ -100,3 +101,9 @@ def test_harmonic_estimates_send_only_registers_that_rose(spark):
 def test_no_sketch_is_shuffled_per_similar_pair(spark):
     graph = graph_of(spark, long_ids(star(190)))
     assert shuffled_kb(spark, lambda: similar_neighborhoods(graph, 2, 0.77)) < 900
+
+
+def test_mixing_counts_rings_without_shuffling_their_pairs(spark):
+    graph = graph_of(spark, long_ids(circles(10, 60)))
+    members = graph.vertices.withColumn("area", F.substring("id", 1, 1))
+    assert shuffled_kb(spark, lambda: mixing_by_distance(graph, members, "area", 3)) < 3000
