@@ -6,7 +6,7 @@ from one shared search that starts at the hubs, so the searches from the ends ne
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from hopspan.operators.landmarks import (
     shortest_via_landmark,
     with_end_vectors,
 )
+from hopspan.operators.numbering import Numbering
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.skew import HotKeys
@@ -40,13 +41,17 @@ class PairSearch:
 
     def __init__(self, graph: Graph, k: int, ends: DataFrame | None = None) -> None:
         self._k, self._hub_vectors, cutoff = k, None, None
+        radius = max(1, min(FIRST_RADIUS, (k + 1) // 2))
+        # The balls of all vertices are shuffled for every table of pairs, so they hold numbers.
+        numbering = Numbering.of(graph) if ends is None and radius > 1 else None
         if graph.hubs and graph.max_degree > landmark_degree(graph):
             cutoff = landmark_degree(graph)
             hubs = graph.degrees.where(F.col("degree") > cutoff)
             self._hub_vectors = Landmarks.among(graph, hubs).vectors(k, among=ends)
             ends = (graph.vertices if ends is None else ends).join(hubs, "id", "left_anti")
-        radius = max(1, min(FIRST_RADIUS, (k + 1) // 2))
-        self._first_balls = _Balls.grow(RingSearch(graph, ends, cutoff), 0, radius)
+        if numbering:
+            graph, ends = numbering.graph, None if ends is None else numbering.numbers_of(ends)
+        self._first_balls = _Balls.grow(RingSearch(graph, ends, cutoff), numbering, 0, radius)
 
     def measure_repeated(self, pairs: DataFrame, key: str) -> DataFrame:
         """``measure`` for rows, told apart by ``key``, that name a pair or an end very often.
@@ -54,10 +59,13 @@ class PairSearch:
         Each unordered pair is measured once, and a busy end or pair is spread over many tasks.
         """
         ordered = [F.when(has_both_ends(), end) for end in sorted_ends()]
-        asked = stage(pairs.select(key, *ordered).toDF(key, "src", "dst")).frame
-        distinct = stage(asked.select("src", "dst").dropna().distinct())
-        busy_pairs = HotKeys.find(asked, ["src", "dst"], PAIRS_PER_END_SHARD)
+        asked = stage(pairs.select(key, *ordered).toDF(key, "src", "dst"), codec="zstd").frame
+        counted = stage(asked.groupBy("src", "dst").count(), codec="zstd")
+        often = counted.frame.where(F.col("count") > PAIRS_PER_END_SHARD)
+        busy_pairs = HotKeys.find(often, ["src", "dst"], PAIRS_PER_END_SHARD, F.col("count"))
+        distinct = replace(counted, frame=counted.frame.select("src", "dst").dropna())
         answers = self.measure(distinct.frame, busy_ends=_busy_ends(distinct))
+        answers = answers.where(F.isnotnull("distance"))
         return busy_pairs.look_up(asked, answers, spread_by=key).select(key, "distance")
 
     def measure(
@@ -80,7 +88,7 @@ class PairSearch:
             rows = _through_hubs(rows, self._hub_vectors, busy_ends)
 
         balls, deepest, settled = self._first_balls, self._k, []
-        rows = balls.meet(rows, busy_ends)
+        rows = balls.meet(rows, busy_ends, self._k)
         while deepest > 2 * balls.radius:
             pending = stage(rows, deepest=F.zeroifnull(F.max(sought)))
             rows, deepest = pending.frame, pending.metrics["deepest"]
@@ -88,7 +96,7 @@ class PairSearch:
                 unsettled = F.zeroifnull(sought) > 2 * balls.radius
                 settled.append(rows.where(~unsettled))
                 balls = balls.next_around(rows.where(unsettled).select(each_end()))
-                rows = balls.meet(rows.where(unsettled), busy_ends)
+                rows = balls.meet(rows.where(unsettled), busy_ends, self._k)
         within_bound = F.when(F.col("distance") <= bound, F.col("distance")).alias("distance")
         return reduce(DataFrame.unionByName, settled, rows).select(*pairs.columns, within_bound)
 
@@ -149,10 +157,12 @@ def _busy_ends(pairs: Staged) -> HotKeys:
 class _Balls:
     """The rings from ``nearest`` to ``radius`` around each end.
 
-    ``packed`` has them in one row per end, but empty for the ``wide`` ends.
+    ``packed`` has them in one row per end, but empty for the ``wide`` ends. If the search runs on
+    a ``numbering``, the members stay numbers and only the ends get their ids back.
     """
 
     search: RingSearch
+    numbering: Numbering | None
     nearest: int
     radius: int
     rings: DataFrame
@@ -160,11 +170,15 @@ class _Balls:
     packed: DataFrame
 
     @classmethod
-    def grow(cls, search: RingSearch, nearest: int, radius: int) -> _Balls:
+    def grow(
+        cls, search: RingSearch, numbering: Numbering | None, nearest: int, radius: int
+    ) -> _Balls:
         search.advance_to(radius)
         levels = [level for level in search.levels if level.distance >= nearest]
         distance = F.col("distance")
         rings = search.rings(radius).where(distance >= nearest)
+        if numbering:
+            rings = numbering.restore(rings)
         wide = HotKeys(("id",))
         if sum(level.widest for level in levels) > COPIED_MEMBERS:
             wide = HotKeys.find(rings, ["id"], COPIED_MEMBERS, weight=F.size("members"))
@@ -178,23 +192,28 @@ class _Balls:
         width = partitions_for(rings.sparkSession, sum(level.size for level in levels))
         by_end = wide.tag(rings).repartition(width, "id").groupBy("id")
         packed = stage(by_end.agg(F.struct(*ball, growing).alias("ball"))).frame
-        return cls(search, nearest, radius, rings, wide, packed)
+        return cls(search, numbering, nearest, radius, rings, wide, packed)
 
     def next_around(self, ends: DataFrame) -> _Balls:
         """The outer ring and the one after it, for ``ends`` only."""
-        return self.grow(self.search.narrowed(ends), self.radius, self.radius + 1)
+        if self.numbering:
+            ends = self.numbering.numbers_of(ends)
+        return self.grow(self.search.narrowed(ends), self.numbering, self.radius, self.radius + 1)
 
-    def meet(self, rows: DataFrame, busy_ends: HotKeys) -> DataFrame:
+    def meet(self, rows: DataFrame, busy_ends: HotKeys, k: int) -> DataFrame:
         """Settle the rows whose two balls touch, or of which one has stopped growing.
 
         Every path splits into a ring of ``src`` and the equal or next smaller ring of ``dst``.
+        Only the rings that a path of ``k`` hops needs are fetched, the smaller ball first.
         """
+        lengths = range(2 * self.nearest + 1, min(2 * self.radius, max(k, 1)) + 1)
         joined = rows
-        for end, other in (("src", "dst"), ("dst", "src")):
-            balls = self.packed.toDF(end, f"{end}_ball")
-            joined = busy_ends.named(end).look_up(joined, balls, spread_by=other)
+        for end, other, radius in (("dst", "src", lengths[-1] // 2), ("src", "dst", self.radius)):
+            needed = [f"ball.ring_{hops}" for hops in range(self.nearest, radius + 1)]
+            balls = self.packed.select("id", F.struct(*needed, "ball.growing"))
+            joined = busy_ends.named(end).look_up(joined, balls.toDF(end, f"{end}_ball"), other)
         touches = []
-        for hops in range(2 * self.nearest + 1, 2 * self.radius + 1):
+        for hops in lengths:
             rings = f"src_ball.ring_{hops - hops // 2}", f"dst_ball.ring_{hops // 2}"
             touches.append(F.when(F.arrays_overlap(*rings), hops))
         if self.wide:

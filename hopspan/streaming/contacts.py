@@ -87,7 +87,8 @@ class ContactDistances(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         arrivals = span_of(batch, F.col("arrival"))
         earlier = self._tagged.read(as_of=version - 1, overlapping=arrivals)
-        unseen = batch.distinct().join(earlier, "contact_id", "left_anti")
+        # One shuffle by id serves both the removal of copies and the join.
+        unseen = batch.repartition("contact_id").distinct().join(earlier, "contact_id", "left_anti")
         self._tagged.append(self._search.measure_repeated(unseen, "contact_id"), version, arrivals)
 
     def result(self) -> DataFrame:

@@ -14,6 +14,7 @@ from hopspan.operators.attributes import mixing_by_distance
 from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
 from hopspan.operators.maintenance import DistanceTable
+from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
 from hopspan.operators.sketches import estimated_harmonic, hop_plot
 from tests.support import distance_rows, edge_frame, rows_of, shuffled_joins, star
@@ -107,3 +108,10 @@ def test_mixing_counts_rings_without_shuffling_their_pairs(spark):
     graph = graph_of(spark, long_ids(circles(10, 60)))
     members = graph.vertices.withColumn("area", F.substring("id", 1, 1))
     assert shuffled_kb(spark, lambda: mixing_by_distance(graph, members, "area", 3)) < 3000
+
+
+def test_a_batch_of_pairs_shuffles_no_ids_of_the_balls(spark):
+    edges = long_ids(circles(10, 60))
+    search = PairSearch(graph_of(spark, edges), 3)
+    pairs = edge_frame(spark, edges[:50]).withColumn("key", F.xxhash64("src", "dst"))
+    assert shuffled_kb(spark, lambda: search.measure_repeated(pairs, "key")) < 800
