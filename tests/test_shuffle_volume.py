@@ -16,8 +16,8 @@ from hopspan.operators.blocks import Blocks
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
-from hopspan.operators.sketches import estimated_harmonic, hop_plot
-from tests.support import distance_rows, edge_frame, rows_of, shuffled_joins, star
+from hopspan.operators.sketches import estimated_harmonic, estimated_reach, hop_plot
+from tests.support import distance_rows, edge_frame, random_edges, rows_of, shuffled_joins, star
 
 
 def long_ids(edges):
@@ -115,3 +115,10 @@ def test_a_batch_of_pairs_shuffles_no_ids_of_the_balls(spark):
     search = PairSearch(graph_of(spark, edges), 3)
     pairs = edge_frame(spark, edges[:50]).withColumn("key", F.xxhash64("src", "dst"))
     assert shuffled_kb(spark, lambda: search.measure_repeated(pairs, "key")) < 800
+
+
+def test_reach_estimates_depend_neither_on_blocks_nor_on_hubs(spark, monkeypatch):
+    edges = edge_frame(spark, random_edges(3, 300, 400, hubs=3))
+    whole = dict(rows_of(estimated_reach(Graph.from_edges(edges), 3)))
+    monkeypatch.setattr("hopspan.operators.sketches.REGISTERS_PER_BLOCK", 50 << 11)
+    assert dict(rows_of(estimated_reach(Graph.from_edges(edges, page_size=4), 3))) == whole
