@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import sets_of_ends, shared_members
 from hopspan.operators.landmarks import Landmarks, shortest_via_landmark
+from hopspan.operators.numbering import Numbering
+from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import stage
 
 LANDMARKS = 16
 
+_LABEL = ("id", "center", "distance")
+
 
 def build_labels(graph: Graph, landmarks: int = LANDMARKS) -> DataFrame:
     """The index rows ``(id, center, distance)``.
@@ -30,8 +34,13 @@ def build_labels(graph: Graph, landmarks: int = LANDMARKS) -> DataFrame:
     """
     ranked = graph.degrees.orderBy(F.desc("degree"), "id").limit(landmarks)
     top = [row.id for row in ranked.collect()]
-    vectors = Landmarks.listed(graph, top).vectors().drop("lane")
-    return _landmark_labels(vectors, top).unionByName(_local_labels(graph, vectors, top))
+    numbering = Numbering.of(graph)
+    numbers = dict(numbering.table.where(F.col("id").isin(top)).collect())
+    top_numbers = [numbers[vertex] for vertex in top]
+    vectors = Landmarks.listed(numbering.graph, top_numbers).vectors().drop("lane")
+    local = _local_labels(numbering, vectors, top_numbers)
+    named = numbering.restore(numbering.restore(local, "center", spread_by="id"))
+    return _landmark_labels(stage(numbering.restore(vectors)).frame, top).unionByName(named)
 
 
 def label_distances(labels: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -54,28 +63,35 @@ def _landmark_labels(vectors: DataFrame, top: list[str]) -> DataFrame:
     return needed.select("id", "center", "distance")
 
 
-def _local_labels(graph: Graph, vectors: DataFrame, top: list[str]) -> DataFrame:
+def _local_labels(numbering: Numbering, vectors: DataFrame, top: list[int]) -> DataFrame:
     """The labels whose center is no landmark. Each carries what is needed to prune its search."""
-    rank = F.struct((-F.col("degree")).alias("size"), F.xxhash64("id").alias("hash"))
-    ordinary = graph.degrees.where(~F.col("id").isin(top)).join(vectors, "id", "left")
+    graph, is_ordinary = numbering.graph, ~F.col("id").isin(top)
+    hashes = numbering.table.select(F.col("number"), F.xxhash64("id")).toDF("id", "hash")
+    rank = F.struct((-F.col("degree")).alias("size"), "hash")
+    ordinary = graph.degrees.where(is_ordinary).join(hashes, "id").join(vectors, "id", "left")
     profiles = stage(ordinary.select("id", rank.alias("rank"), "hops")).frame
+    # Landmarks take no offers, so hubs need spreading only if some of them are no landmark.
+    hubs = graph.hubs if graph.hubs and graph.hubs.table.rows > len(top) else HotKeys(("id",))
 
     start = profiles.selectExpr(
         "id", "id AS center", "rank AS center_rank", "hops AS center_hops", "0 AS distance"
     )
+    carried = [F.first(name, ignorenulls=True).alias(name) for name in start.columns[2:4]]
+    via = shortest_via_landmark(F.col("hops"), F.col("center_hops"))
     levels = [start]
     for hop in count(1):
-        offers = graph.send(levels[-1]).withColumn("distance", F.col("distance") + 1)
-        via = shortest_via_landmark(F.col("hops"), F.col("center_hops"))
-        useful = (
-            graph.hubs.look_up(offers, profiles, spread_by="sender", how="inner")
+        sent = graph.send(levels[-1]).where(is_ordinary & (F.col("id") != F.col("center")))
+        heard = sent.withColumn("distance", F.lit(hop)).select(*start.columns)
+        for known in levels[1:][-2:]:
+            heard = heard.unionByName(known.select(*_LABEL), allowMissingColumns=True)
+        least = (heard if hubs else heard.repartition("id")).groupBy("id", "center")
+        new = least.agg(*carried, F.min("distance").alias("distance")).where(f"distance = {hop}")
+        level = stage(
+            hubs.look_up(new, profiles, spread_by="center", how="inner")
             .where(F.col("rank") >= F.col("center_rank"))
             .where(F.coalesce(via > F.col("distance"), F.lit(True)))
-            .select(*levels[0].columns)
+            .select(*start.columns)
         )
-        merged = reduce(DataFrame.unionByName, levels[-2:], useful)
-        least = merged.groupBy(*levels[0].columns[:-1]).agg(F.min("distance").alias("distance"))
-        level = stage(least.where(F.col("distance") == hop))
         if not level.rows:
-            return reduce(DataFrame.unionByName, levels).select("id", "center", "distance")
+            return reduce(DataFrame.unionByName, levels).select(*_LABEL)
         levels.append(level.frame)

@@ -42,9 +42,10 @@ class Landmarks:
         return cls(graph, slots, max(1, min(chosen.rows, MASK_BITS)))
 
     @classmethod
-    def listed(cls, graph: Graph, ids: list[str]) -> Landmarks:
+    def listed(cls, graph: Graph, ids: list[str] | list[int]) -> Landmarks:
         """One lane in which the i-th of ``ids`` has bit ``i``."""
-        numbered = F.posexplode(F.lit(ids).cast("array<string>")).alias("bit", "id")
+        listed = F.lit(ids).cast(f"array<{dict(graph.pages.dtypes)['id']}>")
+        numbered = F.posexplode(listed).alias("bit", "id")
         rows = graph.spark.range(1, numPartitions=1).select(numbered)
         slots = rows.select("id", F.lit(0).alias("lane"), "bit")
         return cls(graph, slots, max(1, len(ids)))

@@ -13,6 +13,7 @@ from hopspan import Graph, hop_distances
 from hopspan.operators.attributes import mixing_by_distance
 from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
+from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
@@ -122,3 +123,9 @@ def test_reach_estimates_depend_neither_on_blocks_nor_on_hubs(spark, monkeypatch
     whole = dict(rows_of(estimated_reach(Graph.from_edges(edges), 3)))
     monkeypatch.setattr("hopspan.operators.sketches.REGISTERS_PER_BLOCK", 50 << 11)
     assert dict(rows_of(estimated_reach(Graph.from_edges(edges, page_size=4), 3))) == whole
+
+
+def test_pairs_are_answered_from_a_cheaply_built_index(spark):
+    edges = long_ids(circles(3, 200))
+    graph, pairs = graph_of(spark, edges), edge_frame(spark, edges[:5])
+    assert shuffled_kb(spark, lambda: label_distances(build_labels(graph, 2), pairs)) < 1500
