@@ -12,6 +12,9 @@ from pandas.util import hash_array
 from pyspark import cloudpickle
 
 PIECE_BYTES = 64 << 20
+# Merging takes some 200 bytes of tables per id, however short the ids are.
+PIECE_IDS = 500_000
+IDS_PER_HASHING = 16_384
 STEPS_PER_SEARCH = 4_000_000
 
 # Tasks receive this code with their closure, so executors need no copy of the package.
@@ -26,11 +29,10 @@ def label_overlaps(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.
     for piece in _pieces(batches):
         lists = piece["members"].combine_chunks()
         encoded = lists.flatten().dictionary_encode()
-        names = encoded.dictionary.to_numpy(zero_copy_only=False)
-        by_hash = np.argsort(hash_array(names, hash_key=f"{seed:016d}", categorize=False))
+        by_hash = np.argsort(_hashes(encoded.dictionary, seed))
         members = np.argsort(by_hash)[encoded.indices.to_numpy()]
         starts, lengths = extents(lists)
-        roots = least_connected(len(names), np.repeat(members[starts], lengths), members)
+        roots = least_connected(len(by_hash), np.repeat(members[starts], lengths), members)
         ids = encoded.dictionary.take(by_hash)
         yield pa.record_batch({"id": ids, "label": ids.take(roots)})
 
@@ -94,14 +96,25 @@ def extents(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets[:-1] - offsets[0], np.diff(offsets)
 
 
+def _hashes(ids: pa.Array, seed: int) -> np.ndarray:
+    """The seeded hash of each id. Only a few at a time become Python objects."""
+    hashes = np.empty(len(ids), np.uint64)
+    for start in range(0, len(ids), IDS_PER_HASHING):
+        part = slice(start, start + IDS_PER_HASHING)
+        names = ids[part].to_numpy(zero_copy_only=False)
+        hashes[part] = hash_array(names, hash_key=f"{seed:016d}", categorize=False)
+    return hashes
+
+
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Consecutive batches joined into tables of about ``PIECE_BYTES``."""
-    held, size = [], 0
+    """Consecutive batches joined into tables of about ``PIECE_BYTES`` or ``PIECE_IDS``."""
+    held, size, ids = [], 0, 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= PIECE_BYTES:
+        ids += len(batch["members"].flatten())
+        if size >= PIECE_BYTES or ids >= PIECE_IDS:
             yield pa.Table.from_batches(held)
-            held, size = [], 0
+            held, size, ids = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)

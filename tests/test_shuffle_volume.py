@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hopspan import Graph, hop_distances
+from hopspan.functions.task_kernels import label_overlaps
 from hopspan.operators.attributes import mixing_by_distance
 from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
@@ -129,3 +132,20 @@ def test_pairs_are_answered_from_a_cheaply_built_index(spark):
     edges = long_ids(circles(3, 200))
     graph, pairs = graph_of(spark, edges), edge_frame(spark, edges[:5])
     assert shuffled_kb(spark, lambda: label_distances(build_labels(graph, 2), pairs)) < 1500
+
+
+def test_labeling_a_piece_makes_no_python_object_per_id():
+    batch = pa.record_batch({"members": [[f"{n:0200d}"] for n in range(200_000)]})
+    tracemalloc.start()
+    try:
+        (labeled,) = label_overlaps([batch], seed=0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert labeled["id"] == labeled["label"] and len(labeled) == len(batch)
+    assert peak < batch.nbytes
+
+
+def test_a_piece_of_short_ids_is_bounded_by_their_number():
+    batch = pa.record_batch({"members": [["a", "b"]] * 100_000})
+    assert len(list(label_overlaps([batch] * 9, seed=0))) == 3
