@@ -149,3 +149,8 @@ def test_labeling_a_piece_makes_no_python_object_per_id():
 def test_a_piece_of_short_ids_is_bounded_by_their_number():
     batch = pa.record_batch({"members": [["a", "b"]] * 100_000})
     assert len(list(label_overlaps([batch] * 9, seed=0))) == 3
+
+
+def test_labels_are_searched_without_their_ids(spark):
+    graph = graph_of(spark, long_ids(circles(4, 100)))
+    assert shuffled_kb(spark, lambda: build_labels(graph, 1)) < 1200
