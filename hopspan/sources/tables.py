@@ -58,5 +58,5 @@ def build_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     Nothing is at ``path`` until the table is complete.
     """
     with staging_scope(spark), publishing(spark, path) as (draft,):
-        (rows := build()).write.parquet(draft)
+        (rows := build()).write.parquet(draft, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,6 +18,7 @@ from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
 from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.maintenance import DistanceTable
+from hopspan.operators.neighborhoods import neighborhood_maps
 from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
 from hopspan.operators.sketches import estimated_harmonic, estimated_reach, hop_plot
@@ -154,3 +155,8 @@ def test_a_piece_of_short_ids_is_bounded_by_their_number():
 def test_labels_are_searched_without_their_ids(spark):
     graph = graph_of(spark, long_ids(circles(4, 100)))
     assert shuffled_kb(spark, lambda: build_labels(graph, 1)) < 1200
+
+
+def test_distance_maps_send_a_ring_once_per_home(spark):
+    edges = edge_frame(spark, long_ids(circles(4, 250)))
+    assert shuffled_kb(spark, lambda: neighborhood_maps(edges, 3)) < 40_000
