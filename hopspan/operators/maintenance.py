@@ -138,14 +138,14 @@ def _around(table: KeyedTable, ids: DataFrame, radius: int, k: int) -> DataFrame
     Both ends of every changed edge are among ``ids``, so no change brings another vertex as near.
     """
     for hops in range(radius, 0, -k):
-        near = table.read(matching=ids).where(F.col("distance") <= hops).select("neighbor")
+        near = table.read(matching=ids, where=F.col("distance") <= hops).select("neighbor")
         ids = stage(ids.union(near).distinct()).lookup
     return ids
 
 
 def _new_arcs(table: KeyedTable, named: Staged, senders: DataFrame) -> Staged:
     """The arcs that leave ``senders`` once the ``named`` changes are made."""
-    stored = table.read(matching=senders).where(F.col("distance") == 1)
+    stored = table.read(matching=senders, where=F.col("distance") == 1)
     unchanged = stored.join(named.lookup, _PAIR, "left_anti").select(*_PAIR)
     return stage(unchanged.union(named.frame.where("present").select(*_PAIR)))
 

@@ -160,3 +160,12 @@ def test_labels_are_searched_without_their_ids(spark):
 def test_distance_maps_send_a_ring_once_per_home(spark):
     edges = edge_frame(spark, long_ids(circles(4, 250)))
     assert shuffled_kb(spark, lambda: neighborhood_maps(edges, 3)) < 40_000
+
+
+def test_a_later_batch_shuffles_the_farther_pairs_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopspan.plans.staging.BROADCAST_ROWS", 0)
+    table = DistanceTable(spark, str(tmp_path), 2)
+    table.initialize(edge_frame(spark, circles(10, 60)))
+    table.add_edges(edge_frame(spark, "m0.1-m5.1"))
+    removal = edge_frame(spark, "c0-m0.1").withColumn("present", F.lit(False))
+    assert shuffled_kb(spark, lambda: table.apply(removal)) < 350
