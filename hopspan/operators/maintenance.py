@@ -66,7 +66,7 @@ class DistanceTable:
         ``remaining``.
         """
         gone = stage(vertex_ids(vertices)).lookup
-        arcs = self._table.read(matching=gone).where(F.col("distance") == 1)
+        arcs = self._table.read(matching=gone, where=F.col("distance") == 1)
         incident = distinct_edges(arcs.select("id", "neighbor").toDF("src", "dst"))
         changes = self._update(incident.withColumn("present", F.lit(False)), None, compact=True)
         if left := self._table.expire():

@@ -169,3 +169,9 @@ def test_a_later_batch_shuffles_the_farther_pairs_only_once(spark, tmp_path, mon
     table.add_edges(edge_frame(spark, "m0.1-m5.1"))
     removal = edge_frame(spark, "c0-m0.1").withColumn("present", F.lit(False))
     assert shuffled_kb(spark, lambda: table.apply(removal)) < 350
+
+
+def test_a_purge_shuffles_the_table_only_once(spark, tmp_path):
+    table = DistanceTable(spark, str(tmp_path), 2)
+    table.initialize(edge_frame(spark, circles(10, 60)))
+    assert shuffled_kb(spark, lambda: table.purge(spark.sql("SELECT 'm0.1' AS id"))) < 650
