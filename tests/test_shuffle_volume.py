@@ -175,3 +175,8 @@ def test_a_purge_shuffles_the_table_only_once(spark, tmp_path):
     table = DistanceTable(spark, str(tmp_path), 2)
     table.initialize(edge_frame(spark, circles(10, 60)))
     assert shuffled_kb(spark, lambda: table.purge(spark.sql("SELECT 'm0.1' AS id"))) < 650
+
+
+def test_a_distance_table_sends_a_ring_once_per_home(spark):
+    edges = edge_frame(spark, circles(10, 100))
+    assert shuffled_kb(spark, lambda: hop_distances(edges, 3)) < 700
