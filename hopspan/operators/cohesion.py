@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hopspan.functions.pairs import each_end
 from hopspan.operators.components import component_labels
 from hopspan.operators.graph import Graph
+from hopspan.operators.numbering import Numbering
 from hopspan.plans.iteration import iterate
 from hopspan.plans.skew import fan_out_join
 from hopspan.plans.staging import stage
@@ -22,16 +23,19 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     Starting from its degree, each vertex takes the h-index of its neighbors' values until nothing
     falls any more (Lü et al., 2016). Values are counted before they are sorted, so a hub hears
-    one row per different value.
+    one row per different value. A vertex that falls to 1 is final and lifts no neighbor above 1,
+    so it takes no further part.
     """
+    numbering = Numbering.of(graph)
+    graph = numbering.graph
 
     def h_index(values: DataFrame) -> DataFrame:
         heard = graph.send(values).groupBy("id", "core").count()
         at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
         supported = heard.select("id", F.least("core", at_least).alias("core"))
-        return supported.groupBy("id").agg(F.max("core").alias("core"))
+        return supported.groupBy("id").agg(F.max("core").alias("core")).where("core > 1")
 
-    state = stage(graph.degrees.toDF("id", "core"), total=F.sum("core"))
+    state = stage(graph.degrees.toDF("id", "core").where("core > 1"), total=F.sum("core"))
     while True:
         previous = state
         state = stage(iterate(state.frame, h_index, STEPS_PER_CHECK), total=F.sum("core"))
@@ -39,7 +43,8 @@ def core_numbers(graph: Graph) -> DataFrame:
         if state.metrics == previous.metrics:
             break
     joined = graph.degrees.toDF("id", "neighbors").join(state.frame, "id", "left")
-    return joined.withColumn("core", F.zeroifnull("core").cast("int"))
+    core = F.coalesce("core", F.least("neighbors", F.lit(1))).cast("int")
+    return numbering.restore(joined.withColumn("core", core))
 
 
 def cut_vertices(graph: Graph) -> DataFrame:

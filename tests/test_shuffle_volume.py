@@ -16,6 +16,7 @@ from hopspan.functions.task_kernels import label_overlaps
 from hopspan.operators.attributes import mixing_by_distance
 from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
 from hopspan.operators.blocks import Blocks
+from hopspan.operators.cohesion import core_numbers
 from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.neighborhoods import neighborhood_maps
@@ -180,3 +181,8 @@ def test_a_purge_shuffles_the_table_only_once(spark, tmp_path):
 def test_a_distance_table_sends_a_ring_once_per_home(spark):
     edges = edge_frame(spark, circles(10, 100))
     assert shuffled_kb(spark, lambda: hop_distances(edges, 3)) < 700
+
+
+def test_cores_are_refined_without_their_ids(spark):
+    graph = graph_of(spark, long_ids(circles(10, 100)))
+    assert shuffled_kb(spark, lambda: core_numbers(graph)) < 4500
