@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from hopspan import Graph, hop_distances
 from hopspan.functions.task_kernels import label_overlaps
 from hopspan.operators.attributes import mixing_by_distance
-from hopspan.operators.betweenness import _pivot_credits, sampled_betweenness
+from hopspan.operators.betweenness import (
+    _pivot_credits,
+    sampled_betweenness,
+    short_range_betweenness,
+)
 from hopspan.operators.blocks import Blocks
 from hopspan.operators.cohesion import core_numbers
 from hopspan.operators.label_index import build_labels, label_distances
@@ -186,3 +190,8 @@ def test_a_distance_table_sends_a_ring_once_per_home(spark):
 def test_cores_are_refined_without_their_ids(spark):
     graph = graph_of(spark, long_ids(circles(10, 100)))
     assert shuffled_kb(spark, lambda: core_numbers(graph)) < 4500
+
+
+def test_short_paths_are_listed_without_their_ids(spark):
+    graph = graph_of(spark, long_ids(circles(10, 60)))
+    assert shuffled_kb(spark, lambda: short_range_betweenness(graph)) < 2400
