@@ -195,3 +195,9 @@ def test_cores_are_refined_without_their_ids(spark):
 def test_short_paths_are_listed_without_their_ids(spark):
     graph = graph_of(spark, long_ids(circles(10, 60)))
     assert shuffled_kb(spark, lambda: short_range_betweenness(graph)) < 2400
+
+
+def test_a_first_snapshot_is_written_without_shuffling_its_pairs(spark, tmp_path):
+    table = DistanceTable(spark, str(tmp_path), 2)
+    edges = edge_frame(spark, circles(10, 100))
+    assert shuffled_kb(spark, lambda: table.initialize(edges) or table.read()) < 400
