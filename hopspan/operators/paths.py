@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopspan.functions.pairs import each_end
+from hopspan.functions.pairs import each_end, sorted_ends
 from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import shared_members
+from hopspan.operators.numbering import Numbering
 from hopspan.operators.wedges import hub_free_wedges
 from hopspan.plans.staging import stage
 
@@ -46,6 +47,8 @@ def bridge_detours(graph: Graph) -> DataFrame:
 
     ``detour`` is their distance without that edge, if at most four.
     """
+    numbering = Numbering.of(graph)
+    graph = numbering.graph
     wedges = stage(hub_free_wedges(graph)).frame
     lonely = wedges.where(F.col("adjacent") & (F.col("mutual") == 0)).select("id", "neighbor")
     edges = lonely.where(F.col("id") < F.col("neighbor")).toDF("src", "dst")
@@ -55,7 +58,9 @@ def bridge_detours(graph: Graph) -> DataFrame:
     detour = (F.col("src_hops") + F.col("dst_hops")).alias("detour")
     lengths = ways_around.select("src", "dst", detour)
     shortest = edges.unionByName(lengths, allowMissingColumns=True).groupBy("src", "dst")
-    return shortest.agg(F.min("detour").alias("detour")).where(~F.col("detour").eqNullSafe(2))
+    bridges = shortest.agg(F.min("detour").alias("detour")).where(~F.col("detour").eqNullSafe(2))
+    named = numbering.restore(numbering.restore(bridges, "src", "dst"), "dst", "src")
+    return named.select(*sorted_ends(), "detour")
 
 
 def _halves(wedges: DataFrame) -> DataFrame:

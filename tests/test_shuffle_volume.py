@@ -24,6 +24,7 @@ from hopspan.operators.cohesion import core_numbers
 from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.neighborhoods import neighborhood_maps
+from hopspan.operators.paths import bridge_detours
 from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
 from hopspan.operators.sketches import estimated_harmonic, estimated_reach, hop_plot
@@ -201,3 +202,8 @@ def test_a_first_snapshot_is_written_without_shuffling_its_pairs(spark, tmp_path
     table = DistanceTable(spark, str(tmp_path), 2)
     edges = edge_frame(spark, circles(10, 100))
     assert shuffled_kb(spark, lambda: table.initialize(edges) or table.read()) < 400
+
+
+def test_detours_are_searched_without_their_ids(spark):
+    graph = graph_of(spark, long_ids(circles(10, 40)))
+    assert shuffled_kb(spark, lambda: bridge_detours(graph)) < 1700
