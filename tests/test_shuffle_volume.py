@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hopspan import Graph, hop_distances
 from hopspan.functions.task_kernels import label_overlaps
+from hopspan.models.roles import assign_roles
 from hopspan.operators.attributes import mixing_by_distance
 from hopspan.operators.betweenness import (
     _pivot_credits,
@@ -25,6 +26,7 @@ from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.neighborhoods import neighborhood_maps
 from hopspan.operators.paths import bridge_detours
+from hopspan.operators.reach import reach_by_hop
 from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
 from hopspan.operators.sketches import estimated_harmonic, estimated_reach, hop_plot
@@ -207,3 +209,8 @@ def test_a_first_snapshot_is_written_without_shuffling_its_pairs(spark, tmp_path
 def test_detours_are_searched_without_their_ids(spark):
     graph = graph_of(spark, long_ids(circles(10, 40)))
     assert shuffled_kb(spark, lambda: bridge_detours(graph)) < 1700
+
+
+def test_roles_are_learned_from_rings_sent_once_per_home(spark):
+    graph = graph_of(spark, circles(10, 200))
+    assert shuffled_kb(spark, lambda: assign_roles(reach_by_hop(graph, 3), 2)) < 2000
