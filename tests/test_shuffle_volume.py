@@ -214,3 +214,8 @@ def test_detours_are_searched_without_their_ids(spark):
 def test_roles_are_learned_from_rings_sent_once_per_home(spark):
     graph = graph_of(spark, circles(10, 200))
     assert shuffled_kb(spark, lambda: assign_roles(reach_by_hop(graph, 3), 2)) < 2000
+
+
+def test_reach_counts_send_a_ring_once_per_home(spark):
+    graph = graph_of(spark, circles(10, 200))
+    assert shuffled_kb(spark, lambda: reach_by_hop(graph, 3)) < 2000
