@@ -26,7 +26,7 @@ from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.neighborhoods import neighborhood_maps
 from hopspan.operators.paths import bridge_detours
-from hopspan.operators.reach import reach_by_hop
+from hopspan.operators.reach import dated_two_hop_reach, reach_by_hop
 from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
 from hopspan.operators.sketches import estimated_harmonic, estimated_reach, hop_plot
@@ -219,3 +219,8 @@ def test_roles_are_learned_from_rings_sent_once_per_home(spark):
 def test_reach_counts_send_a_ring_once_per_home(spark):
     graph = graph_of(spark, circles(10, 200))
     assert shuffled_kb(spark, lambda: reach_by_hop(graph, 3)) < 2000
+
+
+def test_dated_reach_packs_the_lists_that_it_sends(spark):
+    edges = edge_frame(spark, circles(4, 600)).withColumn("day", F.expr("date'2025-02-01'"))
+    assert shuffled_kb(spark, lambda: dated_two_hop_reach(edges, "day")) < 3300
