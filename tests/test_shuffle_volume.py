@@ -224,3 +224,8 @@ def test_reach_counts_send_a_ring_once_per_home(spark):
 def test_dated_reach_packs_the_lists_that_it_sends(spark):
     edges = edge_frame(spark, circles(4, 600)).withColumn("day", F.expr("date'2025-02-01'"))
     assert shuffled_kb(spark, lambda: dated_two_hop_reach(edges, "day")) < 3300
+
+
+def test_harmonic_estimates_pack_their_sketches(spark):
+    graph = graph_of(spark, random_edges(5, 4000, 7000))
+    assert shuffled_kb(spark, lambda: estimated_harmonic(graph, 6, precision=10)) < 5300
