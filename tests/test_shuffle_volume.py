@@ -8,10 +8,12 @@ from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from hopspan import Graph, hop_distances
+from hopspan.functions import block_kernels
 from hopspan.functions.task_kernels import label_overlaps
 from hopspan.models.roles import assign_roles
 from hopspan.operators.attributes import mixing_by_distance
@@ -229,3 +231,21 @@ def test_dated_reach_packs_the_lists_that_it_sends(spark):
 def test_harmonic_estimates_pack_their_sketches(spark):
     graph = graph_of(spark, random_edges(5, 4000, 7000))
     assert shuffled_kb(spark, lambda: estimated_harmonic(graph, 6, precision=10)) < 5300
+
+
+def test_a_leaf_sends_its_neighbor_nothing_back():
+    def packed(kind, number, values):
+        rows = [{"number": number, "value": value, "block": number // 2} for value in values]
+        return block_kernels.pack_pairs(pa.Table.from_pylist(rows), kind)
+
+    def step(kernel, rows):
+        blocks = [rows.filter(pc.field("block") == block) for block in range(3)]
+        return pa.concat_tables([kernel(block, count=3, precision=4) for block in blocks])
+
+    path = {0: [0, 2], 2: [0, 2, 4], 4: [2, 4]}
+    links = [packed(block_kernels.LINKS, number, around) for number, around in path.items()]
+    seeds = [packed(block_kernels.SEEDS, number, [number]) for number in path]
+    start = step(block_kernels.start_sketches, pa.concat_tables(links + seeds))
+    rows = step(block_kernels.merge_sketches, pa.concat_tables([*links, start])).to_pylist()
+    mail = {(row["peer"], row["block"]) for row in rows if row["kind"] == block_kernels.MAIL}
+    assert mail == {(0, 0), (1, 1), (2, 2), (1, 0), (1, 2)}
