@@ -8,6 +8,7 @@ hubs carry most long paths, and grows towards the full distance table where noth
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 from hopspan.operators.graph import Graph
 from hopspan.operators.intersections import sets_of_ends, shared_members
 from hopspan.operators.landmarks import Landmarks, shortest_via_landmark
-from hopspan.operators.numbering import Numbering
+from hopspan.operators.numbering import Numbering, number_rows
+from hopspan.plans.partitioning import held_in_place, partitions_for
 from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import stage
 
 LANDMARKS = 16
 
 _LABEL = ("id", "center", "distance")
+# With its center's distances to the landmarks, an offer is about as large as so many ordinary rows.
+_ROWS_PER_OFFER = 6
 
 
 def build_labels(graph: Graph, landmarks: int = LANDMARKS) -> DataFrame:
@@ -34,11 +38,15 @@ def build_labels(graph: Graph, landmarks: int = LANDMARKS) -> DataFrame:
     """
     ranked = graph.degrees.orderBy(F.desc("degree"), "id").limit(landmarks)
     top = [row.id for row in ranked.collect()]
-    numbering = Numbering.of(graph)
+    by_rank = number_rows(graph.degrees, [F.desc("degree"), F.xxhash64("id"), F.col("id")])
+    numbering = Numbering.of(graph, by_rank.frame.drop("degree"))
     numbers = dict(numbering.table.where(F.col("id").isin(top)).collect())
     top_numbers = [numbers[vertex] for vertex in top]
-    vectors = Landmarks.listed(numbering.graph, top_numbers).vectors().drop("lane")
-    local = _local_labels(numbering, vectors, top_numbers)
+    width = partitions_for(graph.spark, graph.arc_count * _ROWS_PER_OFFER)
+    with held_in_place(numbering.graph.pages, width, *graph.hubs.placement) as pages:
+        numbered = replace(numbering.graph, pages=pages)
+        vectors = Landmarks.listed(numbered, top_numbers).vectors().drop("lane")
+        local = _local_labels(numbered, vectors, top_numbers, width)
     named = numbering.restore(numbering.restore(local, "center", spread_by="id"))
     return _landmark_labels(stage(numbering.restore(vectors)).frame, top).unionByName(named)
 
@@ -63,35 +71,35 @@ def _landmark_labels(vectors: DataFrame, top: list[str]) -> DataFrame:
     return needed.select("id", "center", "distance")
 
 
-def _local_labels(numbering: Numbering, vectors: DataFrame, top: list[int]) -> DataFrame:
-    """The labels whose center is no landmark. Each carries what is needed to prune its search."""
-    graph, is_ordinary = numbering.graph, ~F.col("id").isin(top)
-    hashes = numbering.table.select(F.col("number"), F.xxhash64("id")).toDF("id", "hash")
-    rank = F.struct((-F.col("degree")).alias("size"), "hash")
-    ordinary = graph.degrees.where(is_ordinary).join(hashes, "id").join(vectors, "id", "left")
-    profiles = stage(ordinary.select("id", rank.alias("rank"), "hops")).frame
+def _local_labels(graph: Graph, vectors: DataFrame, top: list[int], width: int) -> DataFrame:
+    """The labels whose center is no landmark, in a graph whose vertices are numbered by rank.
+
+    Each carries its center's distances to the landmarks, by which its search is pruned.
+    """
+    is_ordinary = ~F.col("id").isin(top)
+    profiles = stage(graph.vertices.where(is_ordinary).join(vectors, "id", "left")).frame
     # Landmarks take no offers, so hubs need spreading only if some of them are no landmark.
     hubs = graph.hubs if graph.hubs and graph.hubs.table.rows > len(top) else HotKeys(("id",))
 
-    start = profiles.selectExpr(
-        "id", "id AS center", "rank AS center_rank", "hops AS center_hops", "0 AS distance"
-    )
-    carried = [F.first(name, ignorenulls=True).alias(name) for name in start.columns[2:4]]
+    start = profiles.selectExpr("id", "id AS center", "hops AS center_hops", "0 AS distance")
+    carried = F.first("center_hops", ignorenulls=True).alias("center_hops")
     via = shortest_via_landmark(F.col("hops"), F.col("center_hops"))
-    levels = [start]
-    for hop in count(1):
-        sent = graph.send(levels[-1]).where(is_ordinary & (F.col("id") != F.col("center")))
-        heard = sent.withColumn("distance", F.lit(hop)).select(*start.columns)
-        for known in levels[1:][-2:]:
-            heard = heard.unionByName(known.select(*_LABEL), allowMissingColumns=True)
-        least = (heard if hubs else heard.repartition("id")).groupBy("id", "center")
-        new = least.agg(*carried, F.min("distance").alias("distance")).where(f"distance = {hop}")
-        level = stage(
-            hubs.look_up(new, profiles, spread_by="center", how="inner")
-            .where(F.col("rank") >= F.col("center_rank"))
-            .where(F.coalesce(via > F.col("distance"), F.lit(True)))
-            .select(*start.columns)
-        )
-        if not level.rows:
-            return reduce(DataFrame.unionByName, levels).select(*_LABEL)
-        levels.append(level.frame)
+    levels, keys = [start], hubs.placement
+    with held_in_place(hubs.replicate(profiles), width, *keys) as receivers:
+        for hop in count(1):
+            sent = graph.send(levels[-1]).where(is_ordinary & (F.col("id") > F.col("center")))
+            heard = sent.withColumn("distance", F.lit(hop)).select(*start.columns)
+            for known in levels[1:][-2:]:
+                heard = heard.unionByName(known.select(*_LABEL), allowMissingColumns=True)
+            least = hubs.scatter(heard, "center").repartition(width, *keys).groupBy(*keys, "center")
+            level = stage(
+                least.agg(carried, F.min("distance").alias("distance"))
+                .where(F.col("distance") == hop)
+                .join(receivers, keys)
+                .where(F.coalesce(via > F.col("distance"), F.lit(True)))
+                .select(*start.columns),
+                codec="zstd",
+            )
+            if not level.rows:
+                return reduce(DataFrame.unionByName, levels).select(*_LABEL)
+            levels.append(level.frame)

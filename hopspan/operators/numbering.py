@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -60,8 +61,13 @@ class Numbering:
         return joined.withColumn(column, F.col("restored")).select(*rows.columns)
 
 
-def number_rows(rows: DataFrame) -> Staged:
-    """Stage ``rows``, a stored table, each with its own ``number`` below the metric ``bound``."""
+def number_rows(rows: DataFrame, order: Sequence[Column] = ()) -> Staged:
+    """Stage ``rows``, a stored table, each with its own ``number`` below the metric ``bound``.
+
+    The numbers ascend in the ``order`` given, which must leave no ties.
+    """
+    if order:
+        rows = rows.orderBy(*order)
     placed = rows.withColumns(
         {
             "task": F.spark_partition_id(),
@@ -70,7 +76,9 @@ def number_rows(rows: DataFrame) -> Staged:
     )
     staged = stage(placed, **{name: F.zeroifnull(F.max(name)) + 1 for name in ("task", "serial")})
     bound = staged.metrics["task"] * staged.metrics["serial"]
-    number = (F.col("serial") * staged.metrics["task"] + F.col("task")).cast(number_type(bound))
+    major, minor = ("task", "serial") if order else ("serial", "task")
+    place = F.col(major).cast("long") * staged.metrics[minor] + F.col(minor)
+    number = place.cast(number_type(bound))
     numbered = staged.frame.select(*rows.columns, number.alias("number"))
     return replace(staged, frame=numbered, metrics={"bound": bound})
 

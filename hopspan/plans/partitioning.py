@@ -10,8 +10,10 @@ on the map side would sort them once more and save no bytes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 4_000_000
@@ -21,3 +23,15 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions to use every core, without making tasks trivial or oversized."""
     worthwhile = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     return max(2, worthwhile, math.ceil(rows / MOST_ROWS_PER_TASK))
+
+
+@contextmanager
+def held_in_place(table: DataFrame, partitions: int, *keys: str) -> Iterator[DataFrame]:
+    """A stored ``table``, cached by ``keys`` for the block so that joins on them never move it."""
+    held = table.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # Spark relies on the partitioning of a cache only once that is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()

@@ -44,6 +44,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.table is not None
 
+    @property
+    def placement(self) -> list[str]:
+        """The columns by which to partition rows that are scattered or replicated."""
+        return [*self.keys, "shard"] if self else list(self.keys)
+
     def named(self, *keys: str) -> HotKeys:
         """The same keys under other column names."""
         if not self:

@@ -32,7 +32,15 @@ from hopspan.operators.reach import dated_two_hop_reach, reach_by_hop
 from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
 from hopspan.operators.sketches import estimated_harmonic, estimated_reach, hop_plot
-from tests.support import distance_rows, edge_frame, random_edges, rows_of, shuffled_joins, star
+from tests.support import (
+    chain,
+    distance_rows,
+    edge_frame,
+    random_edges,
+    rows_of,
+    shuffled_joins,
+    star,
+)
 
 
 def long_ids(edges):
@@ -249,3 +257,8 @@ def test_a_leaf_sends_its_neighbor_nothing_back():
     rows = step(block_kernels.merge_sketches, pa.concat_tables([*links, start])).to_pylist()
     mail = {(row["peer"], row["block"]) for row in rows if row["kind"] == block_kernels.MAIL}
     assert mail == {(0, 0), (1, 1), (2, 2), (1, 0), (1, 2)}
+
+
+def test_late_hops_of_the_label_search_leave_the_graph_in_place(spark):
+    graph = graph_of(spark, star(4000) + chain(5))
+    assert shuffled_kb(spark, lambda: build_labels(graph, 1)) < 1150
