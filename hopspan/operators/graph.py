@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from hopspan.plans.skew import HotKeys, shard_of
 from hopspan.plans.staging import measure, stage
 
 PAGE_SIZE = 1000
+# Hubs are mild if the pairs that they connect come to no more than so many for each arc.
+MILD_PAIRS_PER_ARC = 4
 ID_SEPARATOR = "\x1f"
 TABLE_SCHEMA = "id string, shard int, degree bigint, neighbors array<string>, page_size int"
 
@@ -20,6 +23,7 @@ TABLE_SCHEMA = "id string, shard int, degree bigint, neighbors array<string>, pa
 _ROWS_PER_SKETCH = 32
 # A vertex with more neighbors is its own home, so that a dense core stays spread over many tasks.
 _GUEST_DEGREE = 32
+_PAIRS_PER_HOME = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -123,12 +127,23 @@ class Graph:
         arcs = self.hub_pages.select(F.explode("neighbors"), "id", "degree")
         return arcs.toDF("id", "hub", "hub_degree")
 
+    @cached_property
+    def has_heavy_hubs(self) -> bool:
+        """Whether listing the pairs around the hubs would take more than a few passes' work."""
+        if not self.hubs:
+            return False
+        allowed = MILD_PAIRS_PER_ARC * self.arc_count
+        if self.max_degree**2 > allowed:
+            return True
+        return measure(self.hubs.table.frame, pairs=F.sum(F.pow("key_load", 2)))["pairs"] > allowed
+
     @property
     def homes(self) -> DataFrame:
         """``(id, degree, home)``: a number that a vertex shares with some of those around it.
 
         A vertex goes with its best connected neighbor that is no hub, so a home has about a page
         of vertices at most. Work that is placed by home needs a vertex's value in fewer tasks.
+        That work grows with the square of the host's degree, so a large host has several homes.
         """
         host = F.shiftleft("degree", 32) + F.pmod(F.xxhash64("id"), F.lit(2**32))
         guests = F.when(F.col("degree") <= self.page_size, F.col("neighbors")).otherwise(F.array())
@@ -140,7 +155,10 @@ class Graph:
         )
         degree = F.shiftright("own", 32)
         home = F.when(degree > _GUEST_DEGREE, F.col("own")).otherwise(F.col("best"))
-        return chosen.select("id", degree.alias("degree"), F.hash(home).alias("home"))
+        wings = F.floor(F.pow(F.shiftright(home, 32), 2) / _PAIRS_PER_HOME)
+        wing = F.pmod(F.xxhash64("id"), F.greatest(wings, F.lit(1)))
+        in_wing = F.when((wings > 0) & (home != F.col("own")), wing)
+        return chosen.select("id", degree.alias("degree"), F.hash(home, in_wing).alias("home"))
 
     def partitions_for_walks(self, hops: int) -> int:
         """A partition count for work on every walk of ``hops`` edges, if the graph has no hubs."""
@@ -163,6 +181,15 @@ class Graph:
         """A view in which hubs receive but never send, so that every sender has a single page."""
         return self.senders_up_to(self.page_size)
 
+    def with_whole_hubs(self) -> Graph:
+        """The same graph with one long page for each hub, for use if none of them is heavy."""
+        if not self.hubs:
+            return self
+        neighbors = F.flatten(F.collect_list("neighbors")).alias("neighbors")
+        whole = self.hub_pages.groupBy("id", "degree").agg(F.lit(0).alias("shard"), neighbors)
+        pages = self.without_hubs().pages.unionByName(stage(whole).frame)
+        return replace(self, pages=pages, hubs=HotKeys(("id",)), page_size=self.max_degree)
+
     def with_pages(self, rows: DataFrame) -> DataFrame:
         """Each row once for every page of the vertex in its ``id``, with that page's columns."""
         return self.hubs.join(rows, self.pages)

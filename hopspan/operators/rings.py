@@ -7,8 +7,8 @@ may be spread over several rows, and no row grows beyond about ``INBOX_LIMIT`` m
 In an undirected graph, a neighbor of ring h lies in ring h-1, h or h+1. Each hop therefore
 reads only the last two rings, and every ring is written once.
 
-Where all vertices search a graph without hubs, the second hop also tells each vertex the homes of
-its neighbors. The third, which is by far the larger, then sends a ring once per home.
+Where all vertices search a graph without heavy hubs, the second hop also tells each vertex the
+homes of its neighbors. The third, which is by far the larger, then sends a ring once per home.
 """
 
 from __future__ import annotations
@@ -100,12 +100,10 @@ class RingSearch:
 
     def next_level(self) -> DataFrame:
         """The rows of the level after the last one, not yet computed."""
-        chunks, keys = self._inboxes(self._recent_levels(), ["id", "shard"])
-        settled = _settle(chunks, keys, self.depth + 1)
-        shard = F.col("shard") if "shard" in keys else F.lit(0).alias("shard")
+        settled = self._hop(self._recent_levels(), ["id", "shard"])
         # A generator drops the empty rings; a filter would work each ring out a second time.
         found = F.explode(F.filter(F.array("members"), lambda ring: F.size(ring) > 0))
-        return settled.select("id", shard, found.alias("members"))
+        return settled.select("id", "shard", found.alias("members"))
 
     def advance_to(self, depth: int) -> None:
         """Stage further levels until ``depth`` is reached or the search runs out."""
@@ -124,6 +122,9 @@ class RingSearch:
         """``(id, distance, members)`` for distances 0 to ``k``. The last hop is left lazy."""
         self._learn_homes(k)
         levels, unfinished = self._prepare(k)
+        if unfinished and self._sends_by_home:
+            # The rings of one home have much in common, so they compress well side by side.
+            return _all_rings(self._hop(levels, ["id", "shard"]), k).unionByName(self._origins())
         parts = [self._origins()]
         if unfinished:
             parts.append(self.next_level().select("id", F.lit(k).alias("distance"), "members"))
@@ -136,7 +137,7 @@ class RingSearch:
             return ring_lists(self.rings(k), sum(level.size for level in levels))
         crowded, width = self._plan_hop(levels)
         chunks = self._next_chunks(levels, crowded, width)
-        return _aligned_lists(_balls(chunks.repartitionByRange(width, "id"), ["id"], k))
+        return _aligned_lists(_balls(_settle(chunks.repartitionByRange(width, "id"), ["id"], k), k))
 
     def maps(self, k: int) -> DataFrame:
         """The ``ring_maps`` of ``rings(k)``, with the last hop and the grouping in one shuffle."""
@@ -144,7 +145,7 @@ class RingSearch:
         levels, unfinished = self._prepare(k)
         if not unfinished:
             return ring_maps(self.rings(k))
-        return _maps(_balls(*self._inboxes(levels, ["id"]), k))
+        return _maps(_balls(self._hop(levels, ["id"]), k))
 
     def _prepare(self, k: int) -> tuple[list[Level], bool]:
         """The staged levels within ``k`` hops, and whether hop ``k`` itself is still to be done."""
@@ -160,24 +161,36 @@ class RingSearch:
         """The levels that the next hop can lead back into. A blocked vertex can be in any."""
         return self.levels if self._blocked else self.levels[-2:]
 
+    @property
+    def _sends_by_home(self) -> bool:
+        return self._homed is not None and self.depth == 2
+
     def _learn_homes(self, goal: int) -> None:
         """If a third hop will follow, stage the second level with the homes around each vertex."""
         graph = self._graph
-        plain = self._from_everywhere and not self._blocked and not graph.hubs
-        if plain and self.depth == 1 and goal > 2 and not self.exhausted:
-            level = Level.staged(2, _second_rings(graph))
-            self._homed = level.frame
-            rings = level.frame.where(F.size("members") > 0).select("id", "shard", "members")
-            self.levels.append(replace(level, frame=rings))
-
-    def _inboxes(self, known: Sequence[Level], keys: list[str]) -> tuple[DataFrame, list[str]]:
-        """The ``known`` rings and next offers, shuffled, and the keys to group them by."""
-        graph, (crowded, width) = self._graph, self._plan_hop(known)
-        if self._homed is not None and self.depth == 2 and not crowded:
-            return _third_hop_by_home(graph, self._homed, width), ["home", "id"]
-        chunks, members = self._next_chunks(known, crowded, width), F.col("members")
-        shuffled = chunks.withColumn("members", graph.pack(members)).repartition(width, *keys)
-        return shuffled.withColumn("members", graph.unpack(members)), keys
+        plain = self._from_everywhere and not self._blocked
+        if not (plain and self.depth == 1 and goal > 2) or self.exhausted or graph.has_heavy_hubs:
+            return
+        if graph.hubs and self._weigh_inboxes(self.levels)[0]:
+            return
+        level = Level.staged(2, _second_rings(graph.with_whole_hubs()))
+        self._homed = level.frame
+        rings = level.frame.where(F.size("members") > 0).select("id", "shard", "members")
+        self.levels.append(replace(level, frame=rings))
+
+    def _hop(self, known: Sequence[Level], keys: list[str]) -> DataFrame:
+        """For each value of ``keys``, the ``known`` rings and the ``members`` of the next one."""
+        graph, distance, (crowded, width) = self._graph, self.depth + 1, self._plan_hop(known)
+        chunks, members, parts = self._next_chunks(known, crowded, width), F.col("members"), []
+        if self._sends_by_home:
+            by_home = _third_hop_by_home(graph, self._homed, crowded, width)
+            parts.append(_settle(by_home, ["home", "id"], distance).withColumn("shard", F.lit(0)))
+            chunks = _sharded_pairs(crowded.split(self._chunks(known, width))[0], crowded)
+        if crowded or not parts:
+            shuffled = chunks.withColumn("members", graph.pack(members)).repartition(width, *keys)
+            inboxes = shuffled.withColumn("members", graph.unpack(members))
+            parts.append(_settle(inboxes, keys, distance))
+        return _union([part.select(*keys, "known", "members") for part in parts])
 
     def _plan_hop(self, known: Sequence[Level]) -> tuple[HotKeys, int]:
         """The sources with a crowded inbox, and a partition count for the next hop."""
@@ -186,8 +199,10 @@ class RingSearch:
 
     def _next_chunks(self, known: Sequence[Level], crowded: HotKeys, partitions: int) -> DataFrame:
         """The ``known`` rings and the next hop's offers, sharded."""
-        chunks = _union([self._offers(F.col, partitions), *(level.rings for level in known)])
-        return _shard_crowded(chunks, crowded)
+        return _shard_crowded(self._chunks(known, partitions), crowded)
+
+    def _chunks(self, known: Sequence[Level], partitions: int) -> DataFrame:
+        return _union([self._offers(F.col, partitions), *(level.rings for level in known)])
 
     def _weigh_inboxes(self, known: Sequence[Level]) -> tuple[HotKeys, int]:
         """The sources whose next inbox is over the limit, and the entries in all inboxes.
@@ -197,24 +212,31 @@ class RingSearch:
         last, graph = self.levels[-1], self._graph
         passes_rings_on = self._from_everywhere and self.depth > 1
         fan_out = graph.max_degree if passes_rings_on else self._relays.max_degree
-        if fan_out * last.widest + sum(level.widest for level in known) <= INBOX_LIMIT:
-            return HotKeys(("id",)), int(last.size * min(graph.branching, fan_out))
+        room = INBOX_LIMIT - sum(level.widest for level in known)
+        expected = int(last.size * min(graph.branching, fan_out))
+        if fan_out * last.widest <= room:
+            return HotKeys(("id",)), expected
         held = [level.rings.withColumn("members", F.size("members")) for level in known]
-        sizes = _union([self._offers(F.size, graph.partitions), *held])
+        sizes, uncounted = _union([self._offers(F.size, graph.partitions), *held]), 0
+        if self._sends_by_home or (self._from_everywhere and self.depth == 1 and not self._blocked):
+            at_risk = stage(graph.degrees.where(F.col("degree") * last.widest > room).select("id"))
+            if at_risk.is_small():
+                sizes, uncounted = sizes.join(F.broadcast(at_risk.frame), "id", "semi"), expected
         crowded = HotKeys.find(sizes, ["id"], INBOX_LIMIT, weight=F.col("members"))
-        return crowded, crowded.total_load
+        return crowded, max(crowded.total_load, uncounted)
 
     def _offers(self, payload: Callable[[str], Column], partitions: int) -> DataFrame:
         """Arrays that together cover each source's next ring; ``payload`` projects each array."""
         ring, relays = self.levels[-1].frame, self._relays
-        if self._from_everywhere:
+        if self._sends_by_home:
+            paged = self._homed.select("neighbors", payload("members").alias("members"))
+            offers = paged.select(F.explode("neighbors").alias("id"), "members")
+        elif self._from_everywhere:
             # All vertices have a ring, so each can pass its own on to its neighbors whole.
             rings = ring.select("id", payload("members").alias("members"))
             small = relays.without_hubs()
             if self.depth == 1:
                 paged = small.pages.select("neighbors", payload("neighbors").alias("members"))
-            elif self._homed is not None and self.depth == 2:
-                paged = self._homed.select("neighbors", payload("members").alias("members"))
             else:
                 paged = small.with_pages(rings).select("neighbors", "members")
             if relays.hubs:
@@ -256,10 +278,16 @@ def _gather(rings: DataFrame) -> DataFrame:
     return rings.groupBy("id").agg(F.collect_list(others).alias("rings"))
 
 
-def _balls(chunks: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
+def _balls(settled: DataFrame, distance: int) -> DataFrame:
     """``(id, rings)``: the known rings, and the one that the offers at ``distance`` give."""
     rings = F.array_append("known", F.struct(F.lit(distance).alias("distance"), "members"))
-    return _settle(chunks, keys, distance).select("id", rings.alias("rings"))
+    return settled.select("id", rings.alias("rings"))
+
+
+def _all_rings(settled: DataFrame, distance: int) -> DataFrame:
+    # For a generator that is not outer, Spark adds a filter that works each ring out a second time.
+    rings = _balls(settled, distance).select("id", F.inline_outer("rings"))
+    return rings.where(F.size("members") > 0)
 
 
 def _hops_of_members() -> Column:
@@ -313,17 +341,25 @@ def _second_rings(graph: Graph) -> DataFrame:
     )
 
 
-def _third_hop_by_home(graph: Graph, second: DataFrame, partitions: int) -> DataFrame:
-    """``(home, id, distance, members)``: rings 1 and 2 and the offers for 3, placed by home."""
+def _third_hop_by_home(
+    graph: Graph, second: DataFrame, crowded: HotKeys, partitions: int
+) -> DataFrame:
+    """``(home, id, distance, members)``: rings 1 and 2 and the offers for 3, placed by home.
+
+    The ``crowded`` vertices are left out, and nothing travels for one of them alone.
+    """
     target = F.col("target")
     addressed = second.withColumn("members", graph.pack(F.col("members"))).withColumn(
         "target", F.explode(F.array_union("homes", F.array("home")))
     )
     receivers = F.filter("neighbors", lambda _, index: F.col("homes")[index] == target)
     stays = target == F.col("home")
-    parcels = addressed.where(stays | (F.size("neighbors") > 1)).select(
+    useful = addressed.where(stays | (F.size("neighbors") > 1)).withColumn("receivers", receivers)
+    only_reader = F.when(~stays & (F.size("receivers") == 1), F.get("receivers", 0))
+    _, needed = crowded.named("reader").split(useful.withColumn("reader", only_reader))
+    parcels = needed.select(
         target.alias("home"),
-        graph.pack(receivers).alias("receivers"),
+        graph.pack(F.col("receivers")).alias("receivers"),
         F.when(stays, F.col("id")).alias("owner"),
         F.when(stays, graph.pack(F.col("neighbors"))).alias("neighbors"),
         "members",
@@ -333,7 +369,7 @@ def _third_hop_by_home(graph: Graph, second: DataFrame, partitions: int) -> Data
     opened = parcels.repartition(partitions, "home").select(
         "home", "neighbors", "members", F.posexplode(readers).alias("place", "id")
     )
-    return opened.where(F.isnotnull("id")).select(
+    return crowded.split(opened.where(F.isnotnull("id")))[1].select(
         "home",
         "id",
         F.least(F.col("place") + 1, F.lit(3)).alias("distance"),
@@ -363,11 +399,13 @@ def _shard_crowded(chunks: DataFrame, crowded: HotKeys) -> DataFrame:
     """Add ``shard``. An oversized inbox is deduplicated as flat pairs and split by member."""
     heavy, calm = crowded.split(chunks)
     calm = calm.withColumn("shard", F.lit(0))
-    if not crowded:
-        return calm
+    return calm.unionByName(_sharded_pairs(heavy, crowded)) if crowded else calm
+
+
+def _sharded_pairs(heavy: DataFrame, crowded: HotKeys) -> DataFrame:
     pairs = ring_pairs(heavy).groupBy("id", "neighbor").agg(F.min("distance").alias("distance"))
     singles = crowded.scatter(pairs, "neighbor").withColumn("members", F.array("neighbor"))
-    return calm.unionByName(singles.drop("neighbor"))
+    return singles.drop("neighbor")
 
 
 def _owned_by(frame: DataFrame, sources: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from hopspan.sources.edge_files import EDGE_SCHEMA
 # With these limits, a graph of a few dozen vertices takes the routes meant for hubs and hot keys.
 TINY_LIMITS = {
     "hopspan.operators.graph.PAGE_SIZE": 6,
+    "hopspan.operators.graph.MILD_PAIRS_PER_ARC": 0,
     "hopspan.operators.rings.INBOX_LIMIT": 60,
     "hopspan.operators.components.LINKS_PER_TASK": 40,
     "hopspan.operators.intersections.SET_SHARD_ROWS": 20,

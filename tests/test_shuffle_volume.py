@@ -262,3 +262,24 @@ def test_a_leaf_sends_its_neighbor_nothing_back():
 def test_late_hops_of_the_label_search_leave_the_graph_in_place(spark):
     graph = graph_of(spark, star(4000) + chain(5))
     assert shuffled_kb(spark, lambda: build_labels(graph, 1)) < 1150
+
+
+def test_a_mild_hub_still_lets_rings_travel_once_per_home(spark, monkeypatch):
+    monkeypatch.setattr("hopspan.operators.graph.PAGE_SIZE", 70)
+    edges = edge_frame(spark, circles(20, 60) + star(80))
+    assert shuffled_kb(spark, lambda: hop_distances(edges, 3)) < 650
+
+
+@pytest.mark.parametrize("k", [3, 4])
+def test_distances_are_exact_around_a_mild_hub_with_a_crowded_inbox(spark, monkeypatch, k):
+    monkeypatch.setattr("hopspan.operators.graph.PAGE_SIZE", 12)
+    monkeypatch.setattr("hopspan.operators.graph._PAIRS_PER_HOME", 200)
+    monkeypatch.setattr("hopspan.operators.rings.INBOX_LIMIT", 200)
+    edges = random_edges(4, 200, 260) + [("v0", f"v{n}") for n in range(30)] + [("z", "z")]
+    table, expected = edge_frame(spark, edges), distance_rows(edges, k)
+    graph = Graph.from_edges(table)
+    assert graph.hubs and not graph.has_heavy_hubs
+    assert sorted(rows_of(hop_distances(table, k))) == expected
+    maps = rows_of(neighborhood_maps(table, k))
+    assert len(maps) == graph.vertex_count
+    assert sorted((v, *entry) for v, friends in maps for entry in friends.items()) == expected
