@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hopspan.functions.pairs import both_ways, sorted_ends
 from hopspan.operators.edges import distinct_edges, vertex_ids
 from hopspan.operators.neighborhoods import hop_distances
+from hopspan.plans.partitioning import partitions_for
 from hopspan.plans.skew import HotKeys
 from hopspan.plans.staging import Staged, stage
 from hopspan.sources.stored import KeyedTable
@@ -20,6 +21,8 @@ DISTANCE_SCHEMA = "id string, neighbor string, distance int"
 HUB_SHARD_ROWS = 1000
 
 _PAIR = ["id", "neighbor"]
+# Tasks are sized as if each arc led on to so many others.
+_WALKS_PER_ARC = 16
 
 
 class DistanceTable:
@@ -104,6 +107,8 @@ def distance_changes(table: KeyedTable, decisions: DataFrame, k: int) -> DataFra
         proper.select(both_ways().alias(*_PAIR), "present"), removals=F.count_if(~F.col("present"))
     )
     old, new = F.col("old_distance"), F.col("new_distance")
+    if named.metrics["removals"] and k == 2:
+        return _per_pair(_two_hop_changes(table, named), F.lit(True))
     if named.metrics["removals"]:
         before, walks = _walks_near(table, named, k)
         changed = ~old.eqNullSafe(new)
@@ -111,14 +116,9 @@ def distance_changes(table: KeyedTable, decisions: DataFrame, k: int) -> DataFra
         walks = stage(_walks_across(table, named, k), codec="zstd").frame
         before = table.read(matching=walks.select(*_PAIR), where=F.col("id") < F.col("neighbor"))
         changed = old.isNull() | (new < old)
-    return (
-        before.toDF("src", "dst", "old_distance")
-        .unionByName(walks.toDF("src", "dst", "new_distance"), allowMissingColumns=True)
-        .groupBy(*sorted_ends())
-        .agg(*[F.min(name).alias(name) for name in ("old_distance", "new_distance")])
-        .where(changed)
-        .select(both_ways().alias(*_PAIR), "old_distance", "new_distance")
-    )
+    after = walks.toDF("src", "dst", "new_distance")
+    both = before.toDF("src", "dst", "old_distance").unionByName(after, allowMissingColumns=True)
+    return _per_pair(both, changed)
 
 
 def change_effect() -> Column:
@@ -132,6 +132,72 @@ def change_effect() -> Column:
     )
 
 
+def _shortest() -> list[Column]:
+    return [F.min(name).alias(name) for name in ("old_distance", "new_distance")]
+
+
+def _per_pair(walks: DataFrame, changed: Column) -> DataFrame:
+    """Both rows of each pair ``(src, dst)`` whose shortest old and new walks meet ``changed``."""
+    pairs = walks.groupBy(*sorted_ends()).agg(*_shortest()).where(changed)
+    return pairs.select(both_ways().alias(*_PAIR), "old_distance", "new_distance")
+
+
+def _two_hop_changes(table: KeyedTable, named: Staged) -> DataFrame:
+    """``(src, dst, old_distance, new_distance)`` where they differ, from each ``named`` end.
+
+    Both distances follow from the stored arcs alone. These travel as lists, so no pair that stays
+    as it is crosses a shuffle.
+    """
+    changes = named.frame.withColumn("present", F.col("present").eqNullSafe(True))
+
+    def arcs_from(senders: DataFrame | None) -> DataFrame:
+        stored = table.read(matching=senders, where=F.col("distance") == 1).select(*_PAIR)
+        return stored.unionByName(changes, allowMissingColumns=True)
+
+    before, after = F.expr("bool_or(present IS NULL)"), F.expr("coalesce(bool_or(present), true)")
+    first_hops = arcs_from(named.lookup.select("id")).groupBy(*_PAIR).agg(before, after)
+    first = stage(first_hops.toDF("src", "id", "before", "after"), codec="zstd")
+    onward = arcs_from(F.broadcast(first.frame.select("id")) if first.is_small() else None)
+    hubs = HotKeys.find(onward, ["id"], HUB_SHARD_ROWS)
+    width = partitions_for(table.spark, max(hubs.total_load, first.rows * _WALKS_PER_ARC))
+
+    def listed(present: bool | None) -> Column:
+        return F.collect_list(F.when(F.col("present").eqNullSafe(present), F.col("neighbor")))
+
+    old = listed(None)
+    new = F.array_union(F.array_except(old, listed(False)), listed(True))
+    placed = hubs.scatter(onward, "neighbor").repartition(width, *hubs.placement)
+    pages = placed.groupBy(*hubs.placement).agg(
+        F.array_except(old, new).alias("lost"),
+        F.array_intersect(old, new).alias("kept"),
+        F.array_except(new, old).alias("gained"),
+    )
+    offers = hubs.join(first.frame, pages.hint("merge")).selectExpr(
+        "src",
+        "before",
+        "after",
+        "concat(array(id), lost, kept, gained) AS ends",
+        "size(lost) AS last_lost",
+        "size(lost) + size(kept) AS last_kept",
+    )
+    # What a hub is offered is spread over the tasks pair by pair.
+    to_hubs, to_others = hubs.named("src").split(offers)
+    compared = _compare_offers(to_others.repartition(width, "src"))
+    return compared.union(_compare_offers(to_hubs)) if hubs else compared
+
+
+def _compare_offers(offers: DataFrame) -> DataFrame:
+    walks = offers.select("*", F.posexplode("ends").alias("place", "dst")).selectExpr(
+        "src",
+        "dst",
+        "if(before AND place <= last_kept, least(place + 1, 2), null) AS old_distance",
+        "CASE WHEN after AND place = 0 THEN 1 WHEN after AND place > last_lost THEN 2 END"
+        " AS new_distance",
+    )
+    pairs = walks.where("src != dst").groupBy("src", "dst").agg(*_shortest())
+    return pairs.where("old_distance IS DISTINCT FROM new_distance")
+
+
 def _around(table: KeyedTable, ids: DataFrame, radius: int, k: int) -> DataFrame:
     """``ids`` and the vertices that were within ``radius`` hops of them, as the table has them.
 

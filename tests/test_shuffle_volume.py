@@ -283,3 +283,15 @@ def test_distances_are_exact_around_a_mild_hub_with_a_crowded_inbox(spark, monke
     maps = rows_of(neighborhood_maps(table, k))
     assert len(maps) == graph.vertex_count
     assert sorted((v, *entry) for v, friends in maps for entry in friends.items()) == expected
+
+
+def test_a_large_batch_of_changes_shuffles_no_stored_two_hop_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopspan.plans.staging.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("hopspan.plans.staging.BROADCAST_BYTES", 0)
+    edges, table = circles(10, 60), DistanceTable(spark, str(tmp_path), 2)
+    table.initialize(edge_frame(spark, edges))
+    added = [("m0.0", "m5.1"), ("m0.1", "new"), edges[2]]
+    removals = edge_frame(spark, [*edges[:2], ("c0", "c5")]).withColumn("present", F.lit(False))
+    changes = removals.union(edge_frame(spark, added).withColumn("present", F.lit(True)))
+    assert shuffled_kb(spark, lambda: table.apply(changes)) < 150
+    assert sorted(rows_of(table.read())) == distance_rows(edges[2:] + added, 2, least=1)
