@@ -3,7 +3,7 @@
 A hub with n neighbors puts n * n pairs within two hops. Whether two vertices are connected
 through a hub depends only on which hubs lie how near each of them. Vertices that agree on that
 form a class, and the sums are taken between classes. Only the paths that avoid all hubs are
-listed, however many hubs there are.
+listed, however many hubs there are. Mild hubs connect so few pairs that listing them costs less.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopspan.operators.graph import Graph
+from hopspan.operators.numbering import Numbering
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.plans.staging import stage
 
@@ -30,7 +31,9 @@ def neighborhood_terms(
     0 to ``k``. Single terms may be negative. Without ``facts``, the one amount ``vertices`` counts
     the vertices themselves.
     """
-    if not graph.hubs or k < 2:
+    if k < 2 or not graph.has_heavy_hubs:
+        if facts is None and k > 2:
+            return _ring_sizes(graph, k)
         return _ring_terms(RingSearch(graph).rings(k), facts)
 
     search = RingSearch(graph, max_relay_degree=graph.busy_degree)
@@ -79,6 +82,14 @@ def dated_two_hop_reach(edges: DataFrame, day: str) -> DataFrame:
     )
 
 
+def _ring_sizes(graph: Graph, k: int) -> DataFrame:
+    """Count the rings on numbered vertices, which save more than they cost from three hops on."""
+    numbering = Numbering.of(graph)
+    others = RingSearch(numbering.graph).rings(k).where(F.col("distance") > 0)
+    itself = graph.vertices.selectExpr("id", "0 AS distance", "1 AS vertices")
+    return itself.unionByName(numbering.restore(_ring_terms(others, None)))
+
+
 def _ring_terms(rings: DataFrame, facts: DataFrame | None) -> DataFrame:
     """Distance is symmetric, so each ring hands the facts of its owner to its members."""
     if facts is None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 import tracemalloc
+from collections import Counter
+from functools import cache
 from hashlib import sha256
 from pathlib import Path
 
@@ -295,3 +297,13 @@ def test_a_large_batch_of_changes_shuffles_no_stored_two_hop_pair(spark, tmp_pat
     changes = removals.union(edge_frame(spark, added).withColumn("present", F.lit(True)))
     assert shuffled_kb(spark, lambda: table.apply(changes)) < 150
     assert sorted(rows_of(table.read())) == distance_rows(edges[2:] + added, 2, least=1)
+
+
+def test_roles_beside_a_mild_hub_are_learned_from_rings_without_ids(spark):
+    edges = long_ids(circles(20, 60) + star(80))
+    graph = Graph.from_edges(edge_frame(spark, edges), page_size=70)
+    roles = cache(lambda: assign_roles(reach_by_hop(graph, 3), 2))
+    assert shuffled_kb(spark, roles) < 1500
+    sizes = Counter((source, hops) for source, _, hops in distance_rows(edges, 3))
+    expected = [(v, sizes[v, 1], sizes[v, 2], sizes[v, 3]) for v, hops in sizes if hops == 0]
+    assert sorted(rows_of(roles().drop("role_no"))) == expected
