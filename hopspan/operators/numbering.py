@@ -25,12 +25,13 @@ class Numbering:
     def of(cls, graph: Graph, table: DataFrame | None = None) -> Numbering:
         """Number ``graph``, freely or by a stored ``table`` with a distinct number per vertex."""
         if table is None:
-            table = number_rows(graph.vertices).frame
+            table, heard = _number_pages(graph)
+        else:
+            heard = graph.send(table).select("id", F.col("number").alias("neighbor"))
         hubs = graph.hubs
         if hubs:
             loads = table.join(hubs.table.lookup, "id").withColumn("id", F.col("number"))
             hubs = replace(hubs, table=stage(loads.drop("number")))
-        heard = graph.send(table).select("id", F.col("number").alias("neighbor"))
         grouped = (
             graph.hubs.scatter(heard, "neighbor")
             .unionByName(graph.hubs.replicate(table), allowMissingColumns=True)
@@ -74,7 +75,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column] = ()) -> Staged:
             "serial": F.monotonically_increasing_id() % _SERIALS_PER_TASK,
         }
     )
-    staged = stage(placed, **{name: F.zeroifnull(F.max(name)) + 1 for name in ("task", "serial")})
+    bounds = {name: F.zeroifnull(F.max(name)) + 1 for name in ("task", "serial")}
+    staged = stage(placed, codec="zstd", **bounds)
     bound = staged.metrics["task"] * staged.metrics["serial"]
     major, minor = ("task", "serial") if order else ("serial", "task")
     place = F.col(major).cast("long") * staged.metrics[minor] + F.col(minor)
@@ -86,3 +88,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column] = ()) -> Staged:
 def number_type(bound: int) -> str:
     """The narrower SQL type that holds all numbers below ``bound``."""
     return "int" if bound <= 2**31 else "bigint"
+
+
+def _number_pages(graph: Graph) -> tuple[DataFrame, DataFrame]:
+    """A table ``(id, number)``, and for each ``id`` the number of every ``neighbor``.
+
+    Pages are numbered where they lie. Only the further pages of a hub have to look its number up.
+    """
+    is_first = F.col("shard") == 0
+    pages = number_rows(graph.pages.where(is_first).select("id", "neighbors")).frame
+    table = pages.drop("neighbors")
+    if graph.hubs:
+        further = graph.hubs.join(graph.hubs.split(table)[0], graph.pages.where(~is_first))
+        pages = pages.unionByName(further.select(*pages.columns))
+    return table, pages.select(F.explode("neighbors"), "number").toDF("id", "neighbor")

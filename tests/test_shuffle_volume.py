@@ -29,6 +29,7 @@ from hopspan.operators.cohesion import core_numbers
 from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.neighborhoods import neighborhood_maps
+from hopspan.operators.numbering import Numbering
 from hopspan.operators.paths import bridge_detours
 from hopspan.operators.reach import dated_two_hop_reach, reach_by_hop
 from hopspan.operators.separation import PairSearch
@@ -307,3 +308,8 @@ def test_roles_beside_a_mild_hub_are_learned_from_rings_without_ids(spark):
     sizes = Counter((source, hops) for source, _, hops in distance_rows(edges, 3))
     expected = [(v, sizes[v, 1], sizes[v, 2], sizes[v, 3]) for v, hops in sizes if hops == 0]
     assert sorted(rows_of(roles().drop("role_no"))) == expected
+
+
+def test_a_graph_is_numbered_without_shuffling_its_pages(spark):
+    graph = graph_of(spark, long_ids(random_edges(6, 2000, 4000)))
+    assert shuffled_kb(spark, lambda: Numbering.of(graph).graph.pages) < 900
