@@ -231,13 +231,11 @@ class Graph:
 
         Plain ids are joined into one text, which saves each element's offset and padding.
         """
-        if not self._joins_ids:
-            return ids
-        return F.when(F.size(ids) > 0, F.array_join(ids, ID_SEPARATOR))
+        return pack_ids(ids, self._joins_ids)
 
     def unpack(self, packed: Column) -> Column:
         """The array that ``pack`` was given, or an empty one for null."""
-        return F.coalesce(F.split(packed, ID_SEPARATOR) if self._joins_ids else packed, F.array())
+        return unpack_ids(packed, self._joins_ids)
 
     @property
     def _joins_ids(self) -> bool:
@@ -254,6 +252,27 @@ def is_own() -> Column:
     return F.expr("id = sender")
 
 
+def all_ids_plain() -> Column:
+    """An aggregate: whether every ``id`` is valid text without ``ID_SEPARATOR``."""
+    return F.count_if(F.col("id").contains(ID_SEPARATOR) | ~F.is_valid_utf8("id")) == 0
+
+
+def all_hubs_mild() -> Column:
+    """An aggregate over each vertex's ``degree``: the opposite of ``Graph.has_heavy_hubs``."""
+    pairs = F.sum(F.when(F.col("degree") > PAGE_SIZE, F.pow("degree", 2)))
+    return F.coalesce(pairs <= MILD_PAIRS_PER_ARC * F.sum("degree"), F.lit(True))
+
+
+def pack_ids(ids: Column, plain: bool) -> Column:
+    """An array of ids as one text if they are ``plain``, and as it is otherwise."""
+    return F.when(F.size(ids) > 0, F.array_join(ids, ID_SEPARATOR)) if plain else ids
+
+
+def unpack_ids(packed: Column, plain: bool) -> Column:
+    """The array that ``pack_ids`` was given, or an empty one for null."""
+    return F.coalesce(F.split(packed, ID_SEPARATOR) if plain else packed, F.array())
+
+
 def _page_metrics() -> dict[str, Column]:
     size = F.size("neighbors")
     two_step_walks = F.sum(size * F.col("degree").cast("double"))
@@ -262,7 +281,7 @@ def _page_metrics() -> dict[str, Column]:
         "arc_count": F.zeroifnull(F.sum(size)),
         "branching": F.zeroifnull(F.try_divide(two_step_walks, F.sum(size))),
         "max_degree": F.zeroifnull(F.max("degree")),
-        "plain_ids": F.count_if(F.col("id").contains(ID_SEPARATOR) | ~F.is_valid_utf8("id")) == 0,
+        "plain_ids": all_ids_plain(),
     }
 
 

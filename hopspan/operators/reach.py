@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hopspan.operators.graph import Graph
 from hopspan.operators.numbering import Numbering
+from hopspan.operators.overlay import overlaid_two_hop_reach
 from hopspan.operators.rings import RingSearch, ring_pairs
 from hopspan.plans.staging import stage
 
@@ -69,8 +70,11 @@ def two_hop_reach(graph: Graph) -> DataFrame:
 def dated_two_hop_reach(edges: DataFrame, day: str) -> DataFrame:
     """``two_hop_reach`` within the graph of each date in the column ``day``, all in one search.
 
-    Each id is prefixed with its date, which makes the graphs disjoint parts of a single one.
+    Graphs that share most of their edges are laid over each other. Otherwise each id is prefixed
+    with its date, which makes the graphs disjoint parts of a single one.
     """
+    if (overlaid := overlaid_two_hop_reach(edges, day)) is not None:
+        return overlaid
     prefix = F.unix_date(day).cast("string")
     ends = [F.concat(prefix, F.lit(":"), end).alias(end) for end in ("src", "dst")]
     parts = F.split("id", ":", 2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import tracemalloc
 from collections import Counter
+from datetime import date
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
@@ -30,17 +31,21 @@ from hopspan.operators.label_index import build_labels, label_distances
 from hopspan.operators.maintenance import DistanceTable
 from hopspan.operators.neighborhoods import neighborhood_maps
 from hopspan.operators.numbering import Numbering
+from hopspan.operators.overlay import overlaid_two_hop_reach
 from hopspan.operators.paths import bridge_detours
 from hopspan.operators.reach import dated_two_hop_reach, reach_by_hop
 from hopspan.operators.separation import PairSearch
 from hopspan.operators.similarity import similar_neighborhoods
 from hopspan.operators.sketches import estimated_harmonic, estimated_reach, hop_plot
 from tests.support import (
+    adjacency,
     chain,
     distance_rows,
     edge_frame,
+    frame,
     random_edges,
     rows_of,
+    search_from,
     shuffled_joins,
     star,
 )
@@ -313,3 +318,27 @@ def test_roles_beside_a_mild_hub_are_learned_from_rings_without_ids(spark):
 def test_a_graph_is_numbered_without_shuffling_its_pages(spark):
     graph = graph_of(spark, long_ids(random_edges(6, 2000, 4000)))
     assert shuffled_kb(spark, lambda: Numbering.of(graph).graph.pages) < 900
+
+
+def dated_edges(spark, edges_by_day):
+    rows = [(day, *edge) for day, edges in edges_by_day.items() for edge in edges]
+    return frame(spark, rows, "day date, src string, dst string")
+
+
+def test_dates_that_share_their_edges_share_one_search(spark):
+    edges = long_ids(random_edges(7, 2000, 4000))
+    table = dated_edges(spark, {date(2025, month, 1): edges[month * 50 :] for month in range(1, 5)})
+    assert shuffled_kb(spark, lambda: dated_two_hop_reach(table, "day")) < 7500
+
+
+@pytest.mark.parametrize("odd", ["", "x\x1fy"])
+def test_overlaid_dates_keep_their_own_reach(spark, odd):
+    edges = [("z", "z"), ("v1", "v1"), *random_edges(8, 40, 70), ("v2", odd), ("v3", None)]
+    by_day = {date(2025, 1, 1): edges, date(2025, 2, 1): edges[9:], date(2025, 3, 1): edges[:-9]}
+    expected = [
+        (day, vertex, len(others), len(search_from(neighbors, vertex, 2)) - 1)
+        for day, neighbors in zip(by_day, map(adjacency, by_day.values()))
+        for vertex, others in neighbors.items()
+    ]
+    found = overlaid_two_hop_reach(dated_edges(spark, by_day | {None: edges}), "day")
+    assert sorted(rows_of(found)) == sorted(expected)
